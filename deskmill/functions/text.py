@@ -1,8 +1,8 @@
-"""Ways to cut a text into lines, words and search terms. Each gives an array, or null for null."""
+"""Ways to cut a text into lines, words and search terms. Each gives an array."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -70,9 +70,45 @@ def without_stop_words(tokens: ColumnOrName, stop_words: Sequence[str] = STOP_WO
 
 def ngrams(tokens: ColumnOrName, n: int = 2, separator: str = " ") -> Column:
     """Every run of ``n`` neighbouring tokens, joined by the separator."""
-    return bind(
-        as_column(tokens),
-        lambda items: F.transform(
-            indices(F.size(items) - n + 1), lambda start: F.array_join(F.slice(items, start + 1, n), separator)
-        ),
-    )
+
+    def join_neighbours(items: Column) -> Column:
+        starts = indices(F.size(items) - n + 1)
+        return F.transform(starts, lambda start: F.concat_ws(separator, *(items[start + i] for i in range(n))))
+
+    return bind(as_column(tokens), join_neighbours)
+
+
+def token_counts(tokens: ColumnOrName) -> Column:
+    """A struct (term, tf) per distinct token. Counting inside the row saves a shuffle of all tokens."""
+
+    def count(ordered: Column) -> Column:
+        return _per_run(ordered, lambda start, length: F.struct(ordered[start].alias("term"), length.alias("tf")))
+
+    return bind(F.sort_array(tokens), count)
+
+
+def token_positions(tokens: ColumnOrName, stop_words: Sequence[str] = STOP_WORDS) -> Column:
+    """A struct (term, tf, positions) per distinct token that is no stop word. Stop words leave gaps."""
+    placed = F.transform(tokens, lambda token, position: F.struct(token.alias("term"), position.alias("position")))
+    wanted = F.filter(placed, lambda item: ~item["term"].isin(list(stop_words)))
+
+    def gather(ordered: Column) -> Column:
+        def describe(start: Column, length: Column) -> Column:
+            positions = F.slice(ordered, start + 1, length)["position"]
+            return F.struct(ordered[start]["term"].alias("term"), length.alias("tf"), positions.alias("positions"))
+
+        return bind(ordered["term"], lambda terms: _per_run(terms, describe))
+
+    return bind(F.sort_array(wanted), gather)
+
+
+def _per_run(ordered: Column, describe: Callable[[Column, Column], Column]) -> Column:
+    """``describe(start, length)`` for every run of equal values in a bound, sorted array."""
+    starts = F.filter(indices(F.size(ordered)), lambda i: ~ordered[i].eqNullSafe(F.get(ordered, i - 1)))
+
+    def each_run(bounds: Column) -> Column:
+        return F.transform(
+            bounds, lambda start, run: describe(start, F.coalesce(F.get(bounds, run + 1), F.size(ordered)) - start)
+        )
+
+    return bind(starts, each_run)

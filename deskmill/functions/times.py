@@ -54,3 +54,8 @@ def to_instant(time: ColumnOrName) -> Column:
 def week_start(time: ColumnOrName) -> Column:
     """The Monday of the time's calendar week."""
     return F.trunc(as_column(time).cast("date"), "week")
+
+
+def newest_first(time: ColumnOrName) -> Column:
+    """A value that ascends as the time descends."""
+    return _epoch() - as_column(time)

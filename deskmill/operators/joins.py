@@ -15,7 +15,7 @@ PAIRS_PER_TILE = 50_000
 
 
 def lookup(df: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join each row of ``df`` to the one row of ``table`` with the same keys, null matching null.
+    """Join each row of ``df`` to the one or few rows of ``table`` with the same keys, null matching null.
 
     Adaptive execution splits a hot key of ``df`` over many tasks, but only if both sides come straight
     from a shuffle, which a table just grouped by the same keys does not. Null-safe keys hash

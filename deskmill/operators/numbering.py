@@ -107,6 +107,8 @@ def _with_slices(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]
     for power in reversed(range(max_cuts.bit_length())):
         step = 2**power
         placed = placed.withColumn("_slice", F.expr(f"_slice + if(get(_cuts, _slice + {step - 1}) <= _key, {step}, 0)"))
-    split_group = "if(get(_cuts, _slice - 1).group = _key.group OR get(_cuts, _slice).group = _key.group, _key.group, NULL)"
+
+    touches_cut = F.expr("get(_cuts, _slice - 1).group = _key.group OR get(_cuts, _slice).group = _key.group")
+    place = F.struct("_slice", F.when(touches_cut, F.col("_key.group")).alias("_split_group"))
     # The generator keeps filters from being pushed into the search, which would expand it exponentially.
-    return placed.select(*df.columns, F.inline(F.array(F.struct("_slice", F.expr(split_group).alias("_split_group")))))
+    return placed.select(*df.columns, F.inline(F.array(place)))

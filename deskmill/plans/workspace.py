@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+from contextlib import AbstractContextManager
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.column import Column
 
 from deskmill.session import runs_in_one_process
 from deskmill.sources import filesystem
@@ -31,18 +32,23 @@ def scratch_folder(spark: SparkSession) -> str:
     return filesystem.make_temporary_folder(spark, shared_folder(spark), "deskmill")
 
 
+def scratch_scope(spark: SparkSession) -> AbstractContextManager[str]:
+    """A scratch folder that lasts for one ``with`` block, for streams that run indefinitely."""
+    return filesystem.temporary_folder(spark, shared_folder(spark), "deskmill")
+
+
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """The folder that the caller chose for a job's tables, or a scratch folder."""
     return chosen or scratch_folder(spark)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a scratch table, cutting its lineage."""
-    return write_table(df, f"{scratch_folder(df.sparkSession)}/table")
+def materialize(df: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``df`` once into a table in a scratch folder, cutting its lineage."""
+    return write_table(df, f"{output_folder(df.sparkSession, folder)}/{uuid4().hex}")
 
 
-def materialize_counting(df: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+def materialize_counting(df: DataFrame, condition: Column, folder: str | None = None) -> tuple[DataFrame, int]:
     """`materialize`, which on the way also counts the rows that meet a condition."""
     seen = Observation()
-    table = materialize(df.observe(seen, F.count_if(condition).alias("rows")))
+    table = materialize(df.observe(seen, F.count_if(condition).alias("rows")), folder)
     return table, seen.get["rows"]

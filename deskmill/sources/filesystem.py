@@ -67,6 +67,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Like `make_temporary_folder`, but the new folder is removed as soon as the block ends."""
+    created = make_temporary_folder(spark, parent, prefix)
+    try:
+        yield created
+    finally:
+        system, location = _locate(spark, created)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+
 @contextmanager
 def publishing(spark: SparkSession, target: str) -> Iterator[str]:
     """Yield a hidden draft path, and rename it to ``target`` once the block has filled it.

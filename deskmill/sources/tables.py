@@ -6,8 +6,9 @@ No writer here replaces or removes anything: it either needs a new path or appen
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -61,6 +62,13 @@ SCHEMAS = {
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
+class Checked(NamedTuple):
+    """The rows that a job could use, and those that it set aside."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema.
 
@@ -76,16 +84,53 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return table
 
 
+def stream_table(
+    spark: SparkSession, folder: str, schema: StructType | str, max_bytes_per_batch: int | None = None
+) -> DataFrame:
+    """Follow the Parquet files that arrive anywhere below a folder, from the oldest on."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if max_bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+    return reader.parquet(folder)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return it as read back."""
     df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def write_checked(df: DataFrame, accept: Column, path: str, partition_by: Sequence[str] = ()) -> Checked:
+    """Write the rows that meet ``accept`` to ``verdict=accepted`` and all others to ``verdict=rejected``.
+
+    Both are partitions of one table, so the input is read and parsed only once.
+    """
+    verdict = F.when(accept, "accepted").otherwise("rejected")
+    table = write_table(df.withColumn("verdict", verdict), path, ["verdict", *partition_by])
+    return Checked(*(table.where(F.col("verdict") == name).drop("verdict") for name in Checked._fields))
+
+
+def as_struct(schema: StructType | str) -> StructType:
+    """A schema given as a type or as DDL text."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def literal_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: StructType | str) -> DataFrame:
+    """A few parameter rows as a table. Unlike with ``createDataFrame``, the planner knows it to be small."""
+    fields = as_struct(schema)
+    if not rows:
+        return empty_table(spark, fields)
+    records = (
+        F.struct(*(F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(row, fields)))
+        for row in rows
+    )
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*records)))
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, which the optimizer removes from the plans that use it."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in as_struct(schema))
+    return spark.range(1).select(*nulls).limit(0)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
