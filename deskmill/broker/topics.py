@@ -45,6 +45,11 @@ def subscribe(
     return records
 
 
+def subscribe_to_lines(spark: SparkSession, source: str, topic: str) -> DataFrame:
+    """Stream (produced_at, line) from a topic whose non-null bodies are lines of text."""
+    return subscribe(spark, source, [topic]).select("produced_at", F.col("body").alias("line")).dropna(subset="line")
+
+
 def topic_records(records: DataFrame, topic: str, *columns: str) -> DataFrame:
     """``record_id``, ``body`` and further columns of a topic's records, without redeliveries."""
     return records.where(F.col("topic") == topic).select("record_id", *columns, "body").distinct()

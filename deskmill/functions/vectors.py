@@ -26,9 +26,14 @@ def elementwise_product(vector: ColumnOrName, weights: Sequence[float]) -> Colum
     return F.zip_with(vector, F.lit([float(weight) for weight in weights]), lambda x, weight: x * weight)
 
 
+def array_sum(values: ColumnOrName) -> Column:
+    """The sum of an array of numbers, added from left to right."""
+    return F.aggregate(values, F.lit(0.0), lambda total, x: total + x)
+
+
 def dot(vector: ColumnOrName, weights: Sequence[float]) -> Column:
     """The sum of weight times value, added in slot order."""
-    return F.aggregate(elementwise_product(vector, weights), F.lit(0.0), lambda total, x: total + x)
+    return array_sum(elementwise_product(vector, weights))
 
 
 def argmax(vector: ColumnOrName) -> Column:

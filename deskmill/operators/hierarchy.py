@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.operators.relational import union_all
-from deskmill.plans.workspace import materialize_counting, scratch_folder
+from deskmill.plans.workspace import materialize, scratch_folder
 
 
 def ancestor_chains(nodes: DataFrame, node_id: str, parent_id: str) -> DataFrame:
@@ -22,9 +22,9 @@ def ancestor_chains(nodes: DataFrame, node_id: str, parent_id: str) -> DataFrame
     chains = nodes.select(node_id, F.array(own_row).alias("chain"), F.col(parent_id).alias("_next"))
     finished: list[DataFrame] = []
     while True:
-        chains, open_chains = materialize_counting(chains, is_open, folder)
+        chains = materialize(chains, folder)
         known = union_all([*finished, chains])
-        if not open_chains:
+        if chains.where(is_open).isEmpty():
             return known.drop("_next")
         finished.append(chains.where(~is_open))
         chains = _extend(chains.where(is_open), known, node_id)

@@ -6,8 +6,7 @@ import tempfile
 from contextlib import AbstractContextManager
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from deskmill.session import runs_in_one_process
 from deskmill.sources import filesystem
@@ -27,6 +26,13 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let Spark's iterative algorithms cut their lineage in the shared folder."""
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
     return filesystem.make_temporary_folder(spark, shared_folder(spark), "deskmill")
@@ -45,10 +51,3 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 def materialize(df: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``df`` once into a table in a scratch folder, cutting its lineage."""
     return write_table(df, f"{output_folder(df.sparkSession, folder)}/{uuid4().hex}")
-
-
-def materialize_counting(df: DataFrame, condition: Column, folder: str | None = None) -> tuple[DataFrame, int]:
-    """`materialize`, which on the way also counts the rows that meet a condition."""
-    seen = Observation()
-    table = materialize(df.observe(seen, F.count_if(condition).alias("rows")), folder)
-    return table, seen.get["rows"]

@@ -5,6 +5,7 @@ No writer here replaces or removes anything: it either needs a new path or appen
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import Any, NamedTuple
 
@@ -60,6 +61,8 @@ SCHEMAS = {
 
 # The usual size of a Parquet row group, which is the smallest piece that a task can read.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
+# Less input than this is not worth a task of its own.
+MIN_TASK_BYTES = 256 * 1024
 
 
 class Checked(NamedTuple):
@@ -77,11 +80,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     """
     path = f"{data_dir}/{name}.parquet"
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if len(table.inputFiles()) < cores and filesystem.total_bytes(spark, path) < cores * ROW_GROUP_BYTES:
-            return table.repartition(cores, table.columns[0])
-    return table
+    cores = spark.sparkContext.defaultParallelism
+    if not spread or (files := len(table.inputFiles())) >= cores:
+        return table
+    size = filesystem.total_bytes(spark, path)
+    tasks = min(cores, math.ceil(size / MIN_TASK_BYTES))
+    return table.repartition(tasks, table.columns[0]) if files < tasks and size < cores * ROW_GROUP_BYTES else table
 
 
 def stream_table(

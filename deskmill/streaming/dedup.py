@@ -18,7 +18,7 @@ from deskmill.functions.columns import bind
 from deskmill.operators.joins import lookup
 from deskmill.operators.relational import first_rows_per_group, union_all
 from deskmill.plans.execution import run_together
-from deskmill.plans.workspace import materialize_counting, scratch_scope
+from deskmill.plans.workspace import materialize, scratch_scope
 from deskmill.sources.tables import empty_table
 from deskmill.streaming.batches import StreamTarget
 from deskmill.streaming.state import SNAPSHOT_EVERY, KeyedState
@@ -64,12 +64,13 @@ class ResendFilter:
             pending = self._not_covered(pending, remembered, "left")
         candidates = pending
         while True:
-            walked, unfinished = materialize_counting(self._walk(candidates), F.col("unfinished"), scratch)
+            walked = materialize(self._walk(candidates), scratch)
             kept.append(walked.select(F.inline("kept")))
-            if not unfinished:
+            unfinished = walked.where("unfinished")
+            if unfinished.isEmpty():
                 return union_all(kept)
             newest = F.element_at("kept", -1)[self.time].alias("last_kept")
-            candidates = self._not_covered(pending, walked.where("unfinished").select(self.key, newest), "inner")
+            candidates = self._not_covered(pending, unfinished.select(self.key, newest), "inner")
 
     def _walk(self, rows: DataFrame) -> DataFrame:
         earliest = first_rows_per_group(rows, [self.key], [self.time, self.row_id], self.copies_per_pass, "_rank")
@@ -94,3 +95,6 @@ class ResendFilter:
     def _recent(self, remembered: DataFrame) -> DataFrame:
         """Forget the keys that were last kept a full period before the newest one."""
         return remembered.where(F.col("last_kept") + self.period > remembered.agg(F.max("last_kept")).scalar())
+
+
+MESSAGE_RESENDS = ResendFilter(key="uuid", time="created_at", row_id="message_id")

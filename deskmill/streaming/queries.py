@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from deskmill.broker.topics import subscribe
+from deskmill.broker.topics import subscribe_to_lines
 from deskmill.functions.times import epoch_millis
 from deskmill.operators.relational import run_sql
 from deskmill.plans.workspace import output_folder
 from deskmill.sources.tables import empty_table, read_table, stream_table
 from deskmill.streaming import counts
 from deskmill.streaming.batches import BATCH_ID, StreamTarget
-from deskmill.streaming.dedup import KEPT, ResendFilter
+from deskmill.streaming.dedup import KEPT, MESSAGE_RESENDS
 from deskmill.streaming.replay import replay_by_week, replay_in_order
 
 LINES_TOPIC = "lines"
@@ -28,17 +28,12 @@ def _line_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "queue_records").where(F.col("topic") == LINES_TOPIC)
 
 
-def _line_stream(spark: SparkSession, source: str) -> DataFrame:
-    records = subscribe(spark, source, [LINES_TOPIC]).where(F.col("body").isNotNull())
-    return records.select("produced_at", F.col("body").alias("line"))
-
-
 def stream_word_count(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the words of the ``lines`` topic per second of the producer's clock, late lines included."""
     target = _target(spark, output_dir)
 
     def start(source: str) -> StreamingQuery:
-        return counts.start_word_counts(_line_stream(spark, source), target, time="produced_at")
+        return counts.start_word_counts(subscribe_to_lines(spark, source, LINES_TOPIC), target, time="produced_at")
 
     replay_in_order(_line_records(spark, data_dir), "record_id", start)
     return counts.summed_counts(target, "second_start timestamp_ntz, word string")
@@ -49,7 +44,7 @@ def stream_recoverable_word_count(spark: SparkSession, data_dir: str, output_dir
     target = _target(spark, output_dir)
 
     def start(source: str) -> StreamingQuery:
-        return counts.start_word_counts(_line_stream(spark, source), target)
+        return counts.start_word_counts(subscribe_to_lines(spark, source, LINES_TOPIC), target)
 
     replay_in_order(_line_records(spark, data_dir), "record_id", start)
     return counts.summed_counts(target, "word string")
@@ -66,7 +61,7 @@ def stream_sql_word_count(
     target = _target(spark, output_dir)
 
     def start(source: str) -> StreamingQuery:
-        words = counts.with_words(_line_stream(spark, source)).select("word")
+        words = counts.with_words(subscribe_to_lines(spark, source, LINES_TOPIC)).select("word")
         return counts.start_batch_sql(words, table_name, statement, target)
 
     answer = run_sql(statement, {table_name: empty_table(spark, "word string")})
@@ -82,7 +77,8 @@ def stream_running_word_count(
     seeds = empty_table(spark, "word string, count bigint") if initial is None else initial
 
     def start(source: str) -> StreamingQuery:
-        return counts.start_running_counts(counts.with_words(_line_stream(spark, source)), "word", seeds, target)
+        words = counts.with_words(subscribe_to_lines(spark, source, LINES_TOPIC))
+        return counts.start_running_counts(words, "word", seeds, target)
 
     replay_in_order(_line_records(spark, data_dir), "record_id", start)
     return target.table(counts.COUNTS).read("word string, running_count bigint").drop(BATCH_ID)
@@ -120,10 +116,9 @@ def stream_message_dedup(spark: SparkSession, data_dir: str, output_dir: str | N
     target = _target(spark, output_dir)
     columns = ["message_id", "uuid", "source_id", "target_id", "created_at"]
     messages = read_table(spark, data_dir, "messages").select(*columns)
-    resends = ResendFilter(key="uuid", time="created_at", row_id="message_id")
 
     def start(source: str) -> StreamingQuery:
-        return resends.start(stream_table(spark, source, messages.schema), target)
+        return MESSAGE_RESENDS.start(stream_table(spark, source, messages.schema), target)
 
     replay_in_order(messages, epoch_millis("created_at"), start)
     return target.table(KEPT).read(messages.schema).drop(BATCH_ID)
