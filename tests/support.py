@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import inspect
+import io
 import math
 import os
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from importlib import import_module
 from pathlib import Path
 from typing import Any
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from deskmill.sources.tables import SCHEMAS
+from deskmill.sources.tables import SCHEMAS, as_struct
 
 
 def sample_dir(name: str) -> str:
@@ -72,3 +81,50 @@ def assert_matches_sql(df: DataFrame, data_dir: str, statement: str) -> None:
     columns, rows = run_duckdb(data_dir, statement)
     assert df.columns == columns, f"found {df.columns}, expected {columns}"
     assert_rows(df, rows)
+
+
+def assert_scalable_plan(df: DataFrame) -> None:
+    """The plan has no cross product, no row-at-a-time Python and no window over a whole table."""
+    plan = plan_of(df)
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan
+    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+
+
+def plan_of(df: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain(mode)
+    return text.getvalue()
+
+
+def queries_with_sql(package: str) -> list:
+    """A test case (query, statement) for each query of a package that its ``sql`` module states."""
+    queries, statements = (vars(import_module(f"{package}.{module}")) for module in ("queries", "sql"))
+    stated = (name for name in queries if inspect.isfunction(queries[name]) and not name.startswith("_"))
+    return [pytest.param(queries[name], statements[name.upper()], id=name) for name in stated if name.upper() in statements]
+
+
+def table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+    """Rows as a table, handed over through Arrow so that reading it starts no Python workers."""
+    fields = as_struct(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def python_rows(data_dir: str, name: str) -> list[dict]:
+    """A table's rows as dictionaries, for brute-force versions of the jobs."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, Any]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
