@@ -6,10 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from deskmill.functions.times import from_instant
-from deskmill.streaming.batches import StreamTarget
 
 SCHEME = "kafka://"
 # The record columns that Kafka has no place for travel as headers.
@@ -59,7 +57,6 @@ def read_records(spark: SparkSession, address: str, topics: Sequence[str], max_r
     return from_kafka_rows(spark.readStream.format("kafka").options(**options, includeHeaders=True).load())
 
 
-def start_producer(records: DataFrame, address: str, target: StreamTarget) -> StreamingQuery:
-    """Send a stream of records to their topics, at least once. Kafka keeps equal keys in one partition."""
-    writer = target.writer(to_kafka_rows(records)).format("kafka")
-    return writer.option("kafka.bootstrap.servers", address.removeprefix(SCHEME)).start()
+def write_records(records: DataFrame, address: str) -> None:
+    """Send records to their topics, at least once. Kafka keeps equal keys in one partition."""
+    to_kafka_rows(records).write.format("kafka").option("kafka.bootstrap.servers", address.removeprefix(SCHEME)).save()

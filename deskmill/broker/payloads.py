@@ -51,7 +51,9 @@ def decode_forms(records: DataFrame) -> DataFrame:
     """
     fields = FORM_HEADER | {name: field for name, (field, _) in FORM_DETAILS.items()}
     family = first_match(((F.col("payload_type").isin(codes), name) for name, codes in FORM_FAMILIES.items()), "other")
-    details = (F.when(F.col("family").isin(owners), F.col(name)).alias(name) for name, (_, owners) in FORM_DETAILS.items())
+    details = (
+        F.when(F.col("family").isin(owners), F.col(name)).alias(name) for name, (_, owners) in FORM_DETAILS.items()
+    )
     return (
         with_json_fields(records, "body", fields)
         .withColumn("family", F.when(F.col("decoded"), family))

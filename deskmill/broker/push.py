@@ -44,7 +44,8 @@ def address_requests(records: DataFrame) -> DataFrame:
     """Each (record_id, body) with its queue, headers, recipients and payload, or with a ``drop_reason``."""
 
     def by_channel(setting: str) -> Column:
-        return translate_values(F.col("channel"), {name: getattr(channel, setting) for name, channel in CHANNELS.items()})
+        values = {name: getattr(channel, setting) for name, channel in CHANNELS.items()}
+        return translate_values(F.col("channel"), values)
 
     targets = F.sort_array(F.array_distinct(F.filter("targets", lambda target: target != "")))
     drop_reason = first_match(

@@ -12,10 +12,12 @@ from deskmill.broker import payloads, topics
 from deskmill.broker.push import address_requests
 from deskmill.broker.routing import route_records
 from deskmill.plans.workspace import output_folder
-from deskmill.sources.tables import ROW_GROUP_BYTES, read_or_empty, read_table, write_checked
+from deskmill.sources.tables import read_or_empty, read_table, write_checked
 from deskmill.streaming.batches import BATCH_ID, StreamTarget
 from deskmill.streaming.replay import replay_in_order
 
+INTAKE_BYTES_PER_CORE = 128 * 1024 * 1024
+
 
 def _topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     return topics.topic_records(read_table(spark, data_dir, "queue_records"), topic)
@@ -32,15 +34,16 @@ def queue_archive_stream(spark: SparkSession, data_dir: str, output_dir: str | N
 def topic_consume_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tags: Sequence[str] = ("login", "update", "pay")
 ) -> DataFrame:
-    """Consume the ``accounts`` topic by tag into typed columns, taking about one row group per core and batch."""
+    """Consume the ``accounts`` topic by tag into typed columns, with a limited intake per batch."""
     target = StreamTarget.under(spark, output_folder(spark, output_dir))
-    max_intake = spark.sparkContext.defaultParallelism * ROW_GROUP_BYTES
+    max_intake = spark.sparkContext.defaultParallelism * INTAKE_BYTES_PER_CORE
 
     def start(source: str) -> StreamingQuery:
         accounts = topics.subscribe(spark, source, ["accounts"], tags, max_intake)
         return topics.start_consumer(accounts, payloads.ACCOUNT_FIELDS, target)
 
-    replay_in_order(read_table(spark, data_dir, "queue_records").where(F.col("topic") == "accounts"), "record_id", start)
+    records = read_table(spark, data_dir, "queue_records").where(F.col("topic") == "accounts")
+    replay_in_order(records, "record_id", start)
     fields = ", ".join(f"{name} {field.kind}" for name, field in payloads.ACCOUNT_FIELDS.items())
     consumed = target.table(topics.RECORDS).read(f"record_id bigint, msg_key string, decoded boolean, {fields}")
     return consumed.drop(BATCH_ID)

@@ -118,3 +118,18 @@ def publish(records: DataFrame, output_dir: str, partitions: int = 8) -> Checked
 
     _, rejected = run_together(spark, append_to_log, set_aside)
     return Checked(read_or_empty(spark, log_path, schema).select(*schema.names), rejected)
+
+
+def start_publisher(
+    records: DataFrame, target: StreamTarget, partitions: int = 8, address: str | None = None
+) -> StreamingQuery:
+    """`publish` every batch, or send it to the Kafka cluster at ``address`` instead of the log."""
+
+    def send(batch: DataFrame, batch_id: int) -> None:
+        if address is None:
+            publish(batch, target.output_dir, partitions)
+        else:
+            target.table(REJECTED).commit(batch.where(~is_publishable()), batch_id)
+            kafka.write_records(batch.where(is_publishable()), address)
+
+    return target.start(records, send)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import compress
 
 from pyspark.ml.feature import RFormula, VectorIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -14,6 +15,7 @@ from deskmill.operators.joins import lookup
 from deskmill.operators.numbering import with_positions
 from deskmill.operators.relational import group_count
 from deskmill.plans.workspace import materialize
+from deskmill.sources.tables import empty_table
 
 
 def fit_labels(df: DataFrame, column: str) -> DataFrame:
@@ -48,6 +50,8 @@ def index_categorical_slots(df: DataFrame, column: str, max_categories: int = 10
     The value 0 gets the number 0 and the others follow in ascending order. The array ``categories``
     holds each such slot's number of values, and null for the other slots.
     """
+    if df.isEmpty():
+        return df.withColumns({"indexed": F.col(column), "categories": F.array().cast("array<int>")})
     # Adding zero turns negative zero into zero, which the indexer would count as two values.
     vectors = df.withColumn("_vector", array_to_vector(F.transform(column, lambda x: x + 0.0)))
     model = VectorIndexer(inputCol="_vector", outputCol="indexed", maxCategories=max_categories).fit(vectors)
@@ -63,13 +67,17 @@ def apply_formula(df: DataFrame, key: str, formula: str) -> DataFrame:
     Text columns become indicators in the order of `fit_labels`, without the last.
     """
     mentioned = set(re.findall(r"[\w.]+", formula))
-    used = {name: data_type for name, data_type in df.dtypes if name != key and (name in mentioned or "." in mentioned)}
-    # Spark's encoder refuses the empty string. Prefixed hex digits are never empty and sort by code point.
-    inputs = (
-        F.concat(F.lit("x"), F.hex(name)).alias(name) if data_type == "string" else name
-        for name, data_type in used.items()
-    )
-    rows = df.dropna(subset=list(used)).select(key, *inputs)
-    model = RFormula(formula=f"{formula} - {key}", featuresCol="_vector", labelCol="_label").fit(rows)
+    used = [name for name in df.columns if name != key and (name in mentioned or "." in mentioned)]
+    rows = df.select(key, *used).dropna(subset=used)
+    texts = [name for name, data_type in rows.drop(key).dtypes if data_type == "string"]
+    count, *is_constant = rows.agg(F.count("*"), *(F.min(name) == F.max(name) for name in texts)).first()
+    if not count:
+        return empty_table(df.sparkSession, f"{rows.select(key).schema.toDDL()}, label double, vector array<double>")
+
+    # Spark's encoder refuses a column with one value, which has no indicators anyway, and the empty string.
+    # Prefixed hex digits are never empty and sort by code point.
+    terms = " - ".join([formula, key, *compress(texts, is_constant)])
+    rows = rows.withColumns({name: F.concat(F.lit("x"), F.hex(name)) for name in texts})
+    model = RFormula(formula=terms, featuresCol="_vector", labelCol="_label").fit(rows)
     vector = vector_to_array(F.col("_vector"))
     return model.transform(rows).select(key, F.col("_label").alias("label"), vector.alias("vector"))

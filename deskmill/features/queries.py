@@ -58,7 +58,10 @@ def feature_buckets(
     """Turn every point's first feature into a flag and a fixed bucket."""
     x = buckets.without_nan(F.get("features", 0))
     return read_table(spark, data_dir, "labelled_points").select(
-        "point_id", x.alias("x"), buckets.binarize(x, threshold).alias("flag"), buckets.bucketize(x, cuts).alias("bucket")
+        "point_id",
+        x.alias("x"),
+        buckets.binarize(x, threshold).alias("flag"),
+        buckets.bucketize(x, cuts).alias("bucket"),
     )
 
 
@@ -160,7 +163,8 @@ def tf_idf_weights(
     """Weight the articles' terms by TF-IDF over a fitted or a given vocabulary, which is written for reuse."""
     documents = _article_tokens(spark, data_dir)
     fitted = text.fit_vocabulary(documents, min_df, max_terms, vocabulary)
-    return text.weigh_terms(documents, "article_id", write_table(fitted, f"{output_folder(spark, output_dir)}/vocabulary"))
+    stored = write_table(fitted, f"{output_folder(spark, output_dir)}/vocabulary")
+    return text.weigh_terms(documents, "article_id", stored)
 
 
 def hashed_tf_idf(spark: SparkSession, data_dir: str, width: int = 20) -> DataFrame:

@@ -28,13 +28,14 @@ def chi_square_scores(df: DataFrame, column: str, label: str, slots: Sequence[in
     value_share = F.col("with_value") / F.col("total")
     expected = value_share * F.col("with_label")
     unseen = value_share * (F.col("total") - F.sum("with_label"))
+    degrees = (F.count("*") - 1) * (F.max("labels") - 1)
     return (
         lookup(observed, label_totals, ["slot", label], "inner")
         .withColumn("with_value", F.sum("n").over(Window.partitionBy("slot", "value")))
         .groupBy("slot", "value", "with_value", "total", "labels")
         .agg((F.sum((F.col("n") - expected) ** 2 / expected) + unseen).alias("part"))
         .groupBy("slot")
-        .agg(F.sum("part").alias("statistic"), ((F.count("*") - 1) * (F.max("labels") - 1)).cast("int").alias("degrees"))
+        .agg(F.sum("part").alias("statistic"), degrees.cast("int").alias("degrees"))
     )
 
 

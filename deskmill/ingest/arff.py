@@ -47,7 +47,10 @@ def parse_rows(lines: DataFrame) -> DataFrame:
     typed = with_column_once(body, "typed", F.zip_with(F.split("line", CELL_SEPARATOR), "attributes", _typed_cell))
     fits = F.coalesce(F.forall("typed", F.isnotnull), F.lit(False))
     return typed.select(
-        "file_path", "line_order", F.when(fits, F.col("typed")).alias("cells"), F.when(~fits, F.col("line")).alias("line")
+        "file_path",
+        "line_order",
+        F.when(fits, F.col("typed")).alias("cells"),
+        F.when(~fits, F.col("line")).alias("line"),
     )
 
 

@@ -36,8 +36,8 @@ def select_age_group(
         nested_text(objects.accepted, "name").alias("name"),
         whole_number(nested_text(objects.accepted, "age"), "int").alias("age"),
     )
-    rejected = {"text": delimited.where(~F.col("valid")), "json": objects.rejected}
-    _by_source({source: lines.select("line") for source, lines in rejected.items()}).write.parquet(f"{output_dir}/rejected")
+    rejected = {"text": delimited.where(~F.col("valid")).select("line"), "json": objects.rejected}
+    _by_source(rejected).write.parquet(f"{output_dir}/rejected")
 
     def select(source: str, people: DataFrame) -> DataFrame:
         table = f"people_{source}"

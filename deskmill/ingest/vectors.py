@@ -51,7 +51,9 @@ def ingest_dense_vectors(spark: SparkSession, input_path: str, output_path: str)
     return write_table(parse_dense(read_lines(spark, input_path)), output_path, ["valid"])
 
 
-def ingest_sparse_vectors(spark: SparkSession, input_path: str, output_path: str, width: int | None = None) -> DataFrame:
+def ingest_sparse_vectors(
+    spark: SparkSession, input_path: str, output_path: str, width: int | None = None
+) -> DataFrame:
     """Load sparse vector files into a table whose partition ``valid=false`` holds the bad lines.
 
     All vectors get the width of the highest valid index. A test file can be forced to the ``width`` of

@@ -16,6 +16,8 @@ from deskmill.functions.columns import translate_values
 from deskmill.messaging import model
 from deskmill.operators.joins import fan_out, lookup
 from deskmill.operators.json_fields import Field, with_json_fields
+from deskmill.operators.numbering import with_positions
+from deskmill.plans.workspace import materialize
 
 SENDER, RECIPIENT = "sender", "recipient"
 
@@ -24,6 +26,7 @@ MEDIA_PREVIEWS = {model.IMAGE: "[图片]", model.AUDIO: "[语音]", model.FILE:
 INVITATION_PREVIEW = "“%s”群组邀请"
 NAME_SEPARATOR = "："
 PREVIEW_LENGTH = 30
+USERS_PER_REQUEST = 1000
 
 
 def memberships(chats: DataFrame) -> DataFrame:
@@ -116,6 +119,30 @@ def alerting_deliveries(messages: DataFrame, members: DataFrame) -> DataFrame:
 
 def to_alerts(delivered: DataFrame) -> DataFrame:
     """(message_id, user_id, alert) per push. A muted user gets an empty one, in a group even as the sender."""
-    pushed = (F.col("role") == RECIPIENT) | (model.to_group() & F.col("muted"))
-    alert = F.when(F.col("muted"), "").otherwise(F.col("alert"))
-    return delivered.where(pushed).select("message_id", "user_id", alert.alias("alert"))
+    return _pushed(delivered).select("message_id", "user_id", "alert")
+
+
+def to_push_requests(delivered: DataFrame, users_per_request: int = USERS_PER_REQUEST) -> DataFrame:
+    """The alerts as requests to the push service: (message_id, muted, part, user_ids, alert, notify_id).
+
+    The users who get the same alert share a request, in as many parts as its size allows. ``notify_id``
+    is the chat that the alert opens, which the silent push to muted users does not have.
+    """
+    pushes = materialize(
+        _pushed(delivered).select(
+            "message_id", "muted", "user_id", "alert", F.when(~F.col("muted"), F.col("peer_id")).alias("notify_id")
+        )
+    )
+    user_ids = F.array_join(F.sort_array(F.collect_list("user_id")).cast("array<string>"), ",")
+    return (
+        with_positions(pushes, ["user_id"], ["message_id", "muted"], start=0)
+        .withColumn("part", F.floor(F.col("position") / users_per_request))
+        .groupBy("message_id", "muted", "part", "alert", "notify_id")
+        .agg(user_ids.alias("user_ids"))
+        .select("message_id", "muted", "part", "user_ids", "alert", "notify_id")
+    )
+
+
+def _pushed(delivered: DataFrame) -> DataFrame:
+    is_pushed = (F.col("role") == RECIPIENT) | (model.to_group() & F.col("muted"))
+    return delivered.where(is_pushed).withColumn("alert", F.when(F.col("muted"), "").otherwise(F.col("alert")))

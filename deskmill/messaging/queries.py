@@ -94,12 +94,22 @@ def message_fan_out(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_table(delivered, f"{output_folder(spark, output_dir)}/deliveries")
 
 
-def message_alerts(spark: SparkSession, data_dir: str, preview_length: int = delivery.PREVIEW_LENGTH) -> DataFrame:
-    """The push alert that each recipient gets for each stored message, respecting muted chats."""
+def _alerting_deliveries(spark: SparkSession, data_dir: str, preview_length: int) -> DataFrame:
     chats, principals = _tables(spark, data_dir, "chats", "principals")
     previews = delivery.with_previews(read_table(spark, data_dir, "messages", spread=True), preview_length)
-    named = delivery.with_party_names(previews, principals)
-    return delivery.to_alerts(delivery.alerting_deliveries(named, delivery.memberships(chats)))
+    return delivery.alerting_deliveries(delivery.with_party_names(previews, principals), delivery.memberships(chats))
+
+
+def message_alerts(spark: SparkSession, data_dir: str, preview_length: int = delivery.PREVIEW_LENGTH) -> DataFrame:
+    """The push alert that each recipient gets for each stored message, respecting muted chats."""
+    return delivery.to_alerts(_alerting_deliveries(spark, data_dir, preview_length))
+
+
+def alert_push_requests(
+    spark: SparkSession, data_dir: str, users_per_request: int = delivery.USERS_PER_REQUEST
+) -> DataFrame:
+    """Bundle the recipients of each alert into requests to the push service."""
+    return delivery.to_push_requests(_alerting_deliveries(spark, data_dir, delivery.PREVIEW_LENGTH), users_per_request)
 
 
 def attachments_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -114,6 +114,15 @@ WITH worded AS (
 SELECT message_id, user_id, CASE WHEN NOT notify THEN '' ELSE alert END AS alert
 FROM alerted JOIN worded USING (message_id)"""
 
+ALERT_PUSH_REQUESTS = f"""
+SELECT message_id, muted, part, string_agg(user_id, ',' ORDER BY user_id) AS user_ids, alert,
+       CASE WHEN muted THEN NULL WHEN target_type IN (1, 11) THEN target_id ELSE source_id END AS notify_id
+FROM (
+    SELECT *, alert IS NOT DISTINCT FROM '' AS muted,
+           (row_number() OVER (PARTITION BY message_id, alert ORDER BY user_id) - 1) // 1000 AS part
+    FROM ({MESSAGE_ALERTS})) JOIN messages USING (message_id)
+GROUP BY ALL"""
+
 ATTACHMENTS_EXTRACT = rf"""
 SELECT message_id AS carrier_id, 0 AS carrier_type, tenant_id, source_id, target_id, target_type, 0 AS status,
        {_CREATED_MS} AS created_ms,

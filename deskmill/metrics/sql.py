@@ -5,7 +5,8 @@ SELECT threshold, tp, fp, tp / (tp + fp) AS "precision",
        coalesce(tp / nullif(positives, 0), 0) AS recall, coalesce(fp / nullif(negatives, 0), 0) AS fpr,
        2 * tp / (tp + fp + positives) AS f1, 5 * tp / (tp + fp + 4 * positives) AS f2
 FROM (
-    SELECT threshold, (sum(sum(clicked)) OVER falling)::BIGINT AS tp, (sum(sum(1 - clicked)) OVER falling)::BIGINT AS fp,
+    SELECT threshold, (sum(sum(clicked)) OVER falling)::BIGINT AS tp,
+           (sum(sum(1 - clicked)) OVER falling)::BIGINT AS fp,
            sum(sum(clicked)) OVER () AS positives, sum(sum(1 - clicked)) OVER () AS negatives
     FROM (SELECT features[1] AS threshold, clicked FROM labelled_points)
     WHERE clicked IN (0, 1) AND isfinite(threshold) GROUP BY threshold

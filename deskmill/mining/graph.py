@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from deskmill.operators.relational import group_count
 from deskmill.plans.workspace import materialize
+from deskmill.session import task_count
+
+MIN_EDGES_PER_TASK = 20_000
 
 
 def weighted_edges(df: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -17,9 +20,15 @@ def weighted_edges(df: DataFrame, one_end: str, other_end: str) -> DataFrame:
     return group_count(between, *ends, name="weight")
 
 
-def cluster_vertices(edges: DataFrame, k: int = 2, max_iterations: int = 10, init: str = "degree") -> DataFrame:
+def cluster_vertices(edges: DataFrame, k: int = 2, max_iterations: int = 10) -> DataFrame:
     """(id, degree, cluster) by power iteration clustering, from edges that are listed in one direction."""
     edges = materialize(edges)
-    clusters = PowerIterationClustering(k=k, maxIter=max_iterations, initMode=init, weightCol="weight").assignClusters(edges)
     ends = edges.select(F.explode(F.array("src", "dst")).alias("id"), "weight")
-    return ends.groupBy("id").agg(F.sum("weight").alias("degree")).join(clusters, "id")
+    degrees = ends.groupBy("id").agg(F.sum("weight").alias("degree"))
+    size = edges.count()
+    if not size:
+        return degrees.withColumn("cluster", F.lit(0))
+    # The iteration keeps the partitions of its input, and costs far more per edge than a scan.
+    partitions = min(size // MIN_EDGES_PER_TASK + 1, task_count(edges.sparkSession))
+    algorithm = PowerIterationClustering(k=k, maxIter=max_iterations, initMode="degree", weightCol="weight")
+    return degrees.join(algorithm.assignClusters(edges.repartition(partitions, "src", "dst")), "id")

@@ -10,7 +10,7 @@ from deskmill.mining.support import as_share, minimum_count
 from deskmill.operators.joins import lookup
 from deskmill.operators.relational import group_count
 from deskmill.plans.workspace import materialize
-from deskmill.session import shuffle_partitions
+from deskmill.session import task_count
 
 
 def mine_itemsets(df: DataFrame, basket: str, item: str, min_support: float) -> DataFrame:
@@ -25,7 +25,7 @@ def mine_itemsets(df: DataFrame, basket: str, item: str, min_support: float) ->
     frequent = group_count(pairs, item).where(F.col("n") >= min_count).select(item)
     gathered = lookup(pairs, frequent, [item], "left_semi").groupBy(basket).agg(F.collect_list(item).alias("items"))
     baskets = materialize(gathered.select("items"))
-    miner = FPGrowth(minSupport=as_share(min_count, baskets.count()), numPartitions=shuffle_partitions(df.sparkSession))
+    miner = FPGrowth(minSupport=as_share(min_count, baskets.count()), numPartitions=task_count(df.sparkSession))
     return miner.fit(baskets).freqItemsets.select(F.sort_array("items").alias("items"), "freq")
 
 

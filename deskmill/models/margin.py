@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from deskmill.functions.vectors import dot
 
 
-class _MarginParams(HasFeaturesCol, HasRawPredictionCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
+class _MarginParams(
+    HasFeaturesCol, HasRawPredictionCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable
+):
     weights = Param(Params._dummy(), "weights", "one weight per feature slot", TypeConverters.toListFloat)
 
     def _features(self, dataset: DataFrame) -> Column:

@@ -22,6 +22,7 @@ from deskmill.functions.vectors import argmax, pick_slots
 from deskmill.metrics.binary import curve_summary
 from deskmill.metrics.clusters import match_classes
 from deskmill.metrics.multiclass import class_report
+from deskmill.metrics.ranking import ranking_report, relevant_items
 from deskmill.models import recipes, training
 from deskmill.models.clustering import Topics, best_kmeans, fit_mixture, with_centres
 from deskmill.models.margin import MarginClassifier
@@ -49,7 +50,8 @@ def _points(
 
 def _labelled_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     articles = read_table(spark, data_dir, "articles", spread=True).where(F.col("label").isin(0, 1))
-    return articles.select("article_id", F.concat_ws("\n", "title", "content").alias("text"), F.col("label").cast("double"))
+    text = F.concat_ws("\n", "title", "content")
+    return articles.select("article_id", text.alias("text"), F.col("label").cast("double"))
 
 
 def _held_out(estimator: Estimator, examples: DataFrame, model_dir: str | None) -> DataFrame:
@@ -129,9 +131,17 @@ def tree_classifier(spark: SparkSession, data_dir: str, model_dir: str | None =
     return _held_out(recipes.with_categorical_slots(tree), _points(spark, data_dir, "segment"), model_dir)
 
 
+def tree_rules(spark: SparkSession, data_dir: str, depth: int = 5) -> DataFrame:
+    """Fit a decision tree of segments on all points, and list the lines of its if-else rules."""
+    tree = classification.DecisionTreeClassifier(maxDepth=depth, seed=DEFAULT_SEED)
+    return training.describe_trees(spark, training.fit(tree, _points(spark, data_dir, "segment")))
+
+
 def entropy_tree_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Predict clicks from the features and the country with a tree that splits by information gain."""
-    tree = classification.DecisionTreeClassifier(impurity="entropy", minInstancesPerNode=2, maxBins=256, seed=DEFAULT_SEED)
+    tree = classification.DecisionTreeClassifier(
+        impurity="entropy", minInstancesPerNode=2, maxBins=256, seed=DEFAULT_SEED
+    )
     estimator = recipes.with_text_attributes(tree, numeric=["features"], nominal=["country"])
     return _held_out(estimator, _points(spark, data_dir, "clicked", "country"), model_dir)
 
@@ -173,11 +183,12 @@ def text_classifier(spark: SparkSession, data_dir: str, model_dir: str | None =
 
 def text_classifier_cross_validation(spark: SparkSession, data_dir: str, folds: int = 2) -> DataFrame:
     """Compare hash widths and regularisations of the text classifier by cross-validated ROC area."""
-    estimator = recipes.on_hashed_words(classification.LogisticRegression(maxIter=10))
-    _, hashing, logistic = estimator.getStages()
+    tokenizer, hashing, logistic = recipes.on_hashed_words(classification.LogisticRegression(maxIter=10)).getStages()
     grid = {hashing.numFeatures: [10, 100, 1000], logistic.regParam: [0.1, 0.01]}
-    articles = _labelled_articles(spark, data_dir)
-    return training.cross_validate(estimator, grid, BinaryClassificationEvaluator(), articles, "article_id", folds).trials
+    # The tokenizer has nothing to tune, so it runs once instead of once per fold and setting.
+    words = tokenizer.transform(_labelled_articles(spark, data_dir)).drop("text")
+    estimator, roc_area = Pipeline(stages=[hashing, logistic]), BinaryClassificationEvaluator()
+    return training.cross_validate(estimator, grid, roc_area, words, "article_id", folds).trials
 
 
 def saved_model_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -253,7 +264,8 @@ def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 3, runs: int =
 def bisecting_kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Like `kmeans_clusters`, but the clusters come from splitting the points in two again and again."""
     points = _points(spark, data_dir, slots=SEGMENT_SLOTS)
-    return with_centres(training.fit(BisectingKMeans(k=k, maxIter=10, seed=DEFAULT_SEED), points), points).drop("features")
+    model = training.fit(BisectingKMeans(k=k, maxIter=10, seed=DEFAULT_SEED), points)
+    return with_centres(model, points).drop("features")
 
 
 def mixture_classes_to_clusters(spark: SparkSession, data_dir: str, k: int | None = 3) -> DataFrame:
@@ -283,3 +295,10 @@ def item_recommendations(spark: SparkSession, data_dir: str, model_dir: str | No
     """Factorise all ratings, and list every user's ``k`` best items."""
     ratings = materialize(current_ratings(read_table(spark, data_dir, "ratings")))
     return Recommender.fit(ratings, model_dir=model_dir).recommend(k)
+
+
+def recommendation_ranking_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Score the lists of `item_recommendations` against the items that each user has liked."""
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "item_id")))["item_id"]
+    lists = item_recommendations(spark, data_dir, k=k).groupBy("user_id").agg(in_order.alias("items"))
+    return ranking_report(relevant_items(read_table(spark, data_dir, "ratings")), materialize(lists), list_length=k)

@@ -17,7 +17,9 @@ from deskmill.functions.vectors import argmax
 
 def with_categorical_slots(trees: Estimator, max_categories: int = 4) -> Pipeline:
     """A tree model that treats the slots of ``features`` with few values as unordered categories."""
-    indexer = VectorIndexer(inputCol="features", outputCol="indexed", maxCategories=max_categories, handleInvalid="keep")
+    indexer = VectorIndexer(
+        inputCol="features", outputCol="indexed", maxCategories=max_categories, handleInvalid="keep"
+    )
     return Pipeline(stages=[indexer, trees.setFeaturesCol("indexed")])
 
 
@@ -36,7 +38,8 @@ def with_text_attributes(trees: Estimator, numeric: Sequence[str], nominal: Sequ
 def on_hashed_words(classifier: Estimator, buckets: int = 1000) -> Pipeline:
     """A classifier of the column ``text`` by its hashed word counts."""
     tokenizer = RegexTokenizer(inputCol="text", outputCol="words", pattern=f"{WORD}|{HAN}", gaps=False)
-    return Pipeline(stages=[tokenizer, HashingTF(inputCol="words", outputCol="features", numFeatures=buckets), classifier])
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets)
+    return Pipeline(stages=[tokenizer, hashing, classifier])
 
 
 def predict_one_vs_rest(model: OneVsRestModel, examples: DataFrame) -> DataFrame:

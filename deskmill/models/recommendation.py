@@ -20,6 +20,7 @@ from deskmill.operators.sampling import DEFAULT_SEED
 from deskmill.plans.execution import run_together
 from deskmill.plans.workspace import enable_checkpoints, materialize, output_folder
 from deskmill.sources.tables import write_table
+from deskmill.sources.text import write_lines
 
 PAIR = ["user_id", "item_id"]
 # The most factor values in one broadcast, and the most scores that a task holds at a time.
@@ -92,11 +93,18 @@ class Recommender:
         """
         size, rank = self.items.agg(F.count("*"), F.max(F.size("factors"))).first()
         per_shelf = max(values_per_broadcast // rank, 1)
-        shelves = (self.items.where(F.col("code").between(low, low + per_shelf - 1)) for low in range(0, size, per_shelf))
+        starts = range(0, size, per_shelf)
+        shelves = (self.items.where(F.col("code").between(start, start + per_shelf - 1)) for start in starts)
         best = union_all([self._best_of_shelf(shelf, k) for shelf in shelves])
         ranked = first_rows_per_group(best, ["user_id"], [-F.col("score"), "item_id"], k, "rank")
         return ranked.select("user_id", "rank", "item_id", (F.col("score") + self.centre).alias("score"))
 
+    def write_factors_as_text(self, output_dir: str) -> None:
+        """Write the folders ``users`` and ``items`` of lines ``id,[factor, factor, ...]``."""
+        for name, factors, key in (("users", self.users, "user_id"), ("items", self.items, "item_id")):
+            listed = factors.withColumn("factors", F.col("factors").cast("string"))
+            write_lines(listed, f"{output_dir}/{name}", "%d,%s", [key, "factors"])
+
     def _best_of_shelf(self, shelf: DataFrame, k: int) -> DataFrame:
         def as_matrix(factors: pa.ListArray) -> np.ndarray:
             return factors.flatten().to_numpy().reshape(len(factors), -1).astype(np.float64)

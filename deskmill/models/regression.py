@@ -54,7 +54,8 @@ def duration_model(attributes: Sequence[str], quantiles: Sequence[float] = (0.3,
     survival = AFTSurvivalRegression(
         labelCol="hours", censorCol="ended", quantileProbabilities=list(quantiles), quantilesCol="quantiles"
     )
-    return Pipeline(stages=[FeatureHasher(inputCols=list(attributes), outputCol="features", numFeatures=buckets), survival])
+    hashing = FeatureHasher(inputCols=list(attributes), outputCol="features", numFeatures=buckets)
+    return Pipeline(stages=[hashing, survival])
 
 
 def forecast_from_previous(

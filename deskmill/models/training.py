@@ -15,6 +15,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder, TrainValidationS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmill.functions.text import split_lines
 from deskmill.operators.sampling import DEFAULT_SEED, train_test_split
 from deskmill.plans.execution import cached
 from deskmill.plans.workspace import enable_checkpoints
@@ -80,6 +81,13 @@ def describe_linear_model(spark: SparkSession, model: Model) -> DataFrame:
     return literal_table(spark, rows, "part string, position int, value double")
 
 
+def describe_trees(spark: SparkSession, model: Model) -> DataFrame:
+    """(line_no, rule) for the indented rules of a fitted tree, forest or boosted ensemble."""
+    _, _, rules = model.toDebugString.rstrip().partition("\n")
+    text = literal_table(spark, [(rules,)], "text string")
+    return text.select(F.posexplode(split_lines("text")).alias("line_no", "rule"))
+
+
 def cross_validate(
     estimator: Estimator, grid: Grid, evaluator: Evaluator, examples: DataFrame, key: str, folds: int = 2
 ) -> Search:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions.columns import all_of
-from deskmill.session import shuffle_partitions
+from deskmill.session import task_count
 
 # A key that yields fewer pairs than this is not worth splitting.
 PAIRS_PER_TILE = 50_000
@@ -41,7 +41,7 @@ def fan_out(
     are cut into a grid of tiles: a left row is salted by ``left_id`` into one grid row and copied along
     it, and a right row likewise by ``right_id`` into one grid column. Every pair meets in one tile.
     """
-    partitions = shuffle_partitions(left.sparkSession)
+    partitions = task_count(left.sparkSession)
     grids = F.broadcast(_grids(left, right, keys, partitions, pairs_per_tile))
     tile = [*keys, "_row", "_column"]
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmill.functions.columns import ColumnOrName, as_column
-from deskmill.session import shuffle_partitions
+from deskmill.session import task_count
 
 SLICES_PER_PARTITION = 8
 # With at most twice as many cuts as this, the cuts and the offsets are always small enough to broadcast.
@@ -90,7 +90,7 @@ def _with_slices(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]
     key = F.struct(group.alias("group"), *(as_column(part).alias(f"part{i}") for i, part in enumerate(order)))
     keyed = df.withColumn("_key", key)
 
-    slices = min(SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession), MAX_SLICES)
+    slices = min(SLICES_PER_PARTITION * task_count(df.sparkSession), MAX_SLICES)
     max_cuts = 2 * slices - 1
     stride = df.agg(F.floor(F.count("*") / slices) + 1).scalar()
     sampled_cuts = (

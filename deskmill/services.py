@@ -53,6 +53,20 @@ def serve_archive(
     return topics.start_archive(topics.subscribe(spark, source), target, partition_by=["topic"])
 
 
+def serve_publisher(
+    spark: SparkSession,
+    source: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    interval: str | None = None,
+    partitions: int = 8,
+    address: str | None = None,
+) -> StreamingQuery:
+    """Publish the records that have a topic and a key to a partitioned log, or to Kafka at ``address``."""
+    target = StreamTarget(spark, output_dir, checkpoint_dir, interval)
+    return topics.start_publisher(topics.subscribe(spark, source), target, partitions, address)
+
+
 def serve_accounts(
     spark: SparkSession,
     source: str,

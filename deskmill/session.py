@@ -33,6 +33,7 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def task_count(spark: SparkSession) -> int:
+    """Over how many tasks to spread work: the session's shuffle partitions, on one machine at most two per core."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions, 2 * spark.sparkContext.defaultParallelism) if runs_in_one_process(spark) else partitions

@@ -42,6 +42,13 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def count_row_groups(spark: SparkSession, path: str) -> int:
+    """The number of row groups in a Parquet file. No task reads less than one."""
+    _, location = _locate(spark, path)
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    return reader.readFooter(spark._jsc.hadoopConfiguration(), location).getBlocks().size()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, location = _locate(spark, path)

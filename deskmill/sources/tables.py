@@ -59,9 +59,8 @@ SCHEMAS = {
     ),
 }
 
-# The usual size of a Parquet row group, which is the smallest piece that a task can read.
-ROW_GROUP_BYTES = 128 * 1024 * 1024
-# Less input than this is not worth a task of its own.
+# By default Spark cuts no smaller splits than the first; less input than the second is never worth a task.
+MIN_SPLIT_BYTES = 4 * 1024 * 1024
 MIN_TASK_BYTES = 256 * 1024
 
 
@@ -75,17 +74,17 @@ class Checked(NamedTuple):
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema.
 
-    Jobs with heavy work per row ask for ``spread``. It repartitions a table that is too small to give
-    every core a row group, and leaves larger tables as they are.
+    Jobs with heavy work per row ask for ``spread``. It repartitions a table that is a single file which
+    Spark would read with fewer tasks than there are cores, and leaves all other tables as they are.
     """
-    path = f"{data_dir}/{name}.parquet"
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if not spread or (files := len(table.inputFiles())) >= cores:
+    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    files = table.inputFiles() if spread else []
+    if len(files) != 1:
         return table
-    size = filesystem.total_bytes(spark, path)
-    tasks = min(cores, math.ceil(size / MIN_TASK_BYTES))
-    return table.repartition(tasks, table.columns[0]) if files < tasks and size < cores * ROW_GROUP_BYTES else table
+    size = filesystem.total_bytes(spark, files[0])
+    wanted = min(spark.sparkContext.defaultParallelism, math.ceil(size / MIN_TASK_BYTES))
+    splits = min(math.ceil(size / MIN_SPLIT_BYTES), filesystem.count_row_groups(spark, files[0]))
+    return table.repartition(wanted, table.columns[0]) if 2 * splits <= wanted else table
 
 
 def stream_table(

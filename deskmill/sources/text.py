@@ -13,7 +13,7 @@ from deskmill.functions.json_values import is_object
 from deskmill.functions.numbers import finite_number, whole_number
 from deskmill.plans.workspace import scratch_folder
 from deskmill.sources import filesystem
-from deskmill.sources.tables import Checked
+from deskmill.sources.tables import Checked, empty_table
 
 
 def read_lines(spark: SparkSession, path: str, line_separator: str = "\n") -> DataFrame:
@@ -28,15 +28,17 @@ def read_ordered_lines(spark: SparkSession, path: str, line_separator: str = "\n
     ``line_order`` is only comparable within one read, so write the result before using it twice.
     """
     lines = spark.read.text(path, lineSep=line_separator)
-    file_path = F.col("file_path" if "file_path" in lines.columns else "_metadata.file_path")
+    file_path = F.col("_metadata.file_path")
+    if "file_path" in lines.columns:
+        file_path = F.coalesce("file_path", F.lit(""))
+        if not isinstance(lines.schema["file_path"].dataType, StringType):
+            lines = spark.read.schema("value string, file_path string").text(path, lineSep=line_separator)
     line_order = F.struct(
         F.col("_metadata.file_name").alias("part"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row"),
     )
-    return lines.select(
-        file_path.cast("string").alias("file_path"), line_order.alias("line_order"), F.col("value").alias("line")
-    )
+    return lines.select(file_path.alias("file_path"), line_order.alias("line_order"), F.col("value").alias("line"))
 
 
 def write_lines(df: DataFrame, path: str, template: str, columns: Sequence[str]) -> None:
@@ -81,10 +83,11 @@ def infer_json_table(strings: DataFrame, column: str = "line", scalars_as_text:
     # A line break in valid JSON can only be white space between tokens.
     one_line = F.translate(column, "\r\n", "  ")
     strings.select(one_line, complete.alias("complete")).write.partitionBy("complete").text(folder)
-    objects, others = f"{folder}/complete=true", f"{folder}/complete=false"
-    for part in (objects, others):
-        filesystem.make_folder(spark, part)
-    return Checked(spark.read.json(objects, primitivesAsString=scalars_as_text), read_lines(spark, others))
+    rejected = spark.read.schema("line string, complete boolean").text(folder).where("NOT complete").drop("complete")
+    objects = f"{folder}/complete=true"
+    if not filesystem.exists(spark, objects):
+        return Checked(empty_table(spark, StructType()), rejected)
+    return Checked(spark.read.json(objects, primitivesAsString=scalars_as_text), rejected)
 
 
 def nested_text(table: DataFrame, path: str) -> Column:

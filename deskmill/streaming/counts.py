@@ -13,7 +13,7 @@ from deskmill.functions.text import split_words
 from deskmill.functions.times import from_instant, to_instant
 from deskmill.operators.joins import lookup
 from deskmill.operators.relational import group_count, run_sql
-from deskmill.session import shuffle_partitions
+from deskmill.session import task_count
 from deskmill.streaming.batches import StreamTarget
 from deskmill.streaming.state import SNAPSHOT_EVERY, KeyedState
 
@@ -120,8 +120,9 @@ def start_running_counts(
 
 
 def _expand(ranges: DataFrame, key: str, first: Column, last: Column) -> DataFrame:
-    blocks = ranges.select(key, last.alias("last"), F.explode(F.sequence(first, last, F.lit(COUNTS_PER_BLOCK))).alias("start"))
+    starts = F.sequence(first, last, F.lit(COUNTS_PER_BLOCK))
+    blocks = ranges.select(key, last.alias("last"), F.explode(starts).alias("start"))
     block_end = F.least(F.col("start") + COUNTS_PER_BLOCK - 1, "last")
-    return blocks.repartition(shuffle_partitions(ranges.sparkSession), key, "start").select(
+    return blocks.repartition(task_count(ranges.sparkSession), key, "start").select(
         key, F.explode(F.sequence("start", block_end)).alias("running_count")
     )

@@ -6,7 +6,8 @@ _WORDS = f"""(
     SELECT produced_at, unnest({words("body")}) AS word
     FROM queue_records WHERE topic = 'lines' AND body IS NOT NULL)"""
 
-STREAM_WORD_COUNT = f"SELECT date_trunc('second', produced_at) AS second_start, word, count(*) AS n FROM {_WORDS} GROUP BY ALL"
+STREAM_WORD_COUNT = f"""
+SELECT date_trunc('second', produced_at) AS second_start, word, count(*) AS n FROM {_WORDS} GROUP BY ALL"""
 
 STREAM_RECOVERABLE_WORD_COUNT = f"SELECT word, count(*) AS n FROM {_WORDS} GROUP BY ALL"
 

@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmill.functions.columns import indices
-from deskmill.functions.text import is_han_run, ngrams, words_and_han_runs
+from deskmill.functions.text import HAN, WORD, is_han_run, matching_tokens, ngrams, words_and_han_runs
+from deskmill.operators.joins import lookup
+
+RUN_OR_GAP = f"{HAN}++|[^{HAN}]++"
 
 
 def bigram_tokens(documents: DataFrame, key: str, column: str) -> DataFrame:
@@ -27,35 +30,34 @@ def dictionary_tokens(
     ``dictionary`` and ``stop_list`` have the column ``word`` and may be of any size, since both are
     joined. Tokens on the stop list are dropped after numbering, so they leave gaps.
     """
-    pieces = documents.select(key, F.posexplode(words_and_han_runs(column)).alias("piece_no", "piece"))
+    pieces = documents.select(key, F.posexplode(matching_tokens(column, RUN_OR_GAP)).alias("piece_no", "piece"))
     known = dictionary.select(F.col("word").alias("token"), F.lit(True).alias("known")).distinct()
-    options = (
-        _candidates(pieces, key, dictionary)
-        .join(known, "token", "left")
-        .where((F.col("length") == 1) | F.col("known"))
-        .repartition(key)
-    )
-    longest_first = F.struct("start", (-F.col("length")).alias("rank"), "length", "token")
-    chosen = options.groupBy(key, "piece_no").agg(_walk(F.sort_array(F.collect_list(longest_first))).alias("tokens"))
+    options = lookup(_candidates(pieces, key, dictionary), known, ["token"]).where("length = 1 OR known")
+    longest_first = F.sort_array(F.collect_list(F.struct("start", -F.col("length"), "length", "token")))
+    chosen = options.repartition(key).groupBy(key, "piece_no").agg(_walk(longest_first).alias("tokens"))
 
     earlier_pieces = Window.partitionBy(key).orderBy("piece_no").rowsBetween(Window.unboundedPreceding, -1)
-    return (
+    tokens = (
         chosen.withColumn("offset", F.coalesce(F.sum(F.size("tokens")).over(earlier_pieces), F.lit(0)))
         .select(key, "offset", F.posexplode("tokens").alias("index", "token"))
-        .join(stop_list.select(F.col("word").alias("token")).distinct(), "token", "left_anti")
         .select(key, (F.col("offset") + F.col("index")).cast("int").alias("position"), "token")
     )
+    return lookup(tokens, stop_list.select(F.col("word").alias("token")).distinct(), ["token"], "left_anti")
 
 
 def _candidates(pieces: DataFrame, key: str, dictionary: DataFrame) -> DataFrame:
-    """Every single unit of a piece, and every stretch of units as long as some dictionary word."""
+    """Every single unit of a piece, and every stretch of units as long as some dictionary word.
+
+    The units of a Han run are its characters. The words between two runs travel as one unit, joined by spaces.
+    """
     word_lengths = dictionary.where(F.length("word") > 1).agg(F.collect_set(F.length("word"))).scalar()
-    units = F.when(is_han_run("piece"), F.split("piece", "")).otherwise(F.array("piece"))
+    words = F.array_join(F.regexp_extract_all("piece", F.lit(WORD), 0), " ")
+    units = F.when(F.col("piece").rlike(rf"\A{HAN}"), F.split("piece", "")).otherwise(F.array(words))
     return (
-        pieces.select(key, "piece_no", units.alias("units"))
+        pieces.select(key, "piece_no", F.array_remove(units, "").alias("units"))
         .withColumn("length", F.explode(F.array_append(word_lengths, 1)))
         .withColumn("start", F.explode(indices(F.size("units") - F.col("length") + 1)))
-        .withColumn("token", F.array_join(F.slice("units", F.col("start") + 1, F.col("length")), ""))
+        .withColumn("token", F.concat_ws("", F.slice("units", F.col("start") + 1, F.col("length"))))
         .drop("units")
     )
 

@@ -20,7 +20,8 @@ def _word_lists(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     """(lang, word) from the files of kind ``dict_<name>``."""
     kinds = [WORD_LIST_PREFIX + name for name in names]
     entries = read_table(spark, data_dir, "data_files").where(F.col("kind").isin(kinds))
-    return entries.select(F.substr("kind", F.lit(len(WORD_LIST_PREFIX) + 1)).alias("lang"), F.trim("line").alias("word"))
+    name = F.substr("kind", F.lit(len(WORD_LIST_PREFIX) + 1))
+    return entries.select(name.alias("lang"), F.trim("line").alias("word"))
 
 
 def line_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

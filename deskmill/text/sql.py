@@ -18,11 +18,13 @@ FROM (VALUES ('a'), ('b')) needles(needle) LEFT JOIN {ARTICLE_LINES} ON true GRO
 
 WORD_BIGRAMS = f"""
 WITH tokens AS (
-    SELECT article_id, list_filter(regexp_extract_all(lower(content), '[a-z0-9_]+'), lambda w: w NOT IN {STOP_LIST}) AS t
+    SELECT article_id,
+           list_filter(regexp_extract_all(lower(content), '[a-z0-9_]+'), lambda w: w NOT IN {STOP_LIST}) AS t
     FROM articles
 )
 SELECT bigram, count(*) AS occurrences, count(DISTINCT article_id) AS articles
-FROM (SELECT article_id, unnest(list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1])) AS bigram FROM tokens)
+FROM (SELECT article_id, unnest(list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1])) AS bigram
+      FROM tokens)
 GROUP BY bigram"""
 
 HAN_BIGRAM_TOKENS = f"""
@@ -47,7 +49,8 @@ WITH RECURSIVE words AS MATERIALIZED (
       ON l.article_id = w.article_id AND l.piece_no = w.piece_no AND l.start = w.start + length(w.token)
 )
 SELECT * FROM (
-    SELECT article_id, (row_number() OVER (PARTITION BY article_id ORDER BY piece_no, start) - 1)::INT AS position, token
+    SELECT article_id, (row_number() OVER (PARTITION BY article_id ORDER BY piece_no, start) - 1)::INT AS position,
+           token
     FROM walk)
 WHERE token NOT IN (SELECT trim(line, ' ') FROM data_files WHERE kind = 'dict_stop')"""
 

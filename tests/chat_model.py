@@ -39,7 +39,8 @@ def one_by_one(records: list[dict], principals: list[dict], messages: list[dict]
     last_id = max((row["message_id"] for row in messages), default=0)
     result = Outcome({(row["source_id"], row["target_id"]): (row["status"], row["unread"]) for row in chats})
 
-    for record_id, body in sorted({row["record_id"]: row["body"] for row in records if row["topic"] == "messages/add"}.items()):
+    requests = {row["record_id"]: row["body"] for row in records if row["topic"] == "messages/add"}
+    for record_id, body in sorted(requests.items()):
         content = _content(body)
         sender, target, uuid = _party(content.get("sourceId")), _party(content.get("targetId")), content.get("uuid")
         if kinds.get(sender) in (None, 7) or kinds.get(target) not in (1, 2, 7, 11, 13):

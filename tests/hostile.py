@@ -62,7 +62,10 @@ BODIES = {
     "logs": ['{"group":"a b-c_d","version":"","host":null,"message":"a/b \\t\\r\\nc"}'],
     "push": ['{"channel":"app","type":"T","targets":["😀","￮",null,"","b","b"]}', '{"channel":"App","type":"T"}'],
     "dispatch": ['{"a":{"method":"get","path":""},"b":7,"a":{"method":"put","path":"x","body":5},"c":null}'],
-    "forms": ['{"type":200,"formId":"f","op":1,"dataIds":["x"]}', '{"type":103,"dataIds":["b",null,"b"],"op":3000000000}'],
+    "forms": [
+        '{"type":200,"formId":"f","op":1,"dataIds":["x"]}',
+        '{"type":103,"dataIds":["b",null,"b"],"op":3000000000}',
+    ],
     "messages/add": ['{"content":"text"}', '{"content":[]}', '{"content":{}}', '{"content":{"sourceId":"1x"}}'],
 }
 TEXTS = [
@@ -135,7 +138,9 @@ def _awkward_values(table: str) -> list[dict]:
             {"line": f'1.1 - "X" {log_end} 99999999999999999999 "-" "officeapp;1;ipad;2;5tt;007"'},
             {"line": f'1.1 - - {log_end} -5 "\r" "officeapp;1;ios;2;;;"'},
         ],
-        "articles": [{"title": text, "content": text, "lang": "fr", "tags": ["search", None, "search"]} for text in TEXTS],
+        "articles": [
+            {"title": text, "content": text, "lang": "fr", "tags": ["search", None, "search"]} for text in TEXTS
+        ],
         "labelled_points": [
             *({"features": vector, "clicked": 1, "segment": 2} for vector in VECTORS),
             *({"country": country, "clicked": 7, "hour_of_day": 1, "amount": math.nan} for country in ("😀", "￮")),

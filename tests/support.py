@@ -102,7 +102,9 @@ def queries_with_sql(package: str) -> list:
     """A test case (query, statement) for each query of a package that its ``sql`` module states."""
     queries, statements = (vars(import_module(f"{package}.{module}")) for module in ("queries", "sql"))
     stated = (name for name in queries if inspect.isfunction(queries[name]) and not name.startswith("_"))
-    return [pytest.param(queries[name], statements[name.upper()], id=name) for name in stated if name.upper() in statements]
+    return [
+        pytest.param(queries[name], statements[name.upper()], id=name) for name in stated if name.upper() in statements
+    ]
 
 
 def table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

@@ -22,8 +22,16 @@ def account(record_id, body, tag="login"):
 
 def test_topic_wildcards_stand_for_words(spark):
     keys = ["", "a", "a.b", "a.x.b", "ab", "a.b.c"]
-    records = table(spark, [(n, "x", key) for n, key in enumerate(keys)], "record_id int, exchange_name string, routing_key string")
-    expected = {"a.*": ["a.b"], "a.#": ["a", "a.b", "a.x.b", "a.b.c"], "#.b": ["a.b", "a.x.b"], "*": ["a", "ab"], "#": keys}
+    records = table(
+        spark, [(n, "x", key) for n, key in enumerate(keys)], "record_id int, exchange_name string, routing_key string"
+    )
+    expected = {
+        "a.*": ["a.b"],
+        "a.#": ["a", "a.b", "a.x.b", "a.b.c"],
+        "#.b": ["a.b", "a.x.b"],
+        "*": ["a", "ab"],
+        "#": keys,
+    }
     bindings = table(spark, [("x", "topic", pattern, pattern) for pattern in expected], SCHEMAS["queue_bindings"])
     received = defaultdict(list)
     for number, queue in rows_of(route_records(records, bindings), "record_id", "queue_name"):
@@ -92,5 +100,9 @@ def test_consumed_accounts_agree_with_a_strict_parser_where_that_succeeds(spark,
 def test_records_survive_the_kafka_row_layout(spark):
     record = (5 << kafka.PARTITION_BITS | 3, NOON, "logs", "tag", "键", None, "a.b", '{"a":1}')
     sent = kafka.to_kafka_rows(table(spark, [record], topics.RECORD_SCHEMA))
-    assigned = {"offset": F.lit(5).cast("bigint"), "partition": F.lit(3), "timestamp": F.lit(f"{NOON}Z").cast("timestamp")}
+    assigned = {
+        "offset": F.lit(5).cast("bigint"),
+        "partition": F.lit(3),
+        "timestamp": F.lit(f"{NOON}Z").cast("timestamp"),
+    }
     assert_rows(kafka.from_kafka_rows(sent.withColumns(assigned)), [record])

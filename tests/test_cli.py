@@ -10,13 +10,16 @@ from deskmill.streaming.sql import STREAM_MESSAGE_DEDUP
 from tests.support import python_rows, rows_of, run_duckdb, sample_dir
 
 
+def folders(root):
+    return ["--source", f"{root}/in", "--output-dir", f"{root}/out", "--checkpoint-dir", f"{root}/checkpoint"]
+
+
 @pytest.fixture
 def serve(spark, tmp_path):
     def run(service, table_name, *options):
         (tmp_path / "in").mkdir()
         shutil.copyfile(f"{sample_dir('sf0.001')}/{table_name}.parquet", tmp_path / "in" / "first.parquet")
-        folders = ["--source", f"{tmp_path}/in", "--output-dir", f"{tmp_path}/out", "--checkpoint-dir", f"{tmp_path}/at"]
-        cli.main([service, *folders, *options])
+        cli.main([service, *folders(tmp_path), *options])
         return lambda name: spark.read.parquet(f"{tmp_path}/out/{name}")
 
     return run
@@ -34,16 +37,23 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, data_dir, tmp_path
 
 def test_the_word_count_service_resumes_on_a_text_folder(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    folders = ["--source", f"{tmp_path}/in", "--output-dir", f"{tmp_path}/out", "--checkpoint-dir", f"{tmp_path}/at"]
     for name in ("first", "second"):
         (tmp_path / "in" / name).write_text(f"the {name} file\n")
-        cli.main(["serve_word_counts", *folders])
+        cli.main(["serve_word_counts", *folders(tmp_path)])
     counts = spark.read.parquet(f"{tmp_path}/out/counts").where("word = 'the' AND batch_time IS NOT NULL")
     assert rows_of(counts, "batch_id", "n") == [(0, 1), (1, 1)]
 
 
 def test_the_archive_service(serve):
-    assert serve("serve_archive", "queue_records")("").count() == len(python_rows(sample_dir("sf0.001"), "queue_records"))
+    output = serve("serve_archive", "queue_records")
+    assert output("").count() == len(python_rows(sample_dir("sf0.001"), "queue_records"))
+
+
+def test_the_publishing_service_logs_or_rejects_every_record_once(serve):
+    output = serve("serve_publisher", "queue_records", "--partitions", "2")
+    handled = rows_of(output("log"), "record_id") + rows_of(output("rejected"), "record_id")
+    records = python_rows(sample_dir("sf0.001"), "queue_records")
+    assert sorted(handled) == sorted({(row["record_id"],) for row in records})
 
 
 def test_the_chat_service_answers_every_request(serve):
@@ -55,7 +65,8 @@ def test_the_chat_service_answers_every_request(serve):
 
 def test_the_dedup_service(serve):
     _, expected = run_duckdb(sample_dir("sf0.001"), STREAM_MESSAGE_DEDUP)
-    assert rows_of(serve("serve_message_dedup", "messages")("kept"), "message_id") == sorted(row[:1] for row in expected)
+    output = serve("serve_message_dedup", "messages")
+    assert rows_of(output("kept"), "message_id") == sorted(row[:1] for row in expected)
 
 
 def test_the_index_service(serve):

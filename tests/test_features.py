@@ -27,13 +27,16 @@ def documents(spark, *texts):
 def test_stored_statistics_scale_new_data(spark, tmp_path):
     write_table(slot_statistics(vectors(spark, [1, 7], [3, 7], [5, 7]), "v"), str(tmp_path / "statistics"))
     scaler = Scaler.from_statistics(spark.read.parquet(str(tmp_path / "statistics")))
-    scaled = vectors(spark, [9, 12]).select(scaler.standardize("v", with_mean=True), scaler.rescale("v"), unit_norm("v", 2))
+    scaled = vectors(spark, [9, 12]).select(
+        scaler.standardize("v", with_mean=True), scaler.rescale("v"), unit_norm("v", 2)
+    )
     assert_rows(scaled, [([3.0, 0.0], [2.0, 0.5], [0.6, 0.8])])
 
 
 def test_buckets_include_their_lower_end(spark):
     values = table(spark, [(x,) for x in (-math.inf, -0.5, -0.0, 0.2, 0.5, math.nan)], "x double")
-    assert [row[0] for row in values.select(buckets.bucketize("x", [0.5, 0, -0.5, 0])).collect()] == [0, 1, 2, 2, 3, None]
+    bucketed = values.select(buckets.bucketize("x", [0.5, 0, -0.5, 0]))
+    assert [row[0] for row in bucketed.collect()] == [0, 1, 2, 2, 3, None]
 
 
 def test_quantile_cuts_are_within_their_error(spark, tables):
@@ -60,6 +63,18 @@ def test_formulas_may_use_all_columns_and_interactions(spark):
     assert_rows(categories.apply_formula(rows, "id", "y ~ a:b"), [(7, 1.0, [6.0]), (8, 0.0, [20.0])])
 
 
+def test_a_text_column_with_one_value_has_no_indicator(spark):
+    rows = table(spark, [(7, 1, "same", 2.0), (8, 0, "same", 4.0)], "id int, y int, kind string, a double")
+    assert_rows(categories.apply_formula(rows, "id", "y ~ kind + a"), [(7, 1.0, [2.0]), (8, 0.0, [4.0])])
+
+
+def test_fitted_features_of_no_rows_are_no_rows(spark):
+    nothing = table(spark, [], "id int, y int, kind string, v array<double>, tokens array<string>")
+    assert_rows(categories.apply_formula(nothing, "id", "y ~ kind"), [])
+    assert_rows(categories.index_categorical_slots(nothing, "v"), [])
+    assert_rows(text.hashed_vectors(nothing, 4), [])
+
+
 def test_the_inverse_cosine_transform_restores_the_vector(spark):
     spectrum = transforms.cosine_spectrum(vectors(spark, [0, 1, -2, 3]), "v", "spectrum")
     restored = transforms.cosine_spectrum(spectrum, "spectrum", "restored", inverse=True)

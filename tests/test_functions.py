@@ -62,7 +62,8 @@ def test_ngrams_of_short_lists_are_empty(spark):
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
 def test_times_ignore_the_session_zone(spark, zone):
-    skipped_in_new_york, before_1970 = datetime(2024, 3, 10, 2, 30, 0, 120999), datetime(1969, 12, 31, 23, 59, 59, 999999)
+    skipped_in_new_york = datetime(2024, 3, 10, 2, 30, 0, 120999)
+    before_1970 = datetime(1969, 12, 31, 23, 59, 59, 999999)
 
     def describe(x):
         there_and_back = times.from_instant(times.to_instant(x))
@@ -82,8 +83,17 @@ def test_only_exactly_one_object_is_an_object(spark):
 
 
 def test_json_fields_are_typed_one_by_one(spark):
-    fields = {"id": Field("user.id", "bigint"), "has_user": Field("user", HAS_OBJECT), "note": Field("note", STRICT_STRING)}
-    bodies = ['{"user":{"id":"7"},"note":"x"}', '{"user":{"id":7.5},"note":3}', '{"user":"me","note":""}', '{"note":"x"']
+    fields = {
+        "id": Field("user.id", "bigint"),
+        "has_user": Field("user", HAS_OBJECT),
+        "note": Field("note", STRICT_STRING),
+    }
+    bodies = [
+        '{"user":{"id":"7"},"note":"x"}',
+        '{"user":{"id":7.5},"note":3}',
+        '{"user":"me","note":""}',
+        '{"note":"x"',
+    ]
     parsed = with_json_fields(table(spark, [(body,) for body in bodies], "body string"), "body", fields).drop("body")
     assert parsed.collect() == [
         (True, 7, True, "x"),

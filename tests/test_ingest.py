@@ -36,7 +36,13 @@ def log_line(user: str, size: str) -> str:
 
 
 def test_log_statistics_from_files(spark, tmp_path):
-    lines = [log_line('"ANN"', "315"), log_line('"ANN"', "306"), log_line('"ANN"', "-"), log_line("-", "5000000000"), "?"]
+    lines = [
+        log_line('"ANN"', "315"),
+        log_line('"ANN"', "306"),
+        log_line('"ANN"', "-"),
+        log_line("-", "5000000000"),
+        "?",
+    ]
     assert_rows(
         log_file_stats(spark, text_file(tmp_path / "log", *lines)),
         [("10.1.2.3", '"ANN"', "GET /a.jpg HTTP/1.1", 3, 621), (None, None, None, 2, 5_000_000_000)],
@@ -83,7 +89,9 @@ def test_age_group_from_three_sources(spark, tmp_path):
     text = text_file(tmp_path / "people.txt", "Mia, 29", "Jo, 19", "", "Al, x")
     objects = text_file(tmp_path / "people.json", '{"name":"Mia"}', '{"age":13}', '{"name":"Al"')
     selected = select_age_group(spark, text, objects, str(tmp_path / "out"))
-    assert_rows(selected, [("text", "Jo", 19, "Name: Jo"), ("parquet", "Jo", 19, "Name: Jo"), ("json", None, 13, "Name: null")])
+    assert_rows(
+        selected, [("text", "Jo", 19, "Name: Jo"), ("parquet", "Jo", 19, "Name: Jo"), ("json", None, 13, "Name: null")]
+    )
     rejected = spark.read.parquet(str(tmp_path / "out" / "rejected"))
     assert_rows(rejected, [("text", ""), ("text", "Al, x"), ("json", '{"name":"Al"')])
 
@@ -95,6 +103,15 @@ def test_nested_fields_survive_mixed_and_missing_shapes(spark, others):
     assert_rows(people_with_addresses(strings), expected + [(None,) * 4 + ("Name: null, City: null",)] * len(others))
 
 
+def test_a_delivery_without_objects_gives_no_people(spark):
+    assert_rows(people_with_addresses(table(spark, [("[]",)], "line string")), [])
+
+
+def test_file_names_that_look_like_numbers_stay_as_they_are(spark, tmp_path):
+    text_file(tmp_path / "file_path=007" / "part-0", "x")
+    assert rows_of(read_ordered_lines(spark, str(tmp_path)), "file_path", "line") == [("007", "x")]
+
+
 def test_sparse_vectors_can_be_forced_to_a_width(spark, tmp_path):
     path = text_file(tmp_path / "in", "1 2:0.5", "0 9:1", "# note")
     found = ingest_sparse_vectors(spark, path, str(tmp_path / "own"))
@@ -109,7 +126,9 @@ def test_invalid_dense_lines_get_their_own_partition(spark, tmp_path):
 
 
 def test_arff_files_each_follow_their_own_header(spark, tmp_path):
-    text_file(tmp_path / "in" / "a.arff", "@attribute size numeric", "@attribute kind {s,l}", "@data", "1,s", "2,x", "?\tl")
+    text_file(
+        tmp_path / "in" / "a.arff", "@attribute size numeric", "@attribute kind {s,l}", "@data", "1,s", "2,x", "?\tl"
+    )
     text_file(tmp_path / "in" / "b.arff", "@ATTRIBUTE note STRING", "@DATA", "1")
     cells = ingest_arff_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     first, second = (as_relation(cells, path) for (path,) in rows_of(cells.select("file_path").distinct()))
@@ -128,7 +147,9 @@ def test_recipients_are_batched_in_file_and_line_order(spark, tmp_path):
 
 def test_database_keeps_values_and_hides_repeated_appends(spark):
     late = datetime(2024, 3, 10, 2, 30, 0, 123456)
-    rows = table(spark, [(2**62, " 名字😀 ", late), (1, "", None), (2, None, None)], "id bigint, name string, at timestamp_ntz")
+    rows = table(
+        spark, [(2**62, " 名字😀 ", late), (1, "", None), (2, None, None)], "id bigint, name string, at timestamp_ntz"
+    )
     database = DatabaseTable(private_database(spark), f"people_{uuid4().hex}")
     database.append(rows, key="id")
     database.append(rows, key="id")
@@ -165,7 +186,9 @@ def test_a_scratch_scope_removes_only_its_own_folder(spark):
 
 
 def test_a_cluster_needs_shared_storage_and_a_shared_database():
-    cluster = SimpleNamespace(conf={"spark.master": "yarn"}, sparkContext=SimpleNamespace(getCheckpointDir=lambda: None))
+    cluster = SimpleNamespace(
+        conf={"spark.master": "yarn"}, sparkContext=SimpleNamespace(getCheckpointDir=lambda: None)
+    )
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(cluster)
     with pytest.raises(RuntimeError, match="shared"):

@@ -21,7 +21,13 @@ ANN, BOB, CAT, TEAM, HELPER = 1, 2, 3, 10, 20
 
 
 def request(record_id, sender, target, uuid=None, content_type=0, content='{"text":"hi"}'):
-    fields = {"uuid": uuid, "sourceId": str(sender), "targetId": target, "contentType": content_type, "content": content}
+    fields = {
+        "uuid": uuid,
+        "sourceId": str(sender),
+        "targetId": target,
+        "contentType": content_type,
+        "content": content,
+    }
     late = NOON - timedelta(seconds=record_id)
     return record_id, late, "messages/add", None, None, None, None, json.dumps({"content": fields})
 
@@ -30,12 +36,14 @@ def chat(owner, peer, status=0, unread=0, notify=True, version=1):
     return owner, peer, 5, 1, False, notify, False, status, unread, version, NOON, NOON
 
 
+PARTIES = [(ANN, 2, "Ann"), (BOB, 13, "Bob"), (CAT, 2, None), (TEAM, 1, "Team"), (HELPER, 7, "")]
 OFFICE = {
-    "principals": [
-        (number, 5, kind, 0, name, None, None, NOON)
-        for number, kind, name in [(ANN, 2, "Ann"), (BOB, 13, "Bob"), (CAT, 2, None), (TEAM, 1, "Team"), (HELPER, 7, "")]
+    "principals": [(number, 5, kind, 0, name, None, None, NOON) for number, kind, name in PARTIES],
+    "chats": [
+        chat(ANN, TEAM, status=1, unread=4),
+        chat(BOB, TEAM, status=1, notify=False),
+        chat(BOB, ANN, 3, 9, False),
     ],
-    "chats": [chat(ANN, TEAM, status=1, unread=4), chat(BOB, TEAM, status=1, notify=False), chat(BOB, ANN, 3, 9, False)],
     "messages": [(100, "old", 5, ANN, BOB, 2, 0, "{}", NOON)],
     "queue_records": [
         request(1, ANN, TEAM, "a"),
@@ -102,7 +110,9 @@ def test_repeated_batches_and_redeliveries_change_nothing(spark, office_dir, tmp
     assert rows_of(service.chats(), "source_id", "target_id", "status", "unread") == canonical(expected.chat_rows())
     assert_outputs_match(spark, target.output_dir, expected)
     assert written("messages", "record_id", "message_id") == list(zip([1, 2, 5, 6, 7, 9, 10], range(101, 108)))
-    assert written("attachments", "carrier_id", "file_meta") == [(103, '{"name":"plan.txt","createdAt":"1709294395000"}')]
+    assert written("attachments", "carrier_id", "file_meta") == [
+        (103, '{"name":"plan.txt","createdAt":"1709294395000"}')
+    ]
     assert written("feedback", "message_id", "created_by_id") == [(107, CAT)]
     assert written("alerts", "message_id", "user_id", "alert") == [
         (101, BOB, ""),
@@ -144,6 +154,14 @@ def test_messages_of_non_members_are_reported(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/undelivered").select("message_id"), expected)
 
 
+def test_large_push_requests_are_cut_into_parts_without_losing_users(spark):
+    requests = queries.alert_push_requests(spark, sample_dir("sf0.001"), users_per_request=3)
+    users = requests.withColumn("users", F.split("user_ids", ",").cast("array<bigint>")).collect()
+    assert max(len(row.users) for row in users) == 3
+    unpacked = [(row.message_id, user, row.alert) for row in users for user in row.users]
+    assert_rows(queries.message_alerts(spark, sample_dir("sf0.001")), unpacked)
+
+
 def test_late_recalls_are_reported(spark, data_dir, tmp_path):
     queries.message_recall(spark, data_dir, str(tmp_path))
     late = spark.read.parquet(f"{tmp_path}/recalls/verdict=rejected").collect()

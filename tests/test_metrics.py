@@ -36,7 +36,9 @@ def test_roc_area_with_tied_scores(spark, chance):
     # Whole scores avoid negative zero, which Spark's evaluator takes for a threshold of its own.
     rows = table(spark, [(n % 2, round(10 * chance.gauss(n % 2, 1))) for n in range(500)], "label double, score double")
     evaluator = evaluation.BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
-    assert_agrees(curve_summary(rows, "score", F.col("label") == 1).first(), evaluator, rows, {"auc_roc": "areaUnderROC"})
+    assert_agrees(
+        curve_summary(rows, "score", F.col("label") == 1).first(), evaluator, rows, {"auc_roc": "areaUnderROC"}
+    )
 
 
 def test_the_higher_threshold_wins_a_tie(spark):
@@ -60,7 +62,7 @@ def test_confusions_include_empty_cells(spark):
 
 
 def test_label_sets(spark, chance):
-    sets = [(chance.sample(range(4), chance.randint(1, 3)), chance.sample(range(4), chance.randint(0, 3))) for _ in range(60)]
+    sets = [[chance.sample(range(4), chance.randint(fewest, 3)) for fewest in (1, 0)] for _ in range(60)]
     rows = table(spark, sets, SETS)
     report = {(row.metric, row.label): row.value for row in label_set_report(rows, "label", "prediction").collect()}
     overall = {"precision": "precision", "recall": "recall", "f1": "f1Measure", "accuracy": "accuracy"}

@@ -46,10 +46,11 @@ def test_rules_from_supplied_itemsets_include_equality(spark):
 
 
 def test_activity_sequences_match_brute_force(spark, tables):
-    events = [(row["instance_id"], row["start_time"], row["activity_name"]) for row in python_rows(tables, "activities")]
-    expected = [
-        (" > ".join(map(",".join, pattern)), sum(map(len, pattern)), n) for pattern, n in frequent_patterns(events, 0.5, 5)
+    events = [
+        (row["instance_id"], row["start_time"], row["activity_name"]) for row in python_rows(tables, "activities")
     ]
+    patterns = frequent_patterns(events, 0.5, 5)
+    expected = [(" > ".join(map(",".join, pattern)), sum(map(len, pattern)), n) for pattern, n in patterns]
     assert expected
     assert_rows(queries.activity_sequences(spark, tables), expected)
 
@@ -58,7 +59,9 @@ def test_activity_sequences_match_brute_force(spark, tables):
 def test_shortening_long_sequences_changes_no_pattern(spark, seed):
     chance = random.Random(seed)
     events = [
-        (key, chance.randrange(60), chance.choices("abc", [30, 3, 1])[0]) for key in range(6) for _ in range(10 * key + 5)
+        (key, chance.randrange(60), chance.choices("abc", [30, 3, 1])[0])
+        for key in range(6)
+        for _ in range(10 * key + 5)
     ]
     rows = table(spark, events, "k int, t int, i string")
     mined = mine_sequences(rows, "k", "t", "i", min_support=0.1, max_length=4, steps_per_piece=15)
@@ -66,7 +69,9 @@ def test_shortening_long_sequences_changes_no_pattern(spark, seed):
 
 
 def test_a_long_loop_shrinks_to_a_few_steps(spark):
-    steps = table(spark, [(1, time, ["abc"[time % 3]]) for time in range(3000)], "key int, time int, items array<string>")
+    steps = table(
+        spark, [(1, time, ["abc"[time % 3]]) for time in range(3000)], "key int, time int, items array<string>"
+    )
     assert shorten(steps, max_length=5, steps_per_piece=1000).count() <= 3 * 15
 
 

@@ -16,14 +16,14 @@ from deskmill.features.points import complete_points
 from deskmill.models import queries, recipes, training
 from deskmill.models.clustering import Topics, fit_mixture
 from deskmill.models.margin import MarginClassifier
-from deskmill.models.recommendation import Recommender
+from deskmill.models.recommendation import PAIR, Recommender
 from deskmill.models.regression import duration_model
 from tests.support import assert_scalable_plan, python_rows, rows_of, table
 
 
 def blobs(spark, centres, size=150):
     chance = random.Random(3)
-    rows = [(label, [chance.gauss(x, 0.5) for x in centre]) for label, centre in enumerate(centres) for _ in range(size)]
+    rows = [(kind, [chance.gauss(x, 0.5) for x in centre]) for kind, centre in enumerate(centres) for _ in range(size)]
     points = table(spark, [(n, *row) for n, row in enumerate(rows)], "id int, label double, features array<double>")
     return points.coalesce(2).withColumn("features", array_to_vector(F.col("features")))
 
@@ -59,7 +59,9 @@ def test_regressors_explain_most_of_the_variance(spark, data_dir, query):
 
 
 def test_the_monotone_curve_rises_and_helps(spark, data_dir):
-    _, predictions, labels = np.array(rows_of(queries.isotonic_regression(spark, data_dir), "x", "prediction", "label")).T
+    _, predictions, labels = np.array(
+        rows_of(queries.isotonic_regression(spark, data_dir), "x", "prediction", "label")
+    ).T
     assert (np.diff(predictions) >= 0).all()
     assert np.mean((labels - predictions) ** 2) < 0.8 * labels.var()
 
@@ -118,7 +120,9 @@ def test_the_margin_classifier_trains_in_a_chain_and_survives_saving(spark, tmp_
 def test_unfinished_tasks_lengthen_the_expected_duration(spark):
     chance = random.Random(6)
     hours = [(name, chance.expovariate(1 / mean)) for name, mean in (("quick", 2), ("slow", 20)) for _ in range(600)]
-    rows = table(spark, [(name, min(h, 10), float(h < 10)) for name, h in hours], "name string, hours double, ended double")
+    rows = table(
+        spark, [(name, min(h, 10), float(h < 10)) for name, h in hours], "name string, hours double, ended double"
+    )
     model = training.fit(duration_model(["name"]), rows.coalesce(2))
     expected = dict(rows_of(model.transform(rows).select("name", "prediction").distinct()))
     assert expected == pytest.approx({"quick": 2, "slow": 20}, rel=0.2)
@@ -175,10 +179,32 @@ def test_every_user_gets_ten_items(spark, data_dir):
 
 @pytest.mark.parametrize("values_per_broadcast", [1000, 21])
 def test_recommendations_are_exact_for_any_number_of_shelves(spark, values_per_broadcast):
-    tastes, traits = (np.random.default_rng(seed).normal(size=(rows, 3)).astype("f") for seed, rows in ((1, 9), (2, 23)))
+    tastes, traits = (
+        np.random.default_rng(seed).normal(size=(rows, 3)).astype("f") for seed, rows in ((1, 9), (2, 23))
+    )
     users = table(spark, enumerate(tastes.tolist()), "user_id bigint, factors array<float>")
     catalogue = [(2**40 + code, code, factors) for code, factors in enumerate(traits.tolist())]
     items = table(spark, catalogue, "item_id bigint, code int, factors array<float>")
     best = Recommender(users, items, centre=3.0).recommend(4, values_per_broadcast)
     expected = np.argsort(-tastes @ traits.T, axis=1)[:, :4] + 2**40
     assert [item for _, _, item in rows_of(best, "user_id", "rank", "item_id")] == expected.ravel().tolist()
+
+
+def test_factors_can_be_written_as_text(spark, tmp_path):
+    users, items = (table(spark, [(7, [0.5, -1.0])], f"{key} bigint, factors array<float>") for key in PAIR)
+    Recommender(users, items, centre=0.0).write_factors_as_text(str(tmp_path))
+    assert rows_of(spark.read.text([f"{tmp_path}/users", f"{tmp_path}/items"])) == [("7,[0.5, -1.0]",)] * 2
+
+
+def test_recommended_items_are_liked_far_more_often_than_random_ones(spark, data_dir):
+    ratings = python_rows(data_dir, "ratings")
+    liked = {(row["user_id"], row["item_id"]) for row in ratings if (row["rating"] or 0) > 2.5}
+    by_chance = len(liked) / np.prod([len({row[key] for row in ratings}) for key in PAIR])
+    report = queries.recommendation_ranking_report(spark, data_dir)
+    assert report.where("metric = 'precision' AND k = 5").first().value > 5 * by_chance
+
+
+def test_tree_rules_split_on_the_slots_that_carry_the_segment(spark, data_dir):
+    rules = [rule.strip() for _, rule in rows_of(queries.tree_rules(spark, data_dir, depth=2))]
+    assert rules[0].startswith(tuple(f"If (feature {slot} <=" for slot in queries.SEGMENT_SLOTS))
+    assert {f"Predict: {segment}.0" for segment in range(3)} <= set(rules)

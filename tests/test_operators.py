@@ -32,7 +32,9 @@ def largest_task_share(df, computed):
 
 
 @few_examples
-@given(st.lists(st.tuples(st.sampled_from([None, "hot", "hot", "hot", ""]), st.none() | st.integers(-3, 3)), max_size=400))
+@given(
+    st.lists(st.tuples(st.sampled_from([None, "hot", "hot", "hot", ""]), st.none() | st.integers(-3, 3)), max_size=400)
+)
 def test_running_sums_match_a_sort(spark, pairs):
     rows = [(key, rank, number) for number, (key, rank) in enumerate(pairs)]
     totals, running, expected = Counter(), Counter(), []

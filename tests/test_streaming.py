@@ -32,7 +32,9 @@ def run(rows, batch_number, start):
 
 def test_each_prepared_batch_is_one_trigger_counted_from_zero(spark, target):
     key = (F.col("id") % 10).alias("key")
-    numbers = run(spark.range(3000), F.floor(F.col("id") / 1000) * 5, lambda s: counts.start_batch_counts(s, [key], target))
+    numbers = run(
+        spark.range(3000), F.floor(F.col("id") / 1000) * 5, lambda s: counts.start_batch_counts(s, [key], target)
+    )
     assert numbers == [0, 5, 10]
     expected = [(key, 100, batch) for key in range(10) for batch in range(3)]
     assert_rows(target.table(counts.COUNTS).read("key bigint, n bigint"), expected)
@@ -115,7 +117,11 @@ def test_keys_with_many_copies_get_further_passes(spark):
 def test_resends_are_dropped_across_restarts_and_old_keys_forgotten(spark, target):
     rows = [(-1, "once", START), *resends()]
     job = ResendFilter("uuid", "at", "id")
-    run(table(spark, rows, RESENDS), F.floor(F.col("id") / 50), lambda stream: job.start(stream, target, snapshot_every=2))
+    run(
+        table(spark, rows, RESENDS),
+        F.floor(F.col("id") / 50),
+        lambda stream: job.start(stream, target, snapshot_every=2),
+    )
     assert_rows(target.table(KEPT).read(RESENDS).drop("batch_id"), kept_one_by_one(rows))
     remembered = spark.read.parquet(f"{target.checkpoint_dir}/remembered/snapshots/batch_id=3")
     assert ("hot",) in rows_of(remembered, "uuid")
@@ -135,8 +141,15 @@ def test_the_line_source_delivers_each_line_once_wherever_it_is_interrupted(tmp_
     for limit in range(40):
         first, second = LineReader(options | {"byte_limit": str(limit)}), LineReader(options)
         stop = first.latestOffset()
-        received = lines_between(first, first.initialOffset(), stop) + lines_between(second, stop, second.latestOffset())
-        assert received == [("a.txt", "one"), ("a.txt", ""), ("a.txt", "二 two"), ("c.txt", ""), ("c.txt", "a longer last line")]
+        received = lines_between(first, first.initialOffset(), stop)
+        received += lines_between(second, stop, second.latestOffset())
+        assert received == [
+            ("a.txt", "one"),
+            ("a.txt", ""),
+            ("a.txt", "二 two"),
+            ("c.txt", ""),
+            ("c.txt", "a longer last line"),
+        ]
 
 
 def test_the_line_source_picks_up_new_files_after_a_restart(spark, target, tmp_path):

@@ -23,8 +23,15 @@ def test_applying_the_same_log_again_changes_nothing(spark, data_dir, tmp_path):
 def test_a_later_log_continues_from_the_current_links(spark):
     current = table(spark, [(1, 7, None), (2, 7, None)], "task_id bigint, assignee_id bigint, end_time timestamp_ntz")
     links = table(spark, [(1, 5, None), (1, None, 6), (2, 5, None)], "task_id bigint, user_id bigint, group_id bigint")
-    entries = [(1, "remove_candidate", None, 6), (1, "release", 9, None), (2, "complete", None, None), (2, "claim", 8, None)]
-    log = tasks.effective_changes(current, table(spark, [(n, *entry, NOON) for n, entry in enumerate(entries)], CHANGES))
+    entries = [
+        (1, "remove_candidate", None, 6),
+        (1, "release", 9, None),
+        (2, "complete", None, None),
+        (2, "claim", 8, None),
+    ]
+    log = tasks.effective_changes(
+        current, table(spark, [(n, *entry, NOON) for n, entry in enumerate(entries)], CHANGES)
+    )
     links = tasks.links_after(log, links)
     assert_rows(links, [(1, 5, None)])
     assert_rows(tasks.tasks_after(current, log, links), [(1, None, None, 1), (2, 7, NOON, 0)])
