@@ -17,6 +17,11 @@ from deskmill.broker.push import batch_recipient_lists
 from deskmill.ingest.arff import ingest_arff_files
 from deskmill.ingest.people import select_age_group
 from deskmill.ingest.vectors import ingest_dense_vectors, ingest_sparse_vectors
+from deskmill.messaging.sync import sync_devices
+from deskmill.metrics.file_jobs import evaluate_predictions
+from deskmill.mining.file_jobs import mine_basket_files
+from deskmill.models import file_jobs as model_jobs
+from deskmill.search.file_jobs import merge_stored_indexes, update_stored_index
 from deskmill.session import build_session
 from deskmill.text.counting import count_words_in_files
 from deskmill.weblog.traffic import log_file_stats
@@ -30,6 +35,15 @@ FILE_JOBS = (
     ingest_sparse_vectors,
     ingest_arff_files,
     batch_recipient_lists,
+    sync_devices,
+    update_stored_index,
+    merge_stored_indexes,
+    mine_basket_files,
+    model_jobs.train_on_vector_files,
+    model_jobs.cluster_vector_files,
+    model_jobs.classify_arff_files,
+    model_jobs.factorize_rating_files,
+    evaluate_predictions,
 )
 
 

@@ -54,15 +54,17 @@ def parse_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def as_relation(cells: DataFrame, file_path: str) -> DataFrame:
-    """One file of `ingest_arff_files` as an ordinary table with a column per attribute."""
-    own = cells.where(F.col("file_path") == file_path)
-    header = own.groupBy("position", "attribute").agg(F.count("text_value")).orderBy("position").collect()
+def as_relation(cells: DataFrame) -> DataFrame:
+    """The cells of a single file as an ordinary table, with ``row_no`` and a column per attribute."""
+    cells = materialize(cells)
+    if cells.select("file_path").distinct().count() != 1:
+        raise ValueError("a relation is made from the rows of exactly one file")
+    header = cells.groupBy("position", "attribute").agg(F.count("text_value")).orderBy("position").collect()
     columns = (
         F.max(F.when(F.col("position") == position, F.col("text_value" if texts else "number_value"))).alias(name)
         for position, name, texts in header
     )
-    return own.groupBy("row_no").agg(*columns)
+    return cells.groupBy("row_no").agg(*columns)
 
 
 def _headers(lines: DataFrame) -> DataFrame:

@@ -53,5 +53,5 @@ def admit(records: DataFrame, principals: DataFrame) -> DataFrame:
     return (
         requests.withColumn("outcome", outcome)
         .withColumn("body", F.when(~is_admitted(), F.col("body")))
-        .drop("decoded", "has_content", "sender_type")
+        .drop("decoded", "has_content")
     )

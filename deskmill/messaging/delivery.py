@@ -53,14 +53,17 @@ def direct_deliveries(messages: DataFrame) -> DataFrame:
     return messages.where(model.to_person() | model.to_assistant()).select("*", F.inline(sides))
 
 
-def group_deliveries(messages: DataFrame, members: DataFrame) -> DataFrame:
-    """A member's message to a group reaches all members, the sender included. Also gives ``muted``."""
+def group_deliveries(messages: DataFrame, members: DataFrame, traffic: DataFrame) -> DataFrame:
+    """A member's message to a group reaches all members, the sender included. Also gives ``muted``.
+
+    ``traffic`` is the messages as stored, from which the busy groups are found without any further work.
+    """
     is_member = F.col("since").isNull() | (F.col("since") < F.col("message_id"))
     senders = members.select(F.col("user_id").alias("source_id"), "target_id", "since")
     posts = lookup(messages.where(model.to_group()), senders, model.CHAT_KEY, "inner").where(is_member).drop("since")
     role = F.when(F.col("user_id") == F.col("source_id"), SENDER).otherwise(RECIPIENT)
     return (
-        fan_out(posts, members, ["target_id"], "message_id", "user_id")
+        fan_out(posts, members, ["target_id"], "message_id", "user_id", traffic.where(model.to_group()))
         .where(is_member)
         .select(*messages.columns, "user_id", F.col("target_id").alias("peer_id"), role.alias("role"), "muted")
     )
@@ -68,7 +71,7 @@ def group_deliveries(messages: DataFrame, members: DataFrame) -> DataFrame:
 
 def deliveries(messages: DataFrame, members: DataFrame) -> DataFrame:
     """All deliveries of the messages."""
-    return direct_deliveries(messages).unionByName(group_deliveries(messages, members).drop("muted"))
+    return direct_deliveries(messages).unionByName(group_deliveries(messages, members, messages).drop("muted"))
 
 
 def to_topics(delivered: DataFrame) -> DataFrame:
@@ -77,13 +80,6 @@ def to_topics(delivered: DataFrame) -> DataFrame:
     return real.select("message_id", model.user_topic("user_id").alias("topic"), "role")
 
 
-def with_party_names(messages: DataFrame, principals: DataFrame) -> DataFrame:
-    """Add ``sender_name`` and ``target_name``."""
-    names = principals.select("principal_id", "fullname")
-    named = lookup(messages, names.toDF("source_id", "sender_name"), ["source_id"])
-    return lookup(named, names.toDF("target_id", "target_name"), ["target_id"])
-
-
 def with_previews(
     messages: DataFrame, max_length: int = PREVIEW_LENGTH, media_previews: Mapping[int, str] = MEDIA_PREVIEWS
 ) -> DataFrame:
@@ -104,17 +100,28 @@ def with_previews(
     return parsed.select(*messages.columns, preview.alias("preview")).drop("content")
 
 
-def alerting_deliveries(messages: DataFrame, members: DataFrame) -> DataFrame:
-    """`deliveries` with ``alert`` and ``muted``, of messages that have their preview and party names.
+def alerting_deliveries(
+    messages: DataFrame, members: DataFrame, principals: DataFrame | None = None, preview_length: int = PREVIEW_LENGTH
+) -> DataFrame:
+    """`deliveries` with ``alert`` and ``muted``. The alert is worded once per message, before the fan-out.
 
-    The alert is worded once per message, before the fan-out.
+    ``principals`` is needed unless the messages carry their ``sender_name`` and ``target_name``.
     """
-    group = F.when(model.to_group(), F.concat_ws("", F.lit("("), "target_name", F.lit(")")))
-    alert = F.concat(F.concat_ws("", "sender_name", group, F.lit(NAME_SEPARATOR)), "preview")
-    worded = messages.select("message_id", "source_id", "target_id", "target_type", "created_at", alert.alias("alert"))
+
+    def worded(rows: DataFrame, in_group: bool) -> DataFrame:
+        rows = with_previews(rows, preview_length)
+        if principals is not None:
+            names = principals.select("principal_id", "fullname")
+            rows = lookup(rows, names.toDF("source_id", "sender_name"), ["source_id"])
+            rows = lookup(rows, names.toDF("target_id", "target_name"), ["target_id"]) if in_group else rows
+        group = [F.lit("("), "target_name", F.lit(")")] if in_group else []
+        alert = F.concat(F.concat_ws("", "sender_name", *group, F.lit(NAME_SEPARATOR)), "preview")
+        return rows.select("message_id", "source_id", "target_id", "target_type", "created_at", alert.alias("alert"))
+
     muted_chats = members.where("muted").select("user_id", F.col("target_id").alias("peer_id"), "muted")
-    direct = lookup(direct_deliveries(worded), muted_chats, ["user_id", "peer_id"]).fillna({"muted": False})
-    return direct.unionByName(group_deliveries(worded, members))
+    direct = lookup(direct_deliveries(worded(messages, in_group=False)), muted_chats, ["user_id", "peer_id"])
+    to_groups = group_deliveries(worded(messages, in_group=True), members, messages)
+    return direct.fillna({"muted": False}).unionByName(to_groups)
 
 
 def to_alerts(delivered: DataFrame) -> DataFrame:

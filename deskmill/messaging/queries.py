@@ -96,8 +96,8 @@ def message_fan_out(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def _alerting_deliveries(spark: SparkSession, data_dir: str, preview_length: int) -> DataFrame:
     chats, principals = _tables(spark, data_dir, "chats", "principals")
-    previews = delivery.with_previews(read_table(spark, data_dir, "messages", spread=True), preview_length)
-    return delivery.alerting_deliveries(delivery.with_party_names(previews, principals), delivery.memberships(chats))
+    messages = read_table(spark, data_dir, "messages", spread=True)
+    return delivery.alerting_deliveries(messages, delivery.memberships(chats), principals, preview_length)
 
 
 def message_alerts(spark: SparkSession, data_dir: str, preview_length: int = delivery.PREVIEW_LENGTH) -> DataFrame:
@@ -114,13 +114,13 @@ def alert_push_requests(
 
 def attachments_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the file messages to the attachment table, and report those whose metadata is broken."""
-    found = store.attachments(read_table(spark, data_dir, "messages"))
     folder, readable = output_folder(spark, output_dir), F.col("file_meta").isNotNull()
-    table, _ = run_together(
-        spark,
-        lambda: append_new_rows(found.where(readable), f"{folder}/attachments", "carrier_id"),
-        lambda: append_new_rows(found.where(~readable).drop("file_meta"), f"{folder}/rejected", "carrier_id"),
-    )
+    with cached(store.attachments(read_table(spark, data_dir, "messages"))) as found:
+        table, _ = run_together(
+            spark,
+            lambda: append_new_rows(found.where(readable), f"{folder}/attachments", "carrier_id"),
+            lambda: append_new_rows(found.where(~readable).drop("file_meta"), f"{folder}/rejected", "carrier_id"),
+        )
     return table
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskmill.messaging.model import is_live
 from deskmill.operators.joins import lookup
 from deskmill.operators.relational import first_rows_per_group, group_count
+from deskmill.sources.tables import read_table
 
 
 def summarize_unread(chats: DataFrame) -> DataFrame:
@@ -42,3 +43,8 @@ def changes_since(chats: DataFrame, cursors: DataFrame, page_size: int) -> DataF
         F.bool_and("on_page").over(per_user).alias("last_page"),
     )
     return lookup(owned, pages.where("on_page").drop("on_page"), ["user_id", "sync_version"], "inner")
+
+
+def sync_devices(spark: SparkSession, data_dir: str, cursors_path: str, page_size: int = 100) -> DataFrame:
+    """Give every user the next page of chat changes after their cursor in a Parquet table (user_id, cursor)."""
+    return changes_since(read_table(spark, data_dir, "chats"), spark.read.parquet(cursors_path), page_size)

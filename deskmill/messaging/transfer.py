@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deskmill.broker.topics import subscribe, topic_records
+from deskmill.directory.principals import GROUPS
 from deskmill.messaging import delivery, events, model, store
 from deskmill.messaging.admission import admit, is_admitted
 from deskmill.messaging.chats import apply_touches, find_live_chats, next_version, touches
@@ -49,7 +50,7 @@ def transfer(
     )
     messages = identified.where("is_new")
     members = _memberships(involved, messages)
-    delivered = materialize(delivery.alerting_deliveries(delivery.with_previews(messages), members), scratch)
+    delivered = materialize(delivery.alerting_deliveries(messages, members), scratch)
     merged = apply_touches(involved, touches(delivered, latest_by="message_id"), principals, next_version(chats))
     return Transfer(
         rejected=requests.where(~is_admitted()).select("record_id", "outcome", "body"),
@@ -63,7 +64,7 @@ def _memberships(chats: DataFrame, messages: DataFrame) -> DataFrame:
     """The memberships before the batch, and those that begin when a group itself writes to someone."""
     existing = delivery.memberships(chats)
     begun = (
-        messages.where(model.to_person())
+        messages.where(model.to_person() & F.col("sender_type").isin(GROUPS))
         .select(F.col("source_id").alias("target_id"), F.col("target_id").alias("user_id"), "message_id")
         .groupBy("target_id", "user_id")
         .agg(F.lit(False).alias("muted"), F.min("message_id").alias("since"))

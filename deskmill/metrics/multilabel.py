@@ -6,38 +6,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions.numbers import ratio
+from deskmill.plans.workspace import materialize
 
 
 def label_set_report(df: DataFrame, actual: str, predicted: str) -> DataFrame:
     """(metric, label, value): means over rows and micro averages with a null label, and rates per true label.
 
-    Both columns are non-null arrays, in which repeats and nulls do not count.
+    Both columns are non-null arrays, in which repeats and nulls do not count. The input is read once:
+    each row counts under the null label with its whole sets, and under each of its labels with just that one.
     """
     sets = df.select(*(F.array_distinct(F.array_compact(name)) for name in (actual, predicted))).toDF("truth", "guess")
+    is_whole = F.col("label").isNull()
 
-    in_truth, in_guess = (F.array_contains(name, F.col("label")) for name in ("truth", "guess"))
-    label_rates = _rates(F.count_if(in_truth & in_guess), F.count_if(in_guess), F.count_if(in_truth))
-    per_label = (
-        sets.withColumn("label", F.explode(F.array_union("truth", "guess")))
-        .groupBy("label")
-        .agg(F.bool_or(in_truth).alias("is_used"), *(rate.alias(name) for name, rate in label_rates.items()))
-        .where("is_used")
-        .unpivot("label", list(label_rates), "metric", "value")
-    )
+    def size(labels: Column) -> Column:
+        return F.when(is_whole, F.size(labels)).otherwise(F.array_contains(labels, F.col("label")).cast("int"))
 
-    shared, guessed, true = F.size(F.array_intersect("truth", "guess")), F.size("guess"), F.size("truth")
+    shared, guessed, true = size(F.array_intersect("truth", "guess")), size(F.col("guess")), size(F.col("truth"))
     either = guessed + true - shared
-    labels = sets.select(F.explode("truth").alias("label")).agg(F.count_distinct("label")).scalar()
-    overall = {
-        **{name: F.avg(rate) for name, rate in _rates(shared, guessed, true).items()},
-        "accuracy": F.avg(ratio(shared, either)),
-        "hamming_loss": ratio(F.avg(either - shared), labels),
-        "subset_accuracy": F.avg((shared == either).cast("double")),
-        **{f"micro_{name}": rate for name, rate in _rates(F.sum(shared), F.sum(guessed), F.sum(true)).items()},
+    per_row = {
+        **_rates(shared, guessed, true),
+        "accuracy": ratio(shared, either),
+        "subset_accuracy": (shared == either).cast("double"),
     }
-    means = sets.agg(*(value.alias(name) for name, value in overall.items())).fillna(0.0)
-    report = means.unpivot([], list(overall), "metric", "value").unionByName(per_label, allowMissingColumns=True)
-    return report.select("metric", F.col("label").cast("string"), "value")
+    summary = materialize(
+        sets.withColumn("label", F.explode(F.array_union(F.array_union("truth", "guess"), F.array(F.lit(None)))))
+        .groupBy("label")
+        .agg(
+            _listed({name: F.avg(value) for name, value in per_row.items()}).alias("means"),
+            _listed(_rates(F.sum(shared), F.sum(guessed), F.sum(true))).alias("pooled"),
+            F.avg(either - shared).alias("mistakes"),
+            F.sum(true).alias("uses"),
+        )
+        .where(is_whole | (F.col("uses") > 0))
+    )
+    hamming_loss = _listed({"hamming_loss": ratio("mistakes", summary.agg(F.count("label")).scalar())})
+    micro = F.transform("pooled", lambda rate: rate.withField("metric", F.concat(F.lit("micro_"), rate["metric"])))
+    metrics = F.when(is_whole, F.concat("means", hamming_loss, micro)).otherwise(F.col("pooled"))
+    return summary.select("label", F.inline(metrics)).select("metric", F.col("label").cast("string"), "value")
+
+
+def _listed(values: dict[str, Column]) -> Column:
+    return F.array(*(F.struct(F.lit(name).alias("metric"), value.alias("value")) for name, value in values.items()))
 
 
 def _rates(shared: Column, guessed: Column, true: Column) -> dict[str, Column]:

@@ -279,7 +279,7 @@ def article_topics(spark: SparkSession, data_dir: str, k: int = 10, optimizer: s
     """Find the topics of all articles, and give each article its mixture, its main topic and that topic's terms."""
     articles = read_table(spark, data_dir, "articles", spread=True).dropna(subset="content")
     documents = articles.select("article_id", without_stop_words(standard_tokens("content")).alias("tokens"))
-    topics = Topics.fit(documents, k, optimizer=optimizer)
+    topics = Topics.fit(documents, k, max_document_share=0.15, optimizer=optimizer)
     mixed = topics.mixtures(documents).withColumn("topic", argmax("mixture"))
     return mixed.join(topics.top_terms(), "topic", "left").select("article_id", "mixture", "topic", "terms")
 

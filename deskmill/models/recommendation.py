@@ -68,13 +68,20 @@ class Recommender:
         model = als.fit(coded.select("user", "item", (F.col("rating") - centre).alias("rating")))
 
         def store(codes: DataFrame, factors: DataFrame, name: str) -> DataFrame:
-            return write_table(codes.join(factors.toDF("code", "factors"), "code"), f"{folder}/{name}")
+            described = codes.join(factors.toDF("code", "factors"), "code").withColumn("centre", F.lit(centre))
+            return write_table(described, f"{folder}/{name}")
 
         stored = run_together(
             spark, lambda: store(users, model.userFactors, "users"), lambda: store(items, model.itemFactors, "items")
         )
         return cls(*stored, centre)
 
+    @classmethod
+    def open(cls, spark: SparkSession, model_dir: str) -> Recommender:
+        """The model that `fit` wrote to a folder."""
+        users, items = (spark.read.parquet(f"{model_dir}/{name}") for name in ("users", "items"))
+        return cls(users, items, items.first().centre)
+
     def predict(self, pairs: DataFrame, scale: tuple[float, float] | None = None) -> DataFrame:
         """The pairs whose user and item are known, with their ``prediction``, clamped to a ``scale`` if given."""
         known = lookup(pairs, self.users.select("user_id", F.col("factors").alias("_taste")), ["user_id"], "inner")

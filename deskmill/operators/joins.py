@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions.columns import all_of
+from deskmill.plans.execution import settled
 from deskmill.session import task_count
 
 # A key that yields fewer pairs than this is not worth splitting.
@@ -33,6 +34,7 @@ def fan_out(
     keys: Sequence[str],
     left_id: str,
     right_id: str,
+    left_estimate: DataFrame | None = None,
     pairs_per_tile: int = PAIRS_PER_TILE,
 ) -> DataFrame:
     """An inner join whose output may be far larger than its input, such as messages by group members.
@@ -40,9 +42,13 @@ def fan_out(
     Adaptive execution judges skew by input size and misses such keys. So the pairs of the heaviest keys
     are cut into a grid of tiles: a left row is salted by ``left_id`` into one grid row and copied along
     it, and a right row likewise by ``right_id`` into one grid column. Every pair meets in one tile.
+
+    The keys of both sides are counted first. If ``left`` is costly, ``left_estimate`` may name a cheaper
+    table with about the same keys.
     """
     partitions = task_count(left.sparkSession)
-    grids = F.broadcast(_grids(left, right, keys, partitions, pairs_per_tile))
+    counted = left if left_estimate is None else left_estimate
+    grids = F.broadcast(settled(_grids(counted, right, keys, partitions, pairs_per_tile)))
     tile = [*keys, "_row", "_column"]
 
     def tiled(side: DataFrame, row_id: str, salted: str, copied: str) -> DataFrame:

@@ -5,9 +5,9 @@ Here the ordered rows are cut into slices of about equal size at sampled keys, a
 within each slice. Only a group that touches a cut can continue in another slice, so the offsets to
 add come from a table of at most two rows per cut. The rows themselves are shuffled once.
 
-The cuts are chosen by a hash of the key, so a recomputed partition gets the same numbers. The sample
-decides only how the work is divided, never the result. The input's key columns are scanned four
-times; cache or write an input that is costly to compute.
+The cuts are fixed before any row is numbered, so a recomputed partition gets the same numbers. The
+sample decides only how the work is divided, never the result. The input is counted and its key columns
+are scanned twice more; write an input that is costly to compute to a table first.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmill.functions.columns import ColumnOrName, as_column
+from deskmill.plans.execution import settled
 from deskmill.session import task_count
 
 SLICES_PER_PARTITION = 8
@@ -93,17 +94,16 @@ def _with_slices(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]
     slices = min(SLICES_PER_PARTITION * task_count(df.sparkSession), MAX_SLICES)
     max_cuts = 2 * slices - 1
     stride = df.agg(F.floor(F.count("*") / slices) + 1).scalar()
-    sampled_cuts = (
+    sample = (
         keyed.select("_key")
         .where(F.pmod(F.xxhash64("_key"), stride) == 0)
         .orderBy(F.hash("_key"), "_key")
         .limit(max_cuts)
-        .agg(F.sort_array(F.collect_list("_key")))
-        .scalar()
     )
+    cuts = settled(sample.agg(F.sort_array(F.collect_list("_key")).alias("_cuts"))).scalar()
 
     # A binary search, unrolled so that it stays in generated code, where the cuts are not copied per row.
-    placed = keyed.withColumns({"_cuts": sampled_cuts, "_slice": F.lit(0)})
+    placed = keyed.withColumns({"_cuts": cuts, "_slice": F.lit(0)})
     for power in reversed(range(max_cuts.bit_length())):
         step = 2**power
         placed = placed.withColumn("_slice", F.expr(f"_slice + if(get(_cuts, _slice + {step - 1}) <= _key, {step}, 0)"))

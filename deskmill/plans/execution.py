@@ -21,6 +21,11 @@ def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value)))
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """Compute a table whose size the caller has bounded, and embed its rows in the plans that use it."""
+    return df.sparkSession.createDataFrame(df.toArrow(), df.schema)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` cached during the block. Its lineage stays, so lost partitions are recomputed."""

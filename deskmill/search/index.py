@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.functions.text import STOP_WORDS, standard_tokens, token_positions
+from deskmill.operators.relational import union_all
 from deskmill.plans.execution import run_together, with_column_once
+from deskmill.plans.workspace import materialize
 from deskmill.sources import filesystem
 from deskmill.sources.tables import write_table
 
@@ -39,6 +41,13 @@ class Term(NamedTuple):
         return (F.col("field") == self.field) & (F.col("term") == self.text)
 
 
+class Change(NamedTuple):
+    """Remove every document that has the term, from all fields. Then add the replacement, even if none had it."""
+
+    term: Term
+    replacement: Index | None = None
+
+
 @dataclass(frozen=True)
 class Analyzer:
     """How text becomes terms. Queries must use the analyzer that built their index."""
@@ -122,16 +131,17 @@ class Index:
             added.segments,
         )
 
-    def delete(self, term: Term) -> Index:
-        """Remove every document that has the term, from all fields."""
-        doomed = self.postings.where(term.matches()).select(*DOCUMENT)
-        postings = self.postings.join(doomed, DOCUMENT, "left_anti")
-        documents = self.documents.join(doomed, DOCUMENT, "left_anti")
-        return Index(documents, postings, _term_statistics(postings), self.segments)
-
-    def replace(self, term: Term, replacement: Index) -> Index:
-        """Remove every document that has the term, then add others, even if nothing was removed."""
-        return self.delete(term).merge(replacement)
+    def update(self, *changes: Change) -> Index:
+        """Apply changes in order. However many there are, the postings are filtered once."""
+        grown, doomed = self, []
+        for term, replacement in changes:
+            doomed.append(grown.postings.where(term.matches()).select(*DOCUMENT))
+            grown = grown.merge(replacement) if replacement else grown
+        # Once written, the list has a known size, and Spark need not shuffle the postings if it is short.
+        removed = materialize(union_all(doomed))
+        postings = grown.postings.join(removed, DOCUMENT, "left_anti")
+        documents = grown.documents.join(removed, DOCUMENT, "left_anti")
+        return Index(documents, postings, _term_statistics(postings), grown.segments)
 
     def _after(self, segments: int) -> Index:
         def renumber(table: DataFrame) -> DataFrame:

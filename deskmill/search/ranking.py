@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from deskmill.operators.joins import fan_out, lookup
 from deskmill.operators.relational import first_rows_per_group, group_count
+from deskmill.plans.execution import settled
 from deskmill.plans.workspace import materialize
 from deskmill.search.index import DOCUMENT, STANDARD, TERM, Analyzer, Index
 from deskmill.sources.tables import literal_table
@@ -40,10 +41,9 @@ def search(index: Index, queries: Sequence[TextQuery], k: int = TOP_HITS, analyz
     What is collected or broadcast is one row per query term, or at most ``k`` per query.
     """
     spark = index.postings.sparkSession
-    analysed = _query_terms(literal_table(spark, sorted(set(queries)), "query string, field string"), analyzer)
+    analysed = settled(_query_terms(literal_table(spark, sorted(set(queries)), "query string, field string"), analyzer))
     is_wanted = F.col("term").isin([row.term for row in analysed.collect()])
-    weighted = _weigh(analysed, index.terms.where(is_wanted), index.documents)
-    weights = literal_table(spark, weighted.collect(), weighted.schema)
+    weights = settled(_weigh(analysed, index.terms.where(is_wanted), index.documents))
     scores = _score(index.postings.where(is_wanted).join(F.broadcast(weights), TERM))
     best = _best(scores, k).join(F.broadcast(group_count(scores, *_QUERY, name="total_hits")), _QUERY)
     return index.documents.join(F.broadcast(best), DOCUMENT)

@@ -20,6 +20,8 @@ from deskmill.sources.tables import SCHEMAS, read_table, stream_table
 from deskmill.streaming import counts
 from deskmill.streaming.batches import StreamTarget
 from deskmill.streaming.dedup import MESSAGE_RESENDS
+from deskmill.streaming.file_progress import start_file_progress
+from deskmill.streaming.line_source import follow_lines
 
 
 def serve_chat(
@@ -95,3 +97,24 @@ def serve_message_dedup(
     """Drop the resends among the messages that arrive in a folder."""
     messages = stream_table(spark, source, SCHEMAS["messages"])
     return MESSAGE_RESENDS.start(messages, StreamTarget(spark, output_dir, checkpoint_dir, interval))
+
+
+def serve_running_word_counts(
+    spark: SparkSession,
+    source: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    interval: str | None = None,
+    initial_path: str | None = None,
+) -> StreamingQuery:
+    """Keep running word counts of a text folder or socket, starting from a Parquet table (word, count)."""
+    initial = spark.read.parquet(initial_path) if initial_path else None
+    target = StreamTarget(spark, output_dir, checkpoint_dir, interval)
+    return counts.start_running_counts(counts.with_words(counts.stream_lines(spark, source)), "word", initial, target)
+
+
+def serve_file_progress(
+    spark: SparkSession, source: str, output_dir: str, checkpoint_dir: str, interval: str | None = None
+) -> StreamingQuery:
+    """Follow a folder of text files byte by byte, and record the lines and words received from each."""
+    return start_file_progress(follow_lines(spark, source), StreamTarget(spark, output_dir, checkpoint_dir, interval))

@@ -14,6 +14,7 @@ from deskmill.functions.times import from_instant, to_instant
 from deskmill.operators.joins import lookup
 from deskmill.operators.relational import group_count, run_sql
 from deskmill.session import task_count
+from deskmill.sources.tables import empty_table
 from deskmill.streaming.batches import StreamTarget
 from deskmill.streaming.state import SNAPSHOT_EVERY, KeyedState
 
@@ -98,7 +99,7 @@ def window_totals(target: StreamTarget) -> DataFrame:
 
 
 def start_running_counts(
-    stream: DataFrame, key: str, initial: DataFrame, target: StreamTarget, snapshot_every: int = SNAPSHOT_EVERY
+    stream: DataFrame, key: str, initial: DataFrame | None, target: StreamTarget, snapshot_every: int = SNAPSHOT_EVERY
 ) -> StreamingQuery:
     """Emit (key, running_count) at every occurrence of a key, continuing from ``initial`` (key, count).
 
@@ -106,6 +107,8 @@ def start_running_counts(
     from the batch's aggregate, so occurrences are never shuffled. The counts never expire and are kept
     in the checkpoint folder.
     """
+    if initial is None:
+        initial = empty_table(target.spark, stream.select(key, F.lit(0).alias("count")).schema)
     seeds = initial.select(key, F.col("count").cast("bigint"))
     state = KeyedState(f"{target.checkpoint_dir}/running_counts", [key], seeds, snapshot_every)
 

@@ -34,7 +34,7 @@ class ResendFilter:
     time: str
     row_id: str
     period: timedelta = timedelta(days=1)
-    copies_per_pass: int = 1000
+    copies_per_pass: int = 64
 
     def start(self, stream: DataFrame, target: StreamTarget, snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
         """Append the surviving rows to the table ``kept``. The remembered keys live in the checkpoint folder."""

@@ -74,11 +74,10 @@ def stream_running_word_count(
 ) -> DataFrame:
     """Emit a word's running count at each occurrence, continuing from the table ``initial`` (word, count)."""
     target = _target(spark, output_dir)
-    seeds = empty_table(spark, "word string, count bigint") if initial is None else initial
 
     def start(source: str) -> StreamingQuery:
         words = counts.with_words(subscribe_to_lines(spark, source, LINES_TOPIC))
-        return counts.start_running_counts(words, "word", seeds, target)
+        return counts.start_running_counts(words, "word", initial, target)
 
     replay_in_order(_line_records(spark, data_dir), "record_id", start)
     return target.table(counts.COUNTS).read("word string, running_count bigint").drop(BATCH_ID)

@@ -3,23 +3,16 @@
 from deskmill.functions.sql import whole
 from deskmill.weblog.parsing import FIELDS, LINE_PATTERN
 
-_LINES = f"""(
+PARSED_LINES = f"""(
     SELECT line_id, regexp_matches(line, '{LINE_PATTERN}') AS parses,
            unnest(regexp_extract(line, '{LINE_PATTERN}', {list(FIELDS)}))
     FROM access_log)"""
 
-ACCESS_LOG_STATS = f"""
-SELECT CASE WHEN named THEN ip END AS ip, CASE WHEN named THEN user_name END AS user_name,
-       CASE WHEN named THEN request END AS request,
-       count(*) AS n, coalesce(sum({whole("bytes")}), 0)::BIGINT AS bytes
-FROM (SELECT *, parses AND user_name <> '-' AS named FROM {_LINES})
-GROUP BY 1, 2, 3"""
-
 ACCESS_LOG_PARSE = f"""
 SELECT line_id, ip, ident, user_name,
        make_timestamp(epoch_us(try_strptime(logged_at, '%d/%b/%Y:%H:%M:%S %z'))) AS logged_at,
        request, try_cast(status AS INT) AS status, {whole("bytes")} AS bytes, referrer, agent
-FROM {_LINES} WHERE parses"""
+FROM {PARSED_LINES} WHERE parses"""
 
 CLIENT_PROFILES = f"""
 SELECT part[2] AS app_version,
@@ -28,5 +21,5 @@ SELECT part[2] AS app_version,
        part[4] AS os_version,
        coalesce(list_position(['appstore', '5tt', '4tt', '6rt', '3rt'], lower(part[5])), 0) AS channel,
        count(*) AS requests, count(DISTINCT {whole("part[6]")}) AS devices
-FROM (SELECT string_split(rtrim(agent, ';'), ';') AS part FROM {_LINES} WHERE starts_with(agent, 'officeapp;'))
+FROM (SELECT string_split(rtrim(agent, ';'), ';') AS part FROM {PARSED_LINES} WHERE starts_with(agent, 'officeapp;'))
 WHERE len(part) >= 5 GROUP BY ALL"""

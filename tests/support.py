@@ -114,6 +114,13 @@ def table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> Da
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def text_file(path: Path, *lines: str) -> str:
+    """Write lines to a file, and return its path."""
+    path.parent.mkdir(exist_ok=True)
+    path.write_bytes("".join(f"{line}\n" for line in lines).encode())
+    return str(path)
+
+
 def python_rows(data_dir: str, name: str) -> list[dict]:
     """A table's rows as dictionaries, for brute-force versions of the jobs."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()

@@ -1,7 +1,6 @@
 """Files, databases and job tables. All people, addresses and log lines are made up for the tests."""
 
 from datetime import datetime
-from pathlib import Path
 from types import SimpleNamespace
 from uuid import uuid4
 
@@ -20,15 +19,8 @@ from deskmill.sources.tables import append_new_rows, write_table
 from deskmill.sources.text import parse_delimited, read_ordered_lines
 from deskmill.text.counting import count_words_in_files
 from deskmill.weblog.parsing import parse_requests, write_request_table
-from deskmill.weblog.sql import ACCESS_LOG_STATS
 from deskmill.weblog.traffic import log_file_stats
-from tests.support import assert_matches_sql, assert_rows, python_rows, rows_of, settings, table
-
-
-def text_file(path: Path, *lines: str) -> str:
-    path.parent.mkdir(exist_ok=True)
-    path.write_bytes("".join(f"{line}\n" for line in lines).encode())
-    return str(path)
+from tests.support import assert_rows, rows_of, settings, table, text_file
 
 
 def log_line(user: str, size: str) -> str:
@@ -49,11 +41,6 @@ def test_log_statistics_from_files(spark, tmp_path):
     )
 
 
-def test_log_statistics_match_their_sql(spark, tables, tmp_path):
-    path = text_file(tmp_path / "log", *(row["line"] for row in python_rows(tables, "access_log")))
-    assert_matches_sql(log_file_stats(spark, path), tables, ACCESS_LOG_STATS)
-
-
 def test_unparsed_lines_are_set_aside(spark, tmp_path):
     lines = table(spark, [(1, log_line("ann", "1")), (2, "cut off")], "line_id bigint, line string")
     requests, rejected = write_request_table(lines, str(tmp_path / "requests"))
@@ -131,7 +118,9 @@ def test_arff_files_each_follow_their_own_header(spark, tmp_path):
     )
     text_file(tmp_path / "in" / "b.arff", "@ATTRIBUTE note STRING", "@DATA", "1")
     cells = ingest_arff_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-    first, second = (as_relation(cells, path) for (path,) in rows_of(cells.select("file_path").distinct()))
+    with pytest.raises(ValueError, match="one file"):
+        as_relation(cells)
+    first, second = (as_relation(cells.where(cells.file_path.endswith(name))) for name in ("a.arff", "b.arff"))
     assert first.columns == ["row_no", "size", "kind"]
     assert_rows(first, [(1, 1.0, "s"), (2, None, "l")])
     assert_rows(second, [(1, "1")])

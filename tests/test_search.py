@@ -5,7 +5,7 @@ import math
 import pytest
 
 from deskmill.search import queries
-from deskmill.search.index import Index, Term
+from deskmill.search.index import Change, Index, Term
 from deskmill.search.matching import BooleanQuery, find_boolean, find_phrases, find_wildcards
 from deskmill.search.ranking import TextQuery, search, search_in_bulk
 from deskmill.search.sql import SEARCH_PHRASE
@@ -73,13 +73,12 @@ def test_appending_equals_building_at_once(spark, index, tmp_path):
 
 
 def test_changes_equal_a_rebuild(spark, index, tmp_path):
-    new, other = (1, "Search notes", "revised"), (9, "Added anyway", None)
-    changed = (
-        index.delete(Term("title", "budget"))
-        .replace(Term("title", "search"), index_of(spark, [new]))
-        .replace(Term("title", "absent"), index_of(spark, [other]))
-        .append_to(str(tmp_path))
-    )
+    new, other = (1, "Budget notes", "revised"), (9, "Added anyway", None)
+    changed = index.update(
+        Change(Term("title", "budget"), index_of(spark, [(8, "Search for a moment", None)])),
+        Change(Term("title", "search"), index_of(spark, [new])),
+        Change(Term("title", "absent"), index_of(spark, [other])),
+    ).append_to(str(tmp_path))
     assert rows_of(changed.terms) == rows_of(index_of(spark, [new, ARTICLES[3], other]).terms)
     assert rows_of(changed.documents, "doc_id", "title", "content") == [new, ARTICLES[3], other]
 
