@@ -69,13 +69,15 @@ def address_requests(records: DataFrame) -> DataFrame:
     )
 
 
-def batch_recipient_lists(spark: SparkSession, input_path: str, output_dir: str, batch_size: int = 1000) -> DataFrame:
+def batch_recipient_lists(
+    spark: SparkSession, input_path: str, output_dir: str, batch_size: int = 1000, line_end: str | None = None
+) -> DataFrame:
     """Turn files of ``user,tenant`` lines into numbered assistant requests.
 
     The table ``batches`` gets one row per ``batch_size`` requests, in file and line order. The table
     ``lines`` keeps the lines that could not be read. Returns (seq, batch_no, user_id, tenant_id).
     """
-    lines = parse_delimited(read_ordered_lines(spark, input_path), RECIPIENT_SCHEMA)
+    lines = parse_delimited(read_ordered_lines(spark, input_path, line_end), RECIPIENT_SCHEMA)
     recipients = write_checked(lines, F.col("valid"), f"{output_dir}/lines").accepted
     batches = (
         with_positions(recipients, ["file_path", "line_order"], name="seq")

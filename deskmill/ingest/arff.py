@@ -26,13 +26,13 @@ CELL_SEPARATOR = r"[,\t]"
 MISSING = "?"
 
 
-def ingest_arff_files(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def ingest_arff_files(spark: SparkSession, input_path: str, output_path: str, line_end: str | None = None) -> DataFrame:
     """Load ARFF files as one row per cell, setting aside the lines that do not fit their header.
 
     Returns (file_path, row_no, position, attribute, number_value, text_value).
     """
     line = F.col("line")
-    content = read_ordered_lines(spark, input_path).withColumn("line", F.trim(line))
+    content = read_ordered_lines(spark, input_path, line_end).withColumn("line", F.trim(line))
     lines = materialize(content.where((line != "") & ~line.startswith("%")))
     rows = write_checked(parse_rows(lines), F.col("cells").isNotNull(), output_path).accepted
     numbered = with_positions(rows, ["line_order"], ["file_path"], "row_no")

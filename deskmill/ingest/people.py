@@ -18,19 +18,25 @@ FROM IDENTIFIER(:table) WHERE age BETWEEN :youngest AND :oldest"""
 
 
 def select_age_group(
-    spark: SparkSession, text_path: str, json_path: str, output_dir: str, youngest: int = 13, oldest: int = 19
+    spark: SparkSession,
+    text_path: str,
+    json_path: str,
+    output_dir: str,
+    youngest: int = 13,
+    oldest: int = 19,
+    line_end: str | None = None,
 ) -> DataFrame:
     """Load people from ``name, age`` files and JSON-lines files, and select an age group from each source.
 
     The delimited people are also stored as Parquet, which is the third source. Lines that cannot be
     read go to the table ``rejected``.
     """
-    delimited = parse_delimited(read_lines(spark, text_path), PERSON_SCHEMA)
+    delimited = parse_delimited(read_lines(spark, text_path, line_end), PERSON_SCHEMA)
     from_text = delimited.where("valid").select("name", "age")
     stored, objects = run_together(
         spark,
         lambda: write_table(from_text, f"{output_dir}/people"),
-        lambda: infer_json_table(read_lines(spark, json_path), scalars_as_text=True),
+        lambda: infer_json_table(read_lines(spark, json_path, line_end), scalars_as_text=True),
     )
     from_json = objects.accepted.select(
         nested_text(objects.accepted, "name").alias("name"),

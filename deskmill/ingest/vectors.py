@@ -49,20 +49,22 @@ def parse_sparse(lines: DataFrame, max_index: int | None = None) -> DataFrame:
     return _checked(parsed, valid, label=label, slots=slots, slot_values=F.col("entries.value"))
 
 
-def ingest_dense_vectors(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def ingest_dense_vectors(
+    spark: SparkSession, input_path: str, output_path: str, line_end: str | None = None
+) -> DataFrame:
     """Load dense vector files into a table whose partition ``valid=false`` holds the bad lines."""
-    return write_table(parse_dense(read_lines(spark, input_path)), output_path, ["valid"])
+    return write_table(parse_dense(read_lines(spark, input_path, line_end)), output_path, ["valid"])
 
 
 def ingest_sparse_vectors(
-    spark: SparkSession, input_path: str, output_path: str, width: int | None = None
+    spark: SparkSession, input_path: str, output_path: str, width: int | None = None, line_end: str | None = None
 ) -> DataFrame:
     """Load sparse vector files into a table whose partition ``valid=false`` holds the bad lines.
 
     All vectors get the width of the highest valid index. A test file can be forced to the ``width`` of
     the training data instead, which makes lines with higher indices invalid.
     """
-    vectors = write_table(parse_sparse(read_lines(spark, input_path), width), output_path, ["valid"])
+    vectors = write_table(parse_sparse(read_lines(spark, input_path, line_end), width), output_path, ["valid"])
     highest_index = F.coalesce(F.max(F.array_max("slots")) + 1, F.lit(0))
     common_width = vectors.agg(highest_index).scalar() if width is None else F.lit(width)
     return vectors.select(

@@ -16,13 +16,6 @@ def upsert(base: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFram
     return untouched.unionByName(changed, allowMissingColumns=True)
 
 
-def until_first(log: DataFrame, keys: Sequence[str], order: str, closes: Column) -> DataFrame:
-    """Each key's entries up to and including its first one, by ``order``, that meets ``closes``."""
-    closings = log.where(closes).groupBy(*keys).agg(F.min(order).alias("_closed_at"))
-    still_open = F.col("_closed_at").isNull() | (F.col(order) <= F.col("_closed_at"))
-    return lookup(log, closings, keys).where(still_open).drop("_closed_at")
-
-
 def patch_rows(base: DataFrame, patches: DataFrame, keys: Sequence[str], order: str, frozen: Column) -> DataFrame:
     """Apply partial updates in ``order``: a patch's non-null fields overwrite, its null fields do not.
 
@@ -31,6 +24,8 @@ def patch_rows(base: DataFrame, patches: DataFrame, keys: Sequence[str], order:
     """
     fields = [name for name in patches.columns if name not in (*keys, order)]
     newest = (F.max_by(name, F.when(F.col(name).isNotNull(), F.col(order))).alias(f"_new_{name}") for name in fields)
-    combined = until_first(patches, keys, order, frozen).groupBy(*keys).agg(*newest)
+    freezes = patches.where(frozen).groupBy(*keys).agg(F.min(order).alias("_frozen_at"))
+    in_time = F.col("_frozen_at").isNull() | (F.col(order) <= F.col("_frozen_at"))
+    combined = lookup(patches, freezes, keys).where(in_time).groupBy(*keys).agg(*newest)
     patched = {name: F.when(frozen, F.col(name)).otherwise(F.coalesce(f"_new_{name}", name)) for name in fields}
     return base.join(combined, list(keys), "left").withColumns(patched).select(*base.columns)

@@ -20,8 +20,9 @@ def lookup(df: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "lef
 
     Adaptive execution splits a hot key of ``df`` over many tasks, but only if both sides come straight
     from a shuffle, which a table just grouped by the same keys does not. Null-safe keys hash
-    differently from plain ones, so this join always gets shuffles of its own and can always be split.
-    Spark still broadcasts ``table`` when it measures it to be small.
+    differently from plain ones, so this join gets shuffles of its own and can be split. Two lookups in a
+    row on the same keys would share one shuffle; join the two tables first instead. Spark still
+    broadcasts ``table`` when it measures it to be small.
     """
     renamed = {key: f"_matched_{key}" for key in keys}
     same = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())

@@ -12,9 +12,6 @@ from deskmill.functions.columns import ColumnOrName, first_match
 from deskmill.operators.joins import lookup
 from deskmill.operators.numbering import with_positions
 
-# Up to this rank Spark trims every group before the shuffle.
-GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
-
 
 def run_sql(statement: str, tables: Mapping[str, DataFrame], args: Mapping[str, Any] | None = None) -> DataFrame:
     """Run a SQL statement with ``:name`` parameters over tables that it knows by the given names."""
@@ -67,8 +64,14 @@ def compare_sets(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def page(df: DataFrame, order: Sequence[ColumnOrName], limit: int, offset: int = 0) -> DataFrame:
-    """One page of the whole table in the given order, which should end in a unique column."""
-    return df.orderBy(*order).offset(offset).limit(limit)
+    """One page of the whole table in ascending ``order``, which should end in a unique column.
+
+    A limit gathers all rows before the page's end in one place, so deep pages use `with_positions`.
+    """
+    if offset + limit <= _small_count(df):
+        return df.orderBy(*order).offset(offset).limit(limit)
+    numbered = with_positions(df, order, name="_position")
+    return numbered.where(F.col("_position").between(offset + 1, offset + limit)).drop("_position")
 
 
 def first_rows_per_group(
@@ -79,7 +82,7 @@ def first_rows_per_group(
     For a small count every task passes on at most that many rows per group, so a dominant group is
     harmless. Spark stops doing so for large counts, which therefore use `with_positions`.
     """
-    if count <= int(df.sparkSession.conf.get(GROUP_LIMIT_SETTING)):
+    if count <= _small_count(df):
         numbered = df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     else:
         numbered = with_positions(df, order, by, name)
@@ -95,3 +98,8 @@ def pages_per_group(
         (F.col("position") - F.col("page_offset")).between(1, page_size)
     )
     return lookup(on_pages, group_count(df, *by, name="total"), by, "inner")
+
+
+def _small_count(df: DataFrame) -> int:
+    """The highest rank up to which Spark trims every group before the shuffle."""
+    return int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))

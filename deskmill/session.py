@@ -38,5 +38,6 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 def task_count(spark: SparkSession) -> int:
     """Over how many tasks to spread work: the session's shuffle partitions, on one machine at most two per core."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    before_coalescing = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(before_coalescing or spark.conf.get("spark.sql.shuffle.partitions"))
     return min(partitions, 2 * spark.sparkContext.defaultParallelism) if runs_in_one_process(spark) else partitions

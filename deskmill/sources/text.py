@@ -1,4 +1,7 @@
-"""Plain, delimited and JSON-lines text files. Large files are read in parallel splits."""
+"""Plain, delimited and JSON-lines text files. Large files are read in parallel splits.
+
+Lines end with a line feed, a carriage return or both, unless a reader is given one ``line_end``.
+"""
 
 from __future__ import annotations
 
@@ -16,23 +19,23 @@ from deskmill.sources import filesystem
 from deskmill.sources.tables import Checked, empty_table
 
 
-def read_lines(spark: SparkSession, path: str, line_separator: str = "\n") -> DataFrame:
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """One row with the column ``line`` per line of the files under a path."""
-    return spark.read.text(path, lineSep=line_separator).select(F.col("value").alias("line"))
+    return spark.read.text(path, lineSep=line_end).select(F.col("value").alias("line"))
 
 
-def read_ordered_lines(spark: SparkSession, path: str, line_separator: str = "\n") -> DataFrame:
+def read_ordered_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """Lines with their ``file_path`` and a sortable ``line_order`` within that file.
 
     A large file may be delivered as a folder ``file_path=<name>`` of parts that sort by name.
     ``line_order`` is only comparable within one read, so write the result before using it twice.
     """
-    lines = spark.read.text(path, lineSep=line_separator)
+    lines = spark.read.text(path, lineSep=line_end)
     file_path = F.col("_metadata.file_path")
     if "file_path" in lines.columns:
         file_path = F.coalesce("file_path", F.lit(""))
         if not isinstance(lines.schema["file_path"].dataType, StringType):
-            lines = spark.read.schema("value string, file_path string").text(path, lineSep=line_separator)
+            lines = spark.read.schema("value string, file_path string").text(path, lineSep=line_end)
     line_order = F.struct(
         F.col("_metadata.file_name").alias("part"),
         F.col("_metadata.file_block_start").alias("split"),

@@ -30,7 +30,7 @@ def stream_lines(spark: SparkSession, source: str) -> DataFrame:
         host, _, port = source.removeprefix("socket://").rpartition(":")
         raw = spark.readStream.format("socket").options(host=host, port=port).load()
     else:
-        raw = spark.readStream.text(source, lineSep="\n", recursiveFileLookup=True)
+        raw = spark.readStream.text(source, recursiveFileLookup=True)
     return raw.select(F.col("value").alias("line"))
 
 

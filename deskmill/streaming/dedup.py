@@ -59,10 +59,8 @@ class ResendFilter:
         Keys with more copies get further passes, each skipping everything that the last kept row covers.
         """
         kept = [rows.where(F.col(self.key).isNull())]
-        pending = rows.where(F.col(self.key).isNotNull())
-        if remembered is not None:
-            pending = self._not_covered(pending, remembered, "left")
-        candidates = pending
+        keyed = rows.where(F.col(self.key).isNotNull())
+        candidates = keyed if remembered is None else self._not_covered(keyed, remembered, "left")
         while True:
             walked = materialize(self._walk(candidates), scratch)
             kept.append(walked.select(F.inline("kept")))
@@ -70,7 +68,7 @@ class ResendFilter:
             if unfinished.isEmpty():
                 return union_all(kept)
             newest = F.element_at("kept", -1)[self.time].alias("last_kept")
-            candidates = self._not_covered(pending, unfinished.select(self.key, newest), "inner")
+            candidates = self._not_covered(keyed, unfinished.select(self.key, newest), "inner")
 
     def _walk(self, rows: DataFrame) -> DataFrame:
         earliest = first_rows_per_group(rows, [self.key], [self.time, self.row_id], self.copies_per_pass, "_rank")

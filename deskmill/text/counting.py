@@ -27,10 +27,12 @@ def count_words(lines: DataFrame) -> DataFrame:
     return group_count(lines.select(F.explode(text.split_words("line")).alias("word")), "word")
 
 
-def count_words_in_files(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def count_words_in_files(
+    spark: SparkSession, input_path: str, output_path: str, line_end: str | None = None
+) -> DataFrame:
     """Count the words of text files, save them as lines ``(word,n)``, and return what was saved."""
-    write_lines(count_words(read_lines(spark, input_path)), output_path, COUNT_LINE, ["word", "n"])
-    return read_lines(spark, output_path).select(
+    write_lines(count_words(read_lines(spark, input_path, line_end)), output_path, COUNT_LINE, ["word", "n"])
+    return read_lines(spark, output_path, "\n").select(
         F.regexp_extract("line", COUNT_LINE_PATTERN, 1).alias("word"),
         F.regexp_extract("line", COUNT_LINE_PATTERN, 2).cast("bigint").alias("n"),
         F.col("line").alias("saved_line"),

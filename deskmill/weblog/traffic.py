@@ -35,9 +35,9 @@ def request_stats(lines: DataFrame) -> DataFrame:
     return parse_requests(lines).groupBy(*keys).agg(F.count("*").alias("n"), sum_or_zero("bytes").alias("bytes"))
 
 
-def log_file_stats(spark: SparkSession, log_path: str) -> DataFrame:
+def log_file_stats(spark: SparkSession, log_path: str, line_end: str | None = None) -> DataFrame:
     """Count requests and bytes per client address, user and request in a folder of log files."""
-    return request_stats(read_lines(spark, log_path))
+    return request_stats(read_lines(spark, log_path, line_end))
 
 
 def profile_clients(lines: DataFrame, app_name: str = APP_NAME, channels: Mapping[str, int] = CHANNELS) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmill.operators.changes import until_first
 from deskmill.operators.joins import fan_out, lookup
 from deskmill.operators.numbering import with_positions
 from deskmill.operators.relational import group_count
@@ -79,9 +78,11 @@ def participants(tasks: DataFrame, links: DataFrame) -> DataFrame:
 
 def effective_changes(tasks: DataFrame, changes: DataFrame) -> DataFrame:
     """The changes that take effect: those to an open task, up to its first completion."""
-    open_tasks = tasks.where(F.col("end_time").isNull()).select("task_id")
-    relevant = lookup(changes.dropna(subset="task_id"), open_tasks, ["task_id"], "left_semi")
-    return until_first(relevant, ["task_id"], "change_id", F.col("change_type") == COMPLETE)
+    completions = changes.where(F.col("change_type") == COMPLETE)
+    ends = completions.groupBy("task_id").agg(F.min("change_id").alias("_last"))
+    open_tasks = tasks.where(F.col("end_time").isNull()).select("task_id").join(ends, "task_id", "left")
+    in_time = F.col("_last").isNull() | (F.col("change_id") <= F.col("_last"))
+    return lookup(changes.dropna(subset="task_id"), open_tasks, ["task_id"], "inner").where(in_time).drop("_last")
 
 
 def links_after(log: DataFrame, links: DataFrame | None = None) -> DataFrame:

@@ -1,6 +1,8 @@
 """The command line and the streaming services behind it."""
 
+import re
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -25,9 +27,11 @@ def serve(spark, tmp_path):
     return run
 
 
-def test_help_lists_every_job():
+def test_the_help_and_the_documentation_list_every_job():
     listing = cli.build_parser().format_help()
     assert all(name in listing for name in cli.jobs())
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", documented, re.MULTILINE)) == set(cli.jobs())
 
 
 def test_options_reach_the_job_and_the_result_is_saved(spark, data_dir, tmp_path):

@@ -58,6 +58,12 @@ def test_word_counts_are_saved_as_lines(spark, tmp_path):
     assert_rows(counts, [("a,1)", 2, "(a,1),2)"), ("", 1, "(,1)")])
 
 
+@pytest.mark.parametrize(("line_end", "words"), [(None, ["a", "b"]), ("\n", ["a\rb\r"])])
+def test_carriage_returns_end_lines_unless_told_otherwise(spark, tmp_path, line_end, words):
+    counts = count_words_in_files(spark, text_file(tmp_path / "in", "a\rb\r"), str(tmp_path / "out"), line_end)
+    assert [word for (word,) in rows_of(counts, "word")] == words
+
+
 def test_line_order_holds_across_splits(spark, tmp_path):
     lines = [f"line {number}" for number in range(3000)]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
@@ -116,7 +122,7 @@ def test_arff_files_each_follow_their_own_header(spark, tmp_path):
     text_file(
         tmp_path / "in" / "a.arff", "@attribute size numeric", "@attribute kind {s,l}", "@data", "1,s", "2,x", "?\tl"
     )
-    text_file(tmp_path / "in" / "b.arff", "@ATTRIBUTE note STRING", "@DATA", "1")
+    text_file(tmp_path / "in" / "b.arff", "@ATTRIBUTE note STRING\r", "@DATA\r", "1\r")
     cells = ingest_arff_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     with pytest.raises(ValueError, match="one file"):
         as_relation(cells)

@@ -105,6 +105,11 @@ def test_small_pages_are_trimmed_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+@pytest.mark.parametrize("offset", [0, 5, 4000])
+def test_pages_of_a_whole_table(spark, offset):
+    assert_rows(relational.page(spark.range(5000), [-F.col("id")], 2, offset), [(4999 - offset,), (4998 - offset,)])
+
+
 def test_deep_pages_per_group(spark):
     pages = relational.pages_per_group(half_on_one_key(spark, 5000), ["key"], ["id"], offsets=[2000], page_size=2)
     assert_rows(pages, [(4000, 0, 2001, 2000, 2500), (4002, 0, 2002, 2000, 2500)])
