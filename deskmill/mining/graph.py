@@ -1,16 +1,28 @@
-"""Groups of closely tied vertices in a weighted, undirected graph."""
+"""Groups of closely tied vertices in a weighted, undirected graph.
+
+This is power iteration clustering (Lin and Cohen, 2010): every vertex starts with its degree and again
+and again takes the weighted mean of its neighbours' values, so that closely tied vertices soon agree.
+Unlike in Spark's built-in version, a vertex keeps part of its own value. Without that, the pairs and
+stars that contact graphs are full of swap their values in every step and end up in different clusters.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import PowerIterationClustering
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskmill.features.buckets import bucketize, quantile_cuts
+from deskmill.operators.joins import lookup
 from deskmill.operators.relational import group_count
-from deskmill.plans.workspace import materialize
-from deskmill.session import task_count
+from deskmill.plans.workspace import materialize, scratch_folder
 
-MIN_EDGES_PER_TASK = 20_000
+OWN_SHARE = 0.25
+STEPS_BETWEEN_WRITES = 5
+# The final values are grouped by k-means on this many of their quantiles.
+QUANTILES = 1000
 
 
 def weighted_edges(df: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -20,15 +32,43 @@ def weighted_edges(df: DataFrame, one_end: str, other_end: str) -> DataFrame:
     return group_count(between, *ends, name="weight")
 
 
-def cluster_vertices(edges: DataFrame, k: int = 2, max_iterations: int = 10) -> DataFrame:
-    """(id, degree, cluster) by power iteration clustering, from edges that are listed in one direction."""
-    edges = materialize(edges)
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("id"), "weight")
-    degrees = ends.groupBy("id").agg(F.sum("weight").alias("degree"))
-    size = edges.count()
-    if not size:
-        return degrees.withColumn("cluster", F.lit(0))
-    # The iteration keeps the partitions of its input, and costs far more per edge than a scan.
-    partitions = min(size // MIN_EDGES_PER_TASK + 1, task_count(edges.sparkSession))
-    algorithm = PowerIterationClustering(k=k, maxIter=max_iterations, initMode="degree", weightCol="weight")
-    return degrees.join(algorithm.assignClusters(edges.repartition(partitions, "src", "dst")), "id")
+def cluster_vertices(edges: DataFrame, k: int = 2, iterations: int = 10) -> DataFrame:
+    """(id, degree, cluster) from (src, dst, weight) edges that are listed in one direction."""
+    folder = scratch_folder(edges.sparkSession)
+    links = materialize(_links(edges), folder)
+    degree = F.sum("weight")
+    own_value = F.max(F.when(F.col("id") == F.col("neighbour"), F.col("value")))
+    next_value = OWN_SHARE * own_value + (1 - OWN_SHARE) * F.sum(F.col("weight") * F.col("value")) / degree
+
+    vertices = links.groupBy("id").agg(degree.alias("degree"), degree.cast("double").alias("value"))
+    for step in range(1, iterations + 1):
+        heard = lookup(links, vertices.select(F.col("id").alias("neighbour"), "value"), ["neighbour"], "inner")
+        vertices = heard.groupBy("id").agg(degree.alias("degree"), next_value.alias("value"))
+        if step % STEPS_BETWEEN_WRITES == 0 or step == iterations:
+            vertices = materialize(vertices, folder)
+
+    borders = _cluster_borders(quantile_cuts(vertices, "value", QUANTILES), k)
+    return vertices.select("id", "degree", bucketize("value", borders).alias("cluster"))
+
+
+def _links(edges: DataFrame) -> DataFrame:
+    """(id, neighbour, weight) in both directions, and a weightless link from every vertex to itself."""
+    directions = [("src", "dst"), ("dst", "src"), ("src", "src"), ("dst", "dst")]
+    links = (
+        F.struct(F.col(one).alias("id"), F.col(other).alias("neighbour"), F.col("weight") * int(one != other))
+        for one, other in directions
+    )
+    return edges.select(F.inline(F.array(*links))).toDF("id", "neighbour", "weight").distinct()
+
+
+def _cluster_borders(values: Sequence[float], k: int, max_iterations: int = 100) -> list[float]:
+    """The borders between at most ``k`` groups of ascending numbers, by Lloyd's algorithm."""
+    distinct = np.unique(values)
+    if len(distinct) < 2:
+        return []
+    groups = np.array_split(distinct, k)
+    for _ in range(max_iterations):
+        centres = np.array([group.mean() for group in groups if len(group)])
+        borders = (centres[:-1] + centres[1:]) / 2
+        groups = np.split(np.array(values), np.searchsorted(values, borders))
+    return borders.tolist()

@@ -46,8 +46,8 @@ def activity_sequences(spark: SparkSession, data_dir: str, min_support: float =
     )
 
 
-def contact_graph_clusters(spark: SparkSession, data_dir: str, k: int = 2, max_iterations: int = 10) -> DataFrame:
+def contact_graph_clusters(spark: SparkSession, data_dir: str, k: int = 2, iterations: int = 10) -> DataFrame:
     """Split the graph of who messages whom directly into groups of closely tied people."""
     direct = read_table(spark, data_dir, "messages").where(to_person() & has_both_parties())
-    clusters = cluster_vertices(weighted_edges(direct, "source_id", "target_id"), k, max_iterations)
+    clusters = cluster_vertices(weighted_edges(direct, "source_id", "target_id"), k, iterations)
     return clusters.withColumnRenamed("id", "principal_id")

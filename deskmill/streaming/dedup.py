@@ -55,37 +55,49 @@ class ResendFilter:
     def apply(self, rows: DataFrame, remembered: DataFrame | None = None, scratch: str | None = None) -> DataFrame:
         """The rows to keep, given the time ``last_kept`` of each ``remembered`` key.
 
-        A pass walks through at most ``copies_per_pass`` rows of each key, which settles nearly all keys.
-        Keys with more copies get further passes, each skipping everything that the last kept row covers.
+        The first pass walks through the first ``copies_per_pass`` rows of each key, which settles nearly all
+        keys. For the others, further passes look at that many rows of every period since the last kept row,
+        because the next rows to keep lie near the starts of those periods.
         """
         kept = [rows.where(F.col(self.key).isNull())]
-        keyed = rows.where(F.col(self.key).isNotNull())
-        candidates = keyed if remembered is None else self._not_covered(keyed, remembered, "left")
+        keyed = rows.where(F.col(self.key).isNotNull()).withColumn("_row", F.struct(*rows.columns))
+        walk = self._walk(keyed if remembered is None else self._not_covered(keyed, remembered, "left"))
         while True:
-            walked = materialize(self._walk(candidates), scratch)
+            walked = materialize(walk, scratch)
             kept.append(walked.select(F.inline("kept")))
             unfinished = walked.where("unfinished")
             if unfinished.isEmpty():
                 return union_all(kept)
-            newest = F.element_at("kept", -1)[self.time].alias("last_kept")
-            candidates = self._not_covered(keyed, unfinished.select(self.key, newest), "inner")
+            progress = unfinished.select(self.key, F.element_at("kept", -1)[self.time].alias("last_kept"))
+            periods = F.call_function("div", F.col(self.time) - F.col("last_kept"), F.lit(self.period))
+            period_end = F.col("last_kept") + F.lit(self.period) * (periods + 1)
+            walk = self._walk(self._not_covered(keyed, progress, "inner"), period_end)
 
-    def _walk(self, rows: DataFrame) -> DataFrame:
-        earliest = first_rows_per_group(rows, [self.key], [self.time, self.row_id], self.copies_per_pass, "_rank")
-        in_order = F.sort_array(F.collect_list(F.struct("_rank", F.struct(*rows.columns).alias("row"))))["row"]
+    def _walk(self, rows: DataFrame, period_end: Column | None = None) -> DataFrame:
+        """Per key, the rows ``kept`` among the first of each period, and whether a row unseen may be due next."""
+        rows = rows.withColumn("_end", F.lit(None).cast("timestamp_ntz") if period_end is None else period_end)
+        group = [self.key] if period_end is None else [self.key, "_end"]
+        earliest = first_rows_per_group(rows, group, [self.time, self.row_id], self.copies_per_pass, "_rank")
+        seen = F.sort_array(F.collect_list(F.struct("_end", "_rank", "_row")))
 
-        def keep_if_due(kept: Column, row: Column) -> Column:
-            due = row[self.time] >= F.element_at(kept, -1)[self.time] + self.period
-            return F.when(due, F.concat(kept, F.array(row))).otherwise(kept)
+        def due_from(kept: Column) -> Column:
+            return F.element_at(kept, -1)[self.time] + self.period
 
-        return earliest.groupBy(self.key).agg(
-            bind(in_order, lambda copies: F.aggregate(copies, F.slice(copies, 1, 1), keep_if_due)).alias("kept"),
-            (F.count("*") == self.copies_per_pass).alias("unfinished"),
-        )
+        def visit(state: Column, copy: Column) -> Column:
+            is_due = copy["_row"][self.time] >= due_from(state["kept"])
+            kept = F.when(is_due, F.concat(state["kept"], F.array(copy["_row"]))).otherwise(state["kept"])
+            rest_matters = copy["_end"].isNull() | (due_from(kept) < copy["_end"])
+            unfinished = (copy["_rank"] == self.copies_per_pass) & rest_matters
+            return F.when(state["unfinished"], state).otherwise(_walk_state(kept, unfinished))
+
+        def walk(copies: Column) -> Column:
+            return F.aggregate(copies, _walk_state(F.array(copies[0]["_row"]), F.lit(False)), visit)
+
+        return earliest.groupBy(self.key).agg(bind(seen, walk).alias("_state")).select(self.key, "_state.*")
 
     def _not_covered(self, rows: DataFrame, remembered: DataFrame, how: str) -> DataFrame:
         due = F.col("last_kept").isNull() | (F.col(self.time) >= F.col("last_kept") + self.period)
-        return lookup(rows, remembered, [self.key], how).where(due).drop("last_kept")
+        return lookup(rows, remembered, [self.key], how).where(due)
 
     def _last_kept(self, kept: DataFrame) -> DataFrame:
         return kept.where(F.col(self.key).isNotNull()).groupBy(self.key).agg(F.max(self.time).alias("last_kept"))
@@ -95,4 +107,8 @@ class ResendFilter:
         return remembered.where(F.col("last_kept") + self.period > remembered.agg(F.max("last_kept")).scalar())
 
 
+def _walk_state(kept: Column, unfinished: Column) -> Column:
+    return F.struct(kept.alias("kept"), unfinished.alias("unfinished"))
+
+
 MESSAGE_RESENDS = ResendFilter(key="uuid", time="created_at", row_id="message_id")

@@ -6,10 +6,13 @@ from collections import Counter, defaultdict
 import pytest
 
 from deskmill.mining import queries
+from deskmill.mining.graph import cluster_vertices
 from deskmill.mining.itemsets import derive_rules, mine_itemsets
 from deskmill.mining.sequences import mine_sequences, shorten
 from deskmill.mining.support import minimum_count
-from tests.support import assert_rows, python_rows, table
+from tests.support import assert_rows, python_rows, rows_of, table
+
+EDGES = "src bigint, dst bigint, weight bigint"
 
 
 def contains(sequence, pattern):
@@ -75,6 +78,19 @@ def test_a_long_loop_shrinks_to_a_few_steps(spark):
     assert shorten(steps, max_length=5, steps_per_piece=1000).count() <= 3 * 15
 
 
+def test_clusters_part_at_a_weak_edge_and_keep_a_star_whole(spark):
+    chain = [(0, 1, 9), (1, 2, 9), (2, 3, 9), (3, 4, 1), (4, 5, 9)]
+    star = [(10, leaf, 4) for leaf in range(11, 17)]
+    clusters = dict(rows_of(cluster_vertices(table(spark, chain + star, EDGES)), "id", "cluster"))
+    sides = [{clusters[vertex] for vertex in part} for part in (range(4), (4, 5), range(10, 17))]
+    assert [len(side) for side in sides] == [1, 1, 1] and sides[0] != sides[1]
+
+
+def test_graphs_with_nothing_to_divide(spark):
+    assert_rows(cluster_vertices(table(spark, [], EDGES), iterations=1), [])
+    assert_rows(cluster_vertices(table(spark, [(1, 2, 3)], EDGES), iterations=1), [(1, 3, 0), (2, 3, 0)])
+
+
 def test_contact_clusters_cut_less_weight_than_chance(spark, data_dir):
     direct = (row for row in python_rows(data_dir, "messages") if row["target_type"] in (2, 13))
     edges = [ends for row in direct if len(ends := {row["source_id"], row["target_id"]} - {0}) == 2]

@@ -95,9 +95,9 @@ def test_late_events_count_unless_a_delay_is_set(spark, target, max_delay, first
     assert_rows(counts.window_totals(target), [(START, first_window), (later, 1)])
 
 
-def resends():
+def resends(minutes_apart=240):
     chance = random.Random(5)
-    times = sorted(START + timedelta(hours=chance.randrange(0, 96, 4)) for _ in range(150))
+    times = sorted(START + timedelta(minutes=chance.randrange(0, 96 * 60, minutes_apart)) for _ in range(150))
     return [(number, chance.choice(["hot", "hot", "hot", "HOT", None, *"abcd"]), at) for number, at in enumerate(times)]
 
 
@@ -109,9 +109,11 @@ def kept_one_by_one(rows):
             yield number, uuid, at
 
 
-def test_keys_with_many_copies_get_further_passes(spark):
-    kept = ResendFilter("uuid", "at", "id", copies_per_pass=3).apply(table(spark, resends(), RESENDS))
-    assert_rows(kept, kept_one_by_one(resends()))
+@pytest.mark.parametrize(("copies_per_pass", "minutes_apart"), [(1, 1), (3, 1), (3, 240), (8, 1)])
+def test_keys_with_many_copies_get_further_passes(spark, copies_per_pass, minutes_apart):
+    rows = resends(minutes_apart)
+    kept = ResendFilter("uuid", "at", "id", copies_per_pass=copies_per_pass).apply(table(spark, rows, RESENDS))
+    assert_rows(kept, kept_one_by_one(rows))
 
 
 def test_resends_are_dropped_across_restarts_and_old_keys_forgotten(spark, target):
