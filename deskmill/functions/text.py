@@ -64,8 +64,7 @@ def is_han_run(token: ColumnOrName) -> Column:
 
 def without_stop_words(tokens: ColumnOrName, stop_words: Sequence[str] = STOP_WORDS) -> Column:
     """The lower-cased tokens that are not on the stop list, whose own case does not matter."""
-    listed = [word.lower() for word in stop_words]
-    return F.filter(tokens, lambda token: ~token.isin(listed))
+    return F.filter(tokens, lambda token: ~_is_stop_word(token, stop_words))
 
 
 def ngrams(tokens: ColumnOrName, n: int = 2, separator: str = " ") -> Column:
@@ -90,7 +89,7 @@ def token_counts(tokens: ColumnOrName) -> Column:
 def token_positions(tokens: ColumnOrName, stop_words: Sequence[str] = STOP_WORDS) -> Column:
     """A struct (term, tf, positions) per distinct token that is no stop word. Stop words leave gaps."""
     placed = F.transform(tokens, lambda token, position: F.struct(token.alias("term"), position.alias("position")))
-    wanted = F.filter(placed, lambda item: ~item["term"].isin(list(stop_words)))
+    wanted = F.filter(placed, lambda item: ~_is_stop_word(item["term"], stop_words))
 
     def gather(ordered: Column) -> Column:
         def describe(start: Column, length: Column) -> Column:
@@ -102,6 +101,10 @@ def token_positions(tokens: ColumnOrName, stop_words: Sequence[str] = STOP_WORDS
     return bind(F.sort_array(wanted), gather)
 
 
+def _is_stop_word(token: Column, stop_words: Sequence[str]) -> Column:
+    return token.isin([word.lower() for word in stop_words])
+
+
 def _per_run(ordered: Column, describe: Callable[[Column, Column], Column]) -> Column:
     """``describe(start, length)`` for every run of equal values in a bound, sorted array."""
     starts = F.filter(indices(F.size(ordered)), lambda i: ~ordered[i].eqNullSafe(F.get(ordered, i - 1)))

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmill.functions.text import STOP_WORDS, standard_tokens, token_positions
+from deskmill.functions.text import STOP_WORDS, standard_tokens, token_counts, token_positions, without_stop_words
 from deskmill.operators.relational import union_all
 from deskmill.plans.execution import run_together, with_column_once
 from deskmill.plans.workspace import materialize
@@ -50,17 +50,24 @@ class Change(NamedTuple):
 
 @dataclass(frozen=True)
 class Analyzer:
-    """How text becomes terms. Queries must use the analyzer that built their index."""
+    """How text becomes terms. Queries must use the tokens and stop words that built their index.
+
+    Without ``keep_positions`` an index is smaller and quicker to build, but cannot answer phrases.
+    """
 
     tokenize: Callable[[Column], Column] = standard_tokens
     stop_words: Sequence[str] = STOP_WORDS
+    keep_positions: bool = True
 
     def terms(self, text: Column) -> Column:
-        """A struct (term, tf, positions) per distinct term."""
-        return token_positions(self.tokenize(text), self.stop_words)
+        """A struct (term, tf) per distinct term, with ``positions`` if they are kept."""
+        if self.keep_positions:
+            return token_positions(self.tokenize(text), self.stop_words)
+        return token_counts(without_stop_words(self.tokenize(text), self.stop_words))
 
 
 STANDARD = Analyzer()
+WITHOUT_POSITIONS = Analyzer(keep_positions=False)
 
 
 @dataclass(frozen=True)
@@ -79,11 +86,12 @@ class Index:
             {"doc_id": F.col("doc_id").cast("bigint"), "segment": F.lit(0)}
         )
         texts = documents.unpivot(DOCUMENT, list(fields), "field", "text")
+        positions = F.col("positions") if analyzer.keep_positions else F.lit(None).cast("array<int>")
         postings = (
             with_column_once(texts, "terms", analyzer.terms(F.col("text")))
             .withColumn("field_len", F.aggregate("terms.tf", F.lit(0), lambda total, tf: total + tf))
             .select("field", *DOCUMENT, "field_len", F.inline("terms"))
-            .select(*TERM, *DOCUMENT, "tf", "positions", "field_len")
+            .select(*TERM, *DOCUMENT, "tf", positions.alias("positions"), "field_len")
         )
         return cls(documents, postings, _term_statistics(postings))
 

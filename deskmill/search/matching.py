@@ -58,7 +58,8 @@ def find_phrases(index: Index, phrases: Sequence[str], fields: Sequence[str]) ->
     """
     words = [(phrase, term, offset) for phrase in set(phrases) for offset, term in enumerate(phrase.split(" "))]
     wanted = literal_table(index.postings.sparkSession, sorted(words), "phrase string, term string, offset int")
-    possible_starts = F.transform("positions", lambda position: position - F.col("offset"))
+    positions = F.coalesce("positions", F.raise_error("phrases need an index that keeps positions"))
+    possible_starts = F.transform(positions, lambda position: position - F.col("offset"))
     common_starts = bind(F.collect_list(possible_starts), lambda lists: F.aggregate(lists, lists[0], F.array_intersect))
     return (
         index.postings.where(F.col("field").isin(list(fields)) & F.col("term").isin([term for _, term, _ in words]))

@@ -1,7 +1,7 @@
 """Search jobs on the ``articles`` table.
 
 Each search takes the ``index_dir`` of an index stored by `search_index_build`. Without one it first
-builds and stores an index of its own.
+builds and stores an index of its own, with the fields and detail that it needs.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from deskmill.operators.relational import in_range
 from deskmill.plans.execution import run_together
 from deskmill.plans.workspace import materialize, output_folder, scratch_folder
 from deskmill.search import matching, message_index, ranking
-from deskmill.search.index import TERM, Index, Term
+from deskmill.search.index import STANDARD, TERM, WITHOUT_POSITIONS, Analyzer, Index, Term
 from deskmill.search.matching import BooleanQuery
 from deskmill.search.ranking import TextQuery
 from deskmill.sources.tables import read_table, stream_table
@@ -45,18 +45,23 @@ PHRASES = ("search query", "search index", "budget invoice expense")
 WILDCARDS = ("*.java", "se?rch*", "*_*", "?.?")
 
 
-def index_articles(articles: DataFrame, fields: Sequence[str] = FIELDS) -> Index:
+def index_articles(articles: DataFrame, fields: Sequence[str] = FIELDS, analyzer: Analyzer = STANDARD) -> Index:
     """The index of some articles, not yet stored."""
-    return Index.of(articles, "article_id", fields)
+    return Index.of(articles, "article_id", fields, analyzer)
 
 
 def article_index(
-    spark: SparkSession, data_dir: str, index_dir: str | None = None, fields: Sequence[str] = FIELDS
+    spark: SparkSession,
+    data_dir: str,
+    index_dir: str | None = None,
+    analyzer: Analyzer = STANDARD,
+    fields: Sequence[str] = FIELDS,
 ) -> Index:
     """The index stored at ``index_dir``, or else a new one over the given fields of all articles."""
     if index_dir:
         return Index.open(spark, index_dir)
-    return index_articles(read_table(spark, data_dir, "articles", spread=True), fields).append_to(scratch_folder(spark))
+    articles = read_table(spark, data_dir, "articles", spread=True)
+    return index_articles(articles, fields, analyzer).append_to(scratch_folder(spark))
 
 
 def _by_article(hits: DataFrame, *columns: str) -> DataFrame:
@@ -79,7 +84,7 @@ def search_ranked(
     k: int = ranking.TOP_HITS,
 ) -> DataFrame:
     """The best articles for free-text searches, with their titles and the total number of hits."""
-    hits = ranking.search(article_index(spark, data_dir, index_dir), queries, k)
+    hits = ranking.search(article_index(spark, data_dir, index_dir, WITHOUT_POSITIONS), queries, k)
     return _by_article(hits, "query", "rank", "article_id", "score", "total_hits", "title")
 
 
@@ -89,7 +94,7 @@ def search_log_replay(
     """Run every distinct search of the access log against the articles' content, in one batch."""
     index, searches = run_together(
         spark,
-        lambda: article_index(spark, data_dir, index_dir, ["content"]),
+        lambda: article_index(spark, data_dir, index_dir, WITHOUT_POSITIONS, ["content"]),
         lambda: materialize(logged_searches(read_table(spark, data_dir, "access_log"))),
     )
     hits = ranking.search_in_bulk(index, searches.withColumn("field", F.lit("content")), k)
@@ -103,7 +108,7 @@ def search_boolean(
     queries: Mapping[str, BooleanQuery] = BOOLEAN_QUERIES,
 ) -> DataFrame:
     """Find articles by exact terms and by should, must and must-not combinations of them."""
-    hits = matching.find_boolean(article_index(spark, data_dir, index_dir), queries)
+    hits = matching.find_boolean(article_index(spark, data_dir, index_dir, WITHOUT_POSITIONS), queries)
     return _by_article(hits, "query", "article_id", "matched")
 
 
@@ -119,7 +124,7 @@ def search_wildcard(
     spark: SparkSession, data_dir: str, index_dir: str | None = None, patterns: Sequence[str] = WILDCARDS
 ) -> DataFrame:
     """Find articles with terms that match wildcard patterns, leading wildcards included."""
-    hits = matching.find_wildcards(article_index(spark, data_dir, index_dir), patterns, FIELDS)
+    hits = matching.find_wildcards(article_index(spark, data_dir, index_dir, WITHOUT_POSITIONS), patterns, FIELDS)
     return _by_article(hits, "pattern", "field", "article_id", "terms")
 
 
@@ -133,7 +138,8 @@ def search_range(
         "closed": in_range(views, low, high),
         "open": in_range(views, low, high, inclusive=(False, False)),
     }
-    hits = matching.find_by_stored_fields(article_index(spark, data_dir, index_dir, ["title"]), conditions)
+    index = article_index(spark, data_dir, index_dir, WITHOUT_POSITIONS, ["title"])
+    hits = matching.find_by_stored_fields(index, conditions)
     return _by_article(hits, "query", "article_id", "title", "total_hits")
 
 

@@ -137,5 +137,6 @@ class LineReader(DataSourceStreamReader):
         return [(name, sizes[name]) for name in sorted(visible)]
 
     def _open(self) -> tuple[fs.FileSystem, str]:
-        system, root = fs.FileSystem.from_uri(self.path if urlparse(self.path).scheme else os.path.abspath(self.path))
+        address = self.path.replace("s3a://", "s3://", 1) if urlparse(self.path).scheme else os.path.abspath(self.path)
+        system, root = fs.FileSystem.from_uri(address)
         return system, root.rstrip("/")

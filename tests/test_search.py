@@ -3,9 +3,10 @@
 import math
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from deskmill.search import queries
-from deskmill.search.index import Change, Index, Term
+from deskmill.search.index import WITHOUT_POSITIONS, Change, Index, Term
 from deskmill.search.matching import BooleanQuery, find_boolean, find_phrases, find_wildcards
 from deskmill.search.ranking import TextQuery, search, search_in_bulk
 from deskmill.search.sql import SEARCH_PHRASE
@@ -20,8 +21,8 @@ ARTICLES = [
 ]
 
 
-def index_of(spark, rows):
-    return queries.index_articles(table(spark, rows, "article_id bigint, title string, content string"))
+def index_of(spark, rows, **options):
+    return queries.index_articles(table(spark, rows, "article_id bigint, title string, content string"), **options)
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +49,13 @@ def test_phrases_may_repeat_terms_and_overlap(index):
     assert rows_of(hits, "phrase", "doc_id", "occurrences", "first_position") == [("very very", 1, 2, 0)]
 
 
+def test_an_index_without_positions_has_the_same_counts_but_refuses_phrases(spark, index):
+    lean = index_of(spark, ARTICLES, analyzer=WITHOUT_POSITIONS)
+    assert rows_of(lean.postings.drop("positions")) == rows_of(index.postings.drop("positions"))
+    with pytest.raises(SparkRuntimeException, match="keeps positions"):
+        find_phrases(lean, ["very short"], ["content"]).collect()
+
+
 def test_only_star_and_question_mark_are_wild(index):
     hits = find_wildcards(index, ["*.java", "a_b", "a?b", "1%", "\\"], ["content"])
     assert rows_of(hits, "pattern", "doc_id") == [("*.java", 2), ("a?b", 2), ("a?b", 4), ("a_b", 2)]

@@ -139,7 +139,7 @@ def test_the_line_source_delivers_each_line_once_wherever_it_is_interrupted(tmp_
         batches = (batch for task in reader.partitions(start, end) for batch in reader.read(task))
         return [(row["file_path"], row["line"]) for batch in batches for row in batch.to_pylist()]
 
-    options = {"path": str(tmp_path), "split_bytes": "5"}
+    options = {"path": f"file:{tmp_path}/", "split_bytes": "5"}
     for limit in range(40):
         first, second = LineReader(options | {"byte_limit": str(limit)}), LineReader(options)
         stop = first.latestOffset()
