@@ -13,8 +13,8 @@ from deskmill.broker.push import address_requests
 from deskmill.broker.routing import route_records
 from deskmill.plans.workspace import output_folder
 from deskmill.sources.tables import read_or_empty, read_table, write_checked
-from deskmill.streaming.batches import BATCH_ID, StreamTarget
-from deskmill.streaming.replay import replay_in_order
+from deskmill.streaming.batches import BATCH_ID
+from deskmill.streaming.replay import replay_in_order, replay_target
 
 INTAKE_BYTES_PER_CORE = 128 * 1024 * 1024
 
@@ -25,7 +25,7 @@ def _topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
 
 def queue_archive_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream all records into an archive, stopping and resuming half-way, and return the archive."""
-    target = StreamTarget.under(spark, output_folder(spark, output_dir))
+    target = replay_target(spark, output_dir)
     records = read_table(spark, data_dir, "queue_records")
     replay_in_order(records, "record_id", lambda source: topics.start_archive(topics.subscribe(spark, source), target))
     return read_or_empty(spark, target.output_dir, topics.RECORD_SCHEMA)
@@ -35,7 +35,7 @@ def topic_consume_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tags: Sequence[str] = ("login", "update", "pay")
 ) -> DataFrame:
     """Consume the ``accounts`` topic by tag into typed columns, with a limited intake per batch."""
-    target = StreamTarget.under(spark, output_folder(spark, output_dir))
+    target = replay_target(spark, output_dir)
     max_intake = spark.sparkContext.defaultParallelism * INTAKE_BYTES_PER_CORE
 
     def start(source: str) -> StreamingQuery:

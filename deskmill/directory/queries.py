@@ -13,6 +13,7 @@ from deskmill.messaging.model import is_live
 from deskmill.operators.validation import FieldRule, find_violations
 from deskmill.sources.tables import read_table
 
+# The required fields of departments and people, with their longest allowed values.
 DIRECTORY_RULES = (
     FieldRule("fullname", max_length=20, applies_to=f"principal_type = {DEPARTMENT}"),
     FieldRule("fullname", max_length=255, applies_to=f"principal_type IN ({USER}, {PERSON})"),

@@ -43,7 +43,9 @@ def ingest_arff_files(spark: SparkSession, input_path: str, output_path: str, li
 
 def parse_rows(lines: DataFrame) -> DataFrame:
     """The lines after each file's ``@data``, with typed ``cells``, or null cells and their text if they misfit."""
-    body = lookup(lines, _headers(lines), ["file_path"], "inner").where(F.col("line_order") > F.col("data_start"))
+    # Written out, the headers are known to be the small side, and the lines can stay where they are.
+    headers = materialize(_headers(lines))
+    body = lookup(lines, headers, ["file_path"], "inner").where(F.col("line_order") > F.col("data_start"))
     typed = with_column_once(body, "typed", F.zip_with(F.split("line", CELL_SEPARATOR), "attributes", _typed_cell))
     fits = F.coalesce(F.forall("typed", F.isnotnull), F.lit(False))
     return typed.select(

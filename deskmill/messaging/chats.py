@@ -13,6 +13,7 @@ from deskmill.operators.changes import patch_rows
 from deskmill.operators.joins import lookup
 from deskmill.operators.json_fields import Field, with_json_fields
 
+# The settings with which a chat starts.
 NEW_CHAT_SETTINGS = {"pinned": False, "notify": True, "blocked": False}
 PATCH_FIELDS = {
     "source_id": Field("content.sourceId", "bigint"),

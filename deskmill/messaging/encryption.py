@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmill.operators.joins import lookup
+from deskmill.operators.joins import salted_lookup
 from deskmill.sources.tables import read_or_empty
 
 KEY_SCHEMA = "key_index bigint, secret_key binary"
@@ -37,22 +37,26 @@ def provide_keys(rows: DataFrame, key_table_path: str) -> DataFrame:
     return read_or_empty(spark, key_table_path, KEY_SCHEMA)
 
 
-def encrypt_columns(rows: DataFrame, columns: Sequence[str], keys: DataFrame) -> DataFrame:
+def encrypt_columns(rows: DataFrame, row_id: str, columns: Sequence[str], keys: DataFrame) -> DataFrame:
     """Replace each text by the Base64 of its ciphertext."""
 
     def encrypt(text: Column, key: Column) -> Column:
         return F.replace(F.base64(F.aes_encrypt(text.cast("binary"), key)), F.lit("\r\n"))
 
-    return _with_keys(rows, columns, keys, encrypt)
+    return _with_keys(rows, row_id, columns, keys, encrypt)
 
 
-def decrypt_columns(rows: DataFrame, columns: Sequence[str], keys: DataFrame) -> DataFrame:
+def decrypt_columns(rows: DataFrame, row_id: str, columns: Sequence[str], keys: DataFrame) -> DataFrame:
     """Undo `encrypt_columns`. A text that was altered, or encrypted under another key, becomes null."""
-    return _with_keys(rows, columns, keys, lambda text, key: F.try_aes_decrypt(F.unbase64(text), key).cast("string"))
+
+    def decrypt(text: Column, key: Column) -> Column:
+        return F.try_aes_decrypt(F.unbase64(text), key).cast("string")
+
+    return _with_keys(rows, row_id, columns, keys, decrypt)
 
 
 def _with_keys(
-    rows: DataFrame, columns: Sequence[str], keys: DataFrame, convert: Callable[[Column, Column], Column]
+    rows: DataFrame, row_id: str, columns: Sequence[str], keys: DataFrame, convert: Callable[[Column, Column], Column]
 ) -> DataFrame:
     no_key = F.raise_error(F.format_string("there is no key for owner %s", "key_index"))
     converted = {
@@ -61,4 +65,4 @@ def _with_keys(
         .otherwise(convert(F.col(name), F.col("secret_key")))
         for name in columns
     }
-    return lookup(rows, keys, ["key_index"]).withColumns(converted).drop("secret_key")
+    return salted_lookup(rows, keys, ["key_index"], row_id).withColumns(converted).drop("secret_key")

@@ -46,6 +46,7 @@ def chat_event(action: Column, unread: Column) -> Column:
         blocked="blocked",
         unread=_quoted(unread),
         status=_quoted("status"),
+        version=_quoted("sync_version"),
         createdTime=_quoted(epoch_millis("created_time")),
     )
 

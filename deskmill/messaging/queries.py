@@ -20,8 +20,7 @@ from deskmill.operators.relational import in_range, page, pages_per_group
 from deskmill.plans.execution import cached, run_together
 from deskmill.plans.workspace import output_folder, scratch_folder
 from deskmill.sources.tables import append_new_rows, read_table, write_checked, write_table
-from deskmill.streaming.batches import StreamTarget
-from deskmill.streaming.replay import replay_in_order
+from deskmill.streaming.replay import replay_in_order, replay_target
 
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -50,7 +49,7 @@ def message_store_ack(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def message_transfer_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the chat service on all send requests, stopping and resuming half-way, and return the final chats."""
-    target = StreamTarget.under(spark, output_folder(spark, output_dir))
+    target = replay_target(spark, output_dir)
     service = ChatService(*_tables(spark, data_dir, "principals", "messages", "chats"), target)
     requests = read_table(spark, data_dir, "queue_records").where(F.col("topic") == model.MESSAGES_ADD)
     replay_in_order(requests, "record_id", service.start)
@@ -214,7 +213,7 @@ def message_encrypt(
     owner = F.when(allowed & F.col("content").isNotNull(), F.col("source_id"))
     messages = read_table(spark, data_dir, "messages", spread=True).withColumn("key_index", owner)
     keys = encryption.provide_keys(messages, key_table or f"{folder}/keys")
-    written = write_table(encryption.encrypt_columns(messages, ["content"], keys), f"{folder}/messages")
+    written = write_table(encryption.encrypt_columns(messages, "message_id", ["content"], keys), f"{folder}/messages")
     stored = written.select(
         "message_id",
         F.col("key_index").isNotNull().alias("protected"),
@@ -222,4 +221,4 @@ def message_encrypt(
         F.col("content").alias("stored"),
         F.col("content").alias("restored"),
     )
-    return encryption.decrypt_columns(stored, ["restored"], keys)
+    return encryption.decrypt_columns(stored, "message_id", ["restored"], keys)

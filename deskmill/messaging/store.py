@@ -15,6 +15,8 @@ from deskmill.sources.tables import SCHEMAS, append_new_rows, as_struct, read_or
 
 # A new message also names its request, which is all that identifies a message without a uuid.
 STORED_SCHEMA = f"{SCHEMAS['messages']}, record_id bigint"
+
+# Codes of the attachment table (carrier type, statuses) and of the feedback table (type).
 CARRIED_BY_MESSAGE = 0
 ATTACHMENT_AVAILABLE, ATTACHMENT_RECALLED = 0, 1
 ASSISTANT_FEEDBACK = 2

@@ -1,7 +1,8 @@
 """The chat service end to end, from raw send requests to stored messages, deliveries and chat state.
 
 A batch is processed as a set, yet gives what handling its requests one by one in ``record_id`` order
-would give. So the results do not depend on how a stream is cut into batches.
+would give. So apart from sync versions, which rise by one per batch, the results do not depend on how
+a stream is cut.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deskmill.broker.topics import subscribe, topic_records
-from deskmill.directory.principals import GROUPS
+from deskmill.directory.principals import GROUPS, NO_PRINCIPAL
 from deskmill.messaging import delivery, events, model, store
 from deskmill.messaging.admission import admit, is_admitted
 from deskmill.messaging.chats import apply_touches, find_live_chats, next_version, touches
@@ -97,7 +98,7 @@ def event_feed(result: Transfer, scratch: str | None = None) -> DataFrame:
         F.lit(0).alias("step"),
         "record_id",
     )
-    arrivals = result.delivered.select(
+    arrivals = result.delivered.where(F.col("user_id") != NO_PRINCIPAL).select(
         "user_id",
         "message_id",
         F.lit(model.MESSAGES_ADD).alias("action"),

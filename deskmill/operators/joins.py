@@ -13,6 +13,8 @@ from deskmill.session import task_count
 
 # A key that yields fewer pairs than this is not worth splitting.
 PAIRS_PER_TILE = 50_000
+# Pieces reach their tasks by hash, so a few per task even out better than one.
+SALTS_PER_SHARE = 4
 
 
 def lookup(df: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -29,6 +31,23 @@ def lookup(df: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "lef
     return df.join(table.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def salted_lookup(df: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "left") -> DataFrame:
+    """`lookup` for rows with costly work ahead, whose hot keys hurt long before their bytes get them split.
+
+    The keys of ``df`` are counted first. The rows of a key with more than half a task's share are salted
+    by ``row_id``, and its rows in ``table`` are copied for every salt.
+    """
+    shares = 2 * task_count(df.sparkSession)
+    salts = F.ceil(F.col("count") * shares / df.agg(F.count("*")).scalar())
+    # Fewer than ``shares`` keys can have more than one share.
+    hot = df.groupBy(*keys).count().select(*keys, (salts * SALTS_PER_SHARE).alias("_salts"))
+    hot = F.broadcast(settled(hot.where(F.col("_salts") > SALTS_PER_SHARE)))
+    count = F.coalesce("_salts", F.lit(1))
+    salted = lookup(df, hot, keys).select(*df.columns, F.pmod(F.xxhash64(row_id), count).alias("_salt"))
+    copied = lookup(table, hot, keys).select(*table.columns, F.explode(F.sequence(F.lit(0), count - 1)).alias("_salt"))
+    return lookup(salted, copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def fan_out(
     left: DataFrame,
     right: DataFrame,
@@ -74,7 +93,7 @@ def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str], partitions: i
         F.count_if("_is_left").cast("double").alias("_left"), F.count_if(~F.col("_is_left")).alias("_right")
     )
     pairs = F.col("_left") * F.col("_right")
-    tiles = F.least(F.ceil(pairs / pairs_per_tile), F.lit(4 * partitions))
+    tiles = F.least(F.ceil(pairs / pairs_per_tile), F.lit(SALTS_PER_SHARE * partitions))
     # Square tiles copy the fewest rows.
     rows = F.least(F.ceil(F.sqrt(tiles * F.col("_left") / F.col("_right"))), tiles)
     return (

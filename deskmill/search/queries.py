@@ -22,12 +22,12 @@ from deskmill.search.index import STANDARD, TERM, WITHOUT_POSITIONS, Analyzer, I
 from deskmill.search.matching import BooleanQuery
 from deskmill.search.ranking import TextQuery
 from deskmill.sources.tables import read_table, stream_table
-from deskmill.streaming.batches import StreamTarget
-from deskmill.streaming.replay import replay_in_order
+from deskmill.streaming.replay import replay_in_order, replay_target
 from deskmill.weblog.traffic import logged_searches
 
 FIELDS = ("title", "content")
 
+# The searches that the jobs run unless they are given others.
 TEXT_QUERIES = (
     TextQuery("Search query", "title"),
     TextQuery("the budget invoice audit", "content"),
@@ -168,7 +168,7 @@ def search_index_merge(
 
 def message_text_index_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Index the chat texts as a stream, stopping and resuming half-way, and list each tenant's terms."""
-    target = StreamTarget.under(spark, output_folder(spark, output_dir))
+    target = replay_target(spark, output_dir)
     messages = read_table(spark, data_dir, "messages", spread=True)
     texts = messages.select("message_id", "tenant_id", "content_type", "content")
 

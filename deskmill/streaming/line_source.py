@@ -5,9 +5,10 @@ cursor (file, byte) in its checkpoint, so it can stop and resume in the middle o
 not change once they are visible, and new ones must sort after the old ones. Tasks read byte ranges
 side by side; a line belongs to the range in which it starts.
 
-Options: ``path``; ``split_bytes``, the size of a task's range; ``byte_limit``, to pause after that
-many bytes of the folder; ``numbered``, for lines that begin with their number and a tab. A large file
-may be delivered as a folder ``file_path=<name>`` of parts.
+Options: ``path``; ``split_bytes``, the largest range; ``min_tasks``, over how many tasks to spread a
+batch that is large enough; ``byte_limit``, to pause after that many bytes of the folder; ``numbered``,
+for lines that begin with their number and a tab. A large file may be delivered as a folder
+``file_path=<name>`` of parts.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql.types import StructType
 
 SCHEMA = "file_path string, line_no int, line string"
 SPLIT_BYTES = 64 * 1024 * 1024
+MIN_SPLIT_BYTES = 256 * 1024
 LINES_PER_CHUNK = 10_000
 PARTS_PREFIX = "file_path="
 
@@ -38,7 +40,8 @@ def follow_lines(spark: SparkSession, path: str, **options: object) -> DataFrame
     # This sends the module's code along with the source, so that workers need not have it installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(LineSource)
-    return spark.readStream.format(LineSource.name()).options(**options).load(path)
+    reader = spark.readStream.format(LineSource.name()).option("min_tasks", spark.sparkContext.defaultParallelism)
+    return reader.options(**options).load(path)
 
 
 class LineSource(DataSource):
@@ -68,6 +71,7 @@ class LineReader(DataSourceStreamReader):
     def __init__(self, options: Mapping[str, str]) -> None:
         self.path = options["path"]
         self.split_bytes = int(options.get("split_bytes", SPLIT_BYTES))
+        self.min_tasks = int(options.get("min_tasks", 1))
         self.byte_limit = int(options.get("byte_limit", sys.maxsize))
         self.numbered = options.get("numbered", "false").lower() == "true"
 
@@ -86,17 +90,20 @@ class LineReader(DataSourceStreamReader):
     def partitions(self, start: dict, end: dict) -> list[ByteRanges]:
         if (end["file"], end["byte"]) < (start["file"], start["byte"]):
             raise ValueError(f"the files end at {end}, before the position {start} that was already read")
+        pending = [
+            (name, start["byte"] if name == start["file"] else 0, end["byte"] if name == end["file"] else size)
+            for name, size in self._files()
+            if start["file"] <= name <= end["file"]
+        ]
+        fair_share = sum(high - low for _, low, high in pending) // self.min_tasks + 1
+        per_task = min(max(fair_share, MIN_SPLIT_BYTES), self.split_bytes)
         tasks, load = [ByteRanges([])], 0
-        for name, size in self._files():
-            if not start["file"] <= name <= end["file"]:
-                continue
-            low = start["byte"] if name == start["file"] else 0
-            high = end["byte"] if name == end["file"] else size
-            for first in range(low, high, self.split_bytes):
-                if load >= self.split_bytes:
+        for name, low, high in pending:
+            for first in range(low, high, per_task):
+                if load >= per_task:
                     tasks.append(ByteRanges([]))
                     load = 0
-                last = min(first + self.split_bytes, high)
+                last = min(first + per_task, high)
                 tasks[-1].ranges.append((name, first, last))
                 load += last - first
         return tasks

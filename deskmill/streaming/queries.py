@@ -9,28 +9,23 @@ from pyspark.sql.streaming import StreamingQuery
 from deskmill.broker.topics import subscribe_to_lines
 from deskmill.functions.times import epoch_millis
 from deskmill.operators.relational import run_sql
-from deskmill.plans.workspace import output_folder
 from deskmill.sources.tables import empty_table, read_table, stream_table
 from deskmill.streaming import counts
-from deskmill.streaming.batches import BATCH_ID, StreamTarget
+from deskmill.streaming.batches import BATCH_ID
 from deskmill.streaming.dedup import KEPT, MESSAGE_RESENDS
-from deskmill.streaming.replay import replay_by_week, replay_in_order
+from deskmill.streaming.replay import replay_by_week, replay_in_order, replay_target
 
 LINES_TOPIC = "lines"
 WORD_TOTALS = "select word, count(*) as total from words group by word"
 
 
-def _target(spark: SparkSession, output_dir: str | None) -> StreamTarget:
-    return StreamTarget.under(spark, output_folder(spark, output_dir))
-
-
 def _line_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "queue_records").where(F.col("topic") == LINES_TOPIC)
 
 
 def stream_word_count(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the words of the ``lines`` topic per second of the producer's clock, late lines included."""
-    target = _target(spark, output_dir)
+    target = replay_target(spark, output_dir)
 
     def start(source: str) -> StreamingQuery:
         return counts.start_word_counts(subscribe_to_lines(spark, source, LINES_TOPIC), target, time="produced_at")
@@ -41,7 +36,7 @@ def stream_word_count(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def stream_recoverable_word_count(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append each batch's word counts, stopping and resuming half-way, and add them up per word."""
-    target = _target(spark, output_dir)
+    target = replay_target(spark, output_dir)
 
     def start(source: str) -> StreamingQuery:
         return counts.start_word_counts(subscribe_to_lines(spark, source, LINES_TOPIC), target)
@@ -58,7 +53,7 @@ def stream_sql_word_count(
     table_name: str = "words",
 ) -> DataFrame:
     """Run a SQL statement on each week's words of the ``lines`` topic."""
-    target = _target(spark, output_dir)
+    target = replay_target(spark, output_dir)
 
     def start(source: str) -> StreamingQuery:
         words = counts.with_words(subscribe_to_lines(spark, source, LINES_TOPIC)).select("word")
@@ -73,7 +68,7 @@ def stream_running_word_count(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, initial: DataFrame | None = None
 ) -> DataFrame:
     """Emit a word's running count at each occurrence, continuing from the table ``initial`` (word, count)."""
-    target = _target(spark, output_dir)
+    target = replay_target(spark, output_dir)
 
     def start(source: str) -> StreamingQuery:
         words = counts.with_words(subscribe_to_lines(spark, source, LINES_TOPIC))
@@ -85,7 +80,7 @@ def stream_running_word_count(
 
 def stream_key_count(spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = 10) -> DataFrame:
     """Feed the ratings through a stream week by week, and count each batch by item id modulo ``buckets``."""
-    target = _target(spark, output_dir)
+    target = replay_target(spark, output_dir)
     ratings = read_table(spark, data_dir, "ratings").select("item_id", "rated_at")
     bucket = F.pmod("item_id", F.lit(buckets)).cast("int").alias("bucket")
 
@@ -100,7 +95,7 @@ def stream_event_count(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, window: str = "2 seconds"
 ) -> DataFrame:
     """Count the access log's lines per window of their arrival time, late lines included."""
-    target = _target(spark, output_dir)
+    target = replay_target(spark, output_dir)
     log = read_table(spark, data_dir, "access_log").select("line_id", "received_at")
 
     def start(source: str) -> StreamingQuery:
@@ -112,7 +107,7 @@ def stream_event_count(
 
 def stream_message_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the messages in time order and drop those whose uuid was kept less than a day before."""
-    target = _target(spark, output_dir)
+    target = replay_target(spark, output_dir)
     columns = ["message_id", "uuid", "source_id", "target_id", "created_at"]
     messages = read_table(spark, data_dir, "messages").select(*columns)
 

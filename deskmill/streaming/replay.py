@@ -4,19 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deskmill.functions.columns import ColumnOrName, as_column
 from deskmill.functions.times import week_start
-from deskmill.plans.workspace import scratch_folder
+from deskmill.plans.workspace import output_folder, scratch_folder
 from deskmill.sources import filesystem
-from deskmill.streaming.batches import BATCH_ID
+from deskmill.streaming.batches import BATCH_ID, StreamTarget
 
 StartJob = Callable[[str], StreamingQuery]
 
 
+def replay_target(spark: SparkSession, output_dir: str | None) -> StreamTarget:
+    """A target in a new or scratch folder. A used one would take the replayed rows for further input."""
+    folder = output_folder(spark, output_dir)
+    if filesystem.list_names(spark, folder):
+        raise FileExistsError(f"a replay needs an empty folder, which {folder} is not")
+    return StreamTarget.under(spark, folder)
+
+
 def replay(table: DataFrame, batch_number: Column, start: StartJob) -> list[int]:
     """Deliver the rows to a job in ascending order of their integer ``batch_number``.
 

@@ -15,6 +15,7 @@ from deskmill.plans.workspace import materialize, output_folder
 from deskmill.sources.tables import read_table, write_table
 from deskmill.workflow import history, tasks, variables
 
+# Who approves an expense, by its amount. The first rule that holds decides.
 EXPENSE_RULES = (
     ("money < 500", "finance"),
     ("money <= 1000", "department_manager"),

@@ -10,6 +10,7 @@ from deskmill.operators.numbering import with_positions
 from deskmill.operators.relational import group_count
 from deskmill.plans.workspace import materialize
 
+# The kind of activity that people work on, and the kinds of change to it.
 USER_TASK = "userTask"
 CLAIM, RELEASE, COMPLETE = "claim", "release", "complete"
 ADD_CANDIDATE, REMOVE_CANDIDATE = "add_candidate", "remove_candidate"

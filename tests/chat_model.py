@@ -67,4 +67,5 @@ def one_by_one(records: list[dict], principals: list[dict], messages: list[dict]
                 result.feeds[owner].append((record_id, "chats/update", last_id))
             result.chats[owner, peer] = (0, (0 if status == 3 else unread) + is_unread)
             result.feeds[owner].append((record_id, "messages/add", last_id))
+    result.feeds.pop(0, None)
     return result

@@ -41,6 +41,7 @@ DOMINANT = {
 }
 REPEATABLE = ("queue_records", "ratings", "workflow_changes")
 
+# Deliberately corrupted bodies and lines, made up for the tests.
 BROKEN_JSON = ['{"a":1} trailing', '{"a":1}{"a":2}', '[{"a":1}]', "{'a':1}", '"text"', "7", " ", "{}", '{"a":{"b":1}']
 LOG_START = '10.0.0.1 - "A B'
 FILE_LINES = {

@@ -48,6 +48,18 @@ def test_the_word_count_service_resumes_on_a_text_folder(spark, tmp_path):
     assert rows_of(counts, "batch_id", "n") == [(0, 1), (1, 1)]
 
 
+def test_running_counts_and_progress_of_a_text_folder(spark, tmp_path):
+    spark.sql("SELECT 'b' AS word, 5 AS count").write.parquet(f"{tmp_path}/initial")
+    for job in ("counts", "progress"):
+        (tmp_path / job / "in").mkdir(parents=True)
+        (tmp_path / job / "in" / "lines").write_text("a b\na\n")
+    cli.main(["serve_running_word_counts", *folders(tmp_path / "counts"), "--initial-path", f"{tmp_path}/initial"])
+    cli.main(["serve_file_progress", *folders(tmp_path / "progress")])
+    counts = spark.read.parquet(f"{tmp_path}/counts/out/counts")
+    assert rows_of(counts, "word", "running_count") == [("a", 1), ("a", 2), ("b", 6)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/progress/out/file_progress"), "lines", "words") == [(2, 3)]
+
+
 def test_the_archive_service(serve):
     output = serve("serve_archive", "queue_records")
     assert output("").count() == len(python_rows(sample_dir("sf0.001"), "queue_records"))

@@ -78,6 +78,7 @@ def test_times_ignore_the_session_zone(spark, zone):
 
 def test_only_exactly_one_object_is_an_object(spark):
     good = ["{}", ' {"a":[1,{"b":null}]}\n', '{"a":1,"a":2}']
+    # Deliberately corrupted text, made up for the test.
     bad = [None, "", "null", "[{}]", "{} x", "{},{}", '{}],"seal":1}', '{"a":1', '{"a":1,}', "{'a':1}", '{"a":NaN}']
     assert evaluate(spark, is_object, good + bad) == [True] * len(good) + [False] * len(bad)
 

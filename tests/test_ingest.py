@@ -24,6 +24,7 @@ from tests.support import assert_rows, rows_of, settings, table, text_file
 
 
 def log_line(user: str, size: str) -> str:
+    # The address and the user are made up for the tests.
     return f'10.1.2.3 - {user} [18/Jan/2024:17:56:07 +1100] "GET /a.jpg HTTP/1.1" 304 {size} "-" "Agent/1.0" extra'
 
 

@@ -1,4 +1,4 @@
-"""The chat jobs that SQL does not state. All people and chat messages are made up for the tests."""
+"""The chat jobs that SQL does not state."""
 
 import base64
 import json
@@ -9,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from deskmill.messaging import encryption, queries
-from deskmill.messaging.sync import changes_since
+from deskmill.messaging.sync import changes_since, sync_devices
 from deskmill.messaging.transfer import ChatService
 from deskmill.sources.tables import SCHEMAS, read_table
 from deskmill.streaming.batches import StreamTarget
@@ -36,6 +36,7 @@ def chat(owner, peer, status=0, unread=0, notify=True, version=1):
     return owner, peer, 5, 1, False, notify, False, status, unread, version, NOON, NOON
 
 
+# These people and their conversation are made up for the tests.
 PARTIES = [(ANN, 2, "Ann"), (BOB, 13, "Bob"), (CAT, 2, None), (TEAM, 1, "Team"), (HELPER, 7, "")]
 OFFICE = {
     "principals": [(number, 5, kind, 0, name, None, None, NOON) for number, kind, name in PARTIES],
@@ -82,7 +83,7 @@ def assert_outputs_match(spark, output_dir, expected):
     assert written("rejected", "record_id") == [(record,) for record in expected.rejected]
     acks = ((record, f"u/{user}", message) for user, _, record, _, message in events("messages/ack"))
     assert written("acks", "record_id", "ack_topic", "message_id") == canonical(acks)
-    deliveries = ((message, f"u/{user}") for user, *_, message in events("messages/add") if user)
+    deliveries = ((message, f"u/{user}") for user, *_, message in events("messages/add"))
     assert written("deliveries", "message_id", "topic") == canonical(deliveries)
     announced = ((user, action, message) for user, _, _, action, message in events("chats/add", "chats/update"))
     assert written("chat_events", "user_id", "action", "message_id") == canonical(announced)
@@ -181,6 +182,11 @@ def test_a_sync_page_never_ends_inside_a_tie(spark):
     assert page_after(4) == []
 
 
+def test_devices_are_synced_from_a_stored_cursor_table(spark, office_dir, tmp_path):
+    table(spark, [(BOB, 1)], "user_id bigint, cursor bigint").write.parquet(f"{tmp_path}/cursors")
+    assert rows_of(sync_devices(spark, office_dir, f"{tmp_path}/cursors"), "user_id", "target_id") == [(ANN, TEAM)]
+
+
 def test_encrypted_content_is_hidden_and_restored(spark, tables):
     messages = {row["message_id"]: row for row in python_rows(tables, "messages")}
     result = queries.message_encrypt(spark, tables).collect()
@@ -207,9 +213,9 @@ def test_keys_are_reused_and_fit_only_their_owner(spark, tmp_path):
     keys = encryption.provide_keys(rows, path)
     assert rows_of(keys)[0] == first_key and keys.select("secret_key").distinct().count() == keys.count() == 2
 
-    sealed = encryption.encrypt_columns(rows, ["text"], keys)
-    assert_rows(encryption.decrypt_columns(sealed, ["text"], keys), rows.collect())
+    sealed = encryption.encrypt_columns(rows, "key_index", ["text"], keys)
+    assert_rows(encryption.decrypt_columns(sealed, "key_index", ["text"], keys), rows.collect())
     swapped = sealed.withColumn("key_index", 3 - F.col("key_index"))
-    assert_rows(encryption.decrypt_columns(swapped, ["text"], keys), [(1, None), (2, None)])
+    assert_rows(encryption.decrypt_columns(swapped, "key_index", ["text"], keys), [(1, None), (2, None)])
     with pytest.raises(SparkRuntimeException, match="no key for owner 2"):
-        encryption.encrypt_columns(rows, ["text"], keys.where("key_index = 1")).collect()
+        encryption.encrypt_columns(rows, "key_index", ["text"], keys.where("key_index = 1")).collect()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from deskmill.operators import relational
 from deskmill.operators.changes import patch_rows, upsert
 from deskmill.operators.hierarchy import ancestor_chains
-from deskmill.operators.joins import fan_out, lookup
+from deskmill.operators.joins import fan_out, lookup, salted_lookup
 from deskmill.operators.numbering import with_positions, with_running_sums
 from deskmill.operators.sampling import split_name, train_test_split
 from deskmill.operators.validation import FieldRule, find_violations
@@ -79,6 +79,16 @@ def test_lookup_in_an_aggregate_is_split_on_a_dominant_key(spark):
         assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_a_salted_lookup_spreads_a_dominant_key_at_any_size(spark, hot_key):
+    rows = half_on_one_key(spark, 20_000).replace(0, hot_key, "key")
+    names = table(spark, [(hot_key, "hot"), (1, "one")], "key bigint, name string")
+    with settings(spark, AS_ON_A_CLUSTER):
+        joined = salted_lookup(rows, names, ["key"], "id")
+        assert rows_of(joined) == rows_of(lookup(rows, names, ["key"]))
+        assert largest_task_share(joined, "name") < 0.3
+
+
 def test_subtraction_keeps_repeats_and_matches_nulls(spark):
     new = table(spark, [(1, None), (1, None), (2, 5), (2, 5), (3, None)], "a int, b int")
     assert_rows(relational.subtract_rows(new, table(spark, [(1, None)], "a int, b int")), [(2, 5), (2, 5), (3, None)])

@@ -13,7 +13,7 @@ from deskmill.streaming.batches import StreamTarget
 from deskmill.streaming.dedup import KEPT, ResendFilter
 from deskmill.streaming.file_progress import file_progress, start_file_progress
 from deskmill.streaming.line_source import LineReader, follow_lines
-from deskmill.streaming.replay import drain, replay
+from deskmill.streaming.replay import drain, replay, replay_target
 from deskmill.streaming.state import KeyedState
 from tests.support import assert_rows, rows_of, table
 
@@ -65,6 +65,12 @@ def test_old_output_without_a_checkpoint_is_refused_and_kept(spark, target, tmp_
     assert target.table("counts").batch_ids() == [0]
 
 
+def test_a_table_is_not_replayed_into_a_used_folder(spark, tmp_path):
+    replay_target(spark, str(tmp_path)).table("counts").commit(spark.range(1), 0)
+    with pytest.raises(FileExistsError):
+        replay_target(spark, str(tmp_path))
+
+
 def test_state_reads_the_same_through_snapshots(spark, tmp_path):
     schema = "key int, value string"
     state = KeyedState(str(tmp_path), ["key"], table(spark, [(0, "initial"), (9, "initial")], schema), snapshot_every=3)
