@@ -107,7 +107,8 @@ def publish(records: DataFrame, output_dir: str, partitions: int = 8) -> Checked
     log = read_or_empty(spark, log_path, schema)
 
     def append_to_log() -> None:
-        fresh = materialize(keyed.where(is_publishable()).distinct().join(log, "record_id", "left_anti"))
+        recent = log.where(F.col("record_id") >= records.agg(F.min("record_id")).scalar())
+        fresh = materialize(keyed.where(is_publishable()).distinct().join(recent, "record_id", "left_anti"))
         ends = log.groupBy(*place).agg((F.max("offset_no") + 1).alias("_end"))
         numbered = lookup(with_positions(fresh, ["record_id"], place, "offset_no", start=0), ends, place)
         appended = numbered.withColumn("offset_no", F.col("offset_no") + F.coalesce("_end", F.lit(0))).drop("_end")

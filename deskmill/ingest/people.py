@@ -14,7 +14,7 @@ from deskmill.sources.text import infer_json_table, nested_text, parse_delimited
 PERSON_SCHEMA = "name string, age int"
 AGE_GROUP = """
 SELECT name, age, format_string('Name: %s', name) AS caption
-FROM IDENTIFIER(:table) WHERE age BETWEEN :youngest AND :oldest"""
+FROM people WHERE age BETWEEN :youngest AND :oldest"""
 
 
 def select_age_group(
@@ -45,12 +45,9 @@ def select_age_group(
     rejected = {"text": delimited.where(~F.col("valid")).select("line"), "json": objects.rejected}
     _by_source(rejected).write.parquet(f"{output_dir}/rejected")
 
-    def select(source: str, people: DataFrame) -> DataFrame:
-        table = f"people_{source}"
-        return run_sql(AGE_GROUP, {table: people}, {"table": table, "youngest": youngest, "oldest": oldest})
-
+    bounds = {"youngest": youngest, "oldest": oldest}
     sources = {"text": from_text, "parquet": stored, "json": from_json}
-    return _by_source({source: select(source, people) for source, people in sources.items()})
+    return _by_source({source: run_sql(AGE_GROUP, {"people": people}, bounds) for source, people in sources.items()})
 
 
 def people_with_addresses(strings: DataFrame, column: str = "line") -> DataFrame:

@@ -15,7 +15,7 @@ from deskmill.messaging.admission import admit, is_admitted
 from deskmill.messaging.events import message_event
 from deskmill.messaging.recall import apply_recalls, match_recalls
 from deskmill.messaging.sync import summarize_unread
-from deskmill.messaging.transfer import ChatService, event_feed, transfer
+from deskmill.messaging.transfer import ChatService, Counters, event_feed, transfer
 from deskmill.operators.relational import in_range, page, pages_per_group
 from deskmill.plans.execution import cached, run_together
 from deskmill.plans.workspace import output_folder, scratch_folder
@@ -60,9 +60,8 @@ def user_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's numbered feed of the acknowledgements, chat events and messages that the requests cause."""
     principals, history, chats = _tables(spark, data_dir, "principals", "messages", "chats")
     stored = history.withColumn("record_id", F.lit(None).cast("bigint"))
-    scratch = scratch_folder(spark)
-    result = transfer(_requests(spark, data_dir, model.MESSAGES_ADD), principals, stored, chats, scratch)
-    return event_feed(result, scratch)
+    requests, scratch = _requests(spark, data_dir, model.MESSAGES_ADD), scratch_folder(spark)
+    return event_feed(transfer(requests, principals, stored, chats, Counters.after(history, chats), scratch), scratch)
 
 
 def direct_chats_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions.json_values import is_object
@@ -24,11 +24,16 @@ ASSISTANT_FEEDBACK = 2
 _IDENTITY = ["uuid", "_lone_record"]
 
 
-def identify(admitted: DataFrame, stored: DataFrame, scratch: str | None = None) -> DataFrame:
+def next_message_id(stored: DataFrame) -> Column:
+    """The id that follows all those in the store."""
+    return stored.agg(F.coalesce(F.max("message_id"), F.lit(0)) + 1).scalar()
+
+
+def identify(admitted: DataFrame, stored: DataFrame, next_id: Column, scratch: str | None = None) -> DataFrame:
     """Give every admitted request the ``message_id`` and ``created_at`` of its message, and ``is_new``.
 
     Requests with one uuid are one message: the stored one with the lowest id, or else a new one made
-    from the first request. New messages continue the store's ids in ``record_id`` order.
+    from the first request. New messages are numbered from ``next_id`` in ``record_id`` order.
     """
 
     def with_identity(rows: DataFrame) -> DataFrame:
@@ -46,7 +51,6 @@ def identify(admitted: DataFrame, stored: DataFrame, scratch: str | None = None)
     )
     originals = materialize(earliest, scratch)
 
-    next_id = stored.agg(F.coalesce(F.max("message_id"), F.lit(0)) + 1).scalar()
     new = with_positions(originals.where(F.col("_origin").isNotNull()), ["_origin"], name="message_id", start=next_id)
     messages = originals.where(F.col("_origin").isNull()).unionByName(new)
     return lookup(requests, messages, _IDENTITY, "inner").select(
@@ -73,7 +77,7 @@ def store_and_acknowledge(admitted: DataFrame, history: DataFrame, store_dir: st
     """
     path = f"{store_dir}/messages"
     stored = read_or_empty(admitted.sparkSession, path, STORED_SCHEMA).unionByName(history, allowMissingColumns=True)
-    identified = materialize(identify(materialize(admitted), stored))
+    identified = materialize(identify(materialize(admitted), stored, next_message_id(stored)))
     # Messages come first: nothing may be acknowledged that is not stored.
     new_messages(identified).write.mode("append").parquet(path)
     return append_new_rows(acknowledgements(identified), f"{store_dir}/acks", "record_id")

@@ -8,6 +8,7 @@ a stream is cut.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
 from typing import NamedTuple
 
@@ -37,22 +38,41 @@ class Transfer(NamedTuple):
     changed_chats: DataFrame
 
 
+class Counters(NamedTuple):
+    """The next free message id and sync version."""
+
+    message_id: int
+    sync_version: int
+
+    @classmethod
+    def after(cls, messages: DataFrame, chats: DataFrame) -> Counters:
+        """The counters that continue two tables."""
+        one_row = messages.sparkSession.range(1, numPartitions=1)
+        return cls(*one_row.select(store.next_message_id(messages), next_version(chats)).first())
+
+
 def transfer(
-    records: DataFrame, principals: DataFrame, stored: DataFrame, chats: DataFrame, scratch: str | None = None
+    records: DataFrame,
+    principals: DataFrame,
+    stored: DataFrame,
+    chats: DataFrame,
+    counters: Counters,
+    scratch: str | None = None,
 ) -> Transfer:
     """Process distinct (record_id, produced_at, body) requests against the stored messages and chats."""
+    next_id, version = (F.lit(counter).cast("bigint") for counter in counters)
     requests = materialize(admit(records, principals), scratch)
     admitted = requests.where(is_admitted())
     parties = admitted.select(F.explode(F.array("source_id", "target_id")).alias("target_id"))
     identified, involved = run_together(
         records.sparkSession,
-        lambda: materialize(store.identify(admitted, stored, scratch), scratch),
+        lambda: materialize(store.identify(admitted, stored, next_id, scratch), scratch),
         lambda: materialize(find_live_chats(chats, parties), scratch),
     )
     messages = identified.where("is_new")
     members = _memberships(involved, messages)
     delivered = materialize(delivery.alerting_deliveries(messages, members), scratch)
-    merged = apply_touches(involved, touches(delivered, latest_by="message_id"), principals, next_version(chats))
+    merged = apply_touches(involved, touches(delivered, latest_by="message_id"), principals, version)
     return Transfer(
         rejected=requests.where(~is_admitted()).select("record_id", "outcome", "body"),
         identified=identified,
@@ -124,13 +144,17 @@ class ChatService:
     """The streaming job. ``history`` and ``initial_chats`` are the tables as they were before its first batch.
 
     Its output tables are ``rejected``, ``acks``, ``messages``, ``attachments``, ``feedback``,
-    ``deliveries``, ``alerts``, ``chat_events`` and the state ``chats``.
+    ``deliveries``, ``alerts``, ``chat_events`` and the state ``chats`` and ``counters``.
+
+    By default a resend is recognised however old its original is, for which every batch scans all
+    stored uuids. With a ``resend_window`` it reads only those that much older than its own requests.
     """
 
     principals: DataFrame
     history: DataFrame
     initial_chats: DataFrame
     target: StreamTarget
+    resend_window: timedelta | None = None
     snapshot_every: int = SNAPSHOT_EVERY
 
     def start(self, source: str, max_intake: int | None = None) -> StreamingQuery:
@@ -148,11 +172,10 @@ class ChatService:
         records = topic_records(batch, model.MESSAGES_ADD, "produced_at")
         for handled in ("acks", "rejected"):
             records = table(handled).without_known(records, batch_id, "record_id")
-        stored = table("messages").before(batch_id, store.STORED_SCHEMA)
-        stored = stored.unionByName(self.history, allowMissingColumns=True)
+        stored, counters = self._stored_before(batch, batch_id), self._counters_before(batch_id)
 
         with scratch_scope(self.target.spark) as scratch:
-            result = transfer(records, self.principals, stored, self._state.read(before=batch_id), scratch)
+            result = transfer(records, self.principals, stored, self._state.read(before=batch_id), counters, scratch)
             messages = store.new_messages(result.identified)
             outputs = {
                 "rejected": result.rejected,
@@ -161,6 +184,10 @@ class ChatService:
                 "feedback": store.feedback(messages),
                 "deliveries": delivery.to_topics(result.delivered),
                 "alerts": delivery.to_alerts(result.delivered),
+                "counters": messages.agg(
+                    (F.count("*") + counters.message_id).alias("message_id"),
+                    F.lit(counters.sync_version + 1).cast("bigint").alias("sync_version"),
+                ),
             }
 
             def update_chats() -> None:
@@ -172,6 +199,19 @@ class ChatService:
             commits = (partial(table(name).commit, rows, batch_id) for name, rows in outputs.items())
             run_together(self.target.spark, update_chats, *commits)
 
+    def _stored_before(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        added = self.target.table("messages").before(batch_id, store.STORED_SCHEMA)
+        stored = added.unionByName(self.history, allowMissingColumns=True)
+        if self.resend_window is None:
+            return stored
+        return stored.where(F.col("created_at") >= batch.agg(F.min("produced_at") - self.resend_window).scalar())
+
+    def _counters_before(self, batch_id: int) -> Counters:
+        table = self.target.table("counters")
+        if earlier := table.batch_ids(before=batch_id):
+            return Counters(*table.read("message_id bigint, sync_version bigint", earlier[-1:]).first()[:2])
+        return Counters.after(self.history, self.initial_chats)
+
     @property
     def _state(self) -> KeyedState:
         initial = self.initial_chats.withColumn("unread", F.col("unread").cast("bigint"))

@@ -20,6 +20,8 @@ from deskmill.operators.relational import group_count
 from deskmill.plans.workspace import materialize
 
 STEPS_PER_PIECE = 10_000
+# PrefixSpan finishes a prefix in a single task only once the sequences that follow it hold no more items than this.
+ITEMS_PER_LOCAL_SEARCH = 1_000_000
 
 
 def mine_sequences(
@@ -51,7 +53,8 @@ def mine_sequences(
 
     gathered = steps.groupBy("key").agg(_in_time_order()["items"].alias("sequence"))
     sequences = materialize(gathered.select("sequence"))
-    miner = PrefixSpan(minSupport=as_share(min_count, sequences.count()), maxPatternLength=max_length)
+    support = as_share(min_count, sequences.count())
+    miner = PrefixSpan(minSupport=support, maxPatternLength=max_length, maxLocalProjDBSize=ITEMS_PER_LOCAL_SEARCH)
     patterns = miner.findFrequentSequentialPatterns(sequences)
     return patterns.withColumn("sequence", F.transform("sequence", lambda items: F.sort_array(items)))
 

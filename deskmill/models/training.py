@@ -19,6 +19,7 @@ from deskmill.functions.text import split_lines
 from deskmill.operators.sampling import DEFAULT_SEED, train_test_split
 from deskmill.plans.execution import cached
 from deskmill.plans.workspace import enable_checkpoints
+from deskmill.session import copy_session
 from deskmill.sources.tables import literal_table
 
 TRAIN_SHARE = 0.7
@@ -130,12 +131,9 @@ def _in_own_session(df: DataFrame) -> DataFrame:
     as soon as anything has used an ``Observation`` in that session.
     """
     spark, view = df.sparkSession, f"examples_{uuid4().hex}"
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
     df.createGlobalTempView(view)
     try:
-        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        return copy_session(spark).table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
         spark.catalog.dropGlobalTempView(view)
 

@@ -14,10 +14,14 @@ from deskmill.operators.numbering import with_positions
 
 
 def run_sql(statement: str, tables: Mapping[str, DataFrame], args: Mapping[str, Any] | None = None) -> DataFrame:
-    """Run a SQL statement with ``:name`` parameters over tables that it knows by the given names."""
-    for name, table in tables.items():
-        table.createOrReplaceTempView(name)
-    return next(iter(tables.values())).sparkSession.sql(statement, dict(args or {}))
+    """Run a query with ``:name`` parameters over tables that it knows by the given names.
+
+    The names hold for this query only, so they neither clash with other jobs' nor stay in the session.
+    """
+    frames = {f"table{number}": table for number, table in enumerate(tables.values())}
+    definitions = ", ".join(f"`{name}` AS (SELECT * FROM {{{frame}}})" for name, frame in zip(tables, frames))
+    query = statement.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    return frames["table0"].sparkSession.sql(f"WITH {definitions} ({query}\n)", dict(args or {}), **frames)
 
 
 def in_range(value: Column, low: Any = None, high: Any = None, inclusive: tuple[bool, bool] = (True, True)) -> Column:

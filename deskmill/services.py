@@ -8,6 +8,7 @@ said otherwise, ``source`` is a folder of Parquet records or ``kafka://host:port
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -25,11 +26,23 @@ from deskmill.streaming.line_source import follow_lines
 
 
 def serve_chat(
-    spark: SparkSession, data_dir: str, source: str, output_dir: str, checkpoint_dir: str, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    source: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    interval: str | None = None,
+    resend_days: float | None = None,
+    max_intake: int | None = None,
 ) -> StreamingQuery:
-    """Admit, store, acknowledge and deliver incoming messages, starting from the tables in ``data_dir``."""
+    """Admit, store, acknowledge and deliver incoming messages, starting from the tables in ``data_dir``.
+
+    ``resend_days`` limits how far back the store is searched for the original of a resend.
+    """
     tables = (read_table(spark, data_dir, name) for name in ("principals", "messages", "chats"))
-    return ChatService(*tables, StreamTarget(spark, output_dir, checkpoint_dir, interval)).start(source)
+    target = StreamTarget(spark, output_dir, checkpoint_dir, interval)
+    resend_window = None if resend_days is None else timedelta(days=resend_days)
+    return ChatService(*tables, target, resend_window).start(source, max_intake)
 
 
 def serve_word_counts(

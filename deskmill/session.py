@@ -32,6 +32,14 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def copy_session(spark: SparkSession, changes: Mapping[str, str] | None = None) -> SparkSession:
+    """A separate session on the same cluster, with the same settings but for the given changes."""
+    copy = spark.newSession()
+    for name, value in (spark.conf.getAll | dict(changes or {})).items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    return copy
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own JVM."""
     master = spark.conf.get("spark.master")

@@ -92,6 +92,6 @@ def publishing(spark: SparkSession, target: str) -> Iterator[str]:
 
     Readers see all of ``target`` or nothing, provided that the file system renames atomically.
     """
-    draft = posixpath.join(posixpath.dirname(target), f"_draft-{uuid4().hex}")
+    draft = posixpath.join(posixpath.dirname(target.rstrip("/")), f"_draft-{uuid4().hex}")
     yield draft
     rename(spark, draft, target)

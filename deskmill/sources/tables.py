@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,9 +82,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     files = table.inputFiles() if spread else []
     if len(files) != 1:
         return table
-    size = filesystem.total_bytes(spark, files[0])
+    file = unquote(files[0])
+    size = filesystem.total_bytes(spark, file)
     wanted = min(spark.sparkContext.defaultParallelism, math.ceil(size / MIN_TASK_BYTES))
-    splits = min(math.ceil(size / MIN_SPLIT_BYTES), filesystem.count_row_groups(spark, files[0]))
+    splits = min(math.ceil(size / MIN_SPLIT_BYTES), filesystem.count_row_groups(spark, file))
     return table.repartition(wanted, table.columns[0]) if 2 * splits <= wanted else table
 
 

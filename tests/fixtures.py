@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from deskmill.session import build_session
 from tests.hostile import write_hostile_tables
-from tests.support import sample_dir
+from tests.support import assert_matches_sql, sample_dir
 
 # Tests consist of many short jobs, for which the JVM's quick compiler alone is fastest.
 TEST_SETTINGS = {
@@ -38,3 +41,18 @@ def hostile_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def tables(request: pytest.FixtureRequest) -> str:
     """The ordinary sample tables, and then a copy with nulls, repeats, dominant keys and awkward rows."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple, Future]]:
+    """The outcome of each selected ``case`` of a module. Several run at once, as each mostly waits for tiny jobs."""
+
+    def compare(query: Callable, statement: str, folder: str) -> DataFrame:
+        result = query(spark, folder)
+        assert_matches_sql(result, folder, statement)
+        return result
+
+    cases = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case[:2], request.getfixturevalue(case[2])) for case in cases}
+    pool.shutdown(cancel_futures=True)

@@ -98,13 +98,17 @@ def plan_of(df: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
-def queries_with_sql(package: str) -> list:
-    """A test case (query, statement) for each query of a package that its ``sql`` module states."""
-    queries, statements = (vars(import_module(f"{package}.{module}")) for module in ("queries", "sql"))
-    stated = (name for name in queries if inspect.isfunction(queries[name]) and not name.startswith("_"))
-    return [
-        pytest.param(queries[name], statements[name.upper()], id=name) for name in stated if name.upper() in statements
-    ]
+def queries_with_sql(*packages: str) -> list:
+    """Test cases (query, statement, folder fixture) for the queries that their package's ``sql`` module states."""
+    cases = []
+    for package in packages:
+        queries, statements = (vars(import_module(f"{package}.{module}")) for module in ("queries", "sql"))
+        for name, query in queries.items():
+            is_own = inspect.isfunction(query) and query.__module__ == queries["__name__"]
+            if is_own and not name.startswith("_") and name.upper() in statements:
+                for folder in ("data_dir", "hostile_dir"):
+                    cases.append(pytest.param((query, statements[name.upper()], folder), id=f"{name}-{folder}"))
+    return cases
 
 
 def table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

@@ -114,6 +114,7 @@ def test_repeated_batches_and_redeliveries_change_nothing(spark, office_dir, tmp
     assert written("attachments", "carrier_id", "file_meta") == [
         (103, '{"name":"plan.txt","createdAt":"1709294395000"}')
     ]
+    assert written("counters", "message_id", "sync_version") == [(104, 3), (108, 4)]
     assert written("feedback", "message_id", "created_by_id") == [(107, CAT)]
     assert written("alerts", "message_id", "user_id", "alert") == [
         (101, BOB, ""),
@@ -126,6 +127,16 @@ def test_repeated_batches_and_redeliveries_change_nothing(spark, office_dir, tmp
     ]
 
 
+@pytest.mark.parametrize(("days", "is_new"), [(1, True), (3, False)])
+def test_resends_can_be_recognised_within_a_window_only(spark, office_dir, tmp_path, days, is_new):
+    target = StreamTarget.under(spark, str(tmp_path))
+    initial = (read_table(spark, office_dir, name) for name in ("principals", "messages", "chats"))
+    resend = table(spark, [request(0, ANN, BOB, "old")], SCHEMAS["queue_records"])
+    two_days_later = resend.withColumn("produced_at", F.col("produced_at") + timedelta(days=2))
+    ChatService(*initial, target, resend_window=timedelta(days=days)).process_batch(two_days_later, 0)
+    assert_rows(target.table("acks").read("is_new boolean, message_id bigint"), [(is_new, 100 + is_new, 0)])
+
+
 def test_feeds_equal_handling_requests_one_by_one(spark, tables):
     feed = queries.user_event_feed(spark, tables)
     assert_scalable_plan(feed)

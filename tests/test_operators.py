@@ -110,6 +110,12 @@ def test_sql_parameters_are_values_not_text(spark):
     assert found.count() == 1
 
 
+def test_sql_keeps_its_order_and_braces_and_leaves_no_view(spark):
+    statement = "WITH big AS (SELECT id FROM numbers WHERE id > 0) SELECT id, '{x}' FROM big ORDER BY id DESC -- last"
+    assert relational.run_sql(statement, {"numbers": spark.range(3)}).collect() == [(2, "{x}"), (1, "{x}")]
+    assert not spark.catalog.tableExists("numbers")
+
+
 def test_small_pages_are_trimmed_before_the_shuffle(spark):
     plan = plan_of(relational.first_rows_per_group(half_on_one_key(spark, 100), ["key"], ["id"], 3))
     assert "WindowGroupLimit" in plan and "Partial" in plan

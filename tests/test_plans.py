@@ -1,6 +1,7 @@
 """Plans read only what they need, and do costly work once."""
 
 import re
+import shutil
 
 import pytest
 
@@ -52,3 +53,9 @@ def test_only_a_file_that_spark_cannot_split_is_spread(spark, tmp_path):
     assert ("Exchange" in plan_of(messages)) == (spark.sparkContext.defaultParallelism > 1)
     messages.repartition(3).write.parquet(f"{tmp_path}/messages.parquet")
     assert "Exchange" not in plan_of(read_table(spark, str(tmp_path), "messages", spread=True))
+
+
+def test_spreading_works_in_a_folder_with_an_awkward_name(spark, tmp_path):
+    (tmp_path / "100% my data").mkdir()
+    shutil.copyfile(f"{sample_dir('sf0.001')}/articles.parquet", tmp_path / "100% my data" / "articles.parquet")
+    assert read_table(spark, f"{tmp_path}/100% my data", "articles", spread=True).count() > 0

@@ -3,13 +3,9 @@
 import pytest
 
 from deskmill.cli import PACKAGES
-from tests.support import assert_matches_sql, assert_scalable_plan, queries_with_sql
+from tests.support import assert_scalable_plan, queries_with_sql
 
-CASES = [case for package in PACKAGES.split() for case in queries_with_sql(f"deskmill.{package}")]
 
-
-@pytest.mark.parametrize(("query", "statement"), CASES)
-def test_query_matches_its_sql(spark, tables, query, statement):
-    result = query(spark, tables)
-    assert_scalable_plan(result)
-    assert_matches_sql(result, tables, statement)
+@pytest.mark.parametrize("case", queries_with_sql(*(f"deskmill.{package}" for package in PACKAGES.split())))
+def test_query_matches_its_sql(comparisons, case):
+    assert_scalable_plan(comparisons[case].result())
