@@ -65,6 +65,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="deskmill", description="Run one of the library's Spark jobs.")
     parser.add_argument("--local-cores", type=int, help="run on this machine with that many cores")
     parser.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table instead of showing it")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="override a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job).replace("`", "")
@@ -81,6 +84,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _option_settings(hint: Any) -> dict[str, Any]:
     """How to read a parameter of this type; nothing for types that only Python callers can pass."""
     if isinstance(hint, UnionType):
@@ -98,7 +106,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = vars(build_parser().parse_args(arguments))
     job, save_path = options.pop("job"), options.pop("save")
-    result = job(build_session(job.__name__, options.pop("local_cores")), **options)
+    spark = build_session(job.__name__, options.pop("local_cores"), dict(options.pop("conf")))
+    result = job(spark, **options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif save_path:

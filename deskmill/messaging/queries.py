@@ -13,9 +13,11 @@ from deskmill.messaging import chats as chat_state
 from deskmill.messaging import delivery, encryption, model, store
 from deskmill.messaging.admission import admit, is_admitted
 from deskmill.messaging.events import message_event
+from deskmill.messaging.feed import event_feed
 from deskmill.messaging.recall import apply_recalls, match_recalls
+from deskmill.messaging.service import ChatService
 from deskmill.messaging.sync import summarize_unread
-from deskmill.messaging.transfer import ChatService, Counters, event_feed, transfer
+from deskmill.messaging.transfer import Counters, transfer
 from deskmill.operators.relational import in_range, page, pages_per_group
 from deskmill.plans.execution import cached, run_together
 from deskmill.plans.workspace import output_folder, scratch_folder

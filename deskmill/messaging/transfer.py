@@ -1,4 +1,4 @@
-"""The chat service end to end, from raw send requests to stored messages, deliveries and chat state.
+"""From a batch of raw send requests to stored messages, deliveries and chat state.
 
 A batch is processed as a set, yet gives what handling its requests one by one in ``record_id`` order
 would give. So apart from sync versions, which rise by one per batch, the results do not depend on how
@@ -7,30 +7,21 @@ a stream is cut.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import timedelta
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from deskmill.broker.topics import subscribe, topic_records
-from deskmill.directory.principals import GROUPS, NO_PRINCIPAL
+from deskmill.directory.principals import GROUPS
 from deskmill.messaging import delivery, events, model, store
 from deskmill.messaging.admission import admit, is_admitted
 from deskmill.messaging.chats import apply_touches, find_live_chats, next_version, touches
-from deskmill.operators.joins import lookup
-from deskmill.operators.numbering import with_positions
 from deskmill.plans.execution import run_together
-from deskmill.plans.workspace import materialize, scratch_scope
-from deskmill.streaming.batches import StreamTarget
-from deskmill.streaming.state import SNAPSHOT_EVERY, KeyedState
+from deskmill.plans.workspace import materialize
 
 
 class Transfer(NamedTuple):
-    """What a batch of requests leads to."""
+    """What a batch leads to: rejected requests, admitted ones with their message ids, deliveries, changed chats."""
 
     rejected: DataFrame
     identified: DataFrame
@@ -101,118 +92,3 @@ def chat_events(changed_chats: DataFrame) -> DataFrame:
         F.col("event").alias("action"),
         events.chat_event(F.col("event"), F.col("unread") - F.col("gained")).alias("payload"),
     )
-
-
-def event_feed(result: Transfer, scratch: str | None = None) -> DataFrame:
-    """Every user's events in order: per request its acknowledgement, any chat event, then the message.
-
-    Events are numbered without the messages' payloads, which are attached afterwards.
-    """
-    messages = result.identified.where("is_new")
-    origins = messages.select("message_id", "record_id")
-    acks = result.identified.select(
-        F.col("source_id").alias("user_id"),
-        "message_id",
-        F.lit(model.MESSAGES_ACK).alias("action"),
-        events.ack_event().alias("payload"),
-        F.lit(0).alias("step"),
-        "record_id",
-    )
-    arrivals = result.delivered.where(F.col("user_id") != NO_PRINCIPAL).select(
-        "user_id",
-        "message_id",
-        F.lit(model.MESSAGES_ADD).alias("action"),
-        F.lit(None).cast("string").alias("payload"),
-        F.when(F.col("role") == delivery.RECIPIENT, 2).otherwise(3).alias("step"),
-    )
-    consequences = chat_events(result.changed_chats).withColumn("step", F.lit(1)).unionByName(arrivals)
-    entries = materialize(acks.unionByName(lookup(consequences, origins, ["message_id"], "inner")), scratch)
-    numbered = with_positions(entries, ["record_id", "step"], ["user_id"])
-    payloads = messages.select("message_id", events.message_event().alias("message_payload"))
-    return lookup(numbered, payloads, ["message_id"]).select(
-        "user_id",
-        "position",
-        "record_id",
-        "action",
-        "message_id",
-        F.coalesce("payload", "message_payload").alias("payload"),
-    )
-
-
-@dataclass(frozen=True)
-class ChatService:
-    """The streaming job. ``history`` and ``initial_chats`` are the tables as they were before its first batch.
-
-    Its output tables are ``rejected``, ``acks``, ``messages``, ``attachments``, ``feedback``,
-    ``deliveries``, ``alerts``, ``chat_events`` and the state ``chats`` and ``counters``.
-
-    By default a resend is recognised however old its original is, for which every batch scans all
-    stored uuids. With a ``resend_window`` it reads only those that much older than its own requests.
-    """
-
-    principals: DataFrame
-    history: DataFrame
-    initial_chats: DataFrame
-    target: StreamTarget
-    resend_window: timedelta | None = None
-    snapshot_every: int = SNAPSHOT_EVERY
-
-    def start(self, source: str, max_intake: int | None = None) -> StreamingQuery:
-        """Subscribe to the send requests of a source and process them, resuming from the checkpoint."""
-        requests = subscribe(self.target.spark, source, [model.MESSAGES_ADD], max_intake=max_intake)
-        return self.target.start(requests, self.process_batch)
-
-    def chats(self) -> DataFrame:
-        """All chats as of the last batch."""
-        return self._state.read()
-
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one batch's outputs. Only earlier batches are read, so running it again changes nothing."""
-        table = self.target.table
-        records = topic_records(batch, model.MESSAGES_ADD, "produced_at")
-        for handled in ("acks", "rejected"):
-            records = table(handled).without_known(records, batch_id, "record_id")
-        stored, counters = self._stored_before(batch, batch_id), self._counters_before(batch_id)
-
-        with scratch_scope(self.target.spark) as scratch:
-            result = transfer(records, self.principals, stored, self._state.read(before=batch_id), counters, scratch)
-            messages = store.new_messages(result.identified)
-            outputs = {
-                "rejected": result.rejected,
-                "acks": store.acknowledgements(result.identified).withColumn("payload", events.ack_event()),
-                "attachments": store.attachments(messages).dropna(subset="file_meta"),
-                "feedback": store.feedback(messages),
-                "deliveries": delivery.to_topics(result.delivered),
-                "alerts": delivery.to_alerts(result.delivered),
-                "counters": messages.agg(
-                    (F.count("*") + counters.message_id).alias("message_id"),
-                    F.lit(counters.sync_version + 1).cast("bigint").alias("sync_version"),
-                ),
-            }
-
-            def update_chats() -> None:
-                changed = self._state.commit(result.changed_chats, batch_id)
-                table("chat_events").commit(chat_events(changed), batch_id)
-
-            # Messages come first: nothing may be acknowledged or delivered that is not stored.
-            table("messages").commit(messages, batch_id)
-            commits = (partial(table(name).commit, rows, batch_id) for name, rows in outputs.items())
-            run_together(self.target.spark, update_chats, *commits)
-
-    def _stored_before(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        added = self.target.table("messages").before(batch_id, store.STORED_SCHEMA)
-        stored = added.unionByName(self.history, allowMissingColumns=True)
-        if self.resend_window is None:
-            return stored
-        return stored.where(F.col("created_at") >= batch.agg(F.min("produced_at") - self.resend_window).scalar())
-
-    def _counters_before(self, batch_id: int) -> Counters:
-        table = self.target.table("counters")
-        if earlier := table.batch_ids(before=batch_id):
-            return Counters(*table.read("message_id bigint, sync_version bigint", earlier[-1:]).first()[:2])
-        return Counters.after(self.history, self.initial_chats)
-
-    @property
-    def _state(self) -> KeyedState:
-        initial = self.initial_chats.withColumn("unread", F.col("unread").cast("bigint"))
-        return KeyedState(f"{self.target.output_dir}/chats", model.CHAT_KEY, initial, self.snapshot_every)

@@ -82,7 +82,8 @@ def fan_out(
             .repartition(partitions, *tile)
         )
 
-    pairs = tiled(left, left_id, "_row", "_column").join(tiled(right, right_id, "_column", "_row"), tile)
+    # The hint keeps Spark from broadcasting a side by an estimate that knows nothing of the copies.
+    pairs = tiled(left, left_id, "_row", "_column").join(tiled(right, right_id, "_column", "_row").hint("merge"), tile)
     return pairs.drop("_row", "_column")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deskmill.broker import topics
 from deskmill.broker.payloads import ACCOUNT_FIELDS
-from deskmill.messaging.transfer import ChatService
+from deskmill.messaging.service import ChatService
 from deskmill.search.message_index import start_indexing
 from deskmill.sources.tables import SCHEMAS, read_table, stream_table
 from deskmill.streaming import counts

@@ -10,8 +10,12 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -26,7 +30,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
+    # The listing is joined inside the JVM, because fetching a long one entry by entry takes seconds.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    names = map(posixpath.basename, listing.splitlines())
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
@@ -45,7 +52,7 @@ def total_bytes(spark: SparkSession, path: str) -> int:
 def count_row_groups(spark: SparkSession, path: str) -> int:
     """The number of row groups in a Parquet file. No task reads less than one."""
     _, location = _locate(spark, path)
-    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader")
     return reader.readFooter(spark._jsc.hadoopConfiguration(), location).getBlocks().size()
 
 

@@ -44,14 +44,14 @@ class BatchTable:
     def read(self, schema: StructType | str, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The given columns and ``batch_id`` of the chosen batches, by default of all."""
         with_id = StructType(list(as_struct(schema))).add(BATCH_ID, "long")
-        chosen = self.batch_ids() if batch_ids is None else batch_ids
-        if not chosen:
+        if not (self.batch_ids() if batch_ids is None else batch_ids):
             return empty_table(self.spark, with_id)
-        return self.spark.read.schema(with_id).option("basePath", self.path).parquet(*map(self._partition, chosen))
+        paths = [self.path] if batch_ids is None else map(self._partition, batch_ids)
+        return self.spark.read.schema(with_id).option("basePath", self.path).parquet(*paths)
 
     def before(self, batch_id: int, schema: StructType | str) -> DataFrame:
         """The given columns of the table as it stood when a batch began."""
-        return self.read(schema, self.batch_ids(before=batch_id)).drop(BATCH_ID)
+        return self.read(schema).where(F.col(BATCH_ID) < batch_id).drop(BATCH_ID)
 
     def without_known(self, batch: DataFrame, batch_id: int, key: str) -> DataFrame:
         """The rows of a batch whose ``key`` no earlier batch has stored here.

@@ -9,7 +9,7 @@ import pytest
 from deskmill import cli
 from deskmill.search.sql import MESSAGE_TEXT_INDEX_STREAM
 from deskmill.streaming.sql import STREAM_MESSAGE_DEDUP
-from tests.support import python_rows, rows_of, run_duckdb, sample_dir
+from tests.support import python_rows, rows_of, run_duckdb, sample_dir, settings
 
 
 def folders(root):
@@ -39,6 +39,13 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, data_dir, tmp_path
     assert rows_of(spark.read.parquet(f"{tmp_path}/result"), "needle") == [("x",), ("y",)]
 
 
+def test_settings_can_be_overridden(spark, data_dir):
+    factor = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
+    with settings(spark, {factor: "2"}):
+        cli.main(["--conf", f"{factor}=9", "text_totals", "--data-dir", data_dir])
+        assert float(spark.conf.get(factor)) == 9
+
+
 def test_the_word_count_service_resumes_on_a_text_folder(spark, tmp_path):
     (tmp_path / "in").mkdir()
     for name in ("first", "second"):

@@ -9,8 +9,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from deskmill.messaging import encryption, queries
+from deskmill.messaging.service import ChatService
 from deskmill.messaging.sync import changes_since, sync_devices
-from deskmill.messaging.transfer import ChatService
 from deskmill.sources.tables import SCHEMAS, read_table
 from deskmill.streaming.batches import StreamTarget
 from tests.chat_model import one_by_one

@@ -56,6 +56,14 @@ def test_numbering_splits_a_dominant_group(spark, by):
         assert largest_task_share(numbered, "position") < 0.3
 
 
+def test_numbers_stay_the_same_when_all_shuffle_output_is_lost(spark):
+    numbered = with_positions(half_on_one_key(spark, 5000).repartition(7), [F.xxhash64("id"), "id"], ["key"])
+    before = rows_of(numbered)
+    environment = getattr(spark._jvm, "org.apache.spark.SparkEnv").get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows_of(numbered) == before
+
+
 @pytest.mark.parametrize(("posts", "members"), [(3000, 20), (2, 30_000), (250, 250)])
 def test_fan_out_gives_each_pair_once_and_splits_them(spark, posts, members):
     left = spark.range(-5, posts).select(F.col("id").alias("post"), F.least("id", F.lit(0)).alias("key"))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from deskmill.sources.filesystem import publishing
 from deskmill.sources.tables import stream_table
 from deskmill.streaming import counts
 from deskmill.streaming.batches import StreamTarget
@@ -58,6 +59,15 @@ def test_a_batch_that_fails_after_writing_is_not_appended_twice(spark, target, t
     assert [target.table(name).read("id bigint").count() for name in ("first", "second")] == [5, 5]
 
 
+def test_the_draft_of_a_failed_batch_is_never_read(spark, target):
+    output = target.table("rows")
+    output.commit(spark.range(2), 0)
+    with pytest.raises(OSError), publishing(spark, f"{output.path}/batch_id=1") as draft:
+        spark.range(5).write.parquet(draft)
+        raise OSError("lost")
+    assert_rows(output.read("id bigint"), [(0, 0), (1, 0)])
+
+
 def test_old_output_without_a_checkpoint_is_refused_and_kept(spark, target, tmp_path):
     target.table("counts").commit(spark.range(1), 0)
     with pytest.raises(FileExistsError):
