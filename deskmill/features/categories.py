@@ -54,11 +54,13 @@ def index_categorical_slots(df: DataFrame, column: str, max_categories: int = 10
         return df.withColumns({"indexed": F.col(column), "categories": F.array().cast("array<int>")})
     # Adding zero turns negative zero into zero, which the indexer would count as two values.
     vectors = df.withColumn("_vector", array_to_vector(F.transform(column, lambda x: x + 0.0)))
-    model = VectorIndexer(inputCol="_vector", outputCol="indexed", maxCategories=max_categories).fit(vectors)
+    model = VectorIndexer(inputCol="_vector", outputCol="_numbered", maxCategories=max_categories).fit(vectors)
     values = model.categoryMaps
     sizes = [len(values[slot]) if slot in values else None for slot in range(model.numFeatures)]
-    described = {"indexed": vector_to_array(F.col("indexed")), "categories": F.lit(sizes).cast("array<int>")}
-    return model.transform(vectors).withColumns(described).drop("_vector")
+    numbered = vector_to_array(F.col("_numbered"))
+    slots = (F.get(column if size is None else numbered, slot) for slot, size in enumerate(sizes))
+    described = {"indexed": F.array(*slots), "categories": F.lit(sizes).cast("array<int>")}
+    return model.transform(vectors).withColumns(described).drop("_vector", "_numbered")
 
 
 def apply_formula(df: DataFrame, key: str, formula: str) -> DataFrame:
