@@ -169,8 +169,7 @@ def tf_idf_weights(
 
 def hashed_tf_idf(spark: SparkSession, data_dir: str, width: int = 20) -> DataFrame:
     """Turn the articles into TF-IDF vectors of ``width`` hash buckets, without a vocabulary."""
-    vectors = text.hashed_vectors(_article_tokens(spark, data_dir), width)
-    return vectors.withColumn("tokens", F.size("tokens").cast("bigint"))
+    return text.hashed_vectors(_article_tokens(spark, data_dir), width)
 
 
 def article_word_vectors(spark: SparkSession, data_dir: str, size: int = 16) -> DataFrame:

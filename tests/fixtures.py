@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskmill.session import build_session
 from tests.hostile import write_hostile_tables
+from tests.planted import write_planted_tables
 from tests.support import assert_matches_sql, sample_dir
 
 # Tests consist of many short jobs, for which the JVM's quick compiler alone is fastest.
@@ -43,6 +44,17 @@ def tables(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def planted_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_planted_tables(spark, tmp_path_factory.mktemp("planted"))
+
+
+@pytest.fixture(params=["data_dir", "planted_dir"], ids=["sample", "planted"])
+def examples(request: pytest.FixtureRequest) -> str:
+    """The ordinary sample tables, and then small ones with a known structure and odd rows."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
 def comparisons(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple, Future]]:
     """The outcome of each selected ``case`` of a module. Several run at once, as each mostly waits for tiny jobs."""

@@ -81,9 +81,9 @@ def test_the_inverse_cosine_transform_restores_the_vector(spark):
     assert_rows(restored.select("restored"), [([0.0, 1.0, -2.0, 3.0],)])
 
 
-def test_principal_components_match_numpy(spark, data_dir):
-    points = np.array([vector for _, vector in rows_of(complete_points(spark, data_dir), "point_id", "features")])
-    projected = np.array([vector for _, vector in rows_of(queries.principal_components(spark, data_dir))])
+def test_principal_components_match_numpy(spark, examples):
+    points = np.array([vector for _, vector in rows_of(complete_points(spark, examples), "point_id", "features")])
+    projected = np.array([vector for _, vector in rows_of(queries.principal_components(spark, examples))])
     _, directions = np.linalg.eigh(np.cov(points.T))
     assert np.abs(projected) == pytest.approx(np.abs(points @ directions[:, :-4:-1]), abs=1e-6)
 
@@ -125,9 +125,9 @@ def test_words_that_occur_together_get_similar_vectors(spark):
         assert {word for word, _ in model.findSynonymsArray(theme[0], 5)} == set(theme[1:])
 
 
-def test_every_article_gets_a_word_vector(spark, data_dir):
-    embedded = np.array([row.vector for row in queries.article_word_vectors(spark, data_dir).collect()])
-    assert embedded.shape == (sum(row["content"] is not None for row in python_rows(data_dir, "articles")), 16)
+def test_every_article_gets_a_word_vector(spark, examples):
+    embedded = np.array([row.vector for row in queries.article_word_vectors(spark, examples).collect()])
+    assert embedded.shape == (sum(row["content"] is not None for row in python_rows(examples, "articles")), 16)
     assert np.isfinite(embedded).all() and embedded.std(axis=0).all()
 
 

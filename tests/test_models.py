@@ -42,8 +42,8 @@ def blobs(spark, centres, size=150):
         queries.text_classifier,
     ],
 )
-def test_classifiers_halve_the_errors_of_the_majority_guess(spark, data_dir, query):
-    result = query(spark, data_dir)
+def test_classifiers_halve_the_errors_of_the_majority_guess(spark, examples, query):
+    result = query(spark, examples)
     assert_scalable_plan(result)
     _, labels, predictions, probabilities = map(np.array, zip(*result.collect()))
     assert (labels != predictions).sum() < (len(labels) - max(Counter(labels).values())) / 2
@@ -53,30 +53,30 @@ def test_classifiers_halve_the_errors_of_the_majority_guess(spark, data_dir, que
 @pytest.mark.parametrize(
     "query", [queries.linear_regression, queries.tree_regressor, queries.forest_regressor, queries.boosted_regressor]
 )
-def test_regressors_explain_most_of_the_variance(spark, data_dir, query):
-    labels, predictions = np.array(rows_of(query(spark, data_dir), "label", "prediction")).T
+def test_regressors_explain_most_of_the_variance(spark, examples, query):
+    labels, predictions = np.array(rows_of(query(spark, examples), "label", "prediction")).T
     assert np.mean((labels - predictions) ** 2) < 0.3 * labels.var()
 
 
-def test_the_monotone_curve_rises_and_helps(spark, data_dir):
+def test_the_monotone_curve_rises_and_helps(spark, examples):
     _, predictions, labels = np.array(
-        rows_of(queries.isotonic_regression(spark, data_dir), "x", "prediction", "label")
+        rows_of(queries.isotonic_regression(spark, examples), "x", "prediction", "label")
     ).T
     assert (np.diff(predictions) >= 0).all()
     assert np.mean((labels - predictions) ** 2) < 0.8 * labels.var()
 
 
-def test_the_click_model_is_sparse_and_its_loss_falls(spark, data_dir):
-    rows = rows_of(queries.logistic_click_model(spark, data_dir))
+def test_the_click_model_is_sparse_and_its_loss_falls(spark, examples):
+    rows = rows_of(queries.logistic_click_model(spark, examples))
     weights, losses = ([value for part, _, value in rows if part == name] for name in ("coefficient", "loss"))
     assert len(weights) == 12 and weights[0] > 0 and weights.count(0.0) >= 8
     assert len(losses) > 1 and losses == sorted(losses, reverse=True)
 
 
-def test_held_out_reports(spark, data_dir):
-    assert queries.logistic_holdout_auc(spark, data_dir).first().auc_roc > 0.9
-    assert queries.one_vs_rest_report(spark, data_dir).where("scope = 'weighted'").first().f1 > 0.9
-    assert queries.mixture_classes_to_clusters(spark, data_dir).first().error_rate < 0.1
+def test_held_out_reports(spark, examples):
+    assert queries.logistic_holdout_auc(spark, examples).first().auc_roc > 0.9
+    assert queries.one_vs_rest_report(spark, examples).where("scope = 'weighted'").first().f1 > 0.9
+    assert queries.mixture_classes_to_clusters(spark, examples).first().error_rate < 0.1
 
 
 def test_one_vs_rest_predictions_equal_sparks_own(spark):
@@ -86,10 +86,12 @@ def test_one_vs_rest_predictions_equal_sparks_own(spark):
     assert rows_of(ours, "id", "prediction") == rows_of(model.transform(points), "id", "prediction")
 
 
-def test_grid_searches_mark_their_best_setting(spark, data_dir):
-    by_area = rows_of(queries.text_classifier_cross_validation(spark, data_dir), "metric", "best", "settings")
-    assert [best for _, best, _ in by_area] == [False] * 5 + [True] and "numFeatures=1000" in by_area[-1][2]
-    by_error = sorted(queries.linear_regression_tuning(spark, data_dir).collect(), key=lambda row: row.metric)
+def test_grid_searches_mark_their_best_setting(spark, examples):
+    by_area = rows_of(queries.text_classifier_cross_validation(spark, examples), "metric", "best", "settings")
+    assert [best for _, best, _ in by_area] == [False] * 5 + [True]
+    narrow, wide = (max(area for area, _, text in by_area if f"numFeatures={n}," in text) for n in (10, 1000))
+    assert narrow < wide == by_area[-1][0]
+    by_error = sorted(queries.linear_regression_tuning(spark, examples).collect(), key=lambda row: row.metric)
     assert [row.best for row in by_error] == [True] + [False] * 11
 
 
@@ -102,8 +104,8 @@ def test_later_overrides_win_even_in_a_session_that_observes(spark):
     assert rows_of(model.transform(points).select("prediction").distinct()) == [(0.0,)]
 
 
-def test_the_loaded_model_scores_every_complete_point(spark, data_dir):
-    scored = queries.saved_model_scores(spark, data_dir).join(complete_points(spark, data_dir), "point_id", "full")
+def test_the_loaded_model_scores_every_complete_point(spark, examples):
+    scored = queries.saved_model_scores(spark, examples).join(complete_points(spark, examples), "point_id", "full")
     missing, accuracy = scored.agg(F.count_if(F.isnull("prediction")), F.expr("avg(int(prediction = clicked))")).first()
     assert missing == 0 and accuracy > 0.85
 
@@ -128,15 +130,15 @@ def test_unfinished_tasks_lengthen_the_expected_duration(spark):
     assert expected == pytest.approx({"quick": 2, "slow": 20}, rel=0.2)
 
 
-def test_duration_quantiles_are_ordered_and_cover_their_share(spark, data_dir):
-    tasks = queries.task_duration_survival(spark, data_dir).collect()
+def test_duration_quantiles_are_ordered_and_cover_their_share(spark, examples):
+    tasks = queries.task_duration_survival(spark, examples).collect()
     assert all(0 < task.quantiles[0] < task.quantiles[1] for task in tasks)
     assert np.mean([task.ended and task.hours <= task.quantiles[1] for task in tasks]) == pytest.approx(0.6, abs=0.15)
 
 
 @pytest.mark.parametrize(("query", "k"), [(queries.kmeans_clusters, 3), (queries.bisecting_kmeans_clusters, 4)])
-def test_clusters_recover_the_segments(spark, data_dir, query, k):
-    rows = query(spark, data_dir).join(complete_points(spark, data_dir, "segment"), "point_id").collect()
+def test_clusters_recover_the_segments(spark, examples, query, k):
+    rows = query(spark, examples).join(complete_points(spark, examples, "segment"), "point_id").collect()
     majorities = [Counter(row.segment for row in rows if row.cluster == cluster).most_common(1) for cluster in range(k)]
     assert sum(size for [(_, size)] in majorities) > 0.9 * len(rows)
     offsets = np.array([np.take(row.features, queries.SEGMENT_SLOTS) - row.centre for row in rows])
@@ -158,22 +160,22 @@ def test_topics_separate_two_vocabularies(spark, optimizer):
     assert likelihood < 0 < perplexity
 
 
-def test_every_article_gets_a_topic_mixture(spark, data_dir):
-    rows = queries.article_topics(spark, data_dir).collect()
-    assert len(rows) == sum(row["content"] is not None for row in python_rows(data_dir, "articles"))
+def test_every_article_gets_a_topic_mixture(spark, examples):
+    rows = queries.article_topics(spark, examples).collect()
+    assert len(rows) == sum(row["content"] is not None for row in python_rows(examples, "articles"))
     assert {round(sum(row.mixture), 6) for row in rows} <= {0.0, 1.0}
     assert len({row.topic for row in rows}) > 3
 
 
-def test_predicted_ratings_beat_the_mean(spark, data_dir):
-    ratings, predictions = np.array(rows_of(queries.rating_predictions(spark, data_dir), "rating", "prediction")).T
+def test_predicted_ratings_beat_the_mean(spark, examples):
+    ratings, predictions = np.array(rows_of(queries.rating_predictions(spark, examples), "rating", "prediction")).T
     assert np.mean((ratings - predictions) ** 2) < ratings.var()
 
 
-def test_every_user_gets_ten_items(spark, data_dir):
-    lists = queries.item_recommendations(spark, data_dir)
+def test_every_user_gets_ten_items(spark, examples):
+    lists = queries.item_recommendations(spark, examples)
     assert_scalable_plan(lists)
-    users = {row["user_id"] for row in python_rows(data_dir, "ratings") if row["rating"] is not None}
+    users = {row["user_id"] for row in python_rows(examples, "ratings") if row["rating"] is not None}
     assert rows_of(lists, "user_id", "rank") == [(user, rank) for user in sorted(users) for rank in range(1, 11)]
 
 
@@ -196,15 +198,15 @@ def test_factors_can_be_written_as_text(spark, tmp_path):
     assert rows_of(spark.read.text([f"{tmp_path}/users", f"{tmp_path}/items"])) == [("7,[0.5, -1.0]",)] * 2
 
 
-def test_recommended_items_are_liked_far_more_often_than_random_ones(spark, data_dir):
-    ratings = python_rows(data_dir, "ratings")
+def test_recommended_items_are_liked_far_more_often_than_random_ones(spark, examples):
+    ratings = python_rows(examples, "ratings")
     liked = {(row["user_id"], row["item_id"]) for row in ratings if (row["rating"] or 0) > 2.5}
     by_chance = len(liked) / np.prod([len({row[key] for row in ratings}) for key in PAIR])
-    report = queries.recommendation_ranking_report(spark, data_dir)
+    report = queries.recommendation_ranking_report(spark, examples)
     assert report.where("metric = 'precision' AND k = 5").first().value > 5 * by_chance
 
 
-def test_tree_rules_split_on_the_slots_that_carry_the_segment(spark, data_dir):
-    rules = [rule.strip() for _, rule in rows_of(queries.tree_rules(spark, data_dir, depth=2))]
+def test_tree_rules_split_on_the_slots_that_carry_the_segment(spark, examples):
+    rules = [rule.strip() for _, rule in rows_of(queries.tree_rules(spark, examples, depth=2))]
     assert rules[0].startswith(tuple(f"If (feature {slot} <=" for slot in queries.SEGMENT_SLOTS))
     assert {f"Predict: {segment}.0" for segment in range(3)} <= set(rules)
