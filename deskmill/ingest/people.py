@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from deskmill.functions.numbers import whole_number
 from deskmill.operators.relational import run_sql, union_all
 from deskmill.plans.execution import run_together
+from deskmill.sources.json_lines import infer_json_table, nested_text
 from deskmill.sources.tables import write_table
-from deskmill.sources.text import infer_json_table, nested_text, parse_delimited, read_lines
+from deskmill.sources.text import parse_delimited, read_lines
 
 PERSON_SCHEMA = "name string, age int"
 AGE_GROUP = """

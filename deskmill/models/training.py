@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
-from uuid import uuid4
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.evaluation import Evaluator
@@ -19,7 +18,7 @@ from deskmill.functions.text import split_lines
 from deskmill.operators.sampling import DEFAULT_SEED, train_test_split
 from deskmill.plans.execution import cached
 from deskmill.plans.workspace import enable_checkpoints
-from deskmill.session import copy_session
+from deskmill.session import in_copied_session
 from deskmill.sources.tables import literal_table
 
 TRAIN_SHARE = 0.7
@@ -47,7 +46,9 @@ def fit(estimator: Estimator, examples: DataFrame, *overrides: Settings) -> Mode
     """Fit on examples that stay cached meanwhile. Later ``overrides`` of parameters win over earlier ones."""
     enable_checkpoints(examples.sparkSession)
     settings = {param: value for override in overrides for param, value in override.items()}
-    with cached(_in_own_session(examples)) as rows:
+    # A classifier keeps the session it was fitted in and is sent to tasks with it. In Spark 4.1 that fails
+    # as soon as anything has used an Observation in that session, so the fit gets a session of its own.
+    with cached(in_copied_session(examples)) as rows:
         return estimator.fit(rows, settings)
 
 
@@ -124,20 +125,6 @@ def validate_on_split(
     return Search(result.bestModel, _trials(examples.sparkSession, points, result.validationMetrics, evaluator))
 
 
-def _in_own_session(df: DataFrame) -> DataFrame:
-    """The same table in a new session with the same settings.
-
-    A classifier keeps the session it was fitted in and is sent to tasks with it. In Spark 4.1 that fails
-    as soon as anything has used an ``Observation`` in that session.
-    """
-    spark, view = df.sparkSession, f"examples_{uuid4().hex}"
-    df.createGlobalTempView(view)
-    try:
-        return copy_session(spark).table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)
-
-
 def _combinations(grid: Grid) -> list[Settings]:
     builder = ParamGridBuilder()
     for param, values in grid.items():

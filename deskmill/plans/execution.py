@@ -29,9 +29,11 @@ def settled(df: DataFrame) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` cached during the block. Its lineage stays, so lost partitions are recomputed."""
-    df.persist()
-    try:
+    if df.is_cached:
         yield df
+        return
+    try:
+        yield df.persist()
     finally:
         df.unpersist()
 

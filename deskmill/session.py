@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import suppress
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -36,10 +39,23 @@ def copy_session(spark: SparkSession, changes: Mapping[str, str] | None = None)
     """A separate session on the same cluster, with the same settings but for the given changes."""
     copy = spark.newSession()
     for name, value in (spark.conf.getAll | dict(changes or {})).items() - copy.conf.getAll.items():
-        copy.conf.set(name, value)
+        # Settings of the whole application cannot be set on a session, and need not be.
+        with suppress(AnalysisException):
+            copy.conf.set(name, value)
     return copy
 
 
+def in_copied_session(df: DataFrame, changes: Mapping[str, str] | None = None) -> DataFrame:
+    """The same table in a `copy_session`, where other settings can apply without touching the caller's."""
+    spark, view = df.sparkSession, f"handover_{uuid4().hex}"
+    # Dropping a view uncaches its exact plan, which the projection keeps from being the caller's.
+    df.select("*").createGlobalTempView(view)
+    try:
+        return copy_session(spark, changes).table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own JVM."""
     master = spark.conf.get("spark.master")

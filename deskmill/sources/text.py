@@ -1,4 +1,4 @@
-"""Plain, delimited and JSON-lines text files. Large files are read in parallel splits.
+"""Plain and delimited text files. Large files are read in parallel splits.
 
 Lines end with a line feed, a carriage return or both, unless a reader is given one ``line_end``.
 """
@@ -12,11 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, StructType
 
 from deskmill.functions.columns import all_of
-from deskmill.functions.json_values import is_object
 from deskmill.functions.numbers import finite_number, whole_number
-from deskmill.plans.workspace import scratch_folder
-from deskmill.sources import filesystem
-from deskmill.sources.tables import Checked, empty_table
 
 
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
@@ -71,40 +67,3 @@ def _typed(cell: Column, data_type: DataType) -> Column:
     if isinstance(data_type, DoubleType):
         return finite_number(F.trim(cell))
     return F.trim(cell).try_cast(data_type)
-
-
-def infer_json_table(strings: DataFrame, column: str = "line", scalars_as_text: bool = False) -> Checked:
-    """Turn JSON strings into a nested table whose schema is inferred from all of them.
-
-    Strings that are not complete objects are rejected first, so they shape neither schema nor rows.
-    ``scalars_as_text`` infers only the structure. One stray value then cannot change a field's type,
-    and the caller converts the fields that it needs.
-    """
-    spark = strings.sparkSession
-    folder = f"{scratch_folder(spark)}/json"
-    complete = is_object(column)
-    # A line break in valid JSON can only be white space between tokens.
-    one_line = F.translate(column, "\r\n", "  ")
-    strings.select(one_line, complete.alias("complete")).write.partitionBy("complete").text(folder)
-    rejected = spark.read.schema("line string, complete boolean").text(folder).where("NOT complete").drop("complete")
-    objects = f"{folder}/complete=true"
-    if not filesystem.exists(spark, objects):
-        return Checked(empty_table(spark, StructType()), rejected)
-    return Checked(spark.read.json(objects, primitivesAsString=scalars_as_text), rejected)
-
-
-def nested_text(table: DataFrame, path: str) -> Column:
-    """The text at a dotted path of an inferred table; null where a step is absent from the row or the schema.
-
-    A field that holds objects in some rows and scalars in others is inferred as JSON text, and the
-    rest of the path is then followed inside that text.
-    """
-    steps = path.split(".")
-    value, data_type = F.struct("*"), table.schema
-    for depth, step in enumerate(steps):
-        if isinstance(data_type, StringType):
-            return F.get_json_object(value, "$." + ".".join(steps[depth:]))
-        if not isinstance(data_type, StructType) or step not in data_type.names:
-            return F.lit(None).cast("string")
-        value, data_type = value[step], data_type[step].dataType
-    return value.cast("string")

@@ -15,6 +15,7 @@ from deskmill.ingest.vectors import ingest_dense_vectors, ingest_sparse_vectors
 from deskmill.plans.workspace import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
 from deskmill.sources import filesystem
 from deskmill.sources.jdbc import DatabaseTable, private_database
+from deskmill.sources.json_lines import infer_json_table
 from deskmill.sources.tables import append_new_rows, write_table
 from deskmill.sources.text import parse_delimited, read_ordered_lines
 from deskmill.text.counting import count_words_in_files
@@ -97,6 +98,21 @@ def test_nested_fields_survive_mixed_and_missing_shapes(spark, others):
     assert_rows(people_with_addresses(strings), expected + [(None,) * 4 + ("Name: null, City: null",)] * len(others))
 
 
+def test_odd_field_names_spoil_no_other_line(spark):
+    lines = ['{"Name":"other","address":{"CITY":1}}', '{"name":"first","name":"last","":1,"OBJECT<`":{}}']
+    strings = table(spark, [(line,) for line in [*lines, '{"name":"Jo","address":{"city":"Oslo"}}']], "line string")
+    found = rows_of(people_with_addresses(strings.coalesce(1)), "name", "city")
+    assert found == [(None, None), ("Jo", "Oslo"), ("last", None)]
+
+
+def test_scalar_types_are_inferred_from_all_strings(spark):
+    strings = table(spark, [('{"age":1,"mixed":1,"tags":[]}',), ('{"mixed":"x","ok":true}',), ("[1]",)], "line string")
+    objects, rejected = infer_json_table(strings)
+    assert dict(objects.dtypes) == {"age": "bigint", "mixed": "string", "ok": "boolean", "tags": "array<string>"}
+    assert_rows(objects, [(1, "1", None, []), (None, "x", True, None)])
+    assert_rows(rejected, [("[1]",)])
+
+
 def test_a_delivery_without_objects_gives_no_people(spark):
     assert_rows(people_with_addresses(table(spark, [("[]",)], "line string")), [])
 

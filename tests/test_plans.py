@@ -8,7 +8,9 @@ import pytest
 from deskmill.broker.queries import service_logs_normalize
 from deskmill.features.queries import ratings_subtract
 from deskmill.messaging.queries import message_alerts, message_owner_pages
+from deskmill.plans.execution import cached
 from deskmill.search.queries import index_articles
+from deskmill.session import copy_session, in_copied_session
 from deskmill.sources.tables import read_table
 from deskmill.text.queries import word_bigrams
 from deskmill.weblog.queries import client_profiles
@@ -59,3 +61,17 @@ def test_spreading_works_in_a_folder_with_an_awkward_name(spark, tmp_path):
     (tmp_path / "100% my data").mkdir()
     shutil.copyfile(f"{sample_dir('sf0.001')}/articles.parquet", tmp_path / "100% my data" / "articles.parquet")
     assert read_table(spark, f"{tmp_path}/100% my data", "articles", spread=True).count() > 0
+
+
+def test_a_copied_session_changes_nothing_for_the_caller(spark):
+    numbers = spark.range(3).cache()
+    with cached(numbers), cached(in_copied_session(numbers, {"spark.sql.caseSensitive": "true"})) as copy:
+        assert copy.count() == 3
+        assert [df.sparkSession.conf.get("spark.sql.caseSensitive") for df in (numbers, copy)] == ["false", "true"]
+    assert numbers.storageLevel.useMemory
+    numbers.unpersist()
+
+
+def test_settings_of_the_whole_application_do_not_stop_a_copy(spark):
+    copy = copy_session(spark, {"spark.executor.memory": "1g", "spark.sql.shuffle.partitions": "3"})
+    assert copy.conf.get("spark.sql.shuffle.partitions") == "3"
