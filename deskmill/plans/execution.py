@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +28,11 @@ def settled(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` cached during the block. Its lineage stays, so lost partitions are recomputed."""
-    if df.is_cached:
+    """Keep ``df`` cached during the block. Its lineage stays, so lost partitions are recomputed.
+
+    A table that is already cached stays so afterwards.
+    """
+    if df.storageLevel != StorageLevel.NONE:
         yield df
         return
     try:

@@ -48,8 +48,8 @@ def copy_session(spark: SparkSession, changes: Mapping[str, str] | None = None)
 def in_copied_session(df: DataFrame, changes: Mapping[str, str] | None = None) -> DataFrame:
     """The same table in a `copy_session`, where other settings can apply without touching the caller's."""
     spark, view = df.sparkSession, f"handover_{uuid4().hex}"
-    # Dropping a view uncaches its exact plan, which the projection keeps from being the caller's.
-    df.select("*").createGlobalTempView(view)
+    # Dropping a view uncaches its exact plan, which the idle filter keeps from being the caller's.
+    df.where("true").createGlobalTempView(view)
     try:
         return copy_session(spark, changes).table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
