@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from deskmill.operators.joins import lookup
 from deskmill.plans.execution import settled
 
+KEY_BYTES = 16
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``."""
@@ -41,9 +43,19 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
 
 
+def terms_of(text: Column) -> Column:
+    """The lower-cased runs of letters and digits."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def digest(value: Column) -> Column:
+    """The first bytes of a value's SHA-256, enough to tell all values of any corpus apart."""
+    return F.unhex(F.substring(F.sha2(value, 256), 1, 2 * KEY_BYTES))
+
+
 def text_key() -> Column:
-    """128 bits of the text's SHA-256. Findings return to their rows by this key, which copies share."""
-    return F.unhex(F.substring(F.sha2(F.coalesce(F.col("text").cast("binary"), F.lit(b"")), 256), 1, 32))
+    """The `digest` of the ``text`` column. Findings return to their rows by this key, which copies share."""
+    return digest(F.coalesce(F.col("text").cast("binary"), F.lit(b"")))
 
 
 def unused_name(df: DataFrame, name: str) -> str:

@@ -19,12 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmill.functions.columns import bind, indices
-from deskmill.llm.corpus import text_key, unused_name, whole_text
+from deskmill.llm.corpus import terms_of, text_key, unused_name, whole_text
 from deskmill.llm.staging import attach, store
 from deskmill.plans.execution import with_column_once
 from deskmill.plans.workspace import scratch_scope
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
 BLOCKS, BLOCK_BITS = 5, 12
 FINGERPRINT_BITS = BLOCKS * BLOCK_BITS
 # Three bits are counted per addition, each in a lane of its own, so a window may have a million words.
@@ -128,7 +127,7 @@ def _with_blocks(df: DataFrame) -> DataFrame:
 
 
 def _with_words(df: DataFrame) -> DataFrame:
-    return with_column_once(df, "words", F.regexp_extract_all(F.lower(whole_text()), F.lit(WORD), 0)).drop("text")
+    return with_column_once(df, "words", terms_of(whole_text())).drop("text")
 
 
 def _shingles(df: DataFrame, width: int, *kept: str) -> DataFrame:

@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmill.llm import bpe, decontamination, line_templates, quality
+from deskmill.llm import bpe, decontamination, line_templates, quality, search, toxicity
 from deskmill.llm.corpus import is_held_out, read_corpus, tokenizer_file, training_labels
+from deskmill.llm.jaccard import jaccard_components
+from deskmill.llm.pii import replace_personal_data
+from deskmill.llm.segments import Similarity
+from deskmill.llm.staging import store
+from deskmill.llm.suffix_dedup import dedup_substrings
 from deskmill.llm.token_counts import UnigramModel, count_tokens
 
 BPE_TOKENIZER, PIECE_TOKENIZER = "word_bpe_49k.json", "piece_bpe_32k.model"
@@ -23,12 +28,30 @@ def bpe_digests(spark: SparkSession, data_dir: str, tokenizer_path: str | None =
     )
 
 
+def similar_documents(spark: SparkSession, data_dir: str, k: int = 10, query_every: int = 100) -> DataFrame:
+    """The best documents by BM25 for every document whose id is a multiple of ``query_every``, itself included."""
+    docs = read_corpus(spark, data_dir)
+    queries = docs.where(F.col("doc_id") % query_every == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return search.search(store(search.build_shards(docs)), queries, k)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str, similarity: float = 0.8) -> DataFrame:
     """The documents that contain a benchmark item, with the item and its place."""
     docs, benchmark = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark")
     return decontamination.find_contamination(docs, benchmark, decontamination.Matching(similarity))
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str, min_bytes: int = 400) -> DataFrame:
+    """Cut all repeated strings out of every document; report how much went and a digest of what is left."""
+    return dedup_substrings(read_corpus(spark, data_dir), min_bytes).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Every document's number of tokens under a unigram model of a SentencePiece vocabulary."""
     model = UnigramModel.load(tokenizer_path or tokenizer_file(PIECE_TOKENIZER))
@@ -42,6 +65,23 @@ def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.5) -
     return _verdicts(quality.score_quality(docs, model), threshold)
 
 
+def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with surrogates for its personal data, keyed by ``spark.deskmill.llm.secret`` if that is set."""
+    return replace_personal_data(read_corpus(spark, data_dir), spark.conf.get("spark.deskmill.llm.secret", "").encode())
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """Every document's group under the exact Jaccard similarity of word shingles."""
+    return jaccard_components(read_corpus(spark, data_dir), Similarity(shingle_words, percent))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Every document's toxicity, learned from the labels that are not held out."""
+    docs = read_corpus(spark, data_dir)
+    model = toxicity.fit_toxicity_model(docs, training_labels(spark, data_dir, "toxic"))
+    return _verdicts(toxicity.score_toxicity(docs, model), threshold)
+
+
 def boilerplate_removal(spark: SparkSession, data_dir: str, min_documents: int = 5) -> DataFrame:
     """Every document without the lines whose template recurs across documents."""
     return line_templates.dedup_lines(read_corpus(spark, data_dir), line_templates.Parsing(min_documents))

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.operators.joins import lookup
-from deskmill.plans.workspace import output_folder
+from deskmill.plans.workspace import output_folder, scratch_scope
 from deskmill.sources import filesystem
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -53,3 +54,15 @@ def attach(df: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "le
     limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
     is_small = stored_bytes(stored) <= limit and stored.count() * MIN_ROW_BYTES <= limit
     return lookup(df, F.broadcast(stored) if is_small else stored, keys, how)
+
+
+def run_stages(
+    docs: DataFrame, stages: Sequence[Callable[[SparkSession, DataFrame, str], DataFrame]], data_dir: str
+) -> DataFrame:
+    """`store` the result of each stage as the input of the next. A table is released once its successor is written."""
+    spark = docs.sparkSession
+    with ExitStack() as tables:
+        for stage in stages[:-1]:
+            with tables.pop_all():
+                docs = store(stage(spark, docs, data_dir), tables.enter_context(scratch_scope(spark)))
+        return store(stages[-1](spark, docs, data_dir))
