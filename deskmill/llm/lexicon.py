@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from deskmill.llm.corpus import terms_of
 from deskmill.llm.fuzzy import MAX_TERM_LENGTH, Term
 from deskmill.llm.staging import store
+from deskmill.operators.relational import first_rows_per_group
 from deskmill.plans.execution import with_column_once
 
 # Everyday English insults, known before any label is seen.
@@ -17,6 +18,7 @@ COMMON_INSULTS = "asshole bastard bitch cretin dumbass idiot imbecile jerk loser
 
 STEM_LENGTHS = range(4, 11)
 MIN_STEM_BRANCHES = 3
+COPY_SIEVES = 3
 # In a term, the odds of a toxic document are at least so many times those in any word.
 MIN_ODDS_RATIO = 15
 
@@ -24,14 +26,14 @@ MIN_ODDS_RATIO = 15
 def learn_terms(sample: DataFrame, folder: str, max_terms: int) -> list[Term]:
     """At most ``max_terms`` words and stems that are typical of the documents with ``label`` 1, the surest first.
 
-    A word's uses in a class are its documents or its distinct pairs of neighbours, whichever are fewer. So neither
-    one document that repeats a word nor many copies of one document can put it into the lexicon.
+    A word's toxic uses are its documents or its distinct pairs of neighbours, whichever are fewer. So neither a
+    document that repeats a word, nor copies of a document or of a passage, can put it into the lexicon.
     """
     at = F.col("position")
     uses = F.least(F.count_distinct("doc_id"), F.count_distinct("neighbours"))
     worded = with_column_once(sample, "words", terms_of(F.col("text")))
     toxic = (
-        worded.where("label = 1")
+        _without_near_copies(worded.where("label = 1"))
         .select("doc_id", "words", F.posexplode("words").alias("position", "word"))
         .select("doc_id", "word", F.xxhash64(F.get("words", at - 1), F.get("words", at + 1)).alias("neighbours"))
         .groupBy("word")
@@ -68,6 +70,16 @@ def learn_terms(sample: DataFrame, folder: str, max_terms: int) -> list[Term]:
     return [term for term in terms if not _is_covered(term, known_stems)]
 
 
+def _without_near_copies(worded: DataFrame) -> DataFrame:
+    """Keep one of the documents that share their smallest hash of three words, for each of several hashes."""
+    words = F.col("words")
+    for seed in range(COPY_SIEVES):
+        hashes = F.transform(words, lambda word, at: F.xxhash64(F.lit(seed), word, F.slice(words, at + 2, 2)))
+        sieved = first_rows_per_group(worded.withColumn("least", F.array_min(hashes)), ["least"], ["doc_id"], 1)
+        worded = sieved.select("doc_id", "words")
+    return worded
+
+
 def _totals() -> list[Column]:
     sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("toxic", "clean"))
     return [*sums, F.min("first").alias("first"), F.max("last").alias("last")]

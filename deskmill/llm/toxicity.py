@@ -202,15 +202,16 @@ def _spellings(sample: DataFrame, model: ToxicityModel, limit: int) -> pa.Table:
 
 
 def _with_weights(model: ToxicityModel, spellings: pa.Table) -> ToxicityModel:
-    """Weigh each term and number of edits by how far its toxic documents outnumber its clean ones.
+    """Weigh each term by the share of toxic documents among its own.
 
-    A misspelling that was never seen falls back on the weight of the term with one edit fewer.
+    Its misspellings count only as far as their toxic documents outnumber their clean ones. If none were seen, they
+    fall back on the weight of the term with one edit fewer.
     """
     terms, edits, toxic, clean = (spellings[name].to_numpy() for name in ("term", "edits", "toxic", "clean"))
     is_innocent = (edits > 0) & (clean >= 3) & (clean > toxic)
     margins, totals = np.zeros((2, *model.weights.shape))
     # An innocent word is not matched again, but still warns that others like it may be unknown.
-    np.add.at(margins, (terms, edits), np.where(is_innocent, -1, toxic - clean))
+    np.add.at(margins, (terms, edits), np.where(is_innocent, -1, toxic - clean * (edits > 0)))
     np.add.at(totals, (terms, edits), np.where(is_innocent, 1, toxic + clean))
     weights, prior, prior_documents = np.empty_like(margins), 1.0, 8
     for count in range(MAX_EDITS + 1):
