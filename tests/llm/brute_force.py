@@ -6,13 +6,15 @@ import random
 import re
 import string
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import combinations, groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import table
+from deskmill.llm.staging import BROADCAST_BYTES_SETTING
+from tests.support import settings, table
 
 # Names that the operators use for columns of their own.
 CLASHING = "text_key words tokens score label removed node count position keepers scored_text line entities".split()
@@ -24,6 +26,22 @@ def corpus(spark: SparkSession, rows: Sequence[tuple], partitions: int = 3) -> D
     return docs.withColumns({name: F.lit(name if number % 2 else None).cast("string") for number, name in enumerate(CLASHING)})
 
 
+@contextmanager
+def without_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the ways of large ones: shuffled joins, over several partitions."""
+    like_large = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.shuffle.partitions": 3,
+    }
+    spark.conf.set(BROADCAST_BYTES_SETTING, -1)
+    try:
+        with settings(spark, like_large):
+            yield
+    finally:
+        spark.conf.unset(BROADCAST_BYTES_SETTING)
+
+
 def prose(seed: int, n_words: int) -> str:
     """Random words."""
     rng = random.Random(seed)
