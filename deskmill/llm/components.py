@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,23 +14,25 @@ from deskmill.llm.staging import store
 from deskmill.operators.joins import lookup
 
 LINKS = "node bigint, root bigint"
-LINKS_PER_PIECE = 1_000_000
+LINKS_PER_TASK = 1_000_000
 
 
-def connected_components(links: DataFrame, folder: str | None = None) -> DataFrame:
-    """For links between two whole numbers, every ``node`` but the smallest of its component, with that ``root``.
+def connected_components(
+    links: DataFrame, folder: str | None = None, links_per_task: int = LINKS_PER_TASK
+) -> DataFrame:
+    """For stored links between whole numbers, every ``node`` but the smallest of its component, with that ``root``.
 
-    Tasks first contract the links that they hold. Large-star and small-star passes (Kiveris et al., 2014) then
-    join what is left. They use only each node's smallest neighbour, so a node's links never meet in one task.
+    Tasks contract about ``links_per_task`` links each. Large-star and small-star passes (Kiveris et al., 2014) join
+    what that leaves apart. They use only each node's smallest neighbour, so a node's links never meet in one task.
     """
     links = links.toDF("node", "root")
     while True:
-        links = store(links.mapInArrow(_contract_batches, LINKS).distinct(), folder)
-        ends = links.select("node", F.lit(1).alias("up")).union(links.select("root", F.lit(0)))
-        outside_star = (F.sum("up") > 0) & (F.count("*") > 1)
-        if not ends.groupBy("node").agg(outside_star.alias("open")).where("open").count():
-            return links
-        links = _small_star(store(_large_star(links), folder))
+        pieces = links.repartition(max(math.ceil(links.count() / links_per_task), 1))
+        links = store(pieces.mapInArrow(_contract_batches, LINKS), folder)
+        ends = links.select("node", F.col("root").alias("up")).union(links.select("root", "root"))
+        if not ends.groupBy("node").agg((F.min("up") != F.max("up")).alias("open")).where("open").count():
+            return store(links.distinct(), folder)
+        links = store(_small_star(store(_large_star(links), folder)).distinct(), folder)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -45,13 +48,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, count = [], 0
-    for batch in batches:
-        held.append(np.stack([column.to_numpy() for column in batch.columns]))
-        if (count := count + len(batch)) >= LINKS_PER_PIECE:
-            yield _contract(np.hstack(held))
-            held, count = [], 0
-    if held:
+    if held := [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]:
         yield _contract(np.hstack(held))
 
 

@@ -4,34 +4,31 @@
 2. A set that has more segments of its own than it can differ in has no partner, and is done.
 3. The others index their segments and all one-deletions of them. Each then allocates its probes by cost: per
    segment it looks for nothing, for equal ones, or for all within one deletion.
-4. Probes meet the index lists, and the texts of each pair are compared exactly. Pairs that are already connected
-   are not formed, so a large group of near copies costs about one comparison per member.
+4. Every set is compared exactly with the most typical one that its probes find. That connects a group of near
+   copies of any size by one comparison per member.
+5. All other candidates that are not connected by then are tested on their sizes and sketches, which loses no
+   link. Those that pass are compared exactly too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from deskmill.llm.batches import as_lists, offsets_of, slices
-from deskmill.llm.components import LINKS, connected_components
+from deskmill.llm.components import connected_components
 from deskmill.llm.corpus import text_key, unused_name, whole_text
-from deskmill.llm.segments import Similarity, band_limit
+from deskmill.llm.segments import SKETCH_WORDS, Similarity, allocate, band_limit, parity_sketch
 from deskmill.llm.staging import attach, store
-from deskmill.operators.joins import lookup
+from deskmill.operators.joins import fan_out, lookup
 from deskmill.operators.relational import first_rows_per_group
 from deskmill.plans.workspace import scratch_scope
-from deskmill.sources.tables import empty_table
-
-# After a list's first hub, this many times more of its members take their turn in every pass.
-HUB_GROWTH = 32
 
 
 def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -68,11 +65,11 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
             described = store(_describe(texts, similarity), short_lived)
             suspects = store(_sets_with_possible_partners(described), folder)
             rows = store(described.drop("placements"), folder)
-        nodes = attach(texts.drop("doc_id"), suspects, ["text_key"], "inner").dropDuplicates(["text_key"])
+        nodes = attach(texts.drop("doc_id"), suspects, ["text_key"], "inner").dropDuplicates(["set_key"])
         nodes = store(nodes.select(F.monotonically_increasing_id().alias("node"), "set_key", "text"), folder)
-        roots = _connect(_candidate_lists(nodes, similarity, folder), nodes, similarity, folder)
-        roots = roots.union(roots.select("root", "root").distinct())
-        return store(_label(rows, store(nodes.select("node", "set_key").join(roots, "node").drop("node"), folder)))
+        roots = _connect(nodes, similarity, folder)
+        sets = attach(nodes, roots, ["node"]).select("set_key", F.coalesce("root", "node").alias("root"))
+        return store(_label(rows, store(sets, folder), folder))
 
 
 def _describe(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -121,30 +118,76 @@ def _sets_with_possible_partners(described: DataFrame) -> DataFrame:
     )
     owners = placements.groupBy("set_key", "owner", "differences").agg(F.min("text_key").alias("text_key"))
     undecided = owners.join(private, "owner", "left").where(F.coalesce("count", F.lit(0)) <= F.col("differences"))
-    return undecided.select("set_key", "text_key").distinct()
+    return undecided.select("set_key", "text_key")
+
+
+def _connect(nodes: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
+    """The `connected_components` of all links between the nodes."""
+    placed = store(_place(nodes, similarity), folder)
+    planned = store(_plan_probes(placed, folder), folder)
+    probes = store(planned.select("node", F.explode("probed").alias("list")), folder)
+    entries = planned.select("node", "typicality", F.explode("indexed").alias("list"))
+    entries = store(attach(entries, probes, ["list"], "left_semi"), folder)
+
+    most_typical = F.max_by("partner", "typicality").alias("partner"), F.max("typicality").alias("typicality")
+    hubs = store(entries.withColumnRenamed("node", "partner").groupBy("list").agg(*most_typical), folder)
+    offers = attach(probes, hubs, ["list"], "inner").where("node != partner")
+    spokes = offers.groupBy("node").agg(*most_typical)
+    roots = connected_components(store(_verify(spokes, nodes, similarity), folder), folder)
 
+    outlines = store(placed.where("is_home").select("node", "size", "sketch"), folder)
+    pairs = _unconnected_candidates(probes, entries, roots, outlines, similarity, folder)
+    return connected_components(roots.union(store(_verify(pairs, nodes, similarity), folder)), folder)
 
-def _signatures(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The index: a ``signature`` for every ``segment`` of a node, and one for every deletion from it.
 
-    A node looks for partners no larger than itself. That takes ``allowance`` of the two steps that each segment
-    offers, and leaves the others ``spare``.
+def _place(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every node's placement in each of its bands, with its size and sketch.
+
+    Each segment offers two steps of probing. To find all partners no larger than itself, a node needs one step more
+    than they can differ in, and the others are ``spare``.
     """
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = []
             for node, hashes in zip(batch["node"].to_pylist(), similarity.hashed_sets(batch["text"])):
-                for band in similarity.bands(size := len(hashes)):
+                outline = {"node": node, "size": (size := len(hashes)), "sketch": parity_sketch(hashes)}
+                for band in similarity.bands(size):
                     placed = similarity.place(hashes, band)
-                    allowance = similarity.max_differences(size, min(size, band_limit(band))) + 1
-                    rows.append({"node": node, "spare": 2 * len(placed.subsets) - allowance, **placed._asdict()})
+                    spare = 2 * len(placed.subsets) - similarity.max_differences(size, min(size, band_limit(band))) - 1
+                    rows.append(outline | {"is_home": size <= band_limit(band), "spare": spare} | placed._asdict())
+            yield pa.RecordBatch.from_pylist(rows)
+
+    schema = (
+        "node bigint, size bigint, sketch array<bigint>, is_home boolean, spare bigint, band bigint, "
+        "subsets array<bigint>, segments array<bigint>, deletions array<bigint>"
+    )
+    return nodes.select("node", "text").mapInArrow(place, schema)
+
+
+def _plan_probes(placed: DataFrame, folder: str) -> DataFrame:
+    """Per placement: the lists that it is ``indexed`` in, those to be ``probed``, and how common its segments are.
+
+    A signature has a list of whole segments, named by itself, and a list of deletions, named by its complement.
+    A segment's first step probes the whole segments with it. The second also probes the deletions with it, and the
+    whole segments with its own deletions.
+    """
+
+    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for node, spare, shared in zip(batch["node"].to_pylist(), batch["spare"].to_pylist(), batch["shared"]):
+                segment, deleted, signature, n_whole, n_deleted = map(np.asarray, shared.values.flatten())
+                whole = ~deleted
+                lists = np.concatenate([signature, ~signature[whole]])
+                lookups = (segment, segment[whole]), (deleted, whole[whole]), (n_whole - whole, n_deleted[whole])
+                probed = lists[allocate(*map(np.concatenate, lookups), spare)]
+                indexed, typicality = np.where(deleted, ~signature, signature), np.log(n_whole[whole]).sum()
+                rows.append({"node": node, "typicality": typicality, "indexed": indexed, "probed": probed})
             yield pa.RecordBatch.from_pylist(rows)
 
-    lists = ", ".join(f"{name} array<bigint>" for name in ("subsets", "segments", "deletions"))
-    placed = nodes.select("node", "text").mapInArrow(sign, f"node bigint, spare bigint, band bigint, {lists}")
     deletion = F.col("position") - F.size("subsets")
-    return placed.select("*", F.posexplode(F.concat("subsets", "deletions")).alias("position", "signature")).select(
+    index = placed.select("*", F.posexplode(F.concat("subsets", "deletions")).alias("position", "signature")).select(
         "node",
         "band",
         "spare",
@@ -152,133 +195,77 @@ def _signatures(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         (deletion >= 0).alias("deleted"),
         "signature",
     )
-
-
-def _candidate_lists(nodes: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
-    """The members of every index ``list`` that is probed: which ``node`` is ``indexed`` in it, and which ``probes``."""
-    index = store(_signatures(nodes, similarity), folder)
     # Deletions never meet each other, so a signature matters only as some node's whole segment.
     sizes = (
         index.groupBy("signature")
         .agg(F.count_if(~F.col("deleted")).alias("n_whole"), F.count_if("deleted").alias("n_deleted"))
         .where("n_whole > 0 AND n_whole + n_deleted > 1")
     )
-    shared = store(attach(index, store(sizes, folder), ["signature"], "inner"), folder)
-    probes = store(_allocate(shared), folder)
-    entries = shared.select(F.xxhash64("signature", "deleted").alias("list"), "node")
-    entries = attach(entries, store(probes.select("list").distinct(), folder), ["list"], "left_semi")
-    # The node whose segments are the most common is the likeliest to link with the rest of a list.
-    typicality = shared.where("NOT deleted").groupBy("node", "band").agg(F.sum(F.log("n_whole")).alias("typicality"))
-    typicality = typicality.groupBy("node").agg(F.round(F.max("typicality"), 6).alias("typicality"))
-    members = (
-        entries.withColumn("probes", F.lit(False))
-        .union(probes.withColumn("probes", F.lit(True)))
-        .groupBy("list", "node")
-        .agg(F.bool_or("probes").alias("probes"), F.bool_or(~F.col("probes")).alias("indexed"))
+    return (
+        lookup(index, store(sizes, folder), ["signature"], "inner")
+        .repartition("node", "band")
+        .groupBy("node", "band", "spare")
+        .agg(F.collect_list(F.struct("segment", "deleted", "signature", "n_whole", "n_deleted")).alias("shared"))
+        .mapInArrow(plan, "node bigint, typicality double, indexed array<bigint>, probed array<bigint>")
     )
-    return store(attach(members, store(typicality, folder), ["node"]).fillna(0, "typicality"), folder)
 
 
-def _allocate(shared: DataFrame) -> DataFrame:
-    """The lists that each node probes: it skips its ``spare`` dearest steps, priced by the entries they would meet.
+def _unconnected_candidates(
+    probes: DataFrame, entries: DataFrame, roots: DataFrame, outlines: DataFrame, similarity: Similarity, folder: str
+) -> DataFrame:
+    """The distinct pairs of a probing ``node`` and an indexed ``partner`` in another component that may link.
 
-    A segment's first step probes the whole segments with it. The second also probes the deletions with it, and
-    the whole segments with its own deletions. Steps that meet nobody have no rows here, and are free.
+    The members of a list's largest component never meet each other, and long lists are joined in tiles.
     """
-    lookups = F.expr(
-        "IF(deleted, array(struct(2 AS step, false AS in_deletions, n_whole AS entries)), "
-        "array(struct(1 AS step, false AS in_deletions, n_whole - 1 AS entries), "
-        "struct(2 AS step, true AS in_deletions, n_deleted AS entries)))"
+    members = probes.withColumn("probes", F.lit(True)).union(entries.select("node", "list", F.lit(False)))
+    members = attach(members, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
+    parts = members.groupBy("list", "root").count().groupBy("list")
+    divided = parts.agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("parts")).where("parts > 1")
+    members = attach(members, store(divided.drop("parts"), folder), ["list"], "inner")
+    members = store(attach(members, outlines, ["node"], "inner"), folder)
+
+    is_minority = F.col("root") != F.col("largest")
+    left = members.where("probes").select("list", is_minority.alias("meets_all"), "node", "root", "size", "sketch")
+    right = members.where("NOT probes").select(
+        "list",
+        F.explode(F.when(is_minority, F.lit([True, False])).otherwise(F.lit([True]))).alias("meets_all"),
+        F.col("node").alias("partner"),
+        *(F.col(name).alias(f"partner_{name}") for name in ("root", "size", "sketch")),
     )
-    # A second step is priced with the first, so it is never taken without it.
-    price = F.sum("entries").over(Window.partitionBy("node", "band", "segment").orderBy("step"))
-    dearest_first = Window.partitionBy("node", "band").orderBy(F.desc("price"), F.desc("segment"), F.desc("step"))
+    flipped = " + ".join(f"bit_count(sketch[{word}] ^ partner_sketch[{word}])" for word in range(SKETCH_WORDS))
+    differences = F.greatest(F.col("size") - F.col("partner_size"), F.expr(flipped))
     return (
-        shared.repartition("node", "band")
-        .select("node", "band", "spare", "segment", "signature", F.inline(lookups))
-        .withColumn("price", price)
-        .withColumn("dearness", F.dense_rank().over(dearest_first))
-        .where("dearness > spare AND entries > 0")
-        .select(F.xxhash64("signature", "in_deletions").alias("list"), "node")
+        fan_out(left, right, ["list", "meets_all"], "node", "partner")
+        .where("root != partner_root AND (partner_size < size OR partner_size = size AND partner < node)")
+        .where(differences * (100 + similarity.percent) <= F.expr("size + partner_size") * (100 - similarity.percent))
+        .select("node", "partner")
+        .distinct()
     )
 
 
-def _connect(members: DataFrame, nodes: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
-    """The components of all links between a probing and an indexed member of a list.
-
-    In every pass some members of each list are hubs. They are compared with all of its members in other
-    components, and then leave it. A list is finished when all that remain are in one component.
-    """
-    roots = store(empty_table(nodes.sparkSession, LINKS), folder)
-    for turn in count():
-        members = attach(members, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
-        members = store(_choose_hubs(members, turn), folder)
-        if members.isEmpty():
-            return roots
-        hubs = members.where("is_hub").select("list", F.struct("node", "root", "probes", "indexed").alias("hub"))
-        pairs = (
-            lookup(members, hubs, ["list"], "inner")
-            .where("root != hub.root AND (probes AND hub.indexed OR indexed AND hub.probes)")
-            .groupBy(F.least("node", "hub.node").alias("low"), F.greatest("node", "hub.node").alias("high"))
-            .agg(F.min("hub.node").alias("hub"))
-            .select(F.when(F.col("hub") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("node"), "hub")
-        )
-        links = store(_verify(store(pairs, folder), nodes, similarity), folder)
-        if not links.isEmpty():
-            roots = connected_components(roots.union(links), folder)
-        members = members.where("NOT is_hub").drop("root", "is_hub")
-
-
-def _choose_hubs(members: DataFrame, turn: int) -> DataFrame:
-    """The members of the unfinished lists, and whether each ``is_hub``.
-
-    A list's largest component is spared, for it is done once all other members have had their turn. Of those,
-    the most typical goes first, and from the second pass on a growing number of others, picked by hash.
-    """
-    rank = F.struct("typicality", "node")
-    parts = members.groupBy("list", "root").agg(F.count("*").alias("size"), F.max(rank).alias("rank"), *_roles())
-    lists = (
-        parts.groupBy("list")
-        .agg(
-            F.max(F.struct("size", "root")).root.alias("largest"),
-            F.max("rank").node.alias("most_typical"),
-            (F.sum("size") - F.max("size")).alias("others"),
-            *_roles(),
-        )
-        .where("others > 0 AND probes AND indexed")
-        .drop("probes", "indexed")
-    )
-    is_drawn = F.pmod(F.xxhash64("node"), 1 << 32) * F.col("others").cast("double") < float(HUB_GROWTH**turn << 32)
-    is_hub = (F.col("root") != F.col("largest")) & is_drawn if turn else F.col("node") == F.col("most_typical")
-    return lookup(members, lists, ["list"], "inner").select(*members.columns, is_hub.alias("is_hub"))
-
-
-def _roles() -> list[Column]:
-    return [F.bool_or(role).alias(role) for role in ("probes", "indexed")]
-
-
 def _verify(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose texts link, judged on the shingles themselves."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = lru_cache(2)(similarity.shingles)
         for batch in batches:
-            texts = zip(batch["hub_text"], batch["text"])
-            linked = [similarity.links(shingles(hub.as_py()), shingles(other.as_py())) for hub, other in texts]
-            yield batch.select(["node", "hub"]).filter(pa.array(linked, pa.bool_()))
+            texts = zip(batch["text"], batch["partner_text"])
+            linked = [similarity.links(shingles(own.as_py()), shingles(other.as_py())) for own, other in texts]
+            yield batch.select(["node", "partner"]).filter(pa.array(linked, pa.bool_()))
 
     texts = nodes.select("node", F.col("text").cast("binary"))
-    both = lookup(lookup(pairs, texts, ["node"], "inner"), texts.toDF("hub", "hub_text"), ["hub"], "inner")
-    return both.mapInArrow(verify, "node bigint, hub bigint")
+    own = lookup(pairs.select("node", "partner"), texts, ["node"], "inner")
+    both = lookup(own, texts.toDF("partner", "partner_text"), ["partner"], "inner")
+    return both.mapInArrow(verify, "node bigint, partner bigint")
 
 
-def _label(rows: DataFrame, roots: DataFrame) -> DataFrame:
+def _label(rows: DataFrame, roots: DataFrame, folder: str) -> DataFrame:
     """Give every row its component's smallest id and size, and the ``keeper_key`` of the text with that id."""
     group = F.coalesce(F.col("root").cast("string"), F.hex("set_key"))
     grouped = attach(rows, roots, ["set_key"]).select("doc_id", "text_key", "n_shingles", group.alias("group"))
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key"))
     groups = grouped.where("n_shingles > 0").groupBy("group").agg(first.alias("first"), F.count("*").alias("size"))
-    return lookup(grouped, groups.where("size > 1"), ["group"]).select(
+    return attach(grouped, store(groups.where("size > 1"), folder), ["group"]).select(
         "doc_id",
         "text_key",
         "n_shingles",

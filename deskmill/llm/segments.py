@@ -20,6 +20,7 @@ from deskmill.llm.batches import Words, scramble
 
 # Segments beyond the least that a band needs. They let a set pass over empty and common ones.
 SPARE_SEGMENTS, SPARE_PERCENT = 3, 15
+SKETCH_WORDS = 16
 ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -96,3 +97,22 @@ class Similarity:
 def band_limit(band: int) -> int:
     """The largest size in a band."""
     return (1 << band) - 1
+
+
+def parity_sketch(hashes: np.ndarray) -> np.ndarray:
+    """Bits that every shingle flips one of. Two sketches differ in no more bits than their sets do in shingles."""
+    flips = np.bincount((hashes % (64 * SKETCH_WORDS)).astype(np.intp), minlength=64 * SKETCH_WORDS)
+    return np.packbits(flips % 2).view(np.int64)
+
+
+def allocate(segments: np.ndarray, steps: np.ndarray, entries: np.ndarray, spare: int) -> np.ndarray:
+    """Which of a set's lookups to make: all but those of its ``spare`` dearest steps.
+
+    Lookup i belongs to step ``steps[i]``, 0 or 1, of a segment, and would meet ``entries[i]`` others. A second step
+    is priced together with the first, so it is never taken without it. Steps without lookups are free.
+    """
+    slots = 2 * segments + steps
+    prices = np.bincount(slots, entries, 2 * segments.max() + 2).reshape(-1, 2).cumsum(axis=1).ravel()
+    is_taken = np.ones(len(prices), bool)
+    is_taken[np.argsort(prices, kind="stable")[::-1][:spare]] = False
+    return is_taken[slots] & (entries > 0)

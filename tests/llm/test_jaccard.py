@@ -17,10 +17,11 @@ from tests.recording import recorded
 from tests.support import assert_rows, assert_scalable_plans, python_rows, sample_dir, table
 
 
+@settings(deadline=None)
 @given(st.lists(st.text("aAbÉé \t\n\x0b ", max_size=40), min_size=1), st.sampled_from([1, 2, 5]))
 def test_hashed_sets_overlap_as_the_shingles_do(texts, width):
     rule = Similarity(width)
-    exact, hashed = [rule.shingles(text.encode()) for text in texts], [set(h) for h in rule.hashed_sets(pa.array(texts))]
+    exact, hashed = [rule.shingles(text.encode()) for text in texts], list(map(set, rule.hashed_sets(pa.array(texts))))
     assert [len(a & b) for a in exact for b in exact] == [len(a & b) for a in hashed for b in hashed]
 
 
@@ -41,7 +42,7 @@ def test_groups_equal_those_of_all_pairs(spark, width, percent):
     chance = random.Random(width)
     texts = [edited(prose(size, size), seed, seed % 4) for size in range(30, 150, 5) for seed in range(size, size + 4)]
     for size in (8, 12, 16, 28, 32, 60, 64, 124, 256):
-        exactly, just_under = prose(-size - 1000, size * 5 // 4 + 4).split(), prose(size + 2000, size * 5 // 4 + 5).split()
+        exactly, just_under = (prose(size + 1000 * extra, size * 5 // 4 + extra).split() for extra in (4, 5))
         texts += map(" ".join, (exactly, exactly[: size + 4], just_under, just_under[: size + 4]))
     chain = prose(3000, 400).split()
     texts += [" ".join(chain[at : at + 100]) for at in range(0, 300, 10)]
@@ -72,7 +73,7 @@ def test_components_that_no_task_sees_whole(spark):
     path = random.Random(1).sample(range(1, 300), 299)
     links = [*zip(path, path[1:]), *((1500, leaf) for leaf in range(1000, 1400)), (7000, 7000), (1500, 1000)]
     with without_broadcasts(spark):
-        found = connected_components(table(spark, links, "a bigint, b bigint").repartition(6))
+        found = connected_components(table(spark, links, "a bigint, b bigint"), links_per_task=150)
     assert_rows(found, [(node, 1) for node in range(2, 300)] + [(node, 1000) for node in [*range(1001, 1400), 1500]])
 
 
