@@ -23,6 +23,18 @@ def slices(
         yield from (batch[start:end] for start, end in spans(sizes, max_bytes))
 
 
+def gathered(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches until each but the last holds ``min_bytes``."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (size := size + batch.nbytes) >= min_bytes:
+            joined, held, size = pa.concat_batches(held), [], 0
+            yield joined
+    if held:
+        yield pa.concat_batches(held)
+
+
 def spans(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Consecutive index ranges that cover ``sizes``, each adding up to at most ``limit`` plus its last size."""
     parts = offsets_of(sizes)[:-1] // limit

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmill.llm.batches import Words, as_lists, offsets_of, ranges, slices
+from deskmill.llm.batches import SLICE_BYTES, Words, as_lists, gathered, offsets_of, ranges, slices
 from deskmill.llm.corpus import texts_of, whole_text
 from deskmill.llm.staging import attach, store
 from deskmill.llm.wand import SCORE_UNITS, Bm25, Hits, ShardSearcher
@@ -42,7 +42,7 @@ def build_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, shard_bytes):
+        for batch in gathered(slices(batches, min(shard_bytes, SLICE_BYTES)), shard_bytes):
             words = Words.between_spaces(batch["text"]).terms()
             order = np.argsort(words.sizes, kind="stable")
             occurrences = words.codes.astype(np.int64) << 32 | np.repeat(np.argsort(order), words.sizes)

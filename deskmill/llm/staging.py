@@ -15,7 +15,10 @@ from deskmill.operators.joins import lookup
 from deskmill.plans.workspace import output_folder, scratch_scope
 from deskmill.sources import filesystem
 
-RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 BROADCAST_BYTES_SETTING = "spark.deskmill.llm.broadcastBytes"
 BROADCAST_BYTES = 16 * 1024 * 1024
 # A broadcast row needs memory however well it compresses, so it counts as at least so many stored bytes.
@@ -26,16 +29,18 @@ def store(df: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``df`` into a table on shared storage, where it outlives any executor.
 
     Nothing needs the step's shuffle files after that, so they are released at once. A job then takes the
-    disk of its largest step instead of all steps together.
+    disk of its largest step instead of all steps together. Small Arrow batches keep the Python workers small.
     """
     spark = df.sparkSession
     path = f"{output_folder(spark, folder)}/{uuid4().hex}"
-    before = spark.conf.get(RELEASE_SHUFFLES)
-    spark.conf.set(RELEASE_SHUFFLES, "true")
+    before = {name: spark.conf.get(name) for name in STEP_SETTINGS}
     try:
+        for name, value in STEP_SETTINGS.items():
+            spark.conf.set(name, value)
         df.write.option("parquet.page.size.row.check.min", 1).parquet(path, compression="zstd")
     finally:
-        spark.conf.set(RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(df.schema).parquet(path)
 
 

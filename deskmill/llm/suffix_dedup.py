@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from deskmill.functions.columns import bind, indices
 from deskmill.llm.anchors import PIECE_FIELDS, Anchoring
-from deskmill.llm.batches import as_lists, offsets_of, slices
+from deskmill.llm.batches import as_lists, gathered, offsets_of, slices
 from deskmill.llm.corpus import KEY_BYTES, digest, text_key
 from deskmill.llm.staging import attach, store
 from deskmill.llm.suffix_runs import Suffix, front_code, merge_runs, read_run
@@ -146,7 +146,7 @@ def _sorted_runs(pieces: DataFrame, splitters: list[bytes]) -> DataFrame:
     """Front-coded ``run``s of each task's distinct suffixes, one per ``range`` and batch."""
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, RUN_BYTES, "piece"):
+        for batch in gathered(batches, RUN_BYTES):
             ranges = defaultdict(Counter)
             for piece, anchor, seed_bytes, echo in zip(*(column.to_pylist() for column in batch.columns)):
                 suffix = piece[anchor:]
