@@ -76,7 +76,8 @@ def simhash(words: Column) -> Column:
         def count(total: Column, value: Column) -> Column:
             return total + F.call_function("shiftright", value, shift).bitwiseAND(lane_ones)
 
-        return F.call_function("shiftleft", bind(F.aggregate(hashes, F.lit(0).cast("bigint"), count), majorities), shift)
+        counts = F.aggregate(hashes, F.lit(0).cast("bigint"), count)
+        return F.call_function("shiftleft", bind(counts, majorities), shift)
 
     def fingerprint(hashes: Column) -> Column:
         shifts = F.sequence(F.lit(0), F.lit(LANE_BITS - 1))
@@ -149,7 +150,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
         texts = docs.select(text_key().alias("text_key"), "text")
         windows = store(_windows(texts, store(_window_starts(texts, shingles, matching, folder), folder)), folder)
         candidates = within_radius(windows, store(block_index(items, matching.radius), folder), matching.radius)
-        verified = _similarities(candidates, shingles, n_items, matching).where(F.col("similarity") >= matching.similarity)
+        compared = _similarities(candidates, shingles, n_items, matching)
+        verified = compared.where(F.col("similarity") >= matching.similarity)
         preference = F.struct("similarity", -F.col("first_word"))
         best = verified.groupBy("text_key", "item_key").agg(
             F.max_by(F.struct("first_word", "n_words", "distance", "similarity"), preference).alias("best")
@@ -183,9 +185,9 @@ def _window_starts(texts: DataFrame, shingles: DataFrame, matching: Matching, fo
     """
     known = store(shingles.select(F.xxhash64("shingle").alias("hash"), "n_words").distinct(), folder)
     worded = _with_words(texts).withColumn("text_words", F.size("words"))
-    hashed = _shingles(worded, matching.shingle_words, "text_key", "text_words").withColumn("hash", F.xxhash64("shingle"))
+    placed = _shingles(worded, matching.shingle_words, "text_key", "text_words")
     hits = (
-        attach(hashed.drop("shingle"), known, ["hash"], "inner")
+        attach(placed.withColumn("hash", F.xxhash64("shingle")).drop("shingle"), known, ["hash"], "inner")
         .groupBy("text_key", "text_words", "n_words")
         .agg(F.sort_array(F.collect_set("position")).alias("hits"))
     )

@@ -13,6 +13,7 @@ from deskmill.llm.names import GIVEN_NAMES, TITLES
 
 # What the keys of some public services begin with.
 KEY_PREFIX = r"AKIA|ASIA|AIza|gh[pousr]_|github_pat_|xox[abprs]-|[sr]k_(?:live|test)_|sk-"
+SECRET_NAME = r"passw(?:or)?d|pwd|secret|token|(?:api|access)[_-]?key"
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 NAME = r"\p{Lu}\p{Ll}+(?:-?\p{Lu}\p{Ll}+)?|\p{Lu}['’]\p{Lu}\p{Ll}+"
 GENDER_OF_GIVEN = {name: gender for (_, gender), names in GIVEN_NAMES.items() for name in names}
@@ -23,7 +24,7 @@ PERSON = regex.compile(
     titles=list(GENDER_OF_TITLE),
     given=list(GENDER_OF_GIVEN),
 )
-# In the syntax of RE2: a line that does not match this has nothing that the rules or `PERSON` could find.
+# In the syntax of RE2: a text that does not match this has nothing that the rules or `PERSON` could find.
 SUSPICIOUS = rf"[0-9@:=]|{KEY_PREFIX}|(?:{'|'.join([*GENDER_OF_GIVEN, *GENDER_OF_TITLE])})\.? \p{{Lu}}"
 
 
@@ -78,7 +79,7 @@ RULES = (
     Rule(
         "secret",
         "",
-        _ascii(r"""(?i)(?:passw(?:or)?d|pwd|secret|token|(?:api|access)[_-]?key)["']? ?[=:] ?["']?([^\s"',;]{6,}(?<!\.))"""),
+        _ascii(rf"""(?i)(?:{SECRET_NAME})["']? ?[=:] ?["']?([^\s"',;]{{6,}}(?<!\.))"""),
         str,
         lambda value: not value.isalpha() and bool(_compact(value)) or len(_compact(value)) >= 16,
     ),

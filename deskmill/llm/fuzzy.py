@@ -43,7 +43,8 @@ class LexiconTrie:
         prefixes = {term.text[:end] for term in terms for end in range(len(term.text) + 1)} | {""}
         node_of = {prefix: node for node, prefix in enumerate(sorted(prefixes, key=lambda text: (len(text), text)))}
         below_root = list(node_of)[1:]
-        self._n_children = np.bincount(np.array([node_of[prefix[:-1]] for prefix in below_root], int), None, len(node_of))
+        parents = np.array([node_of[prefix[:-1]] for prefix in below_root], int)
+        self._n_children = np.bincount(parents, minlength=len(node_of))
         self._first_child = offsets_of(self._n_children)[:-1] + 1
         self._alphabet, self._letter = np.unique([0, *(ord(prefix[-1]) for prefix in below_root)], return_inverse=True)
         # Per node: the term and the stem that end there, and the most edits and word lengths of any match below.

@@ -39,7 +39,7 @@ def learn_terms(sample: DataFrame, folder: str, max_terms: int) -> list[Term]:
         .groupBy("word")
         .agg(uses.alias("toxic"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     )
-    clean = worded.where("label = 0").select(F.explode(F.array_distinct("words")).alias("word"), F.lit(1).alias("clean"))
+    clean = worded.where("label = 0").select(F.explode(F.array_distinct("words")), F.lit(1)).toDF("word", "clean")
     words = store(toxic.unionByName(clean, allowMissingColumns=True).groupBy("word").agg(*_totals()), folder)
     n_toxic, n_clean, n_tested = words.agg(F.sum("toxic"), F.sum("clean"), F.count("first")).first()
     if not (n_toxic and n_clean):

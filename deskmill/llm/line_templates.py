@@ -78,7 +78,8 @@ def _without(removed: Column) -> Column:
     def kept(lines: Column) -> Column:
         return F.transform(F.array_except(indices(F.size(lines)), removed), lambda number: lines[number])
 
-    return F.when(removed.isNull(), F.col("text")).otherwise(F.array_join(bind(F.split(whole_text(), "\n"), kept), "\n"))
+    cleaned = F.array_join(bind(F.split(whole_text(), "\n"), kept), "\n")
+    return F.when(removed.isNull(), F.col("text")).otherwise(cleaned)
 
 
 def _boilerplate(docs: DataFrame, parsing: Parsing) -> DataFrame:
@@ -104,19 +105,20 @@ def _parsed_lines(docs: DataFrame, parsing: Parsing) -> DataFrame:
     masked = F.regexp_replace(F.regexp_replace(line, r"\s", " "), rf"(?<![^ ])[^ ]*?(?:{VALUE_MARK})[^ ]*", WILDCARD)
     plain = F.when(line.rlike(r"[0-9@/\t-\r]"), masked).otherwise(line)
     tokens = F.col("tokens")
+    leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, parsing.leading_tokens))
     return (
         with_column_once(lines, "tokens", F.array_remove(F.split(plain, " "), ""))
         .where(F.size(tokens) > 0)
-        .select("text_key", "number", tokens, F.xxhash64(F.size(tokens), F.slice(tokens, 1, parsing.leading_tokens)).alias("leaf"))
+        .select("text_key", "number", tokens, leaf.alias("leaf"))
     )
 
 
 def _templates(docs: DataFrame, parsing: Parsing, folder: str) -> DataFrame:
     """The stored ``template`` and ``numbers`` of each text's lines, but for those too rare to have a recurring one."""
     lines = _parsed_lines(docs, parsing)
-    leaves = lines.groupBy("leaf").agg(F.count_distinct("text_key").alias("n")).where(F.col("n") >= parsing.min_documents)
+    leaves = lines.groupBy("leaf").agg((F.count_distinct("text_key") >= parsing.min_documents).alias("is_busy"))
     busy = store(
-        attach(lines, store(leaves.select("leaf"), folder), ["leaf"], "left_semi")
+        attach(lines, store(leaves.where("is_busy").select("leaf"), folder), ["leaf"], "left_semi")
         .groupBy("text_key", "leaf", F.array_join("tokens", " ").alias("line"))
         .agg(F.collect_set("number").alias("numbers")),
         folder,
@@ -129,13 +131,15 @@ def _templates(docs: DataFrame, parsing: Parsing, folder: str) -> DataFrame:
         .drop("tokens")
     )
     place = ["leaf", "position", "token"]
+    supports = fields.groupBy(*place).agg(F.sum("count").alias("support"))
     # A token with less support than this is variable in every line whose own support is enough.
-    agreed = fields.groupBy(*place).agg(F.sum("count").alias("support")).where(2 * F.col("support") > parsing.min_documents)
+    agreed = supports.where(2 * F.col("support") > parsing.min_documents)
+    quorum = F.ceil(F.col("n_tokens") * parsing.similarity - 1e-9).cast("int")
     templates = (
         attach(fields, store(agreed, folder), place, "inner")
         .groupBy("line_key", "n_tokens")
         .agg(F.sort_array(F.collect_list(F.struct("support", "position", "token")), asc=False).alias("agreed"))
-        .withColumn("support", F.get("agreed", F.ceil(F.col("n_tokens") * parsing.similarity - 1e-9).cast("int") - 1).support)
+        .withColumn("support", F.get("agreed", quorum - 1).support)
         .where(F.col("support") >= parsing.min_documents)
         .select("line_key", _template(F.col("agreed"), F.col("support"), F.col("n_tokens")).alias("template"))
     )
@@ -145,7 +149,7 @@ def _templates(docs: DataFrame, parsing: Parsing, folder: str) -> DataFrame:
 
 def _template(agreed: Column, support: Column, n_tokens: Column) -> Column:
     def spell(constants: Column) -> Column:
-        fixed = F.transform(constants, lambda field: F.struct(field.position.alias("position"), field.token.alias("token")))
+        fixed = F.transform(constants, lambda field: field.dropFields("support"))
         free = F.transform(
             F.array_except(indices(n_tokens), constants.position),
             lambda position: F.struct(position.alias("position"), F.lit(WILDCARD).alias("token")),

@@ -43,7 +43,8 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFram
     """
     detected = _detect(texts_of(docs))
     with scratch_scope(docs.sparkSession) as folder:
-        affected = store(detected.where("size(mentions) > 0").withColumn("row", F.monotonically_increasing_id()), folder)
+        affected = detected.where("size(mentions) > 0")
+        affected = store(affected.withColumn("row", F.monotonically_increasing_id()), folder)
         mentions = affected.select("row", F.inline("mentions"))
         entities = store(mentions.groupBy(*ENTITY).agg(F.max("gender").alias("gender")), folder)
         surrogates = store(assign_surrogates(entities, key or _corpus_key(affected), folder), folder)
@@ -93,7 +94,8 @@ def _detect(texts: DataFrame) -> DataFrame:
 
 
 def _corpus_key(affected: DataFrame) -> bytes:
-    parts = (F.conv(F.substring(F.sha2("text", 256), start, 15), 16, 10).cast("decimal(38)") for start in (1, 16, 31, 46))
+    digits = (F.substring(F.sha2("text", 256), start, 15) for start in (1, 16, 31, 46))
+    parts = (F.conv(part, 16, 10).cast("decimal(38)") for part in digits)
     return repr(tuple(affected.agg(*map(F.sum, parts)).first())).encode()
 
 

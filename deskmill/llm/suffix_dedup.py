@@ -55,8 +55,9 @@ def dedup_substrings(docs: DataFrame, min_bytes: int = 400, max_variants: int =
         pieces = _spread(_recurring_pieces(rows.drop("doc_id"), anchoring, folder), anchoring, max_variants, folder)
         repeats = store(_repeats(_sorted_runs(pieces, _splitters(pieces, anchoring)), anchoring), folder)
         start, end = F.col("start") + F.col("first"), F.col("start") + F.col("last") + F.col("echo")
+        keyed = pieces.withColumn("piece_key", digest(F.col("piece"))).drop("piece")
         spans = (
-            attach(pieces.withColumn("piece_key", digest(F.col("piece"))).drop("piece"), repeats, ["piece_key"], "inner")
+            attach(keyed, repeats, ["piece_key"], "inner")
             .groupBy("text_key")
             .agg(F.sort_array(F.collect_set(F.struct(start.alias("start"), end.alias("end")))).alias("spans"))
         )
@@ -189,7 +190,7 @@ def _joined(spans: Column) -> Column:
     def runs(breaks: Column) -> Column:
         openers = F.concat(F.array(F.lit(0)), F.transform(breaks, lambda at: at + 1))
         closers = F.array_append(breaks, last)
-        return F.zip_with(openers, closers, lambda a, b: F.struct(spans[a].start.alias("start"), spans[b].end.alias("end")))
+        return F.zip_with(openers, closers, lambda opener, closer: spans[opener].withField("end", spans[closer].end))
 
     return bind(F.filter(indices(last), lambda at: spans[at + 1].start > spans[at].end), runs)
 

@@ -68,7 +68,8 @@ def propose(key: bytes, kind: str, value: str, gender: str, attempt: int) -> str
             return f"{value[:2]}{98 - iban_remainder(f'{value[:2]}00{account}'):02}{account}"
         case "ipv4":
             by_width = {1: range(1, 10), 2: range(10, 100), 3: range(100, 256)}
-            return ".".join(str(choices.pick(range(256) if extra else by_width[len(part)])) for part in value.split("."))
+            octets = (range(256) if extra else by_width[len(part)] for part in value.split("."))
+            return ".".join(str(choices.pick(octet)) for octet in octets)
         case "ipv6":
             widths = [4] * 8 if extra else map(len, value.split(":"))
             groups = ("".join(choices.pick("123456789abcdef") for _ in range(width)) for width in widths)

@@ -85,7 +85,8 @@ class Hits(NamedTuple):
         positions = np.flatnonzero((best >= 0)[words.codes])
         rows, codes = np.searchsorted(words.offsets, positions, "right") - 1, words.codes[positions]
         contexts, chosen = _context_scores(words, positions, rows), best[codes]
-        return cls(rows, words.vocabulary.take(codes), matches.terms[chosen], matches.edits[chosen], contexts, words.sizes)
+        spelled = words.vocabulary.take(codes)
+        return cls(rows, spelled, matches.terms[chosen], matches.edits[chosen], contexts, words.sizes)
 
 
 def _words_and_quotes(texts: pa.Array) -> Words:
@@ -177,11 +178,12 @@ def fit_toxicity_model(
         model = ToxicityModel.of_terms(sorted({*map(Term, known_terms), *learn_terms(sample, folder, max_terms)}))
         model = _with_weights(model, _spellings(sample, model, max_spellings))
         examples = _evidence(sample, model).drop("matches").toArrow().sort_by("doc_id")
-        return replace(model, curve=_fit_curve(*(examples[name].to_numpy() for name in ("evidence", "n_words", "label"))))
+        curve = _fit_curve(*(examples[name].to_numpy() for name in ("evidence", "n_words", "label")))
+        return replace(model, curve=curve)
 
 
 def _spellings(sample: DataFrame, model: ToxicityModel, limit: int) -> pa.Table:
-    """Each matching ``word`` with its ``term`` and ``edits``, and the ``toxic`` and ``clean`` documents that have it."""
+    """Each matching ``word`` with its ``term`` and ``edits``, and its ``toxic`` and ``clean`` documents."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = LexiconTrie(model.terms)

@@ -23,7 +23,8 @@ CLASHING = "text_key words tokens score label removed node count position keeper
 def corpus(spark: SparkSession, rows: Sequence[tuple], partitions: int = 3) -> DataFrame:
     """(doc_id, text) rows over several partitions, beside columns whose names could clash."""
     docs = table(spark, rows, "doc_id bigint, text string").repartition(partitions)
-    return docs.withColumns({name: F.lit(name if number % 2 else None).cast("string") for number, name in enumerate(CLASHING)})
+    values = (F.lit(name if number % 2 else None).cast("string") for number, name in enumerate(CLASHING))
+    return docs.withColumns(dict(zip(CLASHING, values)))
 
 
 @contextmanager

@@ -35,7 +35,10 @@ def loaded(name):
 
 @pytest.mark.parametrize("name", FILES)
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.tuples(st.sampled_from(FRAGMENTS) | st.text(max_size=3), st.sampled_from([1, 1, 12]))), st.integers(1, 30))
+@given(
+    st.lists(st.tuples(st.sampled_from(FRAGMENTS) | st.text(max_size=3), st.sampled_from([1, 1, 12]))),
+    st.integers(1, 30),
+)
 def test_any_text_in_any_blocks_encodes_as_in_the_library(name, parts, block):
     (_, encoder, library), text = loaded(name), "".join(part * times for part, times in parts)
     assert array("i", b"".join(encoder.stream(text, block))).tolist() == library.encode(text).ids
@@ -44,7 +47,8 @@ def test_any_text_in_any_blocks_encodes_as_in_the_library(name, parts, block):
 @pytest.mark.parametrize("name", FILES)
 def test_an_endless_word_is_encoded_in_constant_memory(name):
     (model, _, library), chance = loaded(name), random.Random(2)
-    word = "".join(chance.choices([token for token in model.tokens if token.isascii() and token.isalpha()], k=6000)).lower()
+    syllables = [token.lower() for token in model.tokens if token.isascii() and token.isalpha()]
+    word = "".join(chance.choices(syllables, k=6000))
     machine, ids = model.transducer(), []
     for at in range(0, len(word), 7):
         ids += machine.feed(word[at : at + 7].encode(), ends_word=False)

@@ -53,7 +53,8 @@ def assert_every_window_compared(found, rows, items):
 
 def test_the_fingerprint_is_the_majority_of_each_bit(spark):
     words = table(spark, [(prose(size, size).split(),) for size in (0, 1, 2, 41, 5000)], "words array<string>")
-    for hashes, fingerprint in words.select(F.expr("transform(words, w -> xxhash64(w))"), simhash(F.col("words"))).collect():
+    hashed = words.select(F.expr("transform(words, word -> xxhash64(word))"), simhash(F.col("words")))
+    for hashes, fingerprint in hashed.collect():
         ones = [sum(value >> bit & 1 for value in hashes) for bit in range(FINGERPRINT_BITS)]
         assert fingerprint == sum(1 << bit for bit, count in enumerate(ones) if 2 * count > len(hashes))
 
@@ -104,5 +105,6 @@ def test_empty_tables_give_no_matches(spark):
 
 def test_the_sample(spark):
     folder = sample_dir("sf0.01")
-    rows, items = ([tuple(row.values())[:2] for row in python_rows(folder, name)] for name in ("documents", "benchmark"))
+    rows = [(row["doc_id"], row["text"]) for row in python_rows(folder, "documents")]
+    items = [(row["item_id"], row["text"]) for row in python_rows(folder, "benchmark")]
     assert assert_every_window_compared(queries.benchmark_contamination(spark, folder), rows, items)

@@ -28,7 +28,8 @@ def cleaned_by_a_tree(rows):
     for doc_id, text in rows:
         lines = text.split("\n") if text else []
         gone = {at for at, line in enumerate(lines) if len(users[templates.get(tokens_of(line))]) >= 5}
-        yield doc_id, "\n".join(line for at, line in enumerate(lines) if at not in gone), len(lines), len(gone), sorted(gone)
+        kept = "\n".join(line for at, line in enumerate(lines) if at not in gone)
+        yield doc_id, kept, len(lines), len(gone), sorted(gone)
 
 
 def tokens_of(line):

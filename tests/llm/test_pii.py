@@ -4,7 +4,7 @@ import ipaddress
 import re
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from deskmill.llm import queries
@@ -32,7 +32,8 @@ CLEAN = "Version 2.0 of 2024-03-01 at 12:30:45, build 1.2.3.4.5, 411111111111111
 
 
 def replaced(spark, texts, key=b"test key"):
-    return [text for _, text in rows_of(replace_personal_data(corpus(spark, list(enumerate(texts))), key), "doc_id", "text")]
+    result = replace_personal_data(corpus(spark, list(enumerate(texts))), key)
+    return [text for _, text in rows_of(result, "doc_id", "text")]
 
 
 def shape(text):
@@ -45,6 +46,7 @@ def test_each_kind_is_found(sentence, kind, written):
     assert [(mention.kind, text[mention.start : mention.end]) for mention in find_mentions(text)] == [(kind, written)]
 
 
+@settings(deadline=None)
 @given(st.binary(), st.integers(0, 40))
 def test_surrogates_are_valid_values_of_their_kind(key, attempt):
     assert luhn_sum(propose(key, "card", "4111111111111111", "any", attempt)) == 0

@@ -52,7 +52,11 @@ def test_the_whole_pipeline(spark, monkeypatch):
     seen = []
 
     def watched(stage):
-        return lambda spark, docs, folder: seen.append(dict(rows_of(docs, "doc_id", "text"))) or stage(spark, docs, folder)
+        def run(spark, docs, folder):
+            seen.append(dict(rows_of(docs, "doc_id", "text")))
+            return stage(spark, docs, folder)
+
+        return run
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
     encoded = corpus_pipeline.run(spark, sample_dir("sf0.01"))

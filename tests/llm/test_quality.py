@@ -81,7 +81,7 @@ def test_the_sample_for_learning_is_bounded_and_resolves_odd_labels(spark):
 def test_held_out_documents_are_classified_well(spark, data_dir):
     assert training_labels(spark, data_dir, "quality").where(is_held_out()).isEmpty()
     scored = queries.quality_scores(spark, data_dir)
-    assert scored.dtypes[:4] == [("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")]
+    assert scored.schema.simpleString().startswith("struct<doc_id:bigint,held_out:boolean,score:double,predicted:int")
     judged = scored.where("held_out").join(read_corpus(spark, data_dir, "labels"), "doc_id")
     (_, of_bad), (_, of_good) = rows_of(judged.groupBy("quality").agg(F.avg("predicted")))
     assert of_bad < 0.1 and of_good > 0.97

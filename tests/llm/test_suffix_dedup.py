@@ -28,6 +28,7 @@ def assert_every_window_counted(spark, rows, length, **options):
     assert_rows(found, [(doc_id, *result) for (doc_id, _), result in zip(rows, expected)])
 
 
+@settings(deadline=None)
 @given(st.lists(st.lists(WORDS), max_size=7))
 def test_the_loser_tree_gives_the_sorted_order_with_its_common_prefixes(runs):
     texts = sorted(text for run in runs for text in run)
@@ -51,7 +52,8 @@ def test_every_window_is_in_one_piece_and_equal_windows_have_equal_anchors(text,
     for seed, start, length, anchor, echo in Anchoring(window).pieces(text).tolist():
         covered += range(start, start + length + echo - window + 1)
         for at in range(length - window + 1):
-            assert anchors.setdefault(text[start + at : start + at + window], (seed, anchor - at)) == (seed, anchor - at)
+            found = seed, anchor - at
+            assert anchors.setdefault(text[start + at : start + at + window], found) == found
     assert covered == list(range(len(text) - window + 1))
 
 

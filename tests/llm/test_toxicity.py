@@ -26,7 +26,8 @@ def edit_distance(left, right):
 
 
 def scores(spark, model, *texts):
-    return [score for _, score in rows_of(score_toxicity(corpus(spark, list(enumerate(texts))), model), "doc_id", "score")]
+    scored = score_toxicity(corpus(spark, list(enumerate(texts))), model)
+    return [score for _, score in rows_of(scored, "doc_id", "score")]
 
 
 @settings(max_examples=300, deadline=None)
@@ -52,7 +53,8 @@ def test_misspelled_abuse_is_toxic_but_its_quotation_is_not(spark):
 
 def test_odd_rows(spark):
     filler = "so it goes " * 40_000
-    rows = [(1, None), (2, ""), (3, "x" * 100_000), (4, f"{filler} you"), (None, "IDIOT"), *[(6, f"{filler} idiiot")] * 2]
+    rows = [(1, None), (2, ""), (3, "x" * 100_000), (4, f"{filler} you"), (None, "IDIOT")]
+    rows += [(6, f"{filler} idiiot")] * 2
     scored = score_toxicity(corpus(spark, rows, partitions=1), GIVEN)
     clean = [(doc_id, 0.0, []) for doc_id in range(1, 5)]
     found = [(None, 1.0, [("idiot", "idiot", 0, 1.0, 1.0)]), *[(6, 0.0, [("idiiot", "idiot", 1, 0.85, 1.0)])] * 2]
