@@ -1,9 +1,11 @@
 """Exact top-k BM25 on one shard of an inverted index, by block-max WAND (Ding and Suel, 2011).
 
-WAND leaves open which cursor to advance. Here the rarest lists always go first, as Broder et al. advise, and a
-cursor takes its whole list in one array operation. The lists before the pivot, which cannot reach the threshold
-even together, then never move by themselves: their block maxima stand in for them, and they are sought only for
-the documents that pass that test.
+A document is scored only if it passes two tests against the threshold, the k-th best score so far. It is a pivot
+if the maxima of the lists whose cursors are on it or behind it reach the threshold. A pivot is scored if those lists'
+maxima within its block do too. Every better hit raises the threshold for the pivots that remain.
+
+WAND leaves open which cursor to advance. As Broder et al. advise, the rarest lists go first, so the commonest stay
+behind and move only to documents that are scored. The others take all their steps in one array operation.
 """
 
 from __future__ import annotations
@@ -18,9 +20,9 @@ from deskmill.llm.batches import offsets_of, ranges
 SCORE_UNITS = 1 << 24
 BLOCK_DOCUMENTS = 32
 # A list is long if it has at least one in so many of the shard's documents. Long lists can be sought in one step.
-LONG_LIST_SHARE = 16
-# The lists before the pivot may promise this share of the threshold. More would leave the block test little to drop.
-PIVOT_SHARE = 0.5
+LONG_LIST_SHARE = 8
+# The lists that stay behind may promise this share of the threshold. More would leave the tests little to drop.
+LAGGING_SHARE = 0.5
 
 
 class Bm25(NamedTuple):
@@ -74,48 +76,55 @@ class ShardSearcher:
         weights = np.repeat(idf * (bm25.k1 + 1) * SCORE_UNITS, sizes)
         self._scores = np.ceil(weights * frequencies / (frequencies + norms[documents]))
         self._ids, self._documents, self._sizes, self._starts = ids, documents, sizes, offsets_of(sizes)
-        self._width = -(-len(ids) // BLOCK_DOCUMENTS) * BLOCK_DOCUMENTS
+        self._blocks = -(-len(ids) // BLOCK_DOCUMENTS)
+        self._width = self._blocks * BLOCK_DOCUMENTS
+
+        lists, blocks = np.repeat(np.arange(len(sizes)), sizes), documents // BLOCK_DOCUMENTS
+        self._list_maxima = np.zeros(len(sizes))
+        np.maximum.at(self._list_maxima, lists, self._scores)
+        edges = np.flatnonzero(np.diff(lists * self._blocks + blocks, prepend=-1, append=-1))
+        self._maximum_in_block = np.repeat(np.maximum.reduceat(self._scores, edges[:-1]), np.diff(edges))
 
-        long_lists = np.flatnonzero(sizes * LONG_LIST_SHARE >= self._width)
-        long_lists = long_lists[np.argsort(idf[long_lists], kind="stable")]
+        long = np.flatnonzero(sizes * LONG_LIST_SHARE >= self._width)
+        self._long = long = long[np.argsort(idf[long], kind="stable")]
         self._row = np.full(len(sizes), -1)
-        self._row[long_lists] = np.arange(len(long_lists))
-        self._seekable = np.zeros((len(long_lists), self._width))
-        at = ranges(self._starts[long_lists], sizes[long_lists])
-        self._seekable[np.repeat(self._row[long_lists], sizes[long_lists]), documents[at]] = self._scores[at]
-        blocks = self._seekable.reshape(len(long_lists), self._width // BLOCK_DOCUMENTS, BLOCK_DOCUMENTS)
-        self._block_maxima = blocks.max(axis=2)
-        self._list_maxima = self._block_maxima.max(axis=1)
+        self._row[long] = np.arange(len(long))
+        self._seekable = np.zeros((len(long), self._width))
+        at = ranges(self._starts[long], sizes[long])
+        self._seekable[self._row[lists[at]], documents[at]] = self._scores[at]
+        by_block = self._seekable.reshape(len(long), self._blocks, BLOCK_DOCUMENTS)
+        self._has, self._block_maxima = by_block > 0, by_block.max(axis=2)
         self.evaluated = 0
 
     def improve(self, hits: Hits, terms: np.ndarray, k: int) -> Hits:
         """The best ``k`` of ``hits``, which other shards gave for the query, and of this shard's documents."""
-        rows = self._row[terms]
+        rows, threshold = self._row[terms], hits.threshold(k)
         short, rows = terms[rows < 0], np.sort(rows[rows >= 0])
         at = ranges(self._starts[short], self._sizes[short])
-        known = np.bincount(self._documents[at], self._scores[at], self._width).astype(float, copy=False)
-
-        # Without a threshold nothing can be skipped, so the leaders on the short lists set a first one.
-        threshold = hits.threshold(k)
-        if len(hits.ids) < k < self._width:
-            leaders = np.argpartition(known, -k)[-k:]
-            threshold = max(threshold, self._evaluate(leaders, known, rows).min())
-
-        pivot = np.searchsorted(np.cumsum(self._list_maxima[rows]), PIVOT_SHARE * threshold)
-        lagging = rows[:pivot]
-        for row in rows[pivot:].tolist():
-            known += self._seekable[row]
-        bounds = known + np.repeat(self._block_maxima[lagging].sum(axis=0), BLOCK_DOCUMENTS)
-
-        waiting = np.flatnonzero(bounds >= threshold)
-        waiting, step = waiting[np.argsort(-bounds[waiting])], 2 * k
-        while len(waiting):
-            current, waiting = waiting[:step], waiting[step:]
-            hits = hits.merged(self._ids[current], self._evaluate(current, known, lagging), k)
-            waiting, step = waiting[bounds[waiting] >= hits.threshold(k)], 4 * step
+        documents, maxima = self._documents[at], self._list_maxima[self._long[rows]]
+        behind = np.searchsorted(np.cumsum(maxima), LAGGING_SHARE * threshold)
+        on_document = self._has[rows[behind:]].astype(float)
+
+        reach = self._per_document(documents, np.repeat(self._list_maxima[short], self._sizes[short]))
+        reach += np.tensordot(maxima[behind:], on_document, 1) + maxima[:behind].sum()
+        if not len(pivots := np.flatnonzero(reach >= threshold)):
+            return hits
+
+        in_block = self._block_maxima[rows]
+        bounds = self._per_document(documents, self._maximum_in_block[at]) + in_block[:behind].sum(axis=0)[:, None]
+        bounds = (bounds + np.einsum("lb,lbd->bd", in_block[behind:], on_document)).ravel()
+        pivots, at = pivots[bounds[pivots] >= threshold], at[bounds[documents] >= threshold]
+        on_short_lists = self._per_document(self._documents[at], self._scores[at]).ravel()
+
+        # The most promising go first, so that the threshold rises early.
+        pivots, step = pivots[np.argsort(-bounds[pivots])], 2 * k
+        while len(pivots):
+            scored, pivots = pivots[:step], pivots[step:]
+            scores = on_short_lists[scored] + self._seekable[rows[:, None], scored].sum(axis=0)
+            hits, self.evaluated = hits.merged(self._ids[scored], scores, k), self.evaluated + len(scored)
+            pivots, step = pivots[bounds[pivots] >= hits.threshold(k)], 4 * step
         return hits
 
-    def _evaluate(self, documents: np.ndarray, known: np.ndarray, unmoved: np.ndarray) -> np.ndarray:
-        """The full scores of some documents, for which the lists that have not moved are sought."""
-        self.evaluated += len(documents)
-        return known[documents] + self._seekable[unmoved[:, None], documents].sum(axis=0)
+    def _per_document(self, documents: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The sums of the postings' values, with a row per block."""
+        return np.bincount(documents, values, self._width).astype(float, copy=False).reshape(-1, BLOCK_DOCUMENTS)
