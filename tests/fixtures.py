@@ -6,11 +6,12 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from deskmill.session import build_session
 from tests.hostile import write_hostile_tables
 from tests.planted import write_planted_tables
+from tests.recording import event_log_settings, recorded
 from tests.support import assert_matches_sql, sample_dir
 
 # Tests consist of many short jobs, for which the JVM's quick compiler alone is fastest.
@@ -24,8 +25,10 @@ TEST_SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    return build_session("tests", settings=TEST_SETTINGS)
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    running = SparkSession.getActiveSession()
+    logging = event_log_settings(tmp_path_factory.mktemp("events"))
+    return running or build_session("tests", settings=TEST_SETTINGS | logging)
 
 
 @pytest.fixture(scope="session")
@@ -57,12 +60,15 @@ def examples(request: pytest.FixtureRequest) -> str:
 
 @pytest.fixture(scope="module")
 def comparisons(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple, Future]]:
-    """The outcome of each selected ``case`` of a module. Several run at once, as each mostly waits for tiny jobs."""
+    """Compare each selected ``case`` of a module with its SQL, and give all the plans that it ran.
 
-    def compare(query: Callable, statement: str, folder: str) -> DataFrame:
-        result = query(spark, folder)
-        assert_matches_sql(result, folder, statement)
-        return result
+    Several run at once, as each mostly waits for tiny jobs.
+    """
+
+    def compare(query: Callable, statement: str, folder: str) -> list[str]:
+        with recorded(spark) as run:
+            assert_matches_sql(query(spark, folder), folder, statement)
+        return run.plans
 
     cases = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)

@@ -85,10 +85,16 @@ def assert_matches_sql(df: DataFrame, data_dir: str, statement: str) -> None:
 
 def assert_scalable_plan(df: DataFrame) -> None:
     """The plan has no cross product, no row-at-a-time Python and no window over a whole table."""
-    plan = plan_of(df)
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan
-    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+    assert_scalable_plans([plan_of(df)])
+
+
+def assert_scalable_plans(plans: Sequence[str]) -> None:
+    """`assert_scalable_plan` for all the plans that a job has run, those of its writes included."""
+    assert plans
+    for plan in plans:
+        for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert operator not in plan, f"{operator} in {plan}"
+        assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan), f"one window in {plan}"
 
 
 def plan_of(df: DataFrame, mode: str = "simple") -> str:

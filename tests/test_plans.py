@@ -7,15 +7,17 @@ import pytest
 
 from deskmill.broker.queries import service_logs_normalize
 from deskmill.features.queries import ratings_subtract
-from deskmill.messaging.queries import message_alerts, message_owner_pages
+from deskmill.messaging import delivery
+from deskmill.messaging.queries import message_alerts, message_fan_out, message_owner_pages
 from deskmill.plans.execution import cached
 from deskmill.search.queries import index_articles
 from deskmill.session import copy_session, in_copied_session
 from deskmill.sources.tables import read_table
 from deskmill.text.queries import word_bigrams
 from deskmill.weblog.queries import client_profiles
-from deskmill.workflow.queries import expense_routing
-from tests.support import plan_of, sample_dir
+from deskmill.workflow.queries import activity_history, expense_routing, task_inbox, variable_values, workflow_lookup
+from tests.recording import recorded
+from tests.support import assert_scalable_plans, plan_of, rows_of, sample_dir, settings
 
 
 @pytest.mark.parametrize(
@@ -38,6 +40,42 @@ def test_filters_and_column_choice_reach_the_scan(spark, query, pushed_filter, c
     assert set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (.*)", plan)))) == columns
 
 
+@pytest.mark.parametrize(
+    ("query", "parameter", "column"),
+    [
+        (task_inbox, "assignee", "assignee_id"),
+        (activity_history, "instance", "instance_id"),
+        (activity_history, "assignee", "assignee_id"),
+        (variable_values, "instance", "instance_id"),
+        (variable_values, "name", "var_name"),
+    ],
+)
+def test_a_workflow_filter_reaches_the_scan_and_selects_from_the_full_result(spark, data_dir, query, parameter, column):
+    everything = query(spark, data_dir).dropna(subset=column)
+    value = everything.first()[column]
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}), recorded(spark) as run:
+        found = rows_of(query(spark, data_dir, **{parameter: value}))
+    assert f"EqualTo({column},{value})" in run.plans[0]
+    assert found == rows_of(everything.where(everything[column] == value))
+
+
+def test_a_lookup_scans_for_its_subject_only(spark, data_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}), recorded(spark) as run:
+        workflow_lookup(spark, data_dir, instance=7)
+    assert run.plans[0].count("FileScan") == run.plans[0].count("EqualTo(instance_id,7)") == 2
+
+
+def test_a_cross_join_inside_a_job_that_reads_its_output_back_is_noticed(spark, monkeypatch):
+    def all_pairs(posts, members, *_):
+        return posts.limit(2).crossJoin(members.drop("target_id"))
+
+    monkeypatch.setattr(delivery, "fan_out", all_pairs)
+    with recorded(spark) as run:
+        message_fan_out(spark, sample_dir("sf0.001"))
+    with pytest.raises(AssertionError, match="NestedLoop|Cartesian"):
+        assert_scalable_plans(run.plans)
+
+
 def test_each_row_is_parsed_once(spark):
     assert plan_of(service_logs_normalize(spark, sample_dir("sf0.001"))).count("from_json(") == 1
     # One parse is for the direct messages and one for those to groups.

@@ -3,9 +3,9 @@
 import pytest
 
 from deskmill.cli import PACKAGES
-from tests.support import assert_scalable_plan, queries_with_sql
+from tests.support import assert_scalable_plans, queries_with_sql
 
 
 @pytest.mark.parametrize("case", queries_with_sql(*(f"deskmill.{package}" for package in PACKAGES.split())))
 def test_query_matches_its_sql(comparisons, case):
-    assert_scalable_plan(comparisons[case].result())
+    assert_scalable_plans(comparisons[case].result())
