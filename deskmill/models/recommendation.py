@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.functions.numbers import is_finite
 from deskmill.functions.vectors import array_sum
+from deskmill.models.top_products import ITEMS_PER_SHELF, top_products
 from deskmill.operators.joins import lookup
 from deskmill.operators.numbering import with_positions
-from deskmill.operators.relational import first_rows_per_group, latest_rows, union_all
+from deskmill.operators.relational import latest_rows
 from deskmill.operators.sampling import DEFAULT_SEED
 from deskmill.plans.execution import run_together
 from deskmill.plans.workspace import enable_checkpoints, materialize, output_folder
@@ -23,9 +21,6 @@ from deskmill.sources.tables import write_table
 from deskmill.sources.text import write_lines
 
 PAIR = ["user_id", "item_id"]
-# The most factor values in one broadcast, and the most scores that a task holds at a time.
-VALUES_PER_BROADCAST = 8_000_000
-SCORES_PER_BLOCK = 4_000_000
 
 
 def current_ratings(ratings: DataFrame) -> DataFrame:
@@ -92,18 +87,9 @@ class Recommender:
             prediction = F.greatest(F.least(prediction, F.lit(scale[1])), F.lit(scale[0]))
         return known.select(*pairs.columns, prediction.alias("prediction"))
 
-    def recommend(self, k: int = 10, values_per_broadcast: int = VALUES_PER_BROADCAST) -> DataFrame:
-        """(user_id, rank, item_id, score) for each user's exact best ``k`` items, rated ones included.
-
-        Users stay where they are. The catalogue comes to them in shelves of a bounded size, usually just
-        one, and the best of all shelves are merged.
-        """
-        size, rank = self.items.agg(F.count("*"), F.max(F.size("factors"))).first()
-        per_shelf = max(values_per_broadcast // rank, 1)
-        starts = range(0, size, per_shelf)
-        shelves = (self.items.where(F.col("code").between(start, start + per_shelf - 1)) for start in starts)
-        best = union_all([self._best_of_shelf(shelf, k) for shelf in shelves])
-        ranked = first_rows_per_group(best, ["user_id"], [-F.col("score"), "item_id"], k, "rank")
+    def recommend(self, k: int = 10, items_per_shelf: int = ITEMS_PER_SHELF) -> DataFrame:
+        """(user_id, rank, item_id, score) for each user's exact best ``k`` items, rated ones included."""
+        ranked = top_products(self.users, self.items, k, items_per_shelf)
         return ranked.select("user_id", "rank", "item_id", (F.col("score") + self.centre).alias("score"))
 
     def write_factors_as_text(self, output_dir: str) -> None:
@@ -112,32 +98,6 @@ class Recommender:
             listed = factors.withColumn("factors", F.col("factors").cast("string"))
             write_lines(listed, f"{output_dir}/{name}", "%d,%s", [key, "factors"])
 
-    def _best_of_shelf(self, shelf: DataFrame, k: int) -> DataFrame:
-        def as_matrix(factors: pa.ListArray) -> np.ndarray:
-            return factors.flatten().to_numpy().reshape(len(factors), -1).astype(np.float64)
-
-        table = shelf.select("item_id", "factors").toArrow()
-        contents = table["item_id"].to_numpy(), as_matrix(table["factors"].combine_chunks())
-        shared = shelf.sparkSession.sparkContext.broadcast(contents)
-        keep, users_per_block = min(k, len(table)), max(SCORES_PER_BLOCK // len(table), 1)
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            item_ids, traits = shared.value
-            for batch in batches:
-                for start in range(0, len(batch), users_per_block):
-                    block = batch.slice(start, users_per_block)
-                    scores = as_matrix(block["factors"]) @ traits.T
-                    top = np.argpartition(-scores, keep - 1, axis=1)[:, :keep]
-                    yield pa.record_batch(
-                        {
-                            "user_id": np.repeat(block["user_id"].to_numpy(), keep),
-                            "item_id": item_ids[top].ravel(),
-                            "score": np.take_along_axis(scores, top, axis=1).ravel(),
-                        }
-                    )
-
-        return self.users.select("user_id", "factors").mapInArrow(score, "user_id bigint, item_id bigint, score double")
-
 
 def _codes(ratings: DataFrame, column: str) -> DataFrame:
     numbered = with_positions(ratings.select(column).distinct(), [column], name="code", start=0)
