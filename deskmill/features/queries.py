@@ -17,6 +17,7 @@ from deskmill.functions.numbers import is_finite
 from deskmill.functions.text import separated_tokens, standard_tokens, without_stop_words
 from deskmill.functions.times import utc_time
 from deskmill.functions.vectors import elementwise_product, pick_slots
+from deskmill.models.training import laid_out
 from deskmill.operators.relational import subtract_rows
 from deskmill.operators.sampling import DEFAULT_SEED, is_sampled, split_name
 from deskmill.plans.workspace import output_folder
@@ -172,11 +173,11 @@ def hashed_tf_idf(spark: SparkSession, data_dir: str, width: int = 20) -> DataFr
     return text.hashed_vectors(_article_tokens(spark, data_dir), width)
 
 
-def article_word_vectors(spark: SparkSession, data_dir: str, size: int = 16) -> DataFrame:
+def article_word_vectors(spark: SparkSession, data_dir: str, size: int = 16, min_count: int = 0) -> DataFrame:
     """Fit word vectors on the articles, and give each article the mean vector of its words."""
-    articles = read_table(spark, data_dir, "articles", spread=True).dropna(subset="content")
+    articles = laid_out(read_table(spark, data_dir, "articles").dropna(subset="content"), "article_id")
     documents = articles.select("article_id", without_stop_words(standard_tokens("content")).alias("tokens"))
-    embedded = text.fit_word_vectors(documents, size).transform(documents)
+    embedded = text.fit_word_vectors(documents, size, min_count).transform(documents)
     return embedded.select("article_id", vector_to_array(F.col("vector")).alias("vector"))
 
 

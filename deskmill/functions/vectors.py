@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from deskmill.functions.columns import ColumnOrName, as_column
 from deskmill.functions.numbers import is_finite
@@ -39,3 +41,13 @@ def dot(vector: ColumnOrName, weights: Sequence[float]) -> Column:
 def argmax(vector: ColumnOrName) -> Column:
     """The slot of the largest value, the lowest on ties."""
     return (F.array_position(as_column(vector), F.array_max(vector)) - 1).cast("int")
+
+
+def sparse_vector(width: Column, slots: Column, values: Column) -> Column:
+    """A Spark ML vector with the ``values`` in the ascending ``slots``.
+
+    Spark has no function that builds a sparse vector, but it reads one from JSON without leaving the JVM.
+    """
+    parts = {"type": F.lit(0), "size": width, "indices": slots, "values": values}
+    text = F.to_json(F.array(F.struct(*(value.alias(name) for name, value in parts.items()))))
+    return F.from_json(text, ArrayType(VectorUDT()))[0]

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from deskmill.functions.numbers import finite_number, whole_number
+from deskmill.functions.vectors import sparse_vector
 from deskmill.plans.execution import with_column_once
 from deskmill.sources.tables import write_table
 from deskmill.sources.text import read_lines
@@ -75,10 +74,7 @@ def ingest_sparse_vectors(
 def as_examples(vectors: DataFrame) -> DataFrame:
     """(line, label, features) for the valid lines of either loader, with ``features`` as a Spark ML vector."""
     if "slots" in vectors.columns:
-        # Spark has no function that builds a sparse vector, but it reads one from JSON without leaving the JVM.
-        parts = {"type": F.lit(0), "size": F.col("width"), "indices": F.col("slots"), "values": F.col("slot_values")}
-        text = F.to_json(F.array(F.struct(*(value.alias(name) for name, value in parts.items()))))
-        features = F.from_json(text, ArrayType(VectorUDT()))[0]
+        features = sparse_vector(F.col("width"), F.col("slots"), F.col("slot_values"))
     else:
         features = array_to_vector(F.col("features"))
     return vectors.where("valid").select("line", "label", features.alias("features"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions.numbers import ratio
+from deskmill.plans.execution import settled
 from deskmill.sources.tables import literal_table
 
 
@@ -19,6 +20,17 @@ def count_confusions(df: DataFrame, label: str, prediction: str, classes: Sequen
     return pairs.union(zeros).groupBy(label, prediction).agg(F.sum("n").alias("n"))
 
 
+def confusion_report(df: DataFrame, label: str, prediction: str, classes: Sequence[object]) -> DataFrame:
+    """`count_confusions` of the given classes, with the true class's ``support`` and false-positive rate ``fpr``."""
+    matrix = settled(count_confusions(df, label, prediction, classes))
+    supports = matrix.groupBy(label).agg(F.sum("n").alias("support"))
+    mistaken = F.sum(F.when(F.col(label) != F.col(prediction), F.col("n")).otherwise(0))
+    false_positives = matrix.groupBy(prediction).agg(mistaken).toDF(label, "mistaken")
+    fpr = ratio(F.col("mistaken"), matrix.agg(F.sum("n")).scalar() - F.col("support"))
+    described = matrix.join(supports, label).join(false_positives, label)
+    return described.select(*matrix.columns, "support", fpr.alias("fpr"))
+
+
 def class_report(df: DataFrame, label: str, prediction: str) -> DataFrame:
     """Support, precision, recall, F1, false-positive rate and accuracy per true class, and ``weighted`` by support."""
     n, none = F.col("n"), F.lit(0).cast("bigint")

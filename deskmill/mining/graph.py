@@ -8,21 +8,18 @@ stars that contact graphs are full of swap their values in every step and end up
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-import numpy as np
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmill.features.buckets import bucketize, quantile_cuts
+from deskmill.models.clustering import best_kmeans
+from deskmill.models.training import laid_out
 from deskmill.operators.joins import lookup
 from deskmill.operators.relational import group_count
 from deskmill.plans.workspace import materialize, scratch_folder
 
 OWN_SHARE = 0.25
 STEPS_BETWEEN_WRITES = 5
-# The final values are grouped by k-means on this many of their quantiles.
-QUANTILES = 1000
 
 
 def weighted_edges(df: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -47,8 +44,13 @@ def cluster_vertices(edges: DataFrame, k: int = 2, iterations: int = 10) -> Data
         if step % STEPS_BETWEEN_WRITES == 0 or step == iterations:
             vertices = materialize(vertices, folder)
 
-    borders = _cluster_borders(quantile_cuts(vertices, "value", QUANTILES), k)
-    return vertices.select("id", "degree", bucketize("value", borders).alias("cluster"))
+    low, high = vertices.agg(F.min("value"), F.max("value")).first()
+    if low == high:
+        return vertices.select("id", "degree", F.lit(0).alias("cluster"))
+    # The values draw together with every step, and k-means stops at a fixed tolerance.
+    stretched = array_to_vector(F.array((F.col("value") - low) / (high - low)))
+    points = laid_out(vertices, "id").withColumn("features", stretched)
+    return best_kmeans(points, k).transform(points).select("id", "degree", F.col("prediction").alias("cluster"))
 
 
 def _links(edges: DataFrame) -> DataFrame:
@@ -59,16 +61,3 @@ def _links(edges: DataFrame) -> DataFrame:
         for one, other in directions
     )
     return edges.select(F.inline(F.array(*links))).toDF("id", "neighbour", "weight").distinct()
-
-
-def _cluster_borders(values: Sequence[float], k: int, max_iterations: int = 100) -> list[float]:
-    """The borders between at most ``k`` groups of ascending numbers, by Lloyd's algorithm."""
-    distinct = np.unique(values)
-    if len(distinct) < 2:
-        return []
-    groups = np.array_split(distinct, k)
-    for _ in range(max_iterations):
-        centres = np.array([group.mean() for group in groups if len(group)])
-        borders = (centres[:-1] + centres[1:]) / 2
-        groups = np.split(np.array(values), np.searchsorted(values, borders))
-    return borders.tolist()

@@ -85,7 +85,7 @@ def classify_arff_files(spark: SparkSession, train_path: str, test_path: str, ou
     labels = write_table(categories.fit_labels(train, label), f"{output_dir}/labels")
     tree = classification.DecisionTreeClassifier(impurity="entropy", minInstancesPerNode=2, labelCol="category_index")
     examples = categories.encode(train.dropna(subset=[*numeric, label]), label, labels)
-    model = training.fit(recipes.with_text_attributes(tree, numeric, nominal), examples)
+    model = training.fit(recipes.with_text_attributes(tree, examples, numeric, nominal), examples)
     scored = model.transform(test.dropna(subset=numeric)).withColumn("category_index", F.col("prediction").cast("int"))
     return categories.decode(scored, labels, "predicted").select("row_no", label, "predicted")
 

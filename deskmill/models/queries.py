@@ -13,47 +13,82 @@ from pyspark.ml.clustering import BisectingKMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import StandardScaler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.features.points import CLASSES, WIDTH, complete_points
+from deskmill.features.scaling import Scaler, slot_statistics
 from deskmill.functions.text import standard_tokens, without_stop_words
 from deskmill.functions.vectors import argmax, pick_slots
 from deskmill.metrics.binary import curve_summary
 from deskmill.metrics.clusters import match_classes
-from deskmill.metrics.multiclass import class_report
+from deskmill.metrics.multiclass import class_report, confusion_report
 from deskmill.metrics.ranking import ranking_report, relevant_items
 from deskmill.models import recipes, training
-from deskmill.models.clustering import Topics, best_kmeans, fit_mixture, with_centres
+from deskmill.models.clustering import best_kmeans, fit_mixture, with_centres
 from deskmill.models.margin import MarginClassifier
 from deskmill.models.recommendation import PAIR, Recommender, current_ratings
-from deskmill.models.regression import duration_model, fit_monotone, forecast_from_previous, with_observed_hours
-from deskmill.operators.relational import group_count
+from deskmill.models.regression import daily_counts, fit_monotone, forecast_from_previous
+from deskmill.models.survival import QUANTILES, DurationModel, with_observed_hours
+from deskmill.models.topics import Topics
 from deskmill.operators.sampling import DEFAULT_SEED, train_test_split
-from deskmill.plans.workspace import materialize, scratch_folder
-from deskmill.sources.tables import read_table
+from deskmill.plans.workspace import materialize, output_folder, scratch_folder
+from deskmill.sources.tables import empty_table, literal_table, read_table, write_checked, write_table
 from deskmill.workflow.tasks import user_tasks
 
 MARGIN_WEIGHTS = {"zero": [0.0] * WIDTH, "given": [2.0, -0.125, *[0.0] * 9, 1.25]}
-# The continuous slots in which the segments differ.
-SEGMENT_SLOTS = (2, 3, 4, 5)
 RATING_SCALE = (0.5, 5.0)
+SURVIVAL_SUMMARY = (
+    "activity_name string, tasks bigint, ended bigint, coefficient double, intercept double, "
+    "version_coefficient double, hour_coefficient double, scale double"
+)
 
 
-def _points(
-    spark: SparkSession, data_dir: str, label: str | None = None, *extra: str, slots: Sequence[int] = range(WIDTH)
-) -> DataFrame:
+def _points(spark: SparkSession, data_dir: str, label: str | None = None, *extra: str) -> DataFrame:
     labels = [F.col(label).cast("double").alias("label")] if label else []
-    features = array_to_vector(pick_slots("features", slots)).alias("features")
-    return complete_points(spark, data_dir, label, spread=True).select("point_id", features, *labels, *extra)
+    points = training.laid_out(complete_points(spark, data_dir, label), "point_id")
+    return points.select("point_id", array_to_vector(F.col("features")).alias("features"), *labels, *extra)
+
+
+def _cluster_points(spark: SparkSession, data_dir: str, slots: Sequence[int] | None, standardize: bool) -> DataFrame:
+    chosen = F.col("features") if slots is None else pick_slots("features", slots)
+    points = complete_points(spark, data_dir).select("point_id", chosen.alias("features"), "segment")
+    points, features = training.laid_out(points, "point_id"), F.col("features")
+    if standardize:
+        features = Scaler.from_statistics(slot_statistics(points, "features")).standardize(features, with_mean=True)
+    return points.withColumn("features", array_to_vector(features))
 
 
 def _labelled_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    articles = read_table(spark, data_dir, "articles", spread=True).where(F.col("label").isin(0, 1))
+    articles = training.laid_out(read_table(spark, data_dir, "articles").where(F.col("label").isin(0, 1)), "article_id")
     text = F.concat_ws("\n", "title", "content")
     return articles.select("article_id", text.alias("text"), F.col("label").cast("double"))
 
 
+def _article_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    articles = read_table(spark, data_dir, "articles").dropna(subset="content")
+    return materialize(articles.select("article_id", without_stop_words(standard_tokens("content")).alias("tokens")))
+
+
+def _timed_tasks(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """The user tasks of positive length. The others are written to ``verdict=rejected`` of the table ``tasks``."""
+    activities = read_table(spark, data_dir, "activities")
+    now = activities.agg(F.max(F.greatest("start_time", "end_time"))).scalar()
+    attributes = F.col("definition_version").alias("version"), F.hour("start_time").alias("hour")
+    tasks = with_observed_hours(user_tasks(activities), now)
+    tasks = tasks.select("task_id", "activity_name", "hours", "ended", *attributes)
+    return write_checked(tasks, F.col("hours") > 0, f"{folder}/tasks").accepted
+
+
+def _id_ends_from(digit: int) -> Column:
+    return F.abs(F.col("point_id") % 10) >= digit
+
+
+def _segment_tree(depth: int) -> Pipeline:
+    tree = classification.DecisionTreeClassifier(impurity="gini", maxDepth=depth, seed=DEFAULT_SEED)
+    return recipes.with_categorical_slots(tree)
+
+
 def _held_out(estimator: Estimator, examples: DataFrame, model_dir: str | None) -> DataFrame:
     key = examples.columns[0]
     model, scored = training.hold_out(estimator, examples, key)
@@ -125,25 +160,48 @@ def one_vs_rest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_report(predicted.withColumn("label", F.col("label").cast("int")), "label", "prediction")
 
 
+def one_vs_rest_confusion(
+    spark: SparkSession,
+    data_dir: str,
+    test_dir: str | None = None,
+    iterations: int = 100,
+    tolerance: float = 1e-6,
+    intercept: bool = True,
+    regularization: float = 0.0,
+    elastic_net: float = 0.0,
+) -> DataFrame:
+    """Fit one logistic model per segment, and give the confusion matrix with each segment's false-positive rate.
+
+    It is tested on the points of the folder ``test_dir``, or else on those held out for an id that ends in 8 or 9.
+    """
+    points = _points(spark, data_dir, "segment")
+    train = points if test_dir else points.where(~_id_ends_from(8))
+    test = _points(spark, test_dir, "segment") if test_dir else points.where(_id_ends_from(8))
+    base = classification.LogisticRegression(
+        maxIter=iterations, tol=tolerance, fitIntercept=intercept, regParam=regularization, elasticNetParam=elastic_net
+    )
+    model = training.fit(classification.OneVsRest(classifier=base, parallelism=training.FITS_AT_ONCE), train)
+    predicted = recipes.predict_one_vs_rest(model, test).withColumn("segment", F.col("label").cast("int"))
+    return confusion_report(predicted, "segment", "prediction", CLASSES["segment"])
+
+
 def tree_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None, depth: int = 5) -> DataFrame:
     """Predict segments with a decision tree."""
-    tree = classification.DecisionTreeClassifier(impurity="gini", maxDepth=depth, seed=DEFAULT_SEED)
-    return _held_out(recipes.with_categorical_slots(tree), _points(spark, data_dir, "segment"), model_dir)
+    return _held_out(_segment_tree(depth), _points(spark, data_dir, "segment"), model_dir)
 
 
 def tree_rules(spark: SparkSession, data_dir: str, depth: int = 5) -> DataFrame:
-    """Fit a decision tree of segments on all points, and list the lines of its if-else rules."""
-    tree = classification.DecisionTreeClassifier(maxDepth=depth, seed=DEFAULT_SEED)
-    return training.describe_trees(spark, training.fit(tree, _points(spark, data_dir, "segment")))
+    """List the lines of the if-else rules of the `tree_classifier`, each with that tree's ``test_error``."""
+    model, scored = training.hold_out(_segment_tree(depth), _points(spark, data_dir, "segment"), "point_id")
+    error = scored.agg(F.avg((F.col("label") != F.col("prediction")).cast("int"))).scalar()
+    return training.describe_trees(spark, model.stages[-1]).withColumn("test_error", error)
 
 
 def entropy_tree_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Predict clicks from the features and the country with a tree that splits by information gain."""
-    tree = classification.DecisionTreeClassifier(
-        impurity="entropy", minInstancesPerNode=2, maxBins=256, seed=DEFAULT_SEED
-    )
-    estimator = recipes.with_text_attributes(tree, numeric=["features"], nominal=["country"])
-    return _held_out(estimator, _points(spark, data_dir, "clicked", "country"), model_dir)
+    tree = classification.DecisionTreeClassifier(impurity="entropy", minInstancesPerNode=2, seed=DEFAULT_SEED)
+    points = _points(spark, data_dir, "clicked", "country")
+    return _held_out(recipes.with_text_attributes(tree, points, ["features"], ["country"]), points, model_dir)
 
 
 def forest_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None, trees: int = 20) -> DataFrame:
@@ -205,6 +263,31 @@ def linear_regression(spark: SparkSession, data_dir: str, model_dir: str | None
     return predicted.withColumn("residual", F.col("label") - F.col("prediction"))
 
 
+def linear_model_summary(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    regularization: float = 0.3,
+    elastic_net: float = 0.8,
+    iterations: int = 10,
+) -> DataFrame:
+    """Fit an elastic-net linear model of amounts on all points, and report its coefficients, RMSE and R2.
+
+    The table ``residuals`` gets every point's, and ``objective`` the value at the start and after each iteration.
+    """
+    points, folder = _points(spark, data_dir, "amount"), output_folder(spark, output_dir)
+    estimator = regression.LinearRegression(maxIter=iterations, regParam=regularization, elasticNetParam=elastic_net)
+    model = training.fit(estimator, points)
+    history = list(enumerate(model.summary.objectiveHistory))
+    write_table(literal_table(spark, history, "iteration int, objective double"), f"{folder}/objective")
+    residual = (F.col("label") - F.col("prediction")).alias("residual")
+    residuals = write_table(model.transform(points).select("point_id", "label", residual), f"{folder}/residuals")
+    mse = F.avg(F.col("residual") * F.col("residual"))
+    errors = residuals.agg(F.count("*"), F.sqrt(mse), 1 - F.try_divide(mse, F.var_pop("label"))).toDF("n", "rmse", "r2")
+    coefficients = F.posexplode(F.lit(model.coefficients.toArray().tolist())).alias("slot", "coefficient")
+    return errors.select(coefficients, F.lit(model.intercept).alias("intercept"), *errors.columns)
+
+
 def linear_regression_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare twelve settings of the linear model of amounts by their RMSE on one validation split."""
     linear = regression.LinearRegression()
@@ -231,59 +314,130 @@ def boosted_regressor(spark: SparkSession, data_dir: str, model_dir: str | None
     return _held_out(recipes.with_categorical_slots(boosted), _points(spark, data_dir, "amount"), model_dir)
 
 
-def isotonic_regression(spark: SparkSession, data_dir: str, slot: int = 6, increasing: bool = True) -> DataFrame:
+def _amounts_over(spark: SparkSession, data_dir: str, slot: int) -> DataFrame:
+    points = complete_points(spark, data_dir, "amount")
+    return points.select("point_id", F.get("features", slot).alias("x"), F.col("amount").alias("label"))
+
+
+def isotonic_regression(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, slot: int = 6, increasing: bool = True
+) -> DataFrame:
     """Predict amounts by a monotone curve over one feature ``x``."""
-    points = complete_points(spark, data_dir, "amount").select(
-        "point_id", F.get("features", slot).alias("x"), F.col("amount").alias("label")
-    )
-    train, test = train_test_split(points, "point_id", training.TRAIN_SHARE)
-    return fit_monotone(train, "x", increasing).transform(test)
+    train, test = train_test_split(_amounts_over(spark, data_dir, slot), "point_id", training.TRAIN_SHARE)
+    model = fit_monotone(train, "x", increasing)
+    if model_dir:
+        model.save(model_dir)
+    return model.transform(test)
+
+
+def isotonic_saved_model(spark: SparkSession, data_dir: str, model_dir: str | None = None, slot: int = 6) -> DataFrame:
+    """Fit a rising curve of amounts over one feature, save and load it, and predict all points with the loaded one.
+
+    Points whose id ends in 6 to 9 are held out, and give the ``test_mse``. Without others there is no prediction.
+    """
+    points = _amounts_over(spark, data_dir, slot).withColumn("held_out", _id_ends_from(6))
+    if (train := points.where(~F.col("held_out"))).isEmpty():
+        predicted = points.withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        model = training.save_and_reload(fit_monotone(train, "x"), model_dir or f"{scratch_folder(spark)}/model")
+        predicted = model.transform(points)
+    test_mse = predicted.where("held_out").agg(F.avg((F.col("prediction") - F.col("label")) ** 2)).scalar()
+    return predicted.withColumn("test_mse", test_mse).withColumnRenamed("label", "amount")
+
+
+def task_duration_survival(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, quantiles: Sequence[float] = QUANTILES
+) -> DataFrame:
+    """Predict quantiles of the hours that user tasks take from their name, counting open tasks as unfinished.
 
+    Tasks of zero or negative length are set aside in the table ``tasks``.
+    """
+    tasks = _timed_tasks(spark, data_dir, output_folder(spark, output_dir)).drop("version", "hour")
+    train, test = train_test_split(tasks, "task_id", training.TRAIN_SHARE)
+    scored = DurationModel.fit(train, "activity_name", quantiles=quantiles).predict(test)
+    return training.plain_columns(scored, *tasks.columns, "prediction", "quantiles")
 
-def task_duration_survival(spark: SparkSession, data_dir: str, quantiles: Sequence[float] = (0.3, 0.6)) -> DataFrame:
-    """Predict quantiles of the hours that user tasks take from their name, counting open tasks as unfinished."""
-    tasks = with_observed_hours(user_tasks(read_table(spark, data_dir, "activities")))
-    examples = tasks.select("task_id", "activity_name", "hours", "ended")
-    _, scored = training.hold_out(duration_model(["activity_name"], quantiles), examples, "task_id")
-    return training.plain_columns(scored, *examples.columns, "prediction", "quantiles")
+
+def survival_model_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit the durations of all user tasks on their name, version and starting hour, and report the parameters.
+
+    The table ``quantiles`` gets every task's. Tasks of zero or negative length are set aside in the table ``tasks``.
+    """
+    folder = output_folder(spark, output_dir)
+    if (tasks := _timed_tasks(spark, data_dir, folder)).isEmpty():
+        return empty_table(spark, SURVIVAL_SUMMARY)
+    model = DurationModel.fit(tasks, "activity_name", ["version", "hour"])
+    training.plain_columns(model.predict(tasks), "task_id", "quantiles").write.parquet(f"{folder}/quantiles")
+    return model.describe()
 
 
 def message_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each tenant's messages per day, and forecast every following day by a linear model fitted on all days."""
-    messages = read_table(spark, data_dir, "messages")
-    daily = group_count(messages, "tenant_id", F.to_date("created_at").alias("day"), name="messages")
+    daily = daily_counts(read_table(spark, data_dir, "messages"), ["tenant_id"], "created_at", "messages")
     return forecast_from_previous(daily, ["tenant_id"], "day", "messages")
 
 
-def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 3, runs: int = 2) -> DataFrame:
-    """Assign every point to one of ``k`` clusters, with that cluster's centre and the squared distance to it."""
-    points = _points(spark, data_dir, slots=SEGMENT_SLOTS)
+def kmeans_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 3,
+    runs: int = 2,
+    slots: Sequence[int] | None = None,
+    standardize: bool = True,
+) -> DataFrame:
+    """Assign every point to one of ``k`` clusters, with that cluster's centre and the squared distance to it.
+
+    By default all slots count, and centres and distances are in standard deviations from the mean.
+    """
+    points = _cluster_points(spark, data_dir, slots, standardize).drop("segment")
     return with_centres(best_kmeans(points, k, runs), points).drop("features")
 
 
-def bisecting_kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+def bisecting_kmeans_clusters(
+    spark: SparkSession, data_dir: str, k: int = 4, slots: Sequence[int] | None = None, standardize: bool = True
+) -> DataFrame:
     """Like `kmeans_clusters`, but the clusters come from splitting the points in two again and again."""
-    points = _points(spark, data_dir, slots=SEGMENT_SLOTS)
+    points = _cluster_points(spark, data_dir, slots, standardize).drop("segment")
     model = training.fit(BisectingKMeans(k=k, maxIter=10, seed=DEFAULT_SEED), points)
     return with_centres(model, points).drop("features")
 
 
-def mixture_classes_to_clusters(spark: SparkSession, data_dir: str, k: int | None = 3) -> DataFrame:
+def mixture_classes_to_clusters(
+    spark: SparkSession, data_dir: str, k: int | None = 3, slots: Sequence[int] | None = None, standardize: bool = True
+) -> DataFrame:
     """Cluster the points by a Gaussian mixture that never sees their segment, then match clusters to segments."""
-    points = _points(spark, data_dir, None, "segment", slots=SEGMENT_SLOTS)
+    points = _cluster_points(spark, data_dir, slots, standardize)
     clustered = fit_mixture(points.drop("segment"), k).transform(points)
     return match_classes(clustered.withColumnRenamed("prediction", "cluster"), "cluster", "segment")
 
 
-def article_topics(spark: SparkSession, data_dir: str, k: int = 10, optimizer: str = "online") -> DataFrame:
-    """Find the topics of all articles, and give each article its mixture, its main topic and that topic's terms."""
-    articles = read_table(spark, data_dir, "articles", spread=True).dropna(subset="content")
-    documents = articles.select("article_id", without_stop_words(standard_tokens("content")).alias("tokens"))
-    topics = Topics.fit(documents, k, max_document_share=0.15, optimizer=optimizer)
+def article_topics(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 10,
+    optimizer: str = "online",
+    min_documents: int = 1,
+    max_document_share: float = 1.0,
+) -> DataFrame:
+    """Find the topics of all articles, and give each article its mixture, its main topic and that topic's terms.
+
+    All three are null for an article without any term.
+    """
+    documents = _article_words(spark, data_dir)
+    filters = {"min_documents": min_documents, "max_document_share": max_document_share}
+    topics = Topics.fit(documents, "article_id", k, optimizer=optimizer, **filters)
     mixed = topics.mixtures(documents).withColumn("topic", argmax("mixture"))
     return mixed.join(topics.top_terms(), "topic", "left").select("article_id", "mixture", "topic", "terms")
 
 
+def topic_term_weights(spark: SparkSession, data_dir: str, k: int = 10, optimizer: str = "online") -> DataFrame:
+    """The weight of every term in every topic of the articles, with the model's log-likelihood and log-perplexity."""
+    documents = _article_words(spark, data_dir)
+    topics = Topics.fit(documents, "article_id", k, optimizer=optimizer)
+    likelihood, perplexity = map(F.lit, topics.quality(documents))
+    return topics.term_weights().withColumns({"log_likelihood": likelihood, "log_perplexity": perplexity})
+
+
 def rating_predictions(spark: SparkSession, data_dir: str, model_dir: str | None = None, rank: int = 10) -> DataFrame:
     """Factorise 80% of the ratings, and predict the others whose user and item the model has seen."""
     ratings = materialize(current_ratings(read_table(spark, data_dir, "ratings")))

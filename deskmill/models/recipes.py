@@ -23,9 +23,16 @@ def with_categorical_slots(trees: Estimator, max_categories: int = 4) -> Pipelin
     return Pipeline(stages=[indexer, trees.setFeaturesCol("indexed")])
 
 
-def with_text_attributes(trees: Estimator, numeric: Sequence[str], nominal: Sequence[str]) -> Pipeline:
-    """A tree model over numeric and text columns. Null and unseen texts form a category of their own."""
+def with_text_attributes(
+    trees: Estimator, examples: DataFrame, numeric: Sequence[str], nominal: Sequence[str]
+) -> Pipeline:
+    """A tree model over numeric and text columns. Null and unseen texts form a category of their own.
+
+    A tree needs a bin per category, so it gets as many as the ``examples`` have.
+    """
     codes = [f"{name}_code" for name in nominal]
+    bins = examples.agg(F.lit(trees.getMaxBins()), *(F.count_distinct(name) + 1 for name in nominal)).first()
+    trees.setMaxBins(max(bins))
     return Pipeline(
         stages=[
             StringIndexer(inputCols=list(nominal), outputCols=codes, handleInvalid="keep"),

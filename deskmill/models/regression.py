@@ -1,61 +1,35 @@
-"""Regressions whose examples have to be shaped first: monotone curves, durations and time series."""
+"""Regressions whose examples have to be shaped first: monotone curves and time series."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import FeatureHasher, QuantileDiscretizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import (
-    AFTSurvivalRegression,
-    IsotonicRegression,
-    IsotonicRegressionModel,
-    LinearRegression,
-    Regressor,
-)
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel, LinearRegression, Regressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmill.functions.times import millis_between
-from deskmill.models.training import fit
+from deskmill.models.training import fit, laid_out
 from deskmill.operators.joins import lookup
 from deskmill.plans.workspace import materialize
 
-MILLIS_PER_HOUR = 3_600_000
 
+def fit_monotone(examples: DataFrame, x: str, increasing: bool = True) -> IsotonicRegressionModel:
+    """The exact least-squares monotone curve of ``label`` over the number ``x``.
 
-def fit_monotone(examples: DataFrame, x: str, increasing: bool = True, knots: int = 1000) -> IsotonicRegressionModel:
-    """The monotone curve of ``label`` over the number ``x``.
-
-    Spark's isotonic regression finishes on one machine with up to one point per distinct ``x``. So the
-    examples are first averaged within ``knots`` quantile bins, each weighted by its size.
+    Examples with equal ``x`` become one weighted point, so a frequent value is no burden. Spark then pools
+    violators within ranges of ``x``, and only the steps that remain, which are the model, come together.
     """
-    bins = QuantileDiscretizer(inputCol=x, outputCol="bin", numBuckets=knots, relativeError=0.1 / knots)
-    means = (
-        bins.fit(examples)
-        .transform(examples)
-        .groupBy("bin")
-        .agg(F.avg(x).alias(x), F.avg("label").alias("label"), F.count("*").alias("weight"))
-    )
-    return fit(IsotonicRegression(featuresCol=x, weightCol="weight", isotonic=increasing), means)
-
-
-def with_observed_hours(tasks: DataFrame) -> DataFrame:
-    """Tasks with the positive ``hours`` they have taken, and ``ended``. Open ones count until the newest time seen."""
-    now = tasks.agg(F.max(F.greatest("start_time", "end_time"))).scalar()
-    hours = millis_between("start_time", F.coalesce("end_time", now)) / MILLIS_PER_HOUR
-    timed = tasks.withColumns({"hours": hours, "ended": F.col("end_time").isNotNull().cast("double")})
-    return timed.where(F.col("hours") > 0)
+    points = examples.groupBy(x).agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+    return fit(IsotonicRegression(featuresCol=x, weightCol="weight", isotonic=increasing), laid_out(points, x))
 
 
-def duration_model(attributes: Sequence[str], quantiles: Sequence[float] = (0.3, 0.6), buckets: int = 64) -> Pipeline:
-    """An accelerated failure time model of ``hours`` over hashed attributes, for which open tasks count too."""
-    survival = AFTSurvivalRegression(
-        labelCol="hours", censorCol="ended", quantileProbabilities=list(quantiles), quantilesCol="quantiles"
-    )
-    hashing = FeatureHasher(inputCols=list(attributes), outputCol="features", numFeatures=buckets)
-    return Pipeline(stages=[hashing, survival])
+def daily_counts(events: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
+    """The events per key and ``day``, for every day from the table's first to its last. A quiet day counts 0."""
+    counted = materialize(events.groupBy(*keys, F.to_date(time).alias("day")).agg(F.count("*").alias(name)))
+    days = counted.agg(F.sequence(F.min("day"), F.max("day"))).scalar()
+    calendar = counted.select(*keys).distinct().withColumn("_days", days).select(*keys, F.explode("_days"), F.lit(0))
+    return counted.union(calendar).groupBy(*keys, "day").agg(F.sum(name).alias(name))
 
 
 def forecast_from_previous(

@@ -10,8 +10,14 @@ FROM (
     FROM {COMPLETE_POINTS})"""
 
 MESSAGE_VOLUME_FORECAST = """
-WITH daily AS (
-    SELECT tenant_id, created_at::DATE AS day, count(*) AS messages FROM messages GROUP BY ALL
+WITH days AS (
+    SELECT unnest(generate_series(min(created_at)::DATE, max(created_at)::DATE, INTERVAL 1 DAY))::DATE AS day
+    FROM messages
+), daily AS (
+    SELECT t.tenant_id, day, count(message_id) AS messages
+    FROM (SELECT DISTINCT tenant_id FROM messages) t CROSS JOIN days
+    LEFT JOIN messages m ON m.tenant_id IS NOT DISTINCT FROM t.tenant_id AND m.created_at::DATE = day
+    GROUP BY ALL
 ), line AS (
     SELECT regr_slope(b.messages, a.messages) AS slope, regr_intercept(b.messages, a.messages) AS intercept
     FROM daily a JOIN daily b ON a.tenant_id IS NOT DISTINCT FROM b.tenant_id AND b.day = a.day + 1

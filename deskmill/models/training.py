@@ -18,7 +18,7 @@ from deskmill.functions.text import split_lines
 from deskmill.operators.sampling import DEFAULT_SEED, train_test_split
 from deskmill.plans.execution import cached
 from deskmill.plans.workspace import enable_checkpoints
-from deskmill.session import in_copied_session
+from deskmill.session import in_copied_session, task_count
 from deskmill.sources.tables import literal_table
 
 TRAIN_SHARE = 0.7
@@ -42,6 +42,15 @@ class Search(NamedTuple):
     trials: DataFrame
 
 
+def laid_out(examples: DataFrame, key: str) -> DataFrame:
+    """The examples dealt to the session's partitions by their key, and sorted by it.
+
+    Seeded fits draw their random numbers per partition and row. So they give the same model however the rows were
+    stored, and again when a partition is recomputed.
+    """
+    return examples.repartition(task_count(examples.sparkSession), key).sortWithinPartitions(key)
+
+
 def fit(estimator: Estimator, examples: DataFrame, *overrides: Settings) -> Model:
     """Fit on examples that stay cached meanwhile. Later ``overrides`` of parameters win over earlier ones."""
     enable_checkpoints(examples.sparkSession)
@@ -120,8 +129,7 @@ def validate_on_split(
         parallelism=FITS_AT_ONCE,
         seed=DEFAULT_SEED,
     )
-    # The split draws random numbers row by row, so a recomputed partition must come in the same order.
-    result = fit(validator, examples.sortWithinPartitions(key))
+    result = fit(validator, laid_out(examples, key))
     return Search(result.bestModel, _trials(examples.sparkSession, points, result.validationMetrics, evaluator))
 
 

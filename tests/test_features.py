@@ -119,12 +119,16 @@ def test_words_that_occur_together_get_similar_vectors(spark):
     chance = random.Random(2)
     themes = [[f"{theme}{n}" for n in range(6)] for theme in "xyz"]
     texts = [" ".join(chance.choices(themes[n % 3], k=12)) for n in range(1500)]
-    model = text.fit_word_vectors(documents(spark, *texts, "rare " * 9), size=8, max_words=18)
+    model = text.fit_word_vectors(documents(spark, *texts, "rare " * 9), size=8, min_count=10)
     assert model.getVectors().count() == 18
     for theme in themes:
         assert {word for word, _ in model.findSynonymsArray(theme[0], 5)} == set(theme[1:])
 
 
+def test_word_vectors_keep_every_word_unless_asked_otherwise(spark):
+    assert text.fit_word_vectors(documents(spark, "a a a a a a b", "once"), size=2).getVectors().count() == 3
+
+
 def test_every_article_gets_a_word_vector(spark, examples):
     embedded = np.array([row.vector for row in queries.article_word_vectors(spark, examples).collect()])
     assert embedded.shape == (sum(row["content"] is not None for row in python_rows(examples, "articles")), 16)

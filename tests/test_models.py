@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 
 from deskmill.features.points import complete_points
 from deskmill.models import queries, recipes, training
-from deskmill.models.clustering import Topics, fit_mixture
+from deskmill.models.clustering import fit_mixture
 from deskmill.models.margin import MarginClassifier
 from deskmill.models.recommendation import PAIR, Recommender
-from deskmill.models.regression import duration_model
+from deskmill.models.survival import DurationModel
+from deskmill.models.topics import Topics
 from tests.support import assert_scalable_plan, python_rows, rows_of, table
 
+# The continuous slots in which the segments differ.
+SEGMENT_SLOTS = (2, 3, 4, 5)
+ON_SEGMENT_SLOTS = {"slots": SEGMENT_SLOTS, "standardize": False}
+
 
 def blobs(spark, centres, size=150):
     chance = random.Random(3)
@@ -76,7 +81,7 @@ def test_the_click_model_is_sparse_and_its_loss_falls(spark, examples):
 def test_held_out_reports(spark, examples):
     assert queries.logistic_holdout_auc(spark, examples).first().auc_roc > 0.9
     assert queries.one_vs_rest_report(spark, examples).where("scope = 'weighted'").first().f1 > 0.9
-    assert queries.mixture_classes_to_clusters(spark, examples).first().error_rate < 0.1
+    assert queries.mixture_classes_to_clusters(spark, examples, **ON_SEGMENT_SLOTS).first().error_rate < 0.1
 
 
 def test_one_vs_rest_predictions_equal_sparks_own(spark):
@@ -125,8 +130,8 @@ def test_unfinished_tasks_lengthen_the_expected_duration(spark):
     rows = table(
         spark, [(name, min(h, 10), float(h < 10)) for name, h in hours], "name string, hours double, ended double"
     )
-    model = training.fit(duration_model(["name"]), rows.coalesce(2))
-    expected = dict(rows_of(model.transform(rows).select("name", "prediction").distinct()))
+    model = DurationModel.fit(rows.coalesce(2), "name")
+    expected = dict(rows_of(model.predict(rows).select("name", "prediction").distinct()))
     assert expected == pytest.approx({"quick": 2, "slow": 20}, rel=0.2)
 
 
@@ -138,10 +143,20 @@ def test_duration_quantiles_are_ordered_and_cover_their_share(spark, examples):
 
 @pytest.mark.parametrize(("query", "k"), [(queries.kmeans_clusters, 3), (queries.bisecting_kmeans_clusters, 4)])
 def test_clusters_recover_the_segments(spark, examples, query, k):
-    rows = query(spark, examples).join(complete_points(spark, examples, "segment"), "point_id").collect()
+    clustered = query(spark, examples, **ON_SEGMENT_SLOTS)
+    rows = clustered.join(complete_points(spark, examples, "segment"), "point_id").collect()
     majorities = [Counter(row.segment for row in rows if row.cluster == cluster).most_common(1) for cluster in range(k)]
     assert sum(size for [(_, size)] in majorities) > 0.9 * len(rows)
-    offsets = np.array([np.take(row.features, queries.SEGMENT_SLOTS) - row.centre for row in rows])
+    offsets = np.array([np.take(row.features, SEGMENT_SLOTS) - row.centre for row in rows])
+    assert [row.squared_distance for row in rows] == pytest.approx((offsets**2).sum(axis=1))
+
+
+@pytest.mark.parametrize("query", [queries.kmeans_clusters, queries.bisecting_kmeans_clusters])
+def test_clusters_use_all_slots_standardised_by_default(spark, planted_dir, query):
+    rows = query(spark, planted_dir).join(complete_points(spark, planted_dir), "point_id").collect()
+    features = np.array([row.features for row in rows])
+    standard = (features - features.mean(axis=0)) / np.maximum(features.std(axis=0, ddof=1), 1e-9)
+    offsets = standard - [row.centre for row in rows]
     assert [row.squared_distance for row in rows] == pytest.approx((offsets**2).sum(axis=1))
 
 
@@ -152,9 +167,9 @@ def test_the_mixture_finds_its_number_of_components(spark):
 @pytest.mark.parametrize("optimizer", ["online", "em"])
 def test_topics_separate_two_vocabularies(spark, optimizer):
     chance = random.Random(7)
-    texts = [([f"{'xy'[n % 2]}{chance.randrange(5)}" for _ in range(20)],) for n in range(60)]
-    documents = table(spark, texts, "tokens array<string>").coalesce(2)
-    topics = Topics.fit(documents, k=2, max_iterations=20, optimizer=optimizer)
+    texts = [(n, [f"{'xy'[n % 2]}{chance.randrange(5)}" for _ in range(20)]) for n in range(60)]
+    documents = table(spark, texts, "id int, tokens array<string>").coalesce(2)
+    topics = Topics.fit(documents, "id", k=2, max_iterations=20, optimizer=optimizer)
     assert sorted("".join(term[0] for term in row.terms) for row in topics.top_terms().collect()) == ["xxx", "yyy"]
     likelihood, perplexity = topics.quality(documents)
     assert likelihood < 0 < perplexity
@@ -163,8 +178,10 @@ def test_topics_separate_two_vocabularies(spark, optimizer):
 def test_every_article_gets_a_topic_mixture(spark, examples):
     rows = queries.article_topics(spark, examples).collect()
     assert len(rows) == sum(row["content"] is not None for row in python_rows(examples, "articles"))
-    assert {round(sum(row.mixture), 6) for row in rows} <= {0.0, 1.0}
-    assert len({row.topic for row in rows}) > 3
+    assert {round(sum(row.mixture), 6) for row in rows if row.topic is not None} == {1.0}
+    assert len({row.topic for row in rows} - {None}) > 3
+    empty = {row["article_id"] for row in python_rows(examples, "articles") if row["content"] == ""}
+    assert {row[1:] for row in rows if row.article_id in empty} == {(None, None, None)}
 
 
 def test_predicted_ratings_beat_the_mean(spark, examples):
@@ -179,19 +196,30 @@ def test_every_user_gets_ten_items(spark, examples):
     assert rows_of(lists, "user_id", "rank") == [(user, rank) for user in sorted(users) for rank in range(1, 11)]
 
 
-@pytest.mark.parametrize("values_per_broadcast", [1000, 21])
-def test_recommendations_are_exact_for_any_number_of_shelves(spark, values_per_broadcast):
+@pytest.mark.parametrize("items_per_shelf", [1000, 7, 3])
+def test_recommendations_are_exact_for_any_number_of_shelves(spark, items_per_shelf):
     tastes, traits = (
         np.random.default_rng(seed).normal(size=(rows, 3)).astype("f") for seed, rows in ((1, 9), (2, 23))
     )
     users = table(spark, enumerate(tastes.tolist()), "user_id bigint, factors array<float>")
     catalogue = [(2**40 + code, code, factors) for code, factors in enumerate(traits.tolist())]
     items = table(spark, catalogue, "item_id bigint, code int, factors array<float>")
-    best = Recommender(users, items, centre=3.0).recommend(4, values_per_broadcast)
+    best = Recommender(users, items, centre=3.0).recommend(4, items_per_shelf)
     expected = np.argsort(-tastes @ traits.T, axis=1)[:, :4] + 2**40
     assert [item for _, _, item in rows_of(best, "user_id", "rank", "item_id")] == expected.ravel().tolist()
 
 
+def test_skipping_items_by_their_norm_changes_nothing_even_in_ties(spark):
+    chance = np.random.default_rng(4)
+    tastes = np.vstack([chance.integers(-3, 4, (40, 3)), [0, 0, 0]]).astype("f")
+    traits = (chance.integers(-2, 3, (900, 3)) * chance.choice([1, 1, 1, 8], (900, 1))).astype("f")
+    users = table(spark, enumerate(tastes.tolist()), "user_id bigint, factors array<float>")
+    items = table(spark, enumerate(traits.tolist()), "item_id bigint, factors array<float>")
+    best = Recommender(users, items, centre=0.0).recommend(5, items_per_shelf=300)
+    expected = np.argsort(-tastes @ traits.T, axis=1, kind="stable")[:, :5]
+    assert [item for _, _, item in rows_of(best, "user_id", "rank", "item_id")] == expected.ravel().tolist()
+
+
 def test_factors_can_be_written_as_text(spark, tmp_path):
     users, items = (table(spark, [(7, [0.5, -1.0])], f"{key} bigint, factors array<float>") for key in PAIR)
     Recommender(users, items, centre=0.0).write_factors_as_text(str(tmp_path))
@@ -207,6 +235,6 @@ def test_recommended_items_are_liked_far_more_often_than_random_ones(spark, exam
 
 
 def test_tree_rules_split_on_the_slots_that_carry_the_segment(spark, examples):
-    rules = [rule.strip() for _, rule in rows_of(queries.tree_rules(spark, examples, depth=2))]
-    assert rules[0].startswith(tuple(f"If (feature {slot} <=" for slot in queries.SEGMENT_SLOTS))
+    rules = [rule.strip() for _, rule, _ in rows_of(queries.tree_rules(spark, examples, depth=2))]
+    assert rules[0].startswith(tuple(f"If (feature {slot} <=" for slot in SEGMENT_SLOTS))
     assert {f"Predict: {segment}.0" for segment in range(3)} <= set(rules)
