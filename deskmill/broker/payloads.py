@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions.columns import first_match
-from deskmill.functions.json_values import parse_object
+from deskmill.functions.json_values import object_members
 from deskmill.operators.json_fields import STRICT_STRING, Field, with_json_fields
 from deskmill.plans.execution import with_column_once
 
@@ -80,7 +80,7 @@ def normalize_logs(records: DataFrame) -> DataFrame:
 
 def explode_calls(records: DataFrame) -> DataFrame:
     """One row per complete call of a batch ``{name: {method, path, body}}``; the last of equal names wins."""
-    last_first = F.reverse(F.map_entries(parse_object("body", "map<string, string>")))
+    last_first = F.reverse(object_members("body"))
     batches = with_column_once(records, "calls", last_first).withColumn("names", F.col("calls.key"))
     winners = F.filter("calls", lambda call, place: F.array_position("names", call["key"]) == place + 1)
     calls = with_json_fields(batches.select("record_id", F.inline(winners)), "value", CALL_FIELDS)

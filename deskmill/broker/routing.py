@@ -5,39 +5,53 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmill.functions.columns import translate_values
+from deskmill.functions.columns import first_match, translate_values
 from deskmill.operators.joins import lookup
 from deskmill.operators.relational import group_count
 
 # What the wildcards of a topic binding match in a key whose words each follow a dot.
 WILDCARDS = {"*": r"\.[^.]*+", "#": r"(?:\..*)?"}
+# What a cue begins with: every routing key has the first, and the others are followed by the key or one of its words.
+ANY_KEY, WHOLE_KEY, WORD = "any", "key:", "word:"
 
 
 def route_records(records: DataFrame, bindings: DataFrame) -> DataFrame:
     """One row per record and queue that gets it, with the number of matching ``bindings``.
 
-    Bindings are tested against each distinct routing key rather than each record, and the records then
-    find their queues by an equi-join.
+    Every binding is filed under one cue that all its routing keys have, and every distinct routing key looks up its
+    few cues by an equi-join. So the work grows with keys plus bindings, and only wildcard bindings that share a word
+    with a key are tested against it. The records then find their queues by their key.
     """
     address = ["exchange_name", "routing_key"]
     addressed = records.where(F.col("exchange_name").isNotNull()).select(
         "record_id", "exchange_name", F.coalesce("routing_key", F.lit("")).alias("routing_key")
     )
-    rules = bindings.withColumn("pattern", _topic_pattern(F.col("binding_key")))
-    matches = translate_values(
-        F.col("exchange_type"),
-        {
-            "fanout": True,
-            "direct": F.col("binding_key") == F.col("routing_key"),
-            "topic": F.regexp_like(_dotted(F.col("routing_key")), "pattern"),
-        },
-    )
-    matched = addressed.select(*address).distinct().join(rules, "exchange_name").where(matches)
+    key = F.col("routing_key")
+    word_cues = F.transform(F.array_distinct(F.split(key, r"\.")), lambda word: F.concat(F.lit(WORD), word))
+    cues = F.concat(F.array(F.lit(ANY_KEY), F.concat(F.lit(WHOLE_KEY), key)), word_cues)
+    cued = addressed.select(*address).distinct().withColumn("cue", F.explode(cues))
+    candidates = lookup(cued, _filed(bindings), ["exchange_name", "cue"], "inner")
+    matched = candidates.where(F.col("pattern").isNull() | F.regexp_like(_dotted(key), "pattern"))
     routes = group_count(matched, *address, "queue_name", name="bindings")
     routed = lookup(addressed.distinct(), routes, address, "inner")
     return routed.select("record_id", "queue_name", "exchange_name", F.col("bindings").cast("int"))
 
 
+def _filed(bindings: DataFrame) -> DataFrame:
+    """Each binding's ``cue``, and a ``pattern`` if it has wildcards. Its cue is then its least used literal word."""
+    kind, key = F.col("exchange_type"), F.col("binding_key")
+    words, wildcards = F.split(key, r"\."), F.lit(list(WILDCARDS))
+    is_wild = (kind == "topic") & F.arrays_overlap(words, wildcards)
+    cue = first_match([(kind == "fanout", ANY_KEY), (kind.isin("direct", "topic"), F.concat(F.lit(WHOLE_KEY), key))])
+    plain = bindings.where(~is_wild).select("exchange_name", "queue_name", cue.alias("cue"))
+
+    literals = bindings.where(is_wild).withColumn("word", F.explode_outer(F.array_except(words, wildcards)))
+    used = lookup(literals, group_count(literals, "exchange_name", "word"), ["exchange_name", "word"])
+    rarest = F.coalesce(F.concat(F.lit(WORD), F.min(F.struct("n", "word"))["word"]), F.lit(ANY_KEY))
+    wild = used.groupBy("exchange_name", "queue_name", "binding_key").agg(rarest.alias("cue"))
+    return plain.unionByName(wild.withColumn("pattern", _topic_pattern(key)).drop(key), allowMissingColumns=True)
+
+
 def _dotted(key: Column) -> Column:
     """The key with a dot before every word. The empty key has no words."""
     return F.when(key == "", "").otherwise(F.concat(F.lit("."), key))

@@ -21,6 +21,8 @@ from deskmill.streaming.batches import StreamTarget
 RECORD_SCHEMA = SCHEMAS["queue_records"]
 RECORDS = "records"
 REJECTED = "rejected"
+# Kafka numbers its records per topic, so an id alone does not identify one.
+RECORD_KEY = ["topic", "record_id"]
 
 
 def subscribe(
@@ -108,14 +110,14 @@ def publish(records: DataFrame, output_dir: str, partitions: int = 8) -> Checked
 
     def append_to_log() -> None:
         recent = log.where(F.col("record_id") >= records.agg(F.min("record_id")).scalar())
-        fresh = materialize(keyed.where(is_publishable()).distinct().join(recent, "record_id", "left_anti"))
+        fresh = materialize(keyed.where(is_publishable()).distinct().join(recent, RECORD_KEY, "left_anti"))
         ends = log.groupBy(*place).agg((F.max("offset_no") + 1).alias("_end"))
         numbered = lookup(with_positions(fresh, ["record_id"], place, "offset_no", start=0), ends, place)
         appended = numbered.withColumn("offset_no", F.col("offset_no") + F.coalesce("_end", F.lit(0))).drop("_end")
         appended.sortWithinPartitions(*place, "offset_no").write.mode("append").partitionBy(*place).parquet(log_path)
 
     def set_aside() -> DataFrame:
-        return append_new_rows(records.where(~is_publishable()).distinct(), f"{output_dir}/{REJECTED}", "record_id")
+        return append_new_rows(records.where(~is_publishable()).distinct(), f"{output_dir}/{REJECTED}", *RECORD_KEY)
 
     _, rejected = run_together(spark, append_to_log, set_aside)
     return Checked(read_or_empty(spark, log_path, schema).select(*schema.names), rejected)

@@ -48,6 +48,22 @@ def is_object(text: ColumnOrName) -> Column:
     return parse_object(text, text_fields("_")).isNotNull()
 
 
+def object_members(text: ColumnOrName) -> Column:
+    """The (``key``, ``value``) of all members of a JSON object. ``value`` is JSON text for an object, else null.
+
+    Read as text, a member that is a string of JSON looks like one that is an object. So the shapes are taken from a
+    copy in which all strings are empty.
+    """
+    emptied = F.regexp_replace(as_column(text), r'(?s)"(?:[^"\\]++|\\.)*+"', '""')
+    members, shapes = (F.map_entries(parse_object(version, "map<string, string>")) for version in (text, emptied))
+
+    def typed(member: Column, shape: Column) -> Column:
+        value = F.when(shape["value"].startswith("{"), member["value"])
+        return F.struct(member["key"].alias("key"), value.alias("value"))
+
+    return F.zip_with(members, shapes, typed)
+
+
 def string_value(value: Column) -> Column:
     """The text of a ``variant`` that is a JSON string; null for numbers, objects and the like."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

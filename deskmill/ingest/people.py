@@ -53,7 +53,7 @@ def select_age_group(
 
 def people_with_addresses(strings: DataFrame, column: str = "line") -> DataFrame:
     """Name, age, city, state and a caption from JSON strings, whose nested schema is inferred."""
-    people = infer_json_table(strings, column, scalars_as_text=True).accepted
+    people = infer_json_table(strings, column, scalars_as_text=True, nested=["address"]).accepted
     return people.select(
         nested_text(people, "name").alias("name"),
         whole_number(nested_text(people, "age")).alias("age"),

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,38 +22,42 @@ from deskmill.sources.tables import Checked
 EXACT_NAMES = {"spark.sql.caseSensitive": "true", "spark.sql.variant.allowDuplicateKeys": "true"}
 
 
-def infer_json_table(strings: DataFrame, column: str = "line", scalars_as_text: bool = False) -> Checked:
+def infer_json_table(
+    strings: DataFrame, column: str = "line", scalars_as_text: bool = False, nested: Sequence[str] = ()
+) -> Checked:
     """A row per string that is a complete object. The others are rejected and do not shape the schema.
 
     ``scalars_as_text`` infers only the structure. One stray value then cannot change a field's type,
-    and the caller converts the fields that it needs.
+    and the caller converts the fields that it needs. A field of mixed types is text, unless it is one of
+    the ``nested`` ones: those take their type from the objects in them, and are null in the other rows.
     """
-    schema = _readable(_inferred_type(strings.where(is_object(column)), column), scalars_as_text)
+    schema = _readable(_inferred_type(strings.where(is_object(column)), column, nested), scalars_as_text)
     parsed = parse_object(column, f"struct<{schema.toDDL()}>").cast(_unambiguous(schema))
     objects = with_column_once(strings, "_json", parsed).where(F.col("_json").isNotNull())
     return Checked(objects.select("_json.*"), strings.where(~is_object(column)))
 
 
 def nested_text(table: DataFrame, path: str) -> Column:
-    """The text at a dotted path of an inferred table; null where a step is absent from the row or the schema.
-
-    A field that holds objects in some rows and scalars in others is inferred as JSON text, and the
-    rest of the path is then followed inside that text.
-    """
-    steps = path.split(".")
+    """The text at a dotted path of an inferred table; null where a step is absent from the row or the schema."""
     value, data_type = F.struct("*"), table.schema
-    for depth, step in enumerate(steps):
-        if isinstance(data_type, StringType):
-            return F.get_json_object(value, "$." + ".".join(steps[depth:]))
+    for step in path.split("."):
         if not isinstance(data_type, StructType) or step not in data_type.names:
             return F.lit(None).cast("string")
         value, data_type = value[step], data_type[step].dataType
     return value.cast("string")
 
 
-def _inferred_type(objects: DataFrame, column: str) -> StructType:
-    merged = F.schema_of_variant_agg(F.try_parse_json(column))
-    described = in_copied_session(objects, EXACT_NAMES).agg(merged).first()[0]
+def _inferred_type(objects: DataFrame, column: str, nested: Sequence[str]) -> StructType:
+    parsed = F.try_parse_json(column)
+    members = (F.try_variant_get(parsed, f"$['{name}']", "variant") for name in nested)
+    values = [parsed, *(F.when(F.schema_of_variant(member).startswith("OBJECT<"), member) for member in members)]
+    described = in_copied_session(objects, EXACT_NAMES).agg(*map(F.schema_of_variant_agg, values)).first()
+    whole, *parts = map(_struct_type, described)
+    structs = {name: part for name, part in zip(nested, parts) if part.fields}
+    return StructType([StructField(field.name, structs.get(field.name, field.dataType)) for field in whole])
+
+
+def _struct_type(described: str) -> StructType:
     if not described.startswith("OBJECT<"):
         return StructType()
     # The description is DDL, but for its word for a struct. Quoted field names are skipped.

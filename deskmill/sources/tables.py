@@ -145,9 +145,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
     return spark.read.schema(schema).parquet(path)
 
 
-def append_new_rows(df: DataFrame, path: str, key: str) -> DataFrame:
-    """Append the rows whose unique ``key`` the table lacks, so that a rerun adds nothing. Returns the table."""
+def append_new_rows(df: DataFrame, path: str, *keys: str) -> DataFrame:
+    """Append the rows whose unique ``keys`` the table lacks, so that a rerun adds nothing. Returns the table."""
     spark = df.sparkSession
-    present = read_or_empty(spark, path, df.schema).select(key)
-    df.join(present, key, "left_anti").write.mode("append").parquet(path)
+    present = read_or_empty(spark, path, df.schema)
+    df.join(present, [df[key].eqNullSafe(present[key]) for key in keys], "left_anti").write.mode("append").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -1,6 +1,7 @@
 """Topics and routing. All records, including the corrupted ones, are made up for the tests."""
 
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -39,6 +40,36 @@ def test_topic_wildcards_stand_for_words(spark):
     assert received == expected
 
 
+def words_match(pattern, words):
+    if not pattern:
+        return not words
+    if pattern[0] == "#":
+        return any(words_match(pattern[1:], words[skip:]) for skip in range(len(words) + 1))
+    return bool(words) and pattern[0] in ("*", words[0]) and words_match(pattern[1:], words[1:])
+
+
+def test_routing_by_cues_equals_testing_every_binding(spark):
+    chance = random.Random(9)
+    keys = sorted({".".join(chance.choices(["a", "b", "c+", "", "*", "#"], k=chance.randrange(4))) for _ in range(150)})
+    kinds = ["topic", "topic", "direct", "fanout", "headers"]
+    bindings = sorted({("x", chance.choice(kinds), f"queue {chance.randrange(30)}", key) for key in keys * 2})
+
+    def matches(kind, binding, key):
+        split = [text.split(".") if text else [] for text in (binding, key)]
+        return {"fanout": True, "direct": binding == key, "topic": words_match(*split)}.get(kind)
+
+    expected = Counter(
+        (number, queue, "x")
+        for number, key in enumerate(keys)
+        for _, kind, queue, binding in bindings
+        if matches(kind, binding, key)
+    )
+    rows = [(number, "x", key) for number, key in enumerate(keys)]
+    records = table(spark, rows, "record_id int, exchange_name string, routing_key string")
+    routed = route_records(records, table(spark, bindings, SCHEMAS["queue_bindings"]))
+    assert_rows(routed, [(*route, count) for route, count in expected.items()])
+
+
 def test_published_keys_stay_together_and_in_order(spark, tables):
     log = topic_publish(spark, tables).collect()
     valid = (row for row in python_rows(tables, "queue_records") if row["topic"] and row["msg_key"])
@@ -63,6 +94,15 @@ def test_publishing_again_continues_the_offsets(spark, tmp_path):
     assert_rows(rejected, [(2, "t", "")])
 
 
+def test_topics_that_number_their_records_alike_lose_none(spark, tmp_path):
+    first, second = [(0, "a", "k"), (1, "a", "")], [(0, "b", "k"), (1, "b", ""), (1, None, "k")]
+    for rows in (first, second, first + second):
+        records = table(spark, rows, "record_id bigint, topic string, msg_key string")
+        log, rejected = topics.publish(records, str(tmp_path))
+    assert rows_of(log, "topic", "record_id", "offset_no") == [("a", 0, 0), ("b", 0, 0)]
+    assert_rows(rejected, [(1, "a", ""), (1, "b", ""), (1, None, "k")])
+
+
 def test_consumer_limits_its_intake_and_skips_redeliveries(spark, tmp_path):
     inbox, output = str(tmp_path / "in"), str(tmp_path / "out")
     lenient = account(1, "{sys_timestamp:'5', /* again */ user:{id:'7', name:'a\tb', address:null}}")
