@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from uuid import uuid4
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,8 @@ from deskmill.functions.numbers import sum_or_zero
 from deskmill.ingest.people import people_with_addresses
 from deskmill.ingest.polling import JobQueue
 from deskmill.operators.relational import union_all
-from deskmill.plans.workspace import output_folder
-from deskmill.sources.jdbc import DatabaseTable, private_database
+from deskmill.plans.workspace import materialize, output_folder
+from deskmill.sources.jdbc import DatabaseTable, private_database, temporary_table
 from deskmill.sources.tables import read_table
 
 ORDER_QUEUE = JobQueue(key="o_orderkey", created="o_orderdate", status="o_orderstatus", new="O", done="F")
@@ -29,18 +29,20 @@ def database_group_count(
     """Append the directory to a database table, read it back and summarise it per principal type.
 
     Without a ``url`` the database lives inside this process, which works only in a local session.
+    Without a ``table_name`` the job makes a table of its own, and drops it again.
     """
-    table = DatabaseTable(url or private_database(spark), table_name or f"principals_{uuid4().hex}")
-    table.append(read_table(spark, data_dir, "principals"), key="principal_id")
-    return (
-        table.read(spark, key="principal_id")
-        .groupBy("principal_type")
-        .agg(
-            F.count("*").alias("n"),
-            sum_or_zero(F.length("fullname")).alias("name_chars"),
-            F.max("created_at").alias("newest"),
+    principals, url = read_table(spark, data_dir, "principals"), url or private_database(spark)
+    with nullcontext(DatabaseTable(url, table_name)) if table_name else temporary_table(principals, url) as table:
+        table.append(principals, key="principal_id")
+        return materialize(
+            table.read(spark, key="principal_id")
+            .groupBy("principal_type")
+            .agg(
+                F.count("*").alias("n"),
+                sum_or_zero(F.length("fullname")).alias("name_chars"),
+                F.max("created_at").alias("newest"),
+            )
         )
-    )
 
 
 def poll_new_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None, polls: int = 2) -> DataFrame:

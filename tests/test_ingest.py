@@ -11,6 +11,7 @@ from deskmill.broker.push import batch_recipient_lists
 from deskmill.ingest.arff import as_relation, ingest_arff_files
 from deskmill.ingest.people import people_with_addresses, select_age_group
 from deskmill.ingest.polling import JobQueue
+from deskmill.ingest.queries import database_group_count
 from deskmill.ingest.vectors import ingest_dense_vectors, ingest_sparse_vectors
 from deskmill.plans.workspace import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
 from deskmill.sources import filesystem
@@ -21,7 +22,7 @@ from deskmill.sources.text import parse_delimited, read_ordered_lines
 from deskmill.text.counting import count_words_in_files
 from deskmill.weblog.parsing import parse_requests, write_request_table
 from deskmill.weblog.traffic import log_file_stats
-from tests.support import assert_rows, rows_of, settings, table, text_file
+from tests.support import assert_rows, rows_of, sample_dir, settings, table, text_file
 
 
 def log_line(user: str, size: str) -> str:
@@ -91,7 +92,9 @@ def test_age_group_from_three_sources(spark, tmp_path):
     assert_rows(rejected, [("text", ""), ("text", "Al, x"), ("json", '{"name":"Al"')])
 
 
-@pytest.mark.parametrize("others", [[], ['{"address":"unknown"}']])
+@pytest.mark.parametrize(
+    "others", [[], ['{"address":"unknown"}', r'{"address":"{\"city\":\"X\"}"}', '{"address":[{"city":"Y"}]}']]
+)
 def test_nested_fields_survive_mixed_and_missing_shapes(spark, others):
     strings = table(spark, [(text,) for text in ['{"name":"Jo",\n"address":{"city":"Oslo"}}', *others]], "line string")
     expected = [("Jo", None, "Oslo", None, "Name: Jo, City: Oslo")]
@@ -207,3 +210,10 @@ def test_a_cluster_needs_shared_storage_and_a_shared_database():
         private_database(cluster)
     cluster.conf[SHARED_FOLDER_SETTING] = "hdfs:///shared"
     assert shared_folder(cluster) == "hdfs:///shared"
+
+
+def test_the_database_count_leaves_no_table_behind(spark):
+    catalogue = DatabaseTable(private_database(spark), "(SELECT tablename FROM sys.systables) names")
+    before = rows_of(catalogue.read(spark))
+    assert database_group_count(spark, sample_dir("sf0.001")).count() > 0
+    assert rows_of(catalogue.read(spark)) == before
