@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskmill.functions.columns import ColumnOrName, first_match
+from deskmill.functions.columns import ColumnOrName, all_of, first_match
 from deskmill.operators.joins import lookup
 from deskmill.operators.numbering import with_positions
 
@@ -34,6 +34,11 @@ def in_range(value: Column, low: Any = None, high: Any = None, inclusive: tuple[
     return condition
 
 
+def narrowed(df: DataFrame, **wanted: Any) -> DataFrame:
+    """The rows in which the named columns have the given values. A value of None asks for nothing."""
+    return df.where(all_of(F.col(name) == value for name, value in wanted.items() if value is not None))
+
+
 def group_count(df: DataFrame, *keys: ColumnOrName, name: str = "n") -> DataFrame:
     """Rows per key, null being a group of its own; without keys, the size of the table."""
     return df.groupBy(*keys).agg(F.count("*").alias(name))
@@ -75,7 +80,8 @@ def page(df: DataFrame, order: Sequence[ColumnOrName], limit: int, offset: int =
     if offset + limit <= _small_count(df):
         return df.orderBy(*order).offset(offset).limit(limit)
     numbered = with_positions(df, order, name="_position")
-    return numbered.where(F.col("_position").between(offset + 1, offset + limit)).drop("_position")
+    on_page = numbered.where(F.col("_position").between(offset + 1, offset + limit))
+    return on_page.orderBy("_position").drop("_position")
 
 
 def first_rows_per_group(

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.messaging.model import is_live
-from deskmill.operators.relational import union_all
+from deskmill.operators.joins import lookup
+from deskmill.operators.relational import narrowed, union_all
 from deskmill.plans.execution import run_together
 from deskmill.plans.workspace import materialize, output_folder
 from deskmill.sources.tables import read_table, write_table
-from deskmill.workflow import history, tasks, variables
+from deskmill.workflow import history, lookups, tasks, variables
 
 # Who approves an expense, by its amount. The first rule that holds decides.
 EXPENSE_RULES = (
@@ -32,9 +33,11 @@ def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "workflow_changes")
 
 
-def task_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every assignee's open tasks, oldest first."""
-    return tasks.inboxes(_tasks(spark, data_dir)).select(
+def task_inbox(
+    spark: SparkSession, data_dir: str, assignee: int | None = None, instance: int | None = None
+) -> DataFrame:
+    """List every assignee's open tasks, oldest first; optionally only those of one assignee or instance."""
+    return tasks.inboxes(narrowed(_tasks(spark, data_dir), assignee_id=assignee, instance_id=instance)).select(
         "task_id", "assignee_id", "position", "open_tasks", "instance_id", "activity_name", "start_time"
     )
 
@@ -65,13 +68,45 @@ def instance_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.summarize_instances(read_table(spark, data_dir, "activities"))
 
 
-def activity_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay out every instance's activities and tasks in start order, with durations."""
-    return history.number_steps(read_table(spark, data_dir, "activities")).select(
+def activity_history(
+    spark: SparkSession,
+    data_dir: str,
+    instance: int | None = None,
+    assignee: int | None = None,
+    kind: str | None = None,
+) -> DataFrame:
+    """Lay out every instance's activities and tasks in start order, with durations.
+
+    The options select rows of that result, so the steps of an assignee or a kind keep their numbers in the instance.
+    """
+    activities = narrowed(read_table(spark, data_dir, "activities"), instance_id=instance)
+    if assignee is not None:
+        involved = narrowed(activities, assignee_id=assignee).select("instance_id").distinct()
+        activities = materialize(lookup(activities, involved, ["instance_id"], "left_semi"))
+    return narrowed(history.number_steps(activities), assignee_id=assignee, kind=kind).select(
         "activity_id", "instance_id", "kind", "assignee_id", "step_no", "task_no", "duration_ms"
     )
 
 
+def workflow_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    assignee: int | None = None,
+    instance: int | None = None,
+    kind: str | None = None,
+    variable: str | None = None,
+) -> DataFrame:
+    """Give the open tasks, history and current variables of an assignee, an instance or both.
+
+    If neither is named, they are the assignee and the instance with the most open tasks.
+    """
+    activities = read_table(spark, data_dir, "activities")
+    if assignee is None and instance is None:
+        searches = (partial(lookups.busiest, activities, column) for column in ("assignee_id", "instance_id"))
+        assignee, instance = run_together(spark, *searches)
+    return lookups.look_up(activities, _changes(spark, data_dir), assignee, instance, kind, variable)
+
+
 def latest_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the latest version of every process definition, and how many instances use older ones."""
     return history.summarize_definitions(read_table(spark, data_dir, "activities"))
@@ -92,9 +127,11 @@ def definition_cascade_delete(
     return union_all(run_together(spark, *(partial(write, name) for name in remaining)))
 
 
-def variable_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the current value and type of every process variable."""
-    return variables.current_variables(_changes(spark, data_dir))
+def variable_values(
+    spark: SparkSession, data_dir: str, instance: int | None = None, name: str | None = None
+) -> DataFrame:
+    """Give the current value and type of every process variable; optionally of one instance or name only."""
+    return variables.current_variables(narrowed(_changes(spark, data_dir), instance_id=instance, var_name=name))
 
 
 def expense_routing(spark: SparkSession, data_dir: str, rules: Sequence[tuple[str, str]] = EXPENSE_RULES) -> DataFrame:

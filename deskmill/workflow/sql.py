@@ -97,3 +97,23 @@ SELECT instance_id, {number("trim(var_value, ' ')")} AS money,
        CASE WHEN money < 500 THEN 'finance' WHEN money <= 1000 THEN 'department_manager'
             WHEN money > 1000 THEN 'general_manager' END AS branch
 FROM ({VARIABLE_VALUES}) WHERE var_name = 'money'"""
+
+WORKFLOW_LOOKUP = f"""
+WITH steps AS (
+    SELECT *, kind = 'userTask' AND end_time IS NULL AS is_open,
+           unnest(['assignee', 'instance']) AS lookup, unnest([assignee_id, instance_id]) AS subject_id
+    FROM activities
+), subjects AS (
+    SELECT lookup, subject_id FROM steps WHERE is_open AND subject_id IS NOT NULL GROUP BY lookup, subject_id
+    QUALIFY row_number() OVER (PARTITION BY lookup ORDER BY count(*) DESC, subject_id) = 1
+)
+SELECT lookup, subject_id, section,
+       row_number() OVER (PARTITION BY lookup, section ORDER BY start_time, activity_id) AS position,
+       instance_id, activity_id, activity_name AS name, kind AS item_type, NULL::VARCHAR AS var_value, start_time,
+       {_DURATION} AS duration_ms
+FROM steps JOIN subjects USING (lookup, subject_id)
+JOIN (VALUES ('open'), ('history')) sections(section) ON is_open OR section = 'history'
+UNION ALL
+SELECT lookup, subject_id, 'variable', row_number() OVER (ORDER BY var_name),
+       instance_id, NULL, var_name, var_type, var_value, NULL, NULL
+FROM ({VARIABLE_VALUES}) JOIN subjects ON lookup = 'instance' AND instance_id = subject_id"""

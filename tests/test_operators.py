@@ -134,6 +134,11 @@ def test_pages_of_a_whole_table(spark, offset):
     assert_rows(relational.page(spark.range(5000), [-F.col("id")], 2, offset), [(4999 - offset,), (4998 - offset,)])
 
 
+def test_a_deep_page_comes_in_order(spark):
+    deep = relational.page(spark.range(5000), [-F.col("id")], limit=2000, offset=1500)
+    assert [row.id for row in deep.collect()] == list(range(3499, 1499, -1))
+
+
 def test_deep_pages_per_group(spark):
     pages = relational.pages_per_group(half_on_one_key(spark, 5000), ["key"], ["id"], offsets=[2000], page_size=2)
     assert_rows(pages, [(4000, 0, 2001, 2000, 2500), (4002, 0, 2002, 2000, 2500)])
