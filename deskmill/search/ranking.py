@@ -7,22 +7,28 @@ of idf^2 over all the query's terms.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskmill.operators.joins import fan_out, lookup
+from deskmill.operators.joins import lookup
 from deskmill.operators.relational import first_rows_per_group, group_count
 from deskmill.plans.execution import settled
 from deskmill.plans.workspace import materialize
 from deskmill.search.index import DOCUMENT, STANDARD, TERM, Analyzer, Index
+from deskmill.session import task_count
 from deskmill.sources.tables import literal_table
 
 TOP_HITS = 25
 # Sums of doubles depend on their order, so scores that agree this far are ties.
 SCORE_DECIMALS = 9
+POSTINGS_PER_SHARD = 1_000_000
+SETS_PER_BLOCK = 20_000
 
 _QUERY = ["query", "field"]
 
@@ -52,11 +58,55 @@ def search(index: Index, queries: Sequence[TextQuery], k: int = TOP_HITS, analyz
 def search_in_bulk(index: Index, queries: DataFrame, k: int = TOP_HITS, analyzer: Analyzer = STANDARD) -> DataFrame:
     """(query, field, segment, doc_id, score, rank) for a table of distinct (query, field) of any size.
 
-    A term that many queries and many documents share is split over tasks.
+    Queries with the same terms are scored once. The wanted postings are dealt into shards by document, so a task
+    that has a shard and a block of term sets finishes their scores, and passes on only the best ``k`` per set.
     """
-    weights = materialize(_weigh(_query_terms(queries, analyzer), index.terms, index.documents))
-    postings = lookup(index.postings.drop("positions"), weights.select(*TERM).distinct(), TERM, "left_semi")
-    return _best(_score(fan_out(postings, weights, TERM, "doc_id", "query")), k)
+    terms = F.sort_array(analyzer.terms(F.col("query"))["term"])
+    asked = materialize(queries.select(*_QUERY, terms.alias("terms")))
+    sets = asked.groupBy("field", "terms").agg(F.min("query").alias("query"))
+    weights = materialize(_weigh(sets.select(*_QUERY, F.explode("terms").alias("term")), index.terms, index.documents))
+    wanted = weights.select(*TERM, "df").distinct()
+    n_postings = wanted.agg(F.sum("df")).first()[0] or 0
+    shards = max(task_count(queries.sparkSession), math.ceil(n_postings / POSTINGS_PER_SHARD))
+    blocks = max(1, math.ceil(asked.count() / SETS_PER_BLOCK))
+
+    postings = lookup(index.postings, wanted.select(*TERM), TERM, "left_semi")
+    impacts = postings.select(*TERM, *DOCUMENT, F.sqrt(F.col("tf") / F.col("field_len")).alias("impact"))
+    sharded = impacts.withColumn("shard", _one_of(shards, DOCUMENT)).withColumn("block", _each_of(blocks))
+    blocked = weights.withColumn("block", _one_of(blocks, _QUERY)).withColumn("shard", _each_of(shards))
+    per_set = _best(_best_per_tile(sharded, blocked, shards, k), k).join(sets, _QUERY).drop("query")
+    return lookup(asked, per_set, ["field", "terms"], "inner").drop("terms")
+
+
+def _one_of(count: int, key: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(count)).cast("int")
+
+
+def _each_of(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
+def _best_per_tile(sharded: DataFrame, blocked: DataFrame, tasks: int, k: int) -> DataFrame:
+    """Each term set's best ``k`` documents of every shard, and those that may tie with the last."""
+
+    def score(postings: pd.DataFrame, weights: pd.DataFrame) -> pd.DataFrame:
+        documents = postings[DOCUMENT].drop_duplicates()
+        numbers, impacts = postings.groupby(DOCUMENT, sort=False).ngroup().to_numpy(), postings["impact"].to_numpy()
+        lists, found = postings.groupby(TERM).indices, []
+        for (query, field), terms in weights.groupby(_QUERY):
+            rows = [lists.get((field, term), np.empty(0, int)) for term in terms["term"]]
+            if len(at := np.concatenate(rows)):
+                hits, hit_of, matched = np.unique(numbers[at], return_inverse=True, return_counts=True)
+                factors = np.repeat(terms["weight"].to_numpy(), list(map(len, rows)))
+                scores = matched * np.bincount(hit_of, impacts[at] * factors)
+                good = scores >= np.sort(scores)[-k:][0] - 10.0**-SCORE_DECIMALS
+                found.append(documents.iloc[hits[good]].assign(query=query, field=field, score=scores[good]))
+        return pd.concat(found) if found else pd.DataFrame()
+
+    tile = ["shard", "block"]
+    postings, weights = (df.toDF(*df.columns).repartition(tasks, *tile).groupBy(tile) for df in (sharded, blocked))
+    schema = f"query string, field string, {sharded.select(*DOCUMENT).schema.toDDL()}, score double"
+    return postings.cogroup(weights).applyInPandas(score, schema)
 
 
 def _query_terms(queries: DataFrame, analyzer: Analyzer) -> DataFrame:
@@ -70,7 +120,7 @@ def _weigh(query_terms: DataFrame, statistics: DataFrame, documents: DataFrame)
     per_query = Window.partitionBy(*_QUERY)
     weight = F.col("idf_squared") / F.sqrt(F.sum("idf_squared").over(per_query)) / F.count("*").over(per_query)
     known = lookup(query_terms, statistics, TERM).withColumn("idf_squared", idf_squared)
-    return known.select(*_QUERY, "term", weight.alias("weight"))
+    return known.select(*_QUERY, "term", "df", weight.alias("weight"))
 
 
 def _score(matches: DataFrame) -> DataFrame:
