@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from functools import reduce
 from operator import and_
 from typing import Any
@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+# Of a longer list than this, Parquet uses only the smallest and the largest value to skip pages.
+MAX_EXACT_LIST = 10
 
 
 def as_column(value: ColumnOrName) -> Column:
@@ -31,6 +33,14 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 
 
+def is_one_of(value: ColumnOrName, wanted: Collection[Any]) -> Column:
+    """Like ``isin``, but as a tree of short lists, so that a scan can skip the pages between the wanted values."""
+    ordered = sorted(wanted)
+    if len(ordered) <= MAX_EXACT_LIST:
+        return as_column(value).isin(ordered)
+    return is_one_of(value, ordered[: len(ordered) // 2]) | is_one_of(value, ordered[len(ordered) // 2 :])
+
+
 def first_match(rules: Iterable[tuple[Column, Any]], default: Any = None) -> Column:
     """The value of the first ``(condition, value)`` rule that holds, else ``default``."""
     chain = None

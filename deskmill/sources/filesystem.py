@@ -9,6 +9,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has published as disposable, which are the only ones that it may discard.
+_disposable: set[str] = set()
+
 
 def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)
@@ -94,7 +97,7 @@ def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[
 
 
 @contextmanager
-def publishing(spark: SparkSession, target: str) -> Iterator[str]:
+def publishing(spark: SparkSession, target: str, disposable: bool = False) -> Iterator[str]:
     """Yield a hidden draft path, and rename it to ``target`` once the block has filled it.
 
     Readers see all of ``target`` or nothing, provided that the file system renames atomically.
@@ -102,3 +105,13 @@ def publishing(spark: SparkSession, target: str) -> Iterator[str]:
     draft = posixpath.join(posixpath.dirname(target.rstrip("/")), f"_draft-{uuid4().hex}")
     yield draft
     rename(spark, draft, target)
+    if disposable:
+        _disposable.add(target)
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder if this process has itself published it as disposable, and leave any other alone."""
+    if path in _disposable:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+        _disposable.remove(path)

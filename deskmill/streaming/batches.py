@@ -19,26 +19,43 @@ BATCH_ID = "batch_id"
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A Parquet table that grows by one ``batch_id=<n>`` partition per micro-batch."""
+    """A Parquet table that grows by one ``batch_id=<n>`` partition per micro-batch.
+
+    Only a table that ``is_state`` rather than output ever loses one again.
+    """
 
     spark: SparkSession
     path: str
+    is_state: bool = False
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The committed batches, ascending; optionally only those below an id."""
         committed = filesystem.numbered_parts(self.spark, self.path, BATCH_ID)
         return [batch_id for batch_id in committed if before is None or batch_id < before]
 
-    def commit(self, df: DataFrame, batch_id: int) -> DataFrame:
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch is committed."""
+        return filesystem.exists(self.spark, self._partition(batch_id))
+
+    def latest(self, before: int) -> int | None:
+        """The last committed batch below an id. As a rule that is the one before it, which needs no listing."""
+        return before - 1 if self.has(before - 1) else max(self.batch_ids(before), default=None)
+
+    def discard(self, before: int) -> None:
+        """Remove the superseded state of the batches below an id, as far as this process has written it."""
+        for batch_id in self.batch_ids(before):
+            filesystem.discard(self.spark, self._partition(batch_id))
+
+    def commit(self, df: DataFrame, batch_id: int, options: Mapping[str, str] | None = None) -> DataFrame:
         """Add a batch's rows unless an earlier attempt did, and return the rows as stored.
 
         Spark runs a batch again if it failed or was stopped part-way, so whatever the batch derives
         from these rows should use the returned ones.
         """
         partition = self._partition(batch_id)
-        if not filesystem.exists(self.spark, partition):
-            with filesystem.publishing(self.spark, partition) as draft:
-                df.write.parquet(draft)
+        if not self.has(batch_id):
+            with filesystem.publishing(self.spark, partition, disposable=self.is_state) as draft:
+                df.write.options(**(options or {})).parquet(draft)
         return df.sparkSession.read.schema(df.schema).parquet(partition)
 
     def read(self, schema: StructType | str, batch_ids: Sequence[int] | None = None) -> DataFrame:

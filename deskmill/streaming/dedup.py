@@ -20,8 +20,7 @@ from deskmill.operators.relational import first_rows_per_group, union_all
 from deskmill.plans.execution import run_together
 from deskmill.plans.workspace import materialize, scratch_scope
 from deskmill.sources.tables import empty_table
-from deskmill.streaming.batches import StreamTarget
-from deskmill.streaming.state import SNAPSHOT_EVERY, KeyedState
+from deskmill.streaming.batches import BATCH_ID, BatchTable, StreamTarget
 
 KEPT = "kept"
 
@@ -36,19 +35,24 @@ class ResendFilter:
     period: timedelta = timedelta(days=1)
     copies_per_pass: int = 64
 
-    def start(self, stream: DataFrame, target: StreamTarget, snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
-        """Append the surviving rows to the table ``kept``. The remembered keys live in the checkpoint folder."""
-        nothing = self._last_kept(empty_table(target.spark, stream.schema))
-        memory = KeyedState(f"{target.checkpoint_dir}/remembered", [self.key], nothing, snapshot_every, self._recent)
+    def start(self, stream: DataFrame, target: StreamTarget) -> StreamingQuery:
+        """Append the surviving rows to the table ``kept``.
+
+        The keys of the last period live in the checkpoint folder. Every batch replaces them.
+        """
+        schema = self._last_kept(empty_table(target.spark, stream.schema)).schema
+        memory = BatchTable(target.spark, f"{target.checkpoint_dir}/remembered", is_state=True)
+        output = target.table(KEPT)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope(target.spark) as scratch:
-                kept = self.apply(batch, memory.read(before=batch_id), scratch)
-                run_together(
-                    target.spark,
-                    lambda: target.table(KEPT).commit(kept, batch_id),
-                    lambda: memory.commit(self._recent(self._last_kept(kept)), batch_id),
-                )
+            if not (output.has(batch_id) and memory.has(batch_id)):
+                remembered = memory.read(schema, memory.batch_ids(before=batch_id)[-1:]).drop(BATCH_ID)
+                with scratch_scope(target.spark) as scratch:
+                    kept = self.apply(batch, remembered, scratch)
+                    recent = self._recent(self._last_kept(kept.select(self.key, self.time).union(remembered)))
+                    commits = lambda: output.commit(kept, batch_id), lambda: memory.commit(recent, batch_id)
+                    run_together(target.spark, *commits)
+            memory.discard(before=batch_id)
 
         return target.start(stream, handle)
 

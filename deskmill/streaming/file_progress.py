@@ -1,26 +1,59 @@
-"""How much of each file a line stream has delivered."""
+"""Numbering the lines of a line stream, and how much of each file it has delivered."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from typing import Any
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from deskmill.operators.joins import lookup
+from deskmill.operators.relational import group_count
+from deskmill.plans.execution import cached
+from deskmill.sources.tables import empty_table
 from deskmill.streaming.batches import StreamTarget
+from deskmill.streaming.state import KeyedState
 
+RANGE = ["file_path", "part", "range_start"]
 PROGRESS = "file_progress"
 PROGRESS_SCHEMA = "file_path string, lines bigint, words bigint, last_line_no int"
 
 
+def start_numbered(lines: DataFrame, target: StreamTarget, handle: Callable[[DataFrame, int], Any]) -> StreamingQuery:
+    """Call ``handle`` on every batch of `follow_lines`, as (file_path, line_no, line).
+
+    A line without a number of its own gets its place in the file, from 1: its place in its range, after the lines of
+    the file's earlier ranges and batches. Only the ranges' sizes are summed, and the totals live in the checkpoint.
+    """
+    nothing = empty_table(target.spark, "file_path string, received bigint")
+    totals = KeyedState(f"{target.checkpoint_dir}/lines_received", ["file_path"], nothing)
+    so_far = F.sum("n").over(Window.partitionBy("file_path").orderBy("part", "range_start"))
+
+    def number(batch: DataFrame, batch_id: int) -> None:
+        sizes = lookup(group_count(batch, *RANGE), totals.read(before=batch_id), ["file_path"])
+        with cached(batch), cached(sizes.withColumn("received", F.coalesce("received", F.lit(0)) + so_far)) as ranges:
+            totals.commit(ranges.groupBy("file_path").agg(F.max("received").alias("received")), batch_id)
+            line_no = F.coalesce("line_no", F.col("received") - F.col("n") + F.col("place")).cast("int")
+            handle(lookup(batch, ranges, RANGE).select("file_path", line_no.alias("line_no"), "line"), batch_id)
+
+    return target.start(lines, number)
+
+
 def start_file_progress(lines: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Record each batch's lines, words and highest line number per file, from (file_path, line_no, line)."""
-    measured = lines.select(
-        "file_path",
-        F.lit(1).alias("lines"),
-        F.regexp_count("line", F.lit("[^ ]+")).alias("words"),
-        F.col("line_no").alias("last_line_no"),
-    )
-    return target.start(measured, lambda batch, batch_id: target.table(PROGRESS).commit(_add_up(batch), batch_id))
+    """Record each batch's lines, words and highest line number per file."""
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        measured = batch.select(
+            "file_path",
+            F.lit(1).alias("lines"),
+            F.regexp_count("line", F.lit("[^ ]+")).alias("words"),
+            F.col("line_no").alias("last_line_no"),
+        )
+        target.table(PROGRESS).commit(_add_up(measured), batch_id)
+
+    return start_numbered(lines, target, record)
 
 
 def file_progress(target: StreamTarget) -> DataFrame:

@@ -3,12 +3,13 @@
 Spark's own file source remembers every file name and takes files whole. This one keeps a single
 cursor (file, byte) in its checkpoint, so it can stop and resume in the middle of a file. Files must
 not change once they are visible, and new ones must sort after the old ones. Tasks read byte ranges
-side by side; a line belongs to the range in which it starts.
+side by side; a line belongs to the range in which it starts, and is numbered within that range.
+`file_progress.start_numbered` turns that into its number in the file.
 
 Options: ``path``; ``split_bytes``, the largest range; ``min_tasks``, over how many tasks to spread a
 batch that is large enough; ``byte_limit``, to pause after that many bytes of the folder; ``numbered``,
-for lines that begin with their number and a tab. A large file may be delivered as a folder
-``file_path=<name>`` of parts.
+for lines that begin with a number of their own and a tab. A large file may be delivered as a
+folder ``file_path=<name>`` of parts.
 """
 
 from __future__ import annotations
@@ -18,25 +19,27 @@ import os
 import sys
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import islice
 from urllib.parse import unquote, urlparse
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
-SCHEMA = "file_path string, line_no int, line string"
+SCHEMA = "file_path string, line_no int, line string, part string, range_start bigint, place bigint"
+COLUMNS = [column.split()[0] for column in SCHEMA.split(",")]
 SPLIT_BYTES = 64 * 1024 * 1024
 MIN_SPLIT_BYTES = 256 * 1024
-LINES_PER_CHUNK = 10_000
+CHUNK_BYTES = 1024 * 1024
 PARTS_PREFIX = "file_path="
 
 
 def follow_lines(spark: SparkSession, path: str, **options: object) -> DataFrame:
-    """A stream of (file_path, line_no, line); ``line_no`` is null unless the lines are ``numbered``."""
+    """A stream of lines with their read position, and with their own ``line_no`` if they are ``numbered``."""
     # This sends the module's code along with the source, so that workers need not have it installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(LineSource)
@@ -74,13 +77,15 @@ class LineReader(DataSourceStreamReader):
         self.min_tasks = int(options.get("min_tasks", 1))
         self.byte_limit = int(options.get("byte_limit", sys.maxsize))
         self.numbered = options.get("numbered", "false").lower() == "true"
+        self._listing: list[tuple[str, int]] = []
 
     def initialOffset(self) -> dict:
         return {"file": "", "byte": 0}
 
     def latestOffset(self) -> dict:
         cursor, allowed = self.initialOffset(), self.byte_limit
-        for name, size in self._files():
+        self._listing = self._files()
+        for name, size in self._listing:
             if allowed <= 0:
                 break
             cursor = {"file": name, "byte": min(size, allowed)}
@@ -90,9 +95,11 @@ class LineReader(DataSourceStreamReader):
     def partitions(self, start: dict, end: dict) -> list[ByteRanges]:
         if (end["file"], end["byte"]) < (start["file"], start["byte"]):
             raise ValueError(f"the files end at {end}, before the position {start} that was already read")
+        # The listing that found the end serves here too, except for a batch that is run again after a restart.
+        listing = self._listing if self._listing and self._listing[-1][0] >= end["file"] else self._files()
         pending = [
             (name, start["byte"] if name == start["file"] else 0, end["byte"] if name == end["file"] else size)
-            for name, size in self._files()
+            for name, size in listing
             if start["file"] <= name <= end["file"]
         ]
         fair_share = sum(high - low for _, low, high in pending) // self.min_tasks + 1
@@ -112,29 +119,29 @@ class LineReader(DataSourceStreamReader):
         for name, start, end in partition.ranges:
             folder = name.partition("/")[0]
             file_path = unquote(folder.removeprefix(PARTS_PREFIX)) if folder.startswith(PARTS_PREFIX) else name
-            lines = self._lines(name, start, end)
-            while chunk := list(islice(lines, LINES_PER_CHUNK)):
-                yield self._rows(file_path, chunk)
-
-    def _rows(self, file_path: str, lines: list[str]) -> pa.RecordBatch:
-        numbers = [None] * len(lines)
-        if self.numbered:
-            pieces = [line.partition("\t") for line in lines]
-            numbers, lines = [int(piece[0]) for piece in pieces], [piece[2] for piece in pieces]
-        return pa.record_batch(
-            {"file_path": [file_path] * len(lines), "line_no": pa.array(numbers, pa.int32()), "line": lines}
-        )
-
-    def _lines(self, name: str, start: int, end: int) -> Iterator[str]:
+            count = 0
+            for lines in self._chunks(name, start, end):
+                numbers, size = pa.nulls(len(lines), pa.int32()), len(lines)
+                if self.numbered:
+                    pieces = pc.split_pattern(lines, "\t", max_splits=1)
+                    numbers, lines = pc.list_element(pieces, 0).cast(pa.int32()), pc.list_element(pieces, 1)
+                position = pa.repeat(name, size), pa.repeat(start, size), pa.array(count + 1 + np.arange(size))
+                yield pa.record_batch([pa.repeat(file_path, size), numbers, lines, *position], COLUMNS)
+                count += size
+
+    def _chunks(self, name: str, start: int, end: int) -> Iterator[pa.Array]:
+        """The lines that start in a range, about `CHUNK_BYTES` of them at a time."""
         system, root = self._open()
-        with io.BufferedReader(system.open_input_file(f"{root}/{name}"), 1024 * 1024) as file:
+        with io.BufferedReader(system.open_input_file(f"{root}/{name}")) as file:
             position = start
             if start:
                 file.seek(start - 1)
                 position += len(file.readline()) - 1
-            while position < end and (line := file.readline()):
-                position += len(line)
-                yield line.removesuffix(b"\n").decode("utf-8", "replace")
+            while position < end and (chunk := file.read(min(CHUNK_BYTES, end - position))):
+                if not chunk.endswith(b"\n"):
+                    chunk += file.readline()
+                position += len(chunk)
+                yield pc.split_pattern([chunk.removesuffix(b"\n").decode("utf-8", "replace")], "\n").flatten()
 
     def _files(self) -> list[tuple[str, int]]:
         system, root = self._open()

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from deskmill.broker.topics import subscribe_to_lines
 from deskmill.functions.times import epoch_millis
 from deskmill.operators.relational import run_sql
-from deskmill.session import copy_session
 from deskmill.sources.tables import empty_table, read_table, stream_table
 from deskmill.streaming import counts
 from deskmill.streaming.batches import BATCH_ID
@@ -17,7 +16,6 @@ from deskmill.streaming.dedup import KEPT, MESSAGE_RESENDS
 from deskmill.streaming.replay import replay_by_week, replay_in_order, replay_target
 
 LINES_TOPIC = "lines"
-WINDOW_STATE_PARTITIONS = 8
 WORD_TOTALS = "select word, count(*) as total from words group by word"
 
 
@@ -99,14 +97,14 @@ def stream_event_count(
     """Count the access log's lines per window of their arrival time, late lines included."""
     target = replay_target(spark, output_dir)
     log = read_table(spark, data_dir, "access_log").select("line_id", "received_at")
-    # The state has one row per window whatever the traffic, and each of its partitions writes files per batch.
-    session = copy_session(spark, {"spark.sql.shuffle.partitions": str(WINDOW_STATE_PARTITIONS)})
+    window_start = F.window("received_at", window).start.alias("window_start")
 
     def start(source: str) -> StreamingQuery:
-        return counts.start_window_counts(stream_table(session, source, log.schema), "received_at", window, target)
+        windows = stream_table(spark, source, log.schema).select(window_start)
+        return counts.start_batch_counts(windows, ["window_start"], target)
 
     replay_in_order(log, "line_id", start)
-    return counts.window_totals(target)
+    return counts.summed_counts(target, "window_start timestamp_ntz")
 
 
 def stream_message_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

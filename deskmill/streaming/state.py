@@ -6,56 +6,81 @@ table lets a batch aggregate a hot key first, and lets one input row change many
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from deskmill.functions.columns import is_one_of
 from deskmill.operators.changes import upsert
 from deskmill.operators.relational import latest_rows
 from deskmill.streaming.batches import BATCH_ID, BatchTable
 
 SNAPSHOT_EVERY = 20
+INITIAL_SNAPSHOT = -1
+# A reader skips pages by their smallest and largest key, so a lookup reads about so many rows per key.
+SMALL_PAGES = {"parquet.page.row.count.limit": "500"}
 
 
 @dataclass(frozen=True)
 class KeyedState:
-    """A table with one row per key that starts as ``initial``.
+    """A table with one row per key that starts as ``initial``, stored in the order of its keys.
 
     A batch writes only the rows that it changes. Every ``snapshot_every`` batches the whole table is
-    written, reduced by ``retain`` if that is given, so reading never merges more than that many batches.
+    written, so reading never merges more than that many batches. The next batch discards what that supersedes.
+    If rows are ``only_added`` and never changed, reading needs no merge at all.
     """
 
     path: str
     keys: Sequence[str]
     initial: DataFrame
     snapshot_every: int = SNAPSHOT_EVERY
-    retain: Callable[[DataFrame], DataFrame] | None = None
+    only_added: bool = False
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The state as it stood when a batch began; by default the newest."""
-        schema = self.initial.schema
-        snapshot = max(self._snapshots.batch_ids(before), default=-1)
-        base = self.initial if snapshot < 0 else self._snapshots.read(schema, [snapshot]).drop(BATCH_ID)
+    def read(self, before: int | None = None, wanted: Collection | None = None) -> DataFrame:
+        """The state as it stood when a batch began; by default the newest.
+
+        With a few ``wanted`` values of the first key, only the pages that can hold them are read. The first such
+        lookup has to put the initial table in order.
+        """
+        schema, snapshots = self.initial.schema, self._snapshots.batch_ids(before)
+        snapshot = max(snapshots, default=INITIAL_SNAPSHOT)
+        if snapshots:
+            base = self._snapshots.read(schema, [snapshot]).drop(BATCH_ID)
+        else:
+            base = self.initial if wanted is None else self._write_snapshot(self.initial, INITIAL_SNAPSHOT)
         later = [batch_id for batch_id in self._changes.batch_ids(before) if batch_id > snapshot]
+        tables = [base, self._changes.read(schema, later)] if later else [base]
+        if wanted is not None:
+            is_wanted = is_one_of(self.keys[0], wanted)
+            tables = [table.where(is_wanted) for table in tables]
         if not later:
-            return base
-        changes = self._changes.read(schema, later)
+            return tables[0]
+        base, changes = tables
+        if self.only_added:
+            return base.unionByName(changes.drop(BATCH_ID))
         newest = changes if len(later) == 1 else latest_rows(changes, self.keys, BATCH_ID)
         return upsert(base, newest.drop(BATCH_ID), self.keys)
 
     def commit(self, changed: DataFrame, batch_id: int) -> DataFrame:
         """Record a batch's new and changed rows, which may carry further columns, and return them as stored."""
-        stored = self._changes.commit(changed, batch_id)
+        stored = self._changes.commit(changed.sortWithinPartitions(*self.keys), batch_id, SMALL_PAGES)
         if (batch_id + 1) % self.snapshot_every == 0:
-            state = self.read(before=batch_id + 1)
-            self._snapshots.commit(self.retain(state) if self.retain else state, batch_id)
+            self._write_snapshot(self.read(before=batch_id + 1), batch_id)
+        # This batch may run again, so the snapshot that it started from has to stay.
+        start = max(self._snapshots.batch_ids(before=batch_id), default=INITIAL_SNAPSHOT)
+        self._snapshots.discard(before=start)
+        self._changes.discard(before=start + 1)
         return stored
 
+    def _write_snapshot(self, state: DataFrame, batch_id: int) -> DataFrame:
+        in_order = state.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
+        return self._snapshots.commit(in_order, batch_id, SMALL_PAGES)
+
     @property
     def _changes(self) -> BatchTable:
-        return BatchTable(self.initial.sparkSession, f"{self.path}/changes")
+        return BatchTable(self.initial.sparkSession, f"{self.path}/changes", is_state=True)
 
     @property
     def _snapshots(self) -> BatchTable:
-        return BatchTable(self.initial.sparkSession, f"{self.path}/snapshots")
+        return BatchTable(self.initial.sparkSession, f"{self.path}/snapshots", is_state=True)

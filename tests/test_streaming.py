@@ -12,7 +12,7 @@ from deskmill.sources.tables import stream_table
 from deskmill.streaming import counts
 from deskmill.streaming.batches import StreamTarget
 from deskmill.streaming.dedup import KEPT, ResendFilter
-from deskmill.streaming.file_progress import file_progress, start_file_progress
+from deskmill.streaming.file_progress import file_progress, start_file_progress, start_numbered
 from deskmill.streaming.line_source import LineReader, follow_lines
 from deskmill.streaming.replay import drain, replay, replay_target
 from deskmill.streaming.state import KeyedState
@@ -89,6 +89,16 @@ def test_state_reads_the_same_through_snapshots(spark, tmp_path):
     assert_rows(state.read(before=0), [(0, "initial"), (9, "initial")])
     assert_rows(state.read(before=3), [(0, "batch 2"), (1, "batch 1"), (None, "batch 2"), (9, "initial")])
     assert_rows(state.read(), [(0, "batch 4"), (1, "batch 3"), (None, "batch 4"), (9, "initial")])
+    assert sorted(path.name for path in (tmp_path / "changes").iterdir()) == ["batch_id=3", "batch_id=4"]
+
+
+def test_only_superseded_state_that_this_process_wrote_is_discarded(spark, tmp_path):
+    spark.range(2).write.parquet(f"{tmp_path}/snapshots/batch_id=0")
+    state = KeyedState(str(tmp_path), ["id"], spark.range(1), snapshot_every=1)
+    for batch_id in (1, 2, 3, 3):
+        state.commit(spark.range(10 * batch_id, 10 * batch_id + 1), batch_id)
+    assert sorted(path.name[-1] for path in (tmp_path / "snapshots").iterdir()) == ["0", "2", "3"]
+    assert_rows(state.read(before=3, wanted=range(1, 40)), [(1,), (10,), (20,)])
 
 
 def test_running_counts_continue_from_their_seeds(spark, target):
@@ -135,15 +145,12 @@ def test_keys_with_many_copies_get_further_passes(spark, copies_per_pass, minute
 def test_resends_are_dropped_across_restarts_and_old_keys_forgotten(spark, target):
     rows = [(-1, "once", START), *resends()]
     job = ResendFilter("uuid", "at", "id")
-    run(
-        table(spark, rows, RESENDS),
-        F.floor(F.col("id") / 50),
-        lambda stream: job.start(stream, target, snapshot_every=2),
-    )
+    run(table(spark, rows, RESENDS), F.floor(F.col("id") / 50), lambda stream: job.start(stream, target))
     assert_rows(target.table(KEPT).read(RESENDS).drop("batch_id"), kept_one_by_one(rows))
-    remembered = spark.read.parquet(f"{target.checkpoint_dir}/remembered/snapshots/batch_id=3")
-    assert ("hot",) in rows_of(remembered, "uuid")
-    assert ("once",) not in rows_of(remembered, "uuid")
+    last_kept = {uuid: at for _, uuid, at in kept_one_by_one(rows) if uuid}
+    recent = {uuid: at for uuid, at in last_kept.items() if max(last_kept.values()) - at < timedelta(days=1)}
+    assert "hot" in recent and "once" not in recent
+    assert_rows(spark.read.parquet(f"{target.checkpoint_dir}/remembered").drop("batch_id"), recent.items())
 
 
 def test_the_line_source_delivers_each_line_once_wherever_it_is_interrupted(tmp_path):
@@ -176,4 +183,15 @@ def test_the_line_source_picks_up_new_files_after_a_restart(spark, target, tmp_p
     for name, content in (("a.txt", "x y\n z\n"), ("b.txt", "\n")):
         (inbox / name).write_text(content)
         drain(start_file_progress(follow_lines(spark, str(inbox)), target))
-    assert_rows(file_progress(target), [("a.txt", 2, 3, None), ("b.txt", 1, 0, None)])
+    assert_rows(file_progress(target), [("a.txt", 2, 3, 2), ("b.txt", 1, 0, 1)])
+
+
+def test_lines_of_ordinary_files_are_numbered_across_ranges_and_restarts(spark, target, tmp_path):
+    (tmp_path / "in").mkdir()
+    expected = [(name, number, f"{name} {number}") for name in ("a", "b") for number in range(1, 13)]
+    for name in ("a", "b"):
+        (tmp_path / "in" / name).write_text("".join(f"{line}\n" for file, _, line in expected if file == name))
+    for limit in (33, 1000):
+        lines = follow_lines(spark, str(tmp_path / "in"), split_bytes=20, byte_limit=limit)
+        drain(start_numbered(lines, target, target.table("lines").commit))
+    assert_rows(target.table("lines").read("file_path string, line_no int, line string").drop("batch_id"), expected)
