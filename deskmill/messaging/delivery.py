@@ -6,6 +6,7 @@ and the user's ``role``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +15,9 @@ from pyspark.sql import functions as F
 from deskmill.directory.principals import NO_PRINCIPAL
 from deskmill.functions.columns import translate_values
 from deskmill.messaging import model
-from deskmill.operators.joins import fan_out, lookup
+from deskmill.operators.joins import fan_out, lookup, tile_grids
 from deskmill.operators.json_fields import Field, with_json_fields
 from deskmill.operators.numbering import with_positions
-from deskmill.plans.workspace import materialize
 
 SENDER, RECIPIENT = "sender", "recipient"
 
@@ -27,6 +27,8 @@ INVITATION_PREVIEW = "“%s”群组邀请"
 NAME_SEPARATOR = "："
 PREVIEW_LENGTH = 30
 USERS_PER_REQUEST = 1000
+# The type code of a push that opens a chat.
+OPENS_CHAT = "0"
 
 
 def memberships(chats: DataFrame) -> DataFrame:
@@ -53,17 +55,19 @@ def direct_deliveries(messages: DataFrame) -> DataFrame:
     return messages.where(model.to_person() | model.to_assistant()).select("*", F.inline(sides))
 
 
-def group_deliveries(messages: DataFrame, members: DataFrame, traffic: DataFrame) -> DataFrame:
-    """A member's message to a group reaches all members, the sender included. Also gives ``muted``.
+def busy_groups(messages: DataFrame, members: DataFrame) -> DataFrame:
+    """How to split the groups with the most deliveries. It affects no result, so estimates of both tables will do."""
+    return tile_grids(messages.where(model.to_group()), members, ["target_id"])
 
-    ``traffic`` is the messages as stored, from which the busy groups are found without any further work.
-    """
+
+def group_deliveries(messages: DataFrame, members: DataFrame, busy: DataFrame) -> DataFrame:
+    """A member's message to a group reaches all members, the sender included. Also gives ``muted``."""
     is_member = F.col("since").isNull() | (F.col("since") < F.col("message_id"))
     senders = members.select(F.col("user_id").alias("source_id"), "target_id", "since")
     posts = lookup(messages.where(model.to_group()), senders, model.CHAT_KEY, "inner").where(is_member).drop("since")
     role = F.when(F.col("user_id") == F.col("source_id"), SENDER).otherwise(RECIPIENT)
     return (
-        fan_out(posts, members, ["target_id"], "message_id", "user_id", traffic.where(model.to_group()))
+        fan_out(posts, members, ["target_id"], "message_id", "user_id", busy)
         .where(is_member)
         .select(*messages.columns, "user_id", F.col("target_id").alias("peer_id"), role.alias("role"), "muted")
     )
@@ -71,7 +75,8 @@ def group_deliveries(messages: DataFrame, members: DataFrame, traffic: DataFrame
 
 def deliveries(messages: DataFrame, members: DataFrame) -> DataFrame:
     """All deliveries of the messages."""
-    return direct_deliveries(messages).unionByName(group_deliveries(messages, members, messages).drop("muted"))
+    to_groups = group_deliveries(messages, members, busy_groups(messages, members))
+    return direct_deliveries(messages).unionByName(to_groups.drop("muted"))
 
 
 def to_topics(delivered: DataFrame) -> DataFrame:
@@ -100,28 +105,25 @@ def with_previews(
     return parsed.select(*messages.columns, preview.alias("preview")).drop("content")
 
 
-def alerting_deliveries(
-    messages: DataFrame, members: DataFrame, principals: DataFrame | None = None, preview_length: int = PREVIEW_LENGTH
-) -> DataFrame:
-    """`deliveries` with ``alert`` and ``muted``. The alert is worded once per message, before the fan-out.
-
-    ``principals`` is needed unless the messages carry their ``sender_name`` and ``target_name``.
-    """
+def with_names(messages: DataFrame, principals: DataFrame) -> DataFrame:
+    """Add ``sender_name`` and ``target_name``."""
+    names = principals.select("principal_id", "fullname")
+    with_sender = lookup(messages, names.toDF("source_id", "sender_name"), ["source_id"])
+    return lookup(with_sender, names.toDF("target_id", "target_name"), ["target_id"])
 
-    def worded(rows: DataFrame, in_group: bool) -> DataFrame:
-        rows = with_previews(rows, preview_length)
-        if principals is not None:
-            names = principals.select("principal_id", "fullname")
-            rows = lookup(rows, names.toDF("source_id", "sender_name"), ["source_id"])
-            rows = lookup(rows, names.toDF("target_id", "target_name"), ["target_id"]) if in_group else rows
-        group = [F.lit("("), "target_name", F.lit(")")] if in_group else []
-        alert = F.concat(F.concat_ws("", "sender_name", *group, F.lit(NAME_SEPARATOR)), "preview")
-        return rows.select("message_id", "source_id", "target_id", "target_type", "created_at", alert.alias("alert"))
 
+def alerting_deliveries(
+    named: DataFrame, members: DataFrame, busy: DataFrame, preview_length: int = PREVIEW_LENGTH
+) -> DataFrame:
+    """`deliveries` of messages `with_names`, with ``alert`` and ``muted``. An alert is worded before the fan-out."""
+    group = F.when(model.to_group(), F.concat_ws("", F.lit("("), "target_name", F.lit(")")))
+    alert = F.concat(F.concat_ws("", "sender_name", group, F.lit(NAME_SEPARATOR)), "preview")
+    worded = with_previews(named, preview_length).select(
+        "message_id", "source_id", "target_id", "target_type", "created_at", alert.alias("alert")
+    )
     muted_chats = members.where("muted").select("user_id", F.col("target_id").alias("peer_id"), "muted")
-    direct = lookup(direct_deliveries(worded(messages, in_group=False)), muted_chats, ["user_id", "peer_id"])
-    to_groups = group_deliveries(worded(messages, in_group=True), members, messages)
-    return direct.fillna({"muted": False}).unionByName(to_groups)
+    direct = lookup(direct_deliveries(worded), muted_chats, ["user_id", "peer_id"])
+    return direct.fillna({"muted": False}).unionByName(group_deliveries(worded, members, busy))
 
 
 def to_alerts(delivered: DataFrame) -> DataFrame:
@@ -129,24 +131,32 @@ def to_alerts(delivered: DataFrame) -> DataFrame:
     return _pushed(delivered).select("message_id", "user_id", "alert")
 
 
-def to_push_requests(delivered: DataFrame, users_per_request: int = USERS_PER_REQUEST) -> DataFrame:
-    """The alerts as requests to the push service: (message_id, muted, part, user_ids, alert, notify_id).
+def pushes(delivered: DataFrame) -> DataFrame:
+    """(message_id, muted, user_id, alert, notify_id) per push.
 
-    The users who get the same alert share a request, in as many parts as its size allows. ``notify_id``
-    is the chat that the alert opens, which the silent push to muted users does not have.
+    ``notify_id`` is the chat that the alert opens, which the silent push to muted users does not have.
+    """
+    notify_id = F.when(~F.col("muted"), F.col("peer_id")).alias("notify_id")
+    return _pushed(delivered).select("message_id", "muted", "user_id", "alert", notify_id)
+
+
+def to_push_requests(
+    stored_pushes: DataFrame, users_per_request: int = USERS_PER_REQUEST, max_pushes: float = math.inf
+) -> DataFrame:
+    """`pushes` as requests to the push service: (message_id, muted, part, user_ids, alert, notify_id, properties).
+
+    The users who get the same alert share a request, in as many parts as its size allows. ``properties`` is the
+    JSON by which the app finds the chat.
     """
-    pushes = materialize(
-        _pushed(delivered).select(
-            "message_id", "muted", "user_id", "alert", F.when(~F.col("muted"), F.col("peer_id")).alias("notify_id")
-        )
-    )
     user_ids = F.array_join(F.sort_array(F.collect_list("user_id")).cast("array<string>"), ",")
+    chat = F.struct(F.lit(OPENS_CHAT).alias("type"), F.col("notify_id").cast("string").alias("id"))
+    properties = F.when(F.col("notify_id").isNotNull(), F.to_json(chat))
     return (
-        with_positions(pushes, ["user_id"], ["message_id", "muted"], start=0)
+        with_positions(stored_pushes, ["user_id"], ["message_id", "muted"], start=0, max_rows=max_pushes)
         .withColumn("part", F.floor(F.col("position") / users_per_request))
         .groupBy("message_id", "muted", "part", "alert", "notify_id")
         .agg(user_ids.alias("user_ids"))
-        .select("message_id", "muted", "part", "user_ids", "alert", "notify_id")
+        .select("message_id", "muted", "part", "user_ids", "alert", "notify_id", properties.alias("properties"))
     )
 
 

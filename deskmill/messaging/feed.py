@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deskmill.directory.principals import NO_PRINCIPAL
 from deskmill.messaging import delivery, events, model
-from deskmill.messaging.transfer import Transfer, chat_events
+from deskmill.messaging.transfer import chat_events
 from deskmill.operators.joins import lookup
 from deskmill.operators.numbering import with_positions
 from deskmill.plans.workspace import materialize
@@ -16,14 +16,16 @@ from deskmill.plans.workspace import materialize
 ACKNOWLEDGED, CHAT_ANNOUNCED, RECEIVED, ECHOED = range(4)
 
 
-def event_feed(result: Transfer, scratch: str | None = None) -> DataFrame:
+def event_feed(
+    identified: DataFrame, delivered: DataFrame, changed_chats: DataFrame, scratch: str | None = None
+) -> DataFrame:
     """Every user's events in order: per request its acknowledgement, any chat event, then the message.
 
     Events are numbered without the messages' payloads, which are attached afterwards.
     """
-    messages = result.identified.where("is_new")
+    messages = identified.where("is_new")
     origins = messages.select("message_id", "record_id")
-    acks = result.identified.select(
+    acks = identified.select(
         F.col("source_id").alias("user_id"),
         "message_id",
         F.lit(model.MESSAGES_ACK).alias("action"),
@@ -31,14 +33,14 @@ def event_feed(result: Transfer, scratch: str | None = None) -> DataFrame:
         F.lit(ACKNOWLEDGED).alias("step"),
         "record_id",
     )
-    arrivals = result.delivered.where(F.col("user_id") != NO_PRINCIPAL).select(
+    arrivals = delivered.where(F.col("user_id") != NO_PRINCIPAL).select(
         "user_id",
         "message_id",
         F.lit(model.MESSAGES_ADD).alias("action"),
         F.lit(None).cast("string").alias("payload"),
         F.when(F.col("role") == delivery.RECIPIENT, RECEIVED).otherwise(ECHOED).alias("step"),
     )
-    consequences = chat_events(result.changed_chats).withColumn("step", F.lit(CHAT_ANNOUNCED)).unionByName(arrivals)
+    consequences = chat_events(changed_chats).withColumn("step", F.lit(CHAT_ANNOUNCED)).unionByName(arrivals)
     entries = materialize(acks.unionByName(lookup(consequences, origins, ["message_id"], "inner")), scratch)
     numbered = with_positions(entries, ["record_id", "step"], ["user_id"])
     payloads = messages.select("message_id", events.message_event().alias("message_payload"))

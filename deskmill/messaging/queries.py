@@ -17,10 +17,10 @@ from deskmill.messaging.feed import event_feed
 from deskmill.messaging.recall import apply_recalls, match_recalls
 from deskmill.messaging.service import ChatService
 from deskmill.messaging.sync import summarize_unread
-from deskmill.messaging.transfer import Counters, transfer
+from deskmill.messaging.transfer import Counters, changed_chats, deliver, take_in
 from deskmill.operators.relational import in_range, page, pages_per_group
 from deskmill.plans.execution import cached, run_together
-from deskmill.plans.workspace import output_folder, scratch_folder
+from deskmill.plans.workspace import materialize, output_folder, scratch_folder
 from deskmill.sources.tables import append_new_rows, read_table, write_checked, write_table
 from deskmill.streaming.replay import replay_in_order, replay_target
 
@@ -61,9 +61,11 @@ def message_transfer_stream(spark: SparkSession, data_dir: str, output_dir: str
 def user_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's numbered feed of the acknowledgements, chat events and messages that the requests cause."""
     principals, history, chats = _tables(spark, data_dir, "principals", "messages", "chats")
-    stored = history.withColumn("record_id", F.lit(None).cast("bigint"))
     requests, scratch = _requests(spark, data_dir, model.MESSAGES_ADD), scratch_folder(spark)
-    return event_feed(transfer(requests, principals, stored, chats, Counters.after(history, chats), scratch), scratch)
+    counters = Counters.after(history, chats)
+    intake = take_in(requests, principals, history, chats, counters, scratch)
+    delivered = deliver(intake, scratch)
+    return event_feed(intake.identified, delivered, changed_chats(intake, delivered, principals, counters), scratch)
 
 
 def direct_chats_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -97,7 +99,9 @@ def message_fan_out(spark: SparkSession, data_dir: str, output_dir: str | None =
 def _alerting_deliveries(spark: SparkSession, data_dir: str, preview_length: int) -> DataFrame:
     chats, principals = _tables(spark, data_dir, "chats", "principals")
     messages = read_table(spark, data_dir, "messages", spread=True)
-    return delivery.alerting_deliveries(messages, delivery.memberships(chats), principals, preview_length)
+    members = delivery.memberships(chats)
+    busy = delivery.busy_groups(messages, members)
+    return delivery.alerting_deliveries(delivery.with_names(messages, principals), members, busy, preview_length)
 
 
 def message_alerts(spark: SparkSession, data_dir: str, preview_length: int = delivery.PREVIEW_LENGTH) -> DataFrame:
@@ -109,7 +113,8 @@ def alert_push_requests(
     spark: SparkSession, data_dir: str, users_per_request: int = delivery.USERS_PER_REQUEST
 ) -> DataFrame:
     """Bundle the recipients of each alert into requests to the push service."""
-    return delivery.to_push_requests(_alerting_deliveries(spark, data_dir, delivery.PREVIEW_LENGTH), users_per_request)
+    pushes = delivery.pushes(_alerting_deliveries(spark, data_dir, delivery.PREVIEW_LENGTH))
+    return delivery.to_push_requests(materialize(pushes), users_per_request)
 
 
 def attachments_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

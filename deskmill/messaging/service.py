@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,22 +14,36 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deskmill.broker.topics import subscribe, topic_records
 from deskmill.messaging import delivery, events, model, store
-from deskmill.messaging.transfer import Counters, chat_events, transfer
+from deskmill.messaging.admission import REQUEST_FIELDS
+from deskmill.messaging.transfer import Counters, Intake, changed_chats, chat_events, deliver, take_in
+from deskmill.operators.json_fields import with_json_fields
 from deskmill.plans.execution import run_together
 from deskmill.plans.workspace import scratch_scope
 from deskmill.streaming.batches import StreamTarget
 from deskmill.streaming.state import SNAPSHOT_EVERY, KeyedState
 
+COUNTERS = "message_id bigint, sync_version bigint, last_record_id bigint"
+MAX_REQUESTS_LOOKED_UP = 1_000
+
+
+class Extent(NamedTuple):
+    """How many records a batch has, and between which ids."""
+
+    size: int
+    first_id: int | None
+    last_id: int | None
+
 
 @dataclass(frozen=True)
 class ChatService:
     """The streaming job. ``history`` and ``initial_chats`` are the tables as they were before its first batch.
 
-    Its output tables are ``rejected``, ``acks``, ``messages``, ``attachments``, ``feedback``,
-    ``deliveries``, ``alerts``, ``chat_events`` and the state ``chats`` and ``counters``.
+    Its output tables are ``rejected``, ``acks``, ``messages``, ``attachments``, ``broken_attachments``, ``feedback``,
+    ``deliveries``, ``alerts``, ``push_requests``, ``chat_events`` and the state ``chats``, ``uuids`` and ``counters``.
 
-    By default a resend is recognised however old its original is, for which every batch scans all
-    stored uuids. With a ``resend_window`` it goes back only that far from its earliest request.
+    The state is stored in key order. A batch of up to `MAX_REQUESTS_LOOKED_UP` pushes its keys into the scans, and
+    so reads about as much however long the history is. A larger one scans the chats and the narrow table of uuids.
+    A resend is recognised however old its original is, or if given, within the ``resend_window`` before the batch.
     """
 
     principals: DataFrame
@@ -44,55 +60,96 @@ class ChatService:
 
     def chats(self) -> DataFrame:
         """All chats as of the last batch."""
-        return self._state.read()
+        return self._chats.read()
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Write one batch's outputs. Only earlier batches are read, so running it again changes nothing."""
-        table = self.target.table
+        extent, (counters, last_seen) = run_together(
+            self.target.spark,
+            lambda: Extent(*batch.agg(F.count("*"), F.min("record_id"), F.max("record_id")).first()),
+            lambda: self._progress_before(batch_id),
+        )
+        if not extent.size:
+            return
         records = topic_records(batch, model.MESSAGES_ADD, "produced_at")
-        for handled in ("acks", "rejected"):
-            records = table(handled).without_known(records, batch_id, "record_id")
-        stored, counters = self._stored_before(batch, batch_id), self._counters_before(batch_id)
-
+        uuids, parties = _keys_of(records) if extent.size <= MAX_REQUESTS_LOOKED_UP else (None, None)
+        if last_seen is not None and extent.first_id <= last_seen:
+            for handled in ("acks", "rejected"):
+                records = self.target.table(handled).without_known(records, batch_id, "record_id")
+            extent = extent._replace(last_id=max(extent.last_id, last_seen))
+
+        stored = self._uuids.read(batch_id, uuids)
+        if self.resend_window is not None:
+            stored = stored.where(F.col("created_at") >= batch.agg(F.min("produced_at") - self.resend_window).scalar())
+        chats = self._chats.read(batch_id, parties)
         with scratch_scope(self.target.spark) as scratch:
-            result = transfer(records, self.principals, stored, self._state.read(before=batch_id), counters, scratch)
-            messages = store.new_messages(result.identified)
-            outputs = {
-                "rejected": result.rejected,
-                "acks": store.acknowledgements(result.identified).withColumn("payload", events.ack_event()),
-                "attachments": store.attachments(messages).dropna(subset="file_meta"),
-                "feedback": store.feedback(messages),
-                "deliveries": delivery.to_topics(result.delivered),
-                "alerts": delivery.to_alerts(result.delivered),
-                "counters": messages.agg(
-                    (F.count("*") + counters.message_id).alias("message_id"),
-                    F.lit(counters.sync_version + 1).cast("bigint").alias("sync_version"),
-                ),
-            }
-
-            def update_chats() -> None:
-                changed = self._state.commit(result.changed_chats, batch_id)
-                table("chat_events").commit(chat_events(changed), batch_id)
-
-            # Messages come first: nothing may be acknowledged or delivered that is not stored.
-            table("messages").commit(messages, batch_id)
-            commits = (partial(table(name).commit, rows, batch_id) for name, rows in outputs.items())
-            run_together(self.target.spark, update_chats, *commits)
-
-    def _stored_before(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        added = self.target.table("messages").before(batch_id, store.STORED_SCHEMA)
-        stored = added.unionByName(self.history, allowMissingColumns=True)
-        if self.resend_window is None:
-            return stored
-        return stored.where(F.col("created_at") >= batch.agg(F.min("produced_at") - self.resend_window).scalar())
-
-    def _counters_before(self, batch_id: int) -> Counters:
+            intake = take_in(records, self.principals, stored, chats, counters, scratch, extent.size)
+            delivered, _ = run_together(
+                self.target.spark,
+                lambda: deliver(intake, scratch),
+                lambda: self._commit_messages(intake, counters, extent.last_id, batch_id),
+            )
+            self._commit_deliveries(intake, delivered, counters, batch_id)
+
+    def _commit_messages(self, intake: Intake, counters: Counters, last_record_id: int, batch_id: int) -> None:
+        # Messages come first: nothing may be acknowledged or delivered that is not stored.
+        messages = self.target.table("messages").commit(store.new_messages(intake.identified), batch_id)
+        attachments, is_broken = store.attachments(messages), F.col("file_meta").isNull()
+        outputs = {
+            "rejected": intake.rejected,
+            "acks": store.acknowledgements(intake.identified).withColumn("payload", events.ack_event()),
+            "attachments": attachments.where(~is_broken),
+            "broken_attachments": attachments.where(is_broken).drop("file_meta"),
+            "feedback": store.feedback(messages),
+            "counters": messages.agg(
+                (F.count("*") + counters.message_id).alias("message_id"),
+                F.lit(counters.sync_version + 1).cast("bigint").alias("sync_version"),
+                F.lit(last_record_id).cast("bigint").alias("last_record_id"),
+            ),
+        }
+        self._commit(outputs, batch_id, lambda: self._uuids.commit(_uuids_of(messages), batch_id))
+
+    def _commit_deliveries(self, intake: Intake, delivered: DataFrame, counters: Counters, batch_id: int) -> None:
+        def update_chats() -> None:
+            changed = self._chats.commit(changed_chats(intake, delivered, self.principals, counters), batch_id)
+            self.target.table("chat_events").commit(chat_events(changed), batch_id)
+
+        def request_pushes() -> None:
+            requests = delivery.to_push_requests(delivery.pushes(delivered), max_pushes=delivered.count())
+            self.target.table("push_requests").commit(requests, batch_id)
+
+        outputs = {"deliveries": delivery.to_topics(delivered), "alerts": delivery.to_alerts(delivered)}
+        self._commit(outputs, batch_id, update_chats, request_pushes)
+
+    def _commit(self, outputs: Mapping[str, DataFrame], batch_id: int, *alongside: Callable[[], object]) -> None:
+        commits = (partial(self.target.table(name).commit, rows, batch_id) for name, rows in outputs.items())
+        run_together(self.target.spark, *alongside, *commits)
+
+    def _progress_before(self, batch_id: int) -> tuple[Counters, int | None]:
+        """The counters that a batch starts from, and the highest record id that any batch before it has seen."""
         table = self.target.table("counters")
-        if earlier := table.batch_ids(before=batch_id):
-            return Counters(*table.read("message_id bigint, sync_version bigint", earlier[-1:]).first()[:2])
-        return Counters.after(self.history, self.initial_chats)
+        if (previous := table.latest(before=batch_id)) is None:
+            return Counters.after(self.history, self.initial_chats), None
+        row = table.read(COUNTERS, [previous]).first()
+        return Counters(row.message_id, row.sync_version), row.last_record_id
 
     @property
-    def _state(self) -> KeyedState:
+    def _chats(self) -> KeyedState:
         initial = self.initial_chats.withColumn("unread", F.col("unread").cast("bigint"))
-        return KeyedState(f"{self.target.output_dir}/chats", model.CHAT_KEY, initial, self.snapshot_every)
+        return KeyedState(f"{self.target.output_dir}/chats", ["target_id", "source_id"], initial, self.snapshot_every)
+
+    @property
+    def _uuids(self) -> KeyedState:
+        path, initial = f"{self.target.output_dir}/uuids", _uuids_of(self.history)
+        return KeyedState(path, ["uuid", "message_id"], initial, self.snapshot_every, only_added=True)
+
+
+def _uuids_of(messages: DataFrame) -> DataFrame:
+    return messages.select("uuid", "message_id", "created_at").where(F.col("uuid").isNotNull())
+
+
+def _keys_of(few_records: DataFrame) -> tuple[set[str], set[int]]:
+    """The uuids and the parties that the requests name."""
+    fields = {name: REQUEST_FIELDS[name] for name in ("uuid", "source_id", "target_id")}
+    rows = with_json_fields(few_records, "body", fields).select(*fields).collect()
+    return {row.uuid for row in rows} - {None}, {party for row in rows for party in row[1:]} - {None}

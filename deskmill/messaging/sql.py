@@ -116,7 +116,8 @@ FROM alerted JOIN worded USING (message_id)"""
 
 ALERT_PUSH_REQUESTS = f"""
 SELECT message_id, muted, part, string_agg(user_id, ',' ORDER BY user_id) AS user_ids, alert,
-       CASE WHEN muted THEN NULL WHEN target_type IN (1, 11) THEN target_id ELSE source_id END AS notify_id
+       CASE WHEN muted THEN NULL WHEN target_type IN (1, 11) THEN target_id ELSE source_id END AS notify_id,
+       '{{"type":"0","id":"' || notify_id || '"}}' AS properties
 FROM (
     SELECT *, alert IS NOT DISTINCT FROM '' AS muted,
            (row_number() OVER (PARTITION BY message_id, alert ORDER BY user_id) - 1) // 1000 AS part

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from deskmill.functions.json_values import is_object
 from deskmill.functions.times import epoch_millis
 from deskmill.messaging.model import FILE, has_both_parties, to_assistant, user_topic
 from deskmill.operators.joins import lookup
-from deskmill.operators.numbering import with_positions
+from deskmill.operators.numbering import ROWS_IN_ONE_SLICE, with_running_sums
 from deskmill.plans.workspace import materialize
 from deskmill.sources.tables import SCHEMAS, append_new_rows, as_struct, read_or_empty
 
@@ -29,18 +31,17 @@ def next_message_id(stored: DataFrame) -> Column:
     return stored.agg(F.coalesce(F.max("message_id"), F.lit(0)) + 1).scalar()
 
 
-def identify(admitted: DataFrame, stored: DataFrame, next_id: Column, scratch: str | None = None) -> DataFrame:
+def identify(
+    admitted: DataFrame, stored: DataFrame, next_id: Column, scratch: str | None = None, max_requests: float = math.inf
+) -> DataFrame:
     """Give every admitted request the ``message_id`` and ``created_at`` of its message, and ``is_new``.
 
     Requests with one uuid are one message: the stored one with the lowest id, or else a new one made
     from the first request. New messages are numbered from ``next_id`` in ``record_id`` order.
     """
-
-    def with_identity(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_lone_record", F.when(F.col("uuid").isNull(), F.col("record_id")))
-
-    requests = with_identity(admitted)
-    sent_before = lookup(with_identity(stored), requests.select(*_IDENTITY).distinct(), _IDENTITY, "left_semi")
+    requests = admitted.withColumn("_lone_record", F.when(F.col("uuid").isNull(), F.col("record_id")))
+    known = stored.withColumn("_lone_record", F.when(F.col("uuid").isNull(), _request_of(stored)))
+    sent_before = lookup(known, requests.select(*_IDENTITY).distinct(), _IDENTITY, "left_semi")
     sightings = requests.select(*_IDENTITY, "record_id", "produced_at").unionByName(
         sent_before.select(*_IDENTITY, "message_id", "created_at"), allowMissingColumns=True
     )
@@ -49,15 +50,19 @@ def identify(admitted: DataFrame, stored: DataFrame, next_id: Column, scratch: s
         F.when(F.min("message_id").isNull(), F.min("record_id")).alias("_origin"),
         F.coalesce(F.min_by("created_at", "message_id"), F.min_by("produced_at", "record_id")).alias("created_at"),
     )
-    originals = materialize(earliest, scratch)
-
-    new = with_positions(originals.where(F.col("_origin").isNotNull()), ["_origin"], name="message_id", start=next_id)
-    messages = originals.where(F.col("_origin").isNull()).unionByName(new)
+    originals = earliest if max_requests <= ROWS_IN_ONE_SLICE else materialize(earliest, scratch)
+    is_new = F.col("_origin").isNotNull().cast("int")
+    counted = with_running_sums(originals, {"_new": is_new}, ["_origin", "message_id"], max_rows=max_requests)
+    messages = counted.withColumn("message_id", F.coalesce("message_id", next_id + F.col("_new") - 1))
     return lookup(requests, messages, _IDENTITY, "inner").select(
         *admitted.columns, F.col("record_id").eqNullSafe(F.col("_origin")).alias("is_new"), "message_id", "created_at"
     )
 
 
+def _request_of(stored: DataFrame) -> Column:
+    return F.col("record_id") if "record_id" in stored.columns else F.lit(None).cast("bigint")
+
+
 def new_messages(identified: DataFrame) -> DataFrame:
     """The rows to add to the message store."""
     return identified.where("is_new").select(*as_struct(STORED_SCHEMA).names)

@@ -7,6 +7,7 @@ a stream is cut.
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -20,13 +21,13 @@ from deskmill.plans.execution import run_together
 from deskmill.plans.workspace import materialize
 
 
-class Transfer(NamedTuple):
-    """What a batch leads to: rejected requests, admitted ones with their message ids, deliveries, changed chats."""
+class Intake(NamedTuple):
+    """A batch's rejected requests, its admitted ones with their message ids, and the chats that they can touch."""
 
     rejected: DataFrame
     identified: DataFrame
-    delivered: DataFrame
-    changed_chats: DataFrame
+    chats: DataFrame
+    busy_groups: DataFrame
 
 
 class Counters(NamedTuple):
@@ -42,34 +43,44 @@ class Counters(NamedTuple):
         return cls(*one_row.select(store.next_message_id(messages), next_version(chats)).first())
 
 
-def transfer(
+def take_in(
     records: DataFrame,
     principals: DataFrame,
     stored: DataFrame,
     chats: DataFrame,
     counters: Counters,
     scratch: str | None = None,
-) -> Transfer:
-    """Process distinct (record_id, produced_at, body) requests against the stored messages and chats."""
-    next_id, version = (F.lit(counter).cast("bigint") for counter in counters)
+    max_requests: float = math.inf,
+) -> Intake:
+    """Admit and identify distinct (record_id, produced_at, body) requests against the stored messages."""
     requests = materialize(admit(records, principals), scratch)
     admitted = requests.where(is_admitted())
-    parties = admitted.select(F.explode(F.array("source_id", "target_id")).alias("target_id"))
-    identified, involved = run_together(
-        records.sparkSession,
-        lambda: materialize(store.identify(admitted, stored, next_id, scratch), scratch),
-        lambda: materialize(find_live_chats(chats, parties), scratch),
-    )
-    messages = identified.where("is_new")
-    members = _memberships(involved, messages)
-    delivered = materialize(delivery.alerting_deliveries(messages, members), scratch)
-    merged = apply_touches(involved, touches(delivered, latest_by="message_id"), principals, version)
-    return Transfer(
-        rejected=requests.where(~is_admitted()).select("record_id", "outcome", "body"),
-        identified=identified,
-        delivered=delivered,
-        changed_chats=merged.where(F.col("gained").isNotNull()),
-    )
+
+    def identify() -> DataFrame:
+        next_id = F.lit(counters.message_id).cast("bigint")
+        return materialize(store.identify(admitted, stored, next_id, scratch, max_requests), scratch)
+
+    def find_chats() -> tuple[DataFrame, DataFrame]:
+        parties = admitted.select(F.explode(F.array("source_id", "target_id")).alias("target_id"))
+        involved = materialize(find_live_chats(chats, parties), scratch)
+        return involved, delivery.busy_groups(admitted, involved)
+
+    identified, found = run_together(records.sparkSession, identify, find_chats)
+    return Intake(requests.where(~is_admitted()).select("record_id", "outcome", "body"), identified, *found)
+
+
+def deliver(intake: Intake, scratch: str | None = None) -> DataFrame:
+    """The stored deliveries of the new messages, with their alerts."""
+    messages = intake.identified.where("is_new")
+    members = _memberships(intake.chats, messages)
+    return materialize(delivery.alerting_deliveries(messages, members, intake.busy_groups), scratch)
+
+
+def changed_chats(intake: Intake, delivered: DataFrame, principals: DataFrame, counters: Counters) -> DataFrame:
+    """The chats that the deliveries touch, as they are afterwards."""
+    version = F.lit(counters.sync_version).cast("bigint")
+    merged = apply_touches(intake.chats, touches(delivered, latest_by="message_id"), principals, version)
+    return merged.where(F.col("gained").isNotNull())
 
 
 def _memberships(chats: DataFrame, messages: DataFrame) -> DataFrame:

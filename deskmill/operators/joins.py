@@ -54,7 +54,7 @@ def fan_out(
     keys: Sequence[str],
     left_id: str,
     right_id: str,
-    left_estimate: DataFrame | None = None,
+    grids: DataFrame | None = None,
     pairs_per_tile: int = PAIRS_PER_TILE,
 ) -> DataFrame:
     """An inner join whose output may be far larger than its input, such as messages by group members.
@@ -63,12 +63,11 @@ def fan_out(
     are cut into a grid of tiles: a left row is salted by ``left_id`` into one grid row and copied along
     it, and a right row likewise by ``right_id`` into one grid column. Every pair meets in one tile.
 
-    The keys of both sides are counted first. If ``left`` is costly, ``left_estimate`` may name a cheaper
-    table with about the same keys.
+    The keys of both sides are counted first. If ``left`` is costly, pass the `tile_grids` of a
+    cheaper table with about the same keys.
     """
     partitions = task_count(left.sparkSession)
-    counted = left if left_estimate is None else left_estimate
-    grids = F.broadcast(settled(_grids(counted, right, keys, partitions, pairs_per_tile)))
+    grids = F.broadcast(tile_grids(left, right, keys, pairs_per_tile) if grids is None else grids)
     tile = [*keys, "_row", "_column"]
 
     def tiled(side: DataFrame, row_id: str, salted: str, copied: str) -> DataFrame:
@@ -87,8 +86,11 @@ def fan_out(
     return pairs.drop("_row", "_column")
 
 
-def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str], partitions: int, pairs_per_tile: int) -> DataFrame:
-    """The grid size of the ``partitions`` heaviest keys; any other key is less than one task's fair share."""
+def tile_grids(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_tile: int = PAIRS_PER_TILE
+) -> DataFrame:
+    """The grid size of as many of the heaviest keys as there are tasks; any other is less than a task's share."""
+    partitions = task_count(left.sparkSession)
     sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
     sizes = sides.groupBy(*keys).agg(
         F.count_if("_is_left").cast("double").alias("_left"), F.count_if(~F.col("_is_left")).alias("_right")
@@ -97,7 +99,7 @@ def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str], partitions: i
     tiles = F.least(F.ceil(pairs / pairs_per_tile), F.lit(SALTS_PER_SHARE * partitions))
     # Square tiles copy the fewest rows.
     rows = F.least(F.ceil(F.sqrt(tiles * F.col("_left") / F.col("_right"))), tiles)
-    return (
+    return settled(
         sizes.where(pairs > pairs_per_tile)
         .orderBy(pairs.desc(), *keys)
         .limit(partitions)

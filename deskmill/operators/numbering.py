@@ -12,18 +12,21 @@ are scanned twice more; write an input that is costly to compute to a table firs
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmill.functions.columns import ColumnOrName, as_column
-from deskmill.plans.execution import settled
+from deskmill.plans.execution import settled, with_column_once
 from deskmill.session import task_count
 
 SLICES_PER_PARTITION = 8
 # With at most twice as many cuts as this, the cuts and the offsets are always small enough to broadcast.
 MAX_SLICES = 16_384
+# One task sorts so many rows faster than they can be sampled and cut.
+ROWS_IN_ONE_SLICE = 250_000
 
 
 def with_positions(
@@ -33,13 +36,15 @@ def with_positions(
     name: str = "position",
     start: Column | int = 1,
     total: str | None = None,
+    max_rows: float = math.inf,
 ) -> DataFrame:
     """Number the rows of each ``by`` group consecutively from ``start``.
 
     ``order`` is ascending with nulls first and should end in a unique column; negate a number to
-    descend. ``total`` names a further column that gets the size of the group.
+    descend. ``total`` names a further column that gets the size of the group. A caller who
+    knows that there are at most ``max_rows`` can say so; a small table then needs no cuts.
     """
-    numbered = with_running_sums(df, {name: F.lit(1)}, order, by, {total: name} if total else {})
+    numbered = with_running_sums(df, {name: F.lit(1)}, order, by, {total: name} if total else {}, max_rows)
     return numbered.withColumn(name, F.col(name) - 1 + start)
 
 
@@ -49,6 +54,7 @@ def with_running_sums(
     order: Sequence[ColumnOrName],
     by: Sequence[str] = (),
     totals: Mapping[str, str] | None = None,
+    max_rows: float = math.inf,
 ) -> DataFrame:
     """Add, for each named non-null amount, its sum over the group's rows up to and including this one.
 
@@ -56,8 +62,15 @@ def with_running_sums(
     whose sum over the whole group they get.
     """
     totals = totals or {}
-    sliced = _with_slices(df, by, order)
+    within_slice = Window.partitionBy("_slice", *by).orderBy(*order)
+    so_far = within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = within_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    local |= {name: F.sum(amounts[amount]).over(whole) for name, amount in totals.items()}
+    if max_rows <= ROWS_IN_ONE_SLICE:
+        return with_column_once(df, "_slice", F.lit(0)).withColumns(local).drop("_slice")
 
+    sliced = _with_slices(df, by, order)
     across_slices = Window.partitionBy("_split_group").orderBy("_slice")
     earlier = across_slices.rowsBetween(Window.unboundedPreceding, -1)
     every = across_slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -69,12 +82,6 @@ def with_running_sums(
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .select("_split_group", "_slice", *(value.alias(f"_add_{name}") for name, value in elsewhere.items()))
     )
-
-    within_slice = Window.partitionBy("_slice", *by).orderBy(*order)
-    so_far = within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = within_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    local |= {name: F.sum(amounts[amount]).over(whole) for name, amount in totals.items()}
     return (
         sliced.withColumns(local)
         .join(F.broadcast(offsets), ["_split_group", "_slice"], "left")

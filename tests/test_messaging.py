@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from deskmill.messaging import encryption, queries
 from deskmill.messaging.service import ChatService
 from deskmill.messaging.sync import changes_since, sync_devices
-from deskmill.sources.tables import SCHEMAS, read_table
+from deskmill.sources.tables import SCHEMAS, read_table, write_table
 from deskmill.streaming.batches import StreamTarget
 from tests.chat_model import one_by_one
+from tests.recording import recorded
 from tests.support import assert_rows, assert_scalable_plan, canonical, python_rows, rows_of, sample_dir, table
 
 NOON = datetime(2024, 3, 1, 12)
@@ -125,6 +126,38 @@ def test_repeated_batches_and_redeliveries_change_nothing(spark, office_dir, tmp
         (105, CAT, "Bob(Team)：hi"),
         (106, CAT, "：hi"),
     ]
+    assert written("push_requests", "message_id", "user_ids", "alert", "notify_id", "properties") == [
+        (101, "2", "", None, None),
+        (103, "2", "Ann：[文件]", ANN, '{"type":"0","id":"1"}'),
+        (104, "3", "Team：hi", TEAM, '{"type":"0","id":"10"}'),
+        (105, "1,3", "Bob(Team)：hi", TEAM, '{"type":"0","id":"10"}'),
+        (105, "2", "", None, None),
+        (106, "3", "：hi", CAT, '{"type":"0","id":"3"}'),
+    ]
+
+
+def test_a_small_batch_reads_as_much_against_ten_times_the_history(spark, office_dir, tmp_path):
+    def rows_read_with(size):
+        folder = f"{tmp_path}/{size}"
+        principals, chats, messages, _ = (read_table(spark, office_dir, name) for name in OFFICE)
+        grown = {"message_id": F.col("id"), "uuid": F.md5(F.col("id").cast("string"))}
+        others = spark.range(1000, 1000 + size).hint("broadcast")
+        history = write_table(messages.union(messages.join(others).withColumns(grown).drop("id")), f"{folder}/messages")
+        more_chats = chats.limit(1).join(others).withColumn("target_id", F.xxhash64("id")).drop("id")
+        target = StreamTarget.under(spark, folder)
+        service = ChatService(principals, history, write_table(chats.union(more_chats), f"{folder}/chats"), target)
+        service.process_batch(table(spark, [request(1, ANN, TEAM, "a")], SCHEMAS["queue_records"]), 0)
+
+        batch = [request(2, ANN, BOB, "old"), request(3, BOB, TEAM, "a"), request(4, BOB, TEAM, "c", 4, "{broken")]
+        with recorded(spark) as run:
+            service.process_batch(table(spark, batch, SCHEMAS["queue_records"]), 1)
+        acks = target.table("acks").read("record_id bigint, message_id bigint", [1])
+        assert rows_of(acks, "record_id", "message_id") == [(2, 100), (3, 1000 + size), (4, 1001 + size)]
+        assert_rows(target.table("broken_attachments").read("carrier_id bigint"), [(1001 + size, 1)])
+        return run.rows_read
+
+    short, long = rows_read_with(20_000), rows_read_with(200_000)
+    assert 0 < short < 10_000 and long < 1.5 * short
 
 
 @pytest.mark.parametrize(("days", "is_new"), [(1, True), (3, False)])
