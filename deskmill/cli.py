@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from importlib import import_module
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
@@ -49,19 +49,23 @@ FILE_JOBS = (
 
 def jobs() -> dict[str, Callable]:
     """The jobs on files, the jobs on tables and the streaming services, by name."""
-    modules = [*(import_module(f"deskmill.{package}.queries") for package in PACKAGES.split()), services]
+    modules = (import_module(f"deskmill.{package}.queries") for package in PACKAGES.split())
+    return {function.__name__: function for function in FILE_JOBS} | jobs_in(*modules, services)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable]:
+    """The modules' public functions that give a table or a stream, by name."""
     defined = (
         function
         for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     )
-    runnable = (function for function in defined if get_type_hints(function)["return"] in (DataFrame, StreamingQuery))
-    return {function.__name__: function for function in (*FILE_JOBS, *runnable)}
+    return {job.__name__: job for job in defined if get_type_hints(job)["return"] in (DataFrame, StreamingQuery)}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
+def build_parser(offered: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """The parser for the ``offered`` jobs, by default all `jobs`."""
     parser = argparse.ArgumentParser(prog="deskmill", description="Run one of the library's Spark jobs.")
     parser.add_argument("--local-cores", type=int, help="run on this machine with that many cores")
     parser.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table instead of showing it")
@@ -69,7 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="override a Spark setting"
     )
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job).replace("`", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -102,9 +106,9 @@ def _option_settings(hint: Any) -> dict[str, Any]:
     return {}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(offered).parse_args(arguments))
     job, save_path = options.pop("job"), options.pop("save")
     spark = build_session(job.__name__, options.pop("local_cores"), dict(options.pop("conf")))
     result = job(spark, **options)
