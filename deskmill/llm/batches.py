@@ -14,12 +14,10 @@ SLICE_BYTES = 4 * 1024 * 1024
 TERM_GAP = r"[^\p{L}\p{M}\p{N}]+"
 
 
-def slices(
-    batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES, column: str = "text"
-) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that a slice holds at most ``max_bytes`` of a column plus one more value."""
+def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that a slice holds at most ``max_bytes`` of ``text`` plus one more text."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).to_numpy()
+        sizes = pc.binary_length(batch["text"]).to_numpy()
         yield from (batch[start:end] for start, end in spans(sizes, max_bytes))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.llm.batches import Words, as_lists, offsets_of, slices
-from deskmill.llm.corpus import labelled_sample, texts_of, unused_name, whole_text
+from deskmill.llm.corpus import labelled_sample, texts_of, whole_text
 from deskmill.llm.crf import ChainModel, fit_chains
 
 # Classes of characters whose share of a line is a feature: capitals, digits, sentence marks, other symbols.
@@ -154,12 +154,12 @@ def score_quality(docs: DataFrame, model: ChainModel) -> DataFrame:
 
 def drop_low_quality(docs: DataFrame, model: ChainModel, threshold: float = 0.5) -> DataFrame:
     """The rows, with all their columns, to which `score_quality` gives at least ``threshold``."""
-    scored = unused_name(docs, "scored_text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, column=scored):
-            lines = Lines.of(batch[scored])
+        for batch in slices(batches):
+            lines = Lines.of(batch["text"])
             scores = lines.weighted_means(model.marginals(lines.features, lines.offsets))
-            yield batch.drop_columns(scored).filter(pa.array(scores >= threshold))
+            yield batch.drop_columns("text").filter(pa.array(scores >= threshold))
 
-    return docs.withColumn(scored, whole_text()).mapInArrow(keep, docs.schema)
+    numbered = docs.select("*", whole_text()).toDF(*(f"column{place}" for place in range(len(docs.columns))), "text")
+    return numbered.mapInArrow(keep, numbered.drop("text").schema).toDF(*docs.columns)

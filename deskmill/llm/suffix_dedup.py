@@ -64,7 +64,8 @@ def dedup_substrings(docs: DataFrame, min_bytes: int = 400, max_variants: int =
         removed = store(spans.select("text_key", _joined(F.col("spans")).alias("removed")))
     none = F.array().cast(removed.schema["removed"].dataType)
     marked = attach(rows, removed, ["text_key"]).withColumn("removed", F.coalesce("removed", none))
-    return marked.select("doc_id", F.length("text").cast("bigint").alias("n_bytes"), "removed", _kept().alias("kept"))
+    n_bytes, kept = F.length("text").cast("bigint"), bind(F.col("text"), _kept)
+    return marked.select("doc_id", n_bytes.alias("n_bytes"), "removed", kept.alias("kept"))
 
 
 def _recurring_pieces(texts: DataFrame, anchoring: Anchoring, folder: str) -> DataFrame:
@@ -195,9 +196,9 @@ def _joined(spans: Column) -> Column:
     return bind(F.filter(indices(last), lambda at: spans[at + 1].start > spans[at].end), runs)
 
 
-def _kept() -> Column:
+def _kept(text: Column) -> Column:
     starts = F.concat(F.array(F.lit(0)), F.col("removed.end"))
-    ends = F.concat(F.col("removed.start"), F.array(F.length("text")))
-    parts = F.zip_with(starts, ends, lambda start, end: F.substring("text", start + 1, end - start).cast("string"))
+    ends = F.concat(F.col("removed.start"), F.array(F.length(text)))
+    parts = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start).cast("string"))
     # Casts between bytes and strings change no byte, and only strings can be joined in one go.
     return F.array_join(parts, "").cast("binary")
