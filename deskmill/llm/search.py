@@ -24,13 +24,14 @@ from deskmill.llm.wand import SCORE_UNITS, Bm25, Hits, ShardSearcher
 from deskmill.operators.relational import first_rows_per_group
 from deskmill.plans.workspace import scratch_scope
 
-SHARD_BYTES = 24 * 1024 * 1024
+SHARD_BYTES = 16 * 1024 * 1024
 TERMS_PER_BLOCK = 1_000_000
 BLOCKS_PER_TASK = 4
-SHARD = (
-    "ids array<bigint>, lengths array<bigint>, terms array<string>, sizes array<bigint>, "
-    "documents binary, frequencies binary"
-)
+# ``postings`` holds the terms' lists one after the other, each posting as a document's number and a frequency.
+SHARD = "ids array<bigint>, lengths array<int>, terms array<string>, sizes array<int>, postings binary"
+POSTING = np.dtype([("document", "<u4"), ("frequency", "<u4")])
+# ``codes`` holds the queries one after the other, each as positions in ``wanted``.
+BLOCK = "block bigint, query_ids array<bigint>, starts array<bigint>, wanted array<string>, idf binary, codes binary"
 
 
 def build_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -46,16 +47,13 @@ def build_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
             words = Words.between_spaces(batch["text"]).terms()
             order = np.argsort(words.sizes, kind="stable")
             occurrences = words.codes.astype(np.int64) << 32 | np.repeat(np.argsort(order), words.sizes)
-            postings, frequencies = np.unique(occurrences, return_counts=True)
-            columns = {
-                "ids": batch["doc_id"].take(order),
-                "lengths": words.sizes[order].astype(np.int64),
-                "terms": words.vocabulary,
-                "sizes": np.bincount(postings >> 32),
-            }
-            yield pa.record_batch(
-                {name: as_lists(values, [0, len(values)]) for name, values in columns.items()}
-                | {"documents": [postings.astype("<u4").tobytes()], "frequencies": [frequencies.astype("<u4").tobytes()]}
+            pairs, frequencies = np.unique(occurrences, return_counts=True)
+            yield _one_row(
+                ids=batch["doc_id"].take(order),
+                lengths=words.sizes[order].astype(np.int32),
+                terms=words.vocabulary,
+                sizes=np.bincount(pairs >> 32).astype(np.int32),
+                postings=np.rec.fromarrays([pairs & 0xFFFFFFFF, frequencies], POSTING).tobytes(),
             )
 
     return texts_of(docs).where("doc_id IS NOT NULL").mapInArrow(build, SHARD)
@@ -95,7 +93,7 @@ def search(
         search_shards, "query_id bigint, doc_id bigint, score double"
     )
     ranked = first_rows_per_group(hits, ["query_id"], [-F.col("score"), "doc_id"], k, "rank")
-    return ranked.select("query_id", "rank", "doc_id", "score")
+    return store(ranked.select("query_id", "rank", "doc_id", "score"))
 
 
 def _query_blocks(shards: DataFrame, queries: DataFrame, n_documents: int, terms_per_block: int) -> DataFrame:
@@ -104,7 +102,17 @@ def _query_blocks(shards: DataFrame, queries: DataFrame, n_documents: int, terms
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = Words.between_spaces(batch["text"]).terms()
-            yield pa.record_batch({"query_id": batch["query_id"].take(words.rows), "term": words.vocabulary.take(words.codes)})
+            query_ids = batch["query_id"].take(words.rows)
+            yield pa.record_batch({"query_id": query_ids, "term": words.vocabulary.take(words.codes)})
+
+    def pack(group: pa.Table) -> pa.Table:
+        group = group.sort_by("query_id")
+        terms = group["term"].combine_chunks().dictionary_encode()
+        codes, idf = terms.indices.to_numpy().astype("<i4"), np.empty(len(terms.dictionary), "<f8")
+        idf[codes] = group["idf"]
+        query_ids, starts = np.unique(group["query_id"], return_index=True)
+        packed = {"wanted": terms.dictionary, "idf": idf.tobytes(), "codes": codes.tobytes()}
+        return pa.table(_one_row(block=group["block"][0].as_py(), query_ids=query_ids, starts=starts, **packed))
 
     texts = queries.select(F.col("query_id").cast("bigint"), whole_text().alias("text")).where("query_id IS NOT NULL")
     with scratch_scope(shards.sparkSession) as folder:
@@ -117,28 +125,30 @@ def _query_blocks(shards: DataFrame, queries: DataFrame, n_documents: int, terms
             .agg(F.log1p((n_documents - frequency + 0.5) / (frequency + 0.5)).alias("idf"))
         )
         block = F.pmod(F.xxhash64("query_id"), F.lit(max(math.ceil(wanted.count() / terms_per_block), 1)))
-        weighted = attach(wanted, store(weights, folder), ["term"], "inner").groupBy(block.alias("block"))
-        return store(weighted.agg(F.collect_list(F.struct("query_id", "term", "idf")).alias("queries")))
+        weighted = attach(wanted, store(weights, folder), ["term"], "inner").withColumn("block", block)
+        return store(weighted.groupBy("block").applyInArrow(pack, BLOCK))
+
+
+def _one_row(**columns: np.ndarray | pa.Array | bytes | int) -> pa.RecordBatch:
+    cells = ([cell] if isinstance(cell, (bytes, int)) else as_lists(cell, [0, len(cell)]) for cell in columns.values())
+    return pa.record_batch(dict(zip(columns, cells)))
 
 
 def _search_shard(row: pa.RecordBatch, best: dict[int, Hits], bm25: Bm25, k: int) -> None:
     """Run the row's block of queries against its shard, and update their ``best`` hits."""
-    query_ids, terms, weights = row["queries"].flatten().sort(by="query_id").flatten()
-    wanted = terms.dictionary_encode()
-    codes, idf = wanted.indices.to_numpy(), np.empty(len(wanted.dictionary))
-    idf[codes] = weights
 
-    ids, lengths, sizes = (row[name].flatten().to_numpy() for name in ("ids", "lengths", "sizes"))
+    def numbers(name: str, packed_as: np.dtype | str | None = None) -> np.ndarray:
+        cell = row[name][0]
+        return cell.values.to_numpy() if packed_as is None else np.frombuffer(cell.as_buffer(), packed_as)
+
     # A term that the shard lacks gets an empty list after its last.
-    lists = pc.index_in(wanted.dictionary, row["terms"].flatten()).fill_null(len(sizes)).to_numpy()
-    starts, sizes = offsets_of(sizes)[lists], np.append(sizes, 0)[lists]
-    at = ranges(starts, sizes)
-    documents, frequencies = (np.frombuffer(row[name][0].as_buffer(), "<u4")[at] for name in ("documents", "frequencies"))
-    searcher = ShardSearcher(ids, lengths, sizes, documents, frequencies, idf, bm25)
-
-    distinct_ids, firsts = np.unique(query_ids, return_index=True)
-    for query_id, query in zip(distinct_ids.tolist(), np.split(codes, firsts[1:])):
-        best[query_id] = searcher.improve(best.get(query_id, Hits.none()), query, k)
+    sizes = np.append(numbers("sizes"), 0)
+    lists = pc.index_in(row["wanted"].flatten(), row["terms"].flatten()).fill_null(len(sizes) - 1).to_numpy()
+    postings = numbers("postings", POSTING)[ranges(offsets_of(sizes)[lists], sizes[lists])]
+    inverted = sizes[lists], postings["document"].astype(np.intp), postings["frequency"], numbers("idf", "<f8")
+    searcher = ShardSearcher(numbers("ids"), numbers("lengths"), *inverted, bm25)
+    for query_id, query in zip(numbers("query_ids").tolist(), np.split(numbers("codes", "<i4"), numbers("starts")[1:])):
+        best[query_id] = searcher.improve(best.get(query_id) or Hits.none(), query, k)
 
 
 def _hit_rows(best: dict[int, Hits]) -> pa.RecordBatch:
