@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,32 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from deskmill.llm.batches import as_lists, offsets_of, slices
-from deskmill.llm.components import connected_components
+from deskmill.llm.components import LINKS, connected_components
 from deskmill.llm.corpus import text_key, unused_name, whole_text
 from deskmill.llm.segments import SKETCH_WORDS, Similarity, allocate, band_limit, parity_sketch
 from deskmill.llm.staging import attach, store
 from deskmill.operators.joins import fan_out, lookup
 from deskmill.operators.relational import first_rows_per_group
 from deskmill.plans.workspace import scratch_scope
+from deskmill.sources.tables import empty_table
+
+
+class Links(NamedTuple):
+    """``pairs`` (set_key, other_set_key), each in one direction, and ``members`` (doc_id, set_key) for every row.
+
+    Rows with the same set are linked too, unless that is the empty one.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+
+class _Index(NamedTuple):
+    """The lists that each node probes, the nodes in those lists, and every node's size and sketch."""
+
+    probes: DataFrame
+    entries: DataFrame
+    outlines: DataFrame
 
 
 def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -58,20 +78,40 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return single.union(once.drop(key, position))
 
 
+def jaccard_links(docs: DataFrame, similarity: Similarity = Similarity()) -> Links:
+    """Every link between different shingle sets, and the rows that have each set.
+
+    A large group of near copies has very many links; `jaccard_components` finds the groups without listing them.
+    """
+    with scratch_scope(docs.sparkSession) as folder:
+        rows, nodes = _rows_and_nodes(docs, similarity, folder)
+        apart = store(empty_table(docs.sparkSession, LINKS), folder)
+        pairs = _unconnected_candidates(_index(nodes, similarity, folder), apart, similarity, folder)
+        keys = store(nodes.select("node", "set_key"), folder)
+        named = attach(_verify(pairs, nodes, similarity), keys, ["node"], "inner")
+        named = attach(named, keys.toDF("partner", "other_set_key"), ["partner"], "inner")
+        return Links(store(named.select("set_key", "other_set_key")), store(rows.select("doc_id", "set_key")))
+
+
 def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_key().alias("text_key"), whole_text().alias("text"))
     with scratch_scope(docs.sparkSession) as folder:
-        with scratch_scope(docs.sparkSession) as short_lived:
-            described = store(_describe(texts, similarity), short_lived)
-            suspects = store(_sets_with_possible_partners(described), folder)
-            rows = store(described.drop("placements"), folder)
-        nodes = attach(texts.drop("doc_id"), suspects, ["text_key"], "inner").dropDuplicates(["set_key"])
-        nodes = store(nodes.select(F.monotonically_increasing_id().alias("node"), "set_key", "text"), folder)
+        rows, nodes = _rows_and_nodes(docs, similarity, folder)
         roots = _connect(nodes, similarity, folder)
         sets = attach(nodes, roots, ["node"]).select("set_key", F.coalesce("root", "node").alias("root"))
         return store(_label(rows, store(sets, folder), folder))
 
 
+def _rows_and_nodes(docs: DataFrame, similarity: Similarity, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Every row's keys and size, and a numbered ``node`` with one ``text`` for each set that may have a partner."""
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_key().alias("text_key"), whole_text().alias("text"))
+    with scratch_scope(docs.sparkSession) as short_lived:
+        described = store(_describe(texts, similarity), short_lived)
+        suspects = store(_sets_with_possible_partners(described), folder)
+        rows = store(described.drop("placements"), folder)
+    nodes = attach(texts.drop("doc_id"), suspects, ["text_key"], "inner").dropDuplicates(["set_key"])
+    return rows, store(nodes.select(F.monotonically_increasing_id().alias("node"), "set_key", "text"), folder)
+
+
 def _describe(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Per row, its set's key and size, and per band its segments and how many of them a partner can differ in."""
 
@@ -123,21 +163,22 @@ def _sets_with_possible_partners(described: DataFrame) -> DataFrame:
 
 def _connect(nodes: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
     """The `connected_components` of all links between the nodes."""
+    index = _index(nodes, similarity, folder)
+    most_typical = F.max_by("partner", "typicality").alias("partner"), F.max("typicality").alias("typicality")
+    hubs = store(index.entries.withColumnRenamed("node", "partner").groupBy("list").agg(*most_typical), folder)
+    spokes = attach(index.probes, hubs, ["list"], "inner").where("node != partner").groupBy("node").agg(*most_typical)
+    roots = connected_components(store(_verify(spokes, nodes, similarity), folder), folder)
+    pairs = _unconnected_candidates(index, roots, similarity, folder)
+    return connected_components(roots.union(store(_verify(pairs, nodes, similarity), folder)), folder)
+
+
+def _index(nodes: DataFrame, similarity: Similarity, folder: str) -> _Index:
     placed = store(_place(nodes, similarity), folder)
     planned = store(_plan_probes(placed, folder), folder)
     probes = store(planned.select("node", F.explode("probed").alias("list")), folder)
     entries = planned.select("node", "typicality", F.explode("indexed").alias("list"))
     entries = store(attach(entries, probes, ["list"], "left_semi"), folder)
-
-    most_typical = F.max_by("partner", "typicality").alias("partner"), F.max("typicality").alias("typicality")
-    hubs = store(entries.withColumnRenamed("node", "partner").groupBy("list").agg(*most_typical), folder)
-    offers = attach(probes, hubs, ["list"], "inner").where("node != partner")
-    spokes = offers.groupBy("node").agg(*most_typical)
-    roots = connected_components(store(_verify(spokes, nodes, similarity), folder), folder)
-
-    outlines = store(placed.where("is_home").select("node", "size", "sketch"), folder)
-    pairs = _unconnected_candidates(probes, entries, roots, outlines, similarity, folder)
-    return connected_components(roots.union(store(_verify(pairs, nodes, similarity), folder)), folder)
+    return _Index(probes, entries, store(placed.where("is_home").select("node", "size", "sketch"), folder))
 
 
 def _place(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -210,19 +251,17 @@ def _plan_probes(placed: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def _unconnected_candidates(
-    probes: DataFrame, entries: DataFrame, roots: DataFrame, outlines: DataFrame, similarity: Similarity, folder: str
-) -> DataFrame:
+def _unconnected_candidates(index: _Index, roots: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
     """The distinct pairs of a probing ``node`` and an indexed ``partner`` in another component that may link.
 
     The members of a list's largest component never meet each other, and long lists are joined in tiles.
     """
-    members = probes.withColumn("probes", F.lit(True)).union(entries.select("node", "list", F.lit(False)))
+    members = index.probes.withColumn("probes", F.lit(True)).union(index.entries.select("node", "list", F.lit(False)))
     members = attach(members, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
     parts = members.groupBy("list", "root").count().groupBy("list")
     divided = parts.agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("parts")).where("parts > 1")
     members = attach(members, store(divided.drop("parts"), folder), ["list"], "inner")
-    members = store(attach(members, outlines, ["node"], "inner"), folder)
+    members = store(attach(members, index.outlines, ["node"], "inner"), folder)
 
     is_minority = F.col("root") != F.col("largest")
     left = members.where("probes").select("list", is_minority.alias("meets_all"), "node", "root", "size", "sketch")

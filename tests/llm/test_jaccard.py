@@ -1,6 +1,7 @@
 """The pigeonhole join against comparing all pairs."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from deskmill.llm import jaccard, queries
 from deskmill.llm.components import connected_components
-from deskmill.llm.segments import Similarity
+from deskmill.llm.segments import Similarity, allocate
 from tests.llm import brute_force
 from tests.llm.brute_force import corpus, edited, prose, without_broadcasts
 from tests.recording import recorded
@@ -65,6 +66,20 @@ def test_a_large_group_of_near_copies_takes_a_few_comparisons_per_member(spark,
     assert sum(compared) < 10 * len(rows)
 
 
+def test_every_link_between_different_sets_is_listed(spark):
+    rule, texts = Similarity(), [edited(prose(1, 68), number, number % 3) for number in range(150)]
+    pairs, members = jaccard.jaccard_links(corpus(spark, list(enumerate(texts))))
+    sets = {key: rule.shingles(texts[doc_id].encode()) for doc_id, key in members.collect()}
+    linked = [pair for pair in combinations(sorted(sets), 2) if rule.links(*map(sets.get, pair))]
+    assert members.count() == 150 and len(linked) > 100
+    assert sorted(tuple(sorted(pair)) for pair in pairs.collect()) == linked
+
+
+def test_the_dearest_steps_are_the_ones_left_out():
+    lookups = np.array([(0, 0, 900), (0, 1, 0), (1, 0, 1), (1, 1, 2), (1, 1, 0), (2, 0, 4), (2, 1, 70)])
+    assert allocate(*lookups.T, spare=3).tolist() == [False, False, True, True, False, True, False]
+
+
 def test_an_empty_table(spark):
     assert_rows(jaccard.jaccard_components(corpus(spark, [])), [])
 
