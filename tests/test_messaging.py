@@ -88,6 +88,11 @@ def assert_outputs_match(spark, output_dir, expected):
     assert written("deliveries", "message_id", "topic") == canonical(deliveries)
     announced = ((user, action, message) for user, _, _, action, message in events("chats/add", "chats/update"))
     assert written("chat_events", "user_id", "action", "message_id") == canonical(announced)
+    requests = written("push_requests", "message_id", "user_ids", "alert")
+    pushed = ((message, int(user), alert) for message, users, alert in requests for user in users.split(","))
+    assert written("alerts", "message_id", "user_id", "alert") == canonical(pushed)
+    files = [(message,) for message, kind in written("messages", "message_id", "content_type") if kind == 4]
+    assert sorted(written("attachments", "carrier_id") + written("broken_attachments", "carrier_id")) == files
 
 
 def test_the_stream_equals_handling_requests_one_by_one(spark, tables, tmp_path):
