@@ -28,6 +28,7 @@ def learn_terms(sample: DataFrame, folder: str, max_terms: int) -> list[Term]:
 
     A word's toxic uses are its documents or its distinct pairs of neighbours, whichever are fewer. So neither a
     document that repeats a word, nor copies of a document or of a passage, can put it into the lexicon.
+    A stem has to go on in several ways, none of which has most of its uses.
     """
     at = F.col("position")
     uses = F.least(F.count_distinct("doc_id"), F.count_distinct("neighbours"))
@@ -51,9 +52,9 @@ def learn_terms(sample: DataFrame, folder: str, max_terms: int) -> list[Term]:
         .groupBy(F.left("word", "length").alias("stem"), F.substring("word", F.col("length") + 1, 1))
         .agg(*_totals())
         .groupBy(F.col("stem").alias("word"))
-        .agg(*_totals(), F.count("first").alias("branches"))
-        .where(F.col("branches") >= MIN_STEM_BRANCHES)
-        .drop("branches")
+        .agg(*_totals(), F.count("first").alias("branches"), F.max("toxic").alias("main_branch"))
+        .where((F.col("branches") >= MIN_STEM_BRANCHES) & (F.col("toxic") >= 2 * F.col("main_branch")))
+        .drop("branches", "main_branch")
     )
     toxic_uses, clean_uses, share = F.col("toxic"), F.col("clean"), n_toxic / (n_toxic + n_clean)
     surprise = _log_ratio(toxic_uses, share) + _log_ratio(clean_uses, 1 - share)
