@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions.columns import bind, indices
-from deskmill.llm.corpus import text_key, unused_name, whole_text
+from deskmill.llm.corpus import digest, text_key, unused_name, whole_text
 from deskmill.llm.staging import attach, store
 from deskmill.plans.execution import with_column_once
 from deskmill.plans.workspace import scratch_scope
@@ -103,6 +103,7 @@ def _parsed_lines(docs: DataFrame, parsing: Parsing) -> DataFrame:
     )
     line = F.col("line")
     masked = F.regexp_replace(F.regexp_replace(line, r"\s", " "), rf"(?<![^ ])[^ ]*?(?:{VALUE_MARK})[^ ]*", WILDCARD)
+    # Most lines have neither a value nor odd white space, and skip both replacements.
     plain = F.when(line.rlike(r"[0-9@/\t-\r]"), masked).otherwise(line)
     tokens = F.col("tokens")
     leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, parsing.leading_tokens))
@@ -115,18 +116,27 @@ def _parsed_lines(docs: DataFrame, parsing: Parsing) -> DataFrame:
 
 def _templates(docs: DataFrame, parsing: Parsing, folder: str) -> DataFrame:
     """The stored ``template`` and ``numbers`` of each text's lines, but for those too rare to have a recurring one."""
+    lines = store(_lines_of_busy_leaves(docs, parsing, folder), folder).withColumn("line_key", digest(F.col("line")))
+    distinct = store(lines.groupBy("line_key", "leaf", "line").count(), folder)
+    named = attach(lines, store(_generalise(distinct, parsing, folder), folder), ["line_key"], "inner")
+    return store(named.select("text_key", "numbers", "template"), folder)
+
+
+def _lines_of_busy_leaves(docs: DataFrame, parsing: Parsing, folder: str) -> DataFrame:
+    """Each text's masked lines, with their ``numbers``, in the leaves that enough different texts reach."""
     lines = _parsed_lines(docs, parsing)
     leaves = lines.groupBy("leaf").agg((F.count_distinct("text_key") >= parsing.min_documents).alias("is_busy"))
-    busy = store(
+    return (
         attach(lines, store(leaves.where("is_busy").select("leaf"), folder), ["leaf"], "left_semi")
         .groupBy("text_key", "leaf", F.array_join("tokens", " ").alias("line"))
-        .agg(F.collect_set("number").alias("numbers")),
-        folder,
+        .agg(F.collect_set("number").alias("numbers"))
     )
-    busy = busy.withColumn("line_key", F.unhex(F.md5("line")))
+
+
+def _generalise(distinct: DataFrame, parsing: Parsing, folder: str) -> DataFrame:
+    """The ``template`` of every distinct line with enough support, given the ``count`` of texts that have each."""
     fields = (
-        store(busy.groupBy("line_key", "leaf", "line").count(), folder)
-        .select("line_key", "leaf", "count", F.split("line", " ").alias("tokens"))
+        distinct.select("line_key", "leaf", "count", F.split("line", " ").alias("tokens"))
         .select("*", F.size("tokens").alias("n_tokens"), F.posexplode("tokens").alias("position", "token"))
         .drop("tokens")
     )
@@ -135,7 +145,7 @@ def _templates(docs: DataFrame, parsing: Parsing, folder: str) -> DataFrame:
     # A token with less support than this is variable in every line whose own support is enough.
     agreed = supports.where(2 * F.col("support") > parsing.min_documents)
     quorum = F.ceil(F.col("n_tokens") * parsing.similarity - 1e-9).cast("int")
-    templates = (
+    return (
         attach(fields, store(agreed, folder), place, "inner")
         .groupBy("line_key", "n_tokens")
         .agg(F.sort_array(F.collect_list(F.struct("support", "position", "token")), asc=False).alias("agreed"))
@@ -143,8 +153,6 @@ def _templates(docs: DataFrame, parsing: Parsing, folder: str) -> DataFrame:
         .where(F.col("support") >= parsing.min_documents)
         .select("line_key", _template(F.col("agreed"), F.col("support"), F.col("n_tokens")).alias("template"))
     )
-    named = attach(busy, store(templates, folder), ["line_key"], "inner")
-    return store(named.select("text_key", "numbers", "template"), folder)
 
 
 def _template(agreed: Column, support: Column, n_tokens: Column) -> Column:
