@@ -46,7 +46,7 @@ SURVIVAL_SUMMARY = (
 
 def _points(spark: SparkSession, data_dir: str, label: str | None = None, *extra: str) -> DataFrame:
     labels = [F.col(label).cast("double").alias("label")] if label else []
-    points = training.laid_out(complete_points(spark, data_dir, label), "point_id")
+    points = complete_points(spark, data_dir, label)
     return points.select("point_id", array_to_vector(F.col("features")).alias("features"), *labels, *extra)
 
 

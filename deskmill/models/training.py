@@ -66,7 +66,7 @@ def hold_out(
 ) -> Holdout:
     """Fit on a repeatable random share of the examples, and score the others."""
     train, test = train_test_split(examples, key, train_share)
-    model = fit(estimator, train, *overrides)
+    model = fit(estimator, laid_out(train, key), *overrides)
     return Holdout(model, model.transform(test))
 
 
