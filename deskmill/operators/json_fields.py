@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import lru_cache
 from itertools import groupby
 from typing import NamedTuple
 
@@ -40,10 +41,16 @@ def with_json_fields(df: DataFrame, column: str, fields: Mapping[str, Field], le
 
     A field is null if the text is not decoded, a step of its path is missing, or its value does not fit.
     """
-    schema = _struct_type([(field.path.split("."), field.kind) for field in fields.values()])
-    parsed = with_column_once(df, "_json", parse_object(column, schema, lenient))
-    values = {name: _value(F.col("_json"), field) for name, field in fields.items()}
-    return parsed.withColumns({"decoded": F.col("_json").isNotNull(), **values}).drop("_json")
+    parsed, values = _expressions(column, tuple(fields.items()), lenient)
+    return with_column_once(df, "_json", parsed).withColumns(values).drop("_json")
+
+
+@lru_cache
+def _expressions(column: str, fields: tuple[tuple[str, Field], ...], lenient: bool) -> tuple[Column, dict[str, Column]]:
+    """The parse and the columns taken from it. A stream would otherwise build them anew in every batch."""
+    schema = _struct_type([(field.path.split("."), field.kind) for _, field in fields])
+    values = {name: _value(F.col("_json"), field) for name, field in fields}
+    return parse_object(column, schema, lenient), {"decoded": F.col("_json").isNotNull(), **values}
 
 
 def _struct_type(leaves: list[tuple[list[str], str]]) -> str:

@@ -65,10 +65,10 @@ class KeyedState:
     def commit(self, changed: DataFrame, batch_id: int) -> DataFrame:
         """Record a batch's new and changed rows, which may carry further columns, and return them as stored."""
         stored = self._changes.commit(changed.sortWithinPartitions(*self.keys), batch_id, SMALL_PAGES)
-        if (batch_id + 1) % self.snapshot_every == 0:
+        start = max(self._snapshots.batch_ids(before=batch_id), default=INITIAL_SNAPSHOT)
+        if batch_id - start >= self.snapshot_every:
             self._write_snapshot(self.read(before=batch_id + 1), batch_id)
         # This batch may run again, so the snapshot that it started from has to stay.
-        start = max(self._snapshots.batch_ids(before=batch_id), default=INITIAL_SNAPSHOT)
         self._snapshots.discard(before=start)
         self._changes.discard(before=start + 1)
         return stored
