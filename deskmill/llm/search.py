@@ -26,7 +26,7 @@ from deskmill.plans.workspace import scratch_scope
 
 SHARD_BYTES = 16 * 1024 * 1024
 TERMS_PER_BLOCK = 1_000_000
-BLOCKS_PER_TASK = 4
+SHARDS_PER_TASK, BLOCKS_PER_TASK = 16, 4
 # ``postings`` holds the terms' lists one after the other, each posting as a document's number and a frequency.
 SHARD = "ids array<bigint>, lengths array<int>, terms array<string>, sizes array<int>, postings binary"
 POSTING = np.dtype([("document", "<u4"), ("frequency", "<u4")])
@@ -44,21 +44,31 @@ def build_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in gathered(slices(batches, min(shard_bytes, SLICE_BYTES)), shard_bytes):
-            words = Words.between_spaces(batch["text"]).terms()
-            order = np.argsort(words.sizes, kind="stable")
-            occurrences = words.codes.astype(np.int64) << 32 | np.repeat(np.argsort(order), words.sizes)
-            pairs, frequencies = np.unique(occurrences, return_counts=True)
-            yield _one_row(
-                ids=batch["doc_id"].take(order),
-                lengths=words.sizes[order].astype(np.int32),
-                terms=words.vocabulary,
-                sizes=np.bincount(pairs >> 32).astype(np.int32),
-                postings=np.rec.fromarrays([pairs & 0xFFFFFFFF, frequencies], POSTING).tobytes(),
-            )
+            yield _shard(batch)
+        pa.default_memory_pool().release_unused()
 
     return texts_of(docs).where("doc_id IS NOT NULL").mapInArrow(build, SHARD)
 
 
+def _shard(batch: pa.RecordBatch) -> pa.RecordBatch:
+    words = Words.between_spaces(batch["text"]).terms()
+    # Arrow keeps the memory that tokenising has freed, where NumPy cannot reuse it.
+    pa.default_memory_pool().release_unused()
+    order = np.argsort(words.sizes, kind="stable")
+    occurrences = np.empty(len(words.codes), [("document", "<u4"), ("term", "<u4")])
+    occurrences["document"], occurrences["term"] = np.repeat(np.argsort(order).astype("<u4"), words.sizes), words.codes
+    (keys := occurrences.view("<u8")).sort()
+    starts = np.flatnonzero(np.concatenate([keys[:1] >= 0, keys[1:] != keys[:-1]]))
+    postings = np.rec.fromarrays([occurrences["document"][starts], np.diff(starts, append=len(keys))], POSTING)
+    return _one_row(
+        ids=batch["doc_id"].take(order),
+        lengths=words.sizes[order].astype(np.int32),
+        terms=words.vocabulary,
+        sizes=np.bincount(occurrences["term"][starts]).astype(np.int32),
+        postings=postings.tobytes(),
+    )
+
+
 def search(
     shards: DataFrame,
     queries: DataFrame,
@@ -74,7 +84,8 @@ def search(
     Rows with the same ``query_id`` are one query, and those without one are left out.
     """
     total_length = F.sum(F.aggregate("lengths", F.lit(0).cast("bigint"), lambda total, length: total + length))
-    n_documents, n_terms = (value or 1 for value in shards.agg(F.sum(F.size("ids")), total_length).first())
+    totals = shards.agg(F.count("*"), F.sum(F.size("ids")), total_length).first()
+    n_shards, n_documents, n_terms = (total or 1 for total in totals)
     bm25 = Bm25(k1, b, n_terms / n_documents)
     blocks = _query_blocks(shards, queries, n_documents, terms_per_block)
 
@@ -87,9 +98,9 @@ def search(
                 _search_shard(row, best.setdefault(block, {}), bm25, k)
         yield from map(_hit_rows, best.values())
 
-    # Few tasks with many shards each prune best, and have the fewest hits to pass on.
-    tasks = shards.coalesce(shards.sparkSession.sparkContext.defaultParallelism)
-    hits = tasks.crossJoin(blocks.hint("shuffle_replicate_nl")).mapInArrow(
+    # Tasks with several shards each prune better, and have fewer hits to pass on. A row here is a whole shard or block.
+    n_tasks = max(shards.sparkSession.sparkContext.defaultParallelism, math.ceil(n_shards / SHARDS_PER_TASK))
+    hits = shards.coalesce(n_tasks).crossJoin(blocks.hint("shuffle_replicate_nl")).mapInArrow(
         search_shards, "query_id bigint, doc_id bigint, score double"
     )
     ranked = first_rows_per_group(hits, ["query_id"], [-F.col("score"), "doc_id"], k, "rank")
@@ -141,11 +152,12 @@ def _search_shard(row: pa.RecordBatch, best: dict[int, Hits], bm25: Bm25, k: int
         cell = row[name][0]
         return cell.values.to_numpy() if packed_as is None else np.frombuffer(cell.as_buffer(), packed_as)
 
+    pa.default_memory_pool().release_unused()
     # A term that the shard lacks gets an empty list after its last.
     sizes = np.append(numbers("sizes"), 0)
     lists = pc.index_in(row["wanted"].flatten(), row["terms"].flatten()).fill_null(len(sizes) - 1).to_numpy()
     postings = numbers("postings", POSTING)[ranges(offsets_of(sizes)[lists], sizes[lists])]
-    inverted = sizes[lists], postings["document"].astype(np.intp), postings["frequency"], numbers("idf", "<f8")
+    inverted = sizes[lists], postings["document"].astype(np.int32), postings["frequency"], numbers("idf", "<f8")
     searcher = ShardSearcher(numbers("ids"), numbers("lengths"), *inverted, bm25)
     for query_id, query in zip(numbers("query_ids").tolist(), np.split(numbers("codes", "<i4"), numbers("starts")[1:])):
         best[query_id] = searcher.improve(best.get(query_id) or Hits.none(), query, k)

@@ -32,6 +32,11 @@ class Bm25(NamedTuple):
     b: float
     mean_length: float
 
+    def scores(self, idf: np.ndarray, frequencies: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """What postings add to their documents' scores, in `SCORE_UNITS`."""
+        saturation = frequencies / (frequencies + self.k1 * (1 - self.b + self.b * lengths / self.mean_length))
+        return np.ceil(idf * (self.k1 + 1) * SCORE_UNITS * saturation)
+
 
 class Hits(NamedTuple):
     """Documents and their scores, the best first and the smaller id first in a tie."""
@@ -72,18 +77,15 @@ class ShardSearcher:
         idf: np.ndarray,
         bm25: Bm25,
     ) -> None:
-        norms = bm25.k1 * (1 - bm25.b + bm25.b * lengths / bm25.mean_length)
-        weights = np.repeat(idf * (bm25.k1 + 1) * SCORE_UNITS, sizes)
-        self._scores = np.ceil(weights * frequencies / (frequencies + norms[documents]))
+        self._scores = bm25.scores(np.repeat(idf, sizes), frequencies, lengths[documents])
         self._ids, self._documents, self._sizes, self._starts = ids, documents, sizes, offsets_of(sizes)
         self._blocks = -(-len(ids) // BLOCK_DOCUMENTS)
         self._width = self._blocks * BLOCK_DOCUMENTS
 
-        lists, blocks = np.repeat(np.arange(len(sizes)), sizes), documents // BLOCK_DOCUMENTS
+        lists = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         self._list_maxima = np.zeros(len(sizes))
         np.maximum.at(self._list_maxima, lists, self._scores)
-        edges = np.flatnonzero(np.diff(lists * self._blocks + blocks, prepend=-1, append=-1))
-        self._maximum_in_block = np.repeat(np.maximum.reduceat(self._scores, edges[:-1]), np.diff(edges))
+        self._maximum_in_block = _maxima_of_runs(self._scores, lists, documents // BLOCK_DOCUMENTS)
 
         long = np.flatnonzero(sizes * LONG_LIST_SHARE >= self._width)
         self._long = long = long[np.argsort(idf[long], kind="stable")]
@@ -128,3 +130,9 @@ class ShardSearcher:
     def _per_document(self, documents: np.ndarray, values: np.ndarray) -> np.ndarray:
         """The sums of the postings' values, with a row per block."""
         return np.bincount(documents, values, self._width).astype(float, copy=False).reshape(-1, BLOCK_DOCUMENTS)
+
+
+def _maxima_of_runs(scores: np.ndarray, lists: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """For every posting, the highest score that its list has in its block."""
+    starts = np.flatnonzero(np.concatenate([lists[:1] >= 0, (lists[1:] != lists[:-1]) | (blocks[1:] != blocks[:-1])]))
+    return np.repeat(np.maximum.reduceat(scores, starts), np.diff(starts, append=len(scores)))
