@@ -25,6 +25,22 @@ def after(stage, spark, rows):
     return result.select("doc_id", "text")
 
 
+def test_junk_and_texts_without_words_go(spark):
+    rows = [(row["doc_id"], row["text"]) for row in python_rows(sample_dir(FOLDER), "documents")]
+    good = {row["doc_id"] for row in python_rows(sample_dir(FOLDER), "labels") if row["quality"]}
+    long = "\n".join(text for doc_id, text in rows if doc_id in good)
+    # Made-up junk follows the texts without words.
+    rows += [(-1, None), (-2, ""), (-3, " "), (-4, "BUY!! NOW!! " * 50), (-5, long), (-5, long), (None, long)]
+    kept = after(corpus_pipeline.filter_quality, spark, rows)
+    assert_rows(kept.where("doc_id < 0 OR doc_id IS NULL"), rows[-3:])
+
+
+def test_every_row_is_encoded(spark):
+    encoded = corpus_pipeline.tokenize(spark, corpus(spark, ODD * 2), sample_dir(FOLDER))
+    has_tokens = [(90, False), (91, False), (92, False), (None, True), (93, True)]
+    assert_rows(encoded.select("doc_id", F.col("n_tokens") > 0), has_tokens * 2)
+
+
 def test_boilerplate_goes_and_with_it_a_document_that_has_nothing_else(spark):
     rows = [(number, f"{prose(number, 20)}\nAll rights reserved.") for number in range(5)]
     cleaned = after(corpus_pipeline.remove_boilerplate, spark, [*rows, (5, "All rights reserved.\n"), *ODD, *ODD[:1]])
