@@ -1,11 +1,12 @@
 """Indexing and searching a few articles that are made up for the tests."""
 
 import math
+import random
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from deskmill.search import queries
+from deskmill.search import queries, ranking
 from deskmill.search.index import WITHOUT_POSITIONS, Change, Index, Term
 from deskmill.search.matching import BooleanQuery, find_boolean, find_phrases, find_wildcards
 from deskmill.search.ranking import TextQuery, search, search_in_bulk
@@ -71,6 +72,17 @@ def test_scores_by_hand_and_in_bulk(spark, index):
     assert rows_of(search(index, wanted, k=1), "title", "total_hits") == [("Search can query", 2)]
 
 
+def test_bulk_search_in_tiles_equals_searching_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "SETS_PER_BLOCK", 2)
+    chance = random.Random(4)
+    texts = [" ".join(chance.choices(["red", "green", "blue", "grey"], k=chance.randint(1, 4))) for _ in range(300)]
+    colours = index_of(spark, [(number, text, None) for number, text in enumerate(texts)])
+    wanted = [TextQuery(text, "title") for text in ("red", "red green", "Green RED", "blue pink", "pink", "")]
+    columns = "query", "rank", "doc_id", "score"
+    in_bulk = search_in_bulk(colours, table(spark, wanted, "query string, field string"), k=7)
+    assert_rows(in_bulk.select(*columns), rows_of(search(colours, wanted, k=7), *columns))
+
+
 def test_appending_equals_building_at_once(spark, index, tmp_path):
     index_of(spark, ARTICLES[:1]).append_to(str(tmp_path))
     index_of(spark, ARTICLES[1:]).append_to(str(tmp_path))
