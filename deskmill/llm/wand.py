@@ -103,28 +103,28 @@ class ShardSearcher:
         rows, threshold = self._row[terms], hits.threshold(k)
         short, rows = terms[rows < 0], np.sort(rows[rows >= 0])
         at = ranges(self._starts[short], self._sizes[short])
-        documents, maxima = self._documents[at], self._list_maxima[self._long[rows]]
+        documents, maxima = self._documents.take(at).astype(np.intp), self._list_maxima[self._long[rows]]
         behind = np.searchsorted(np.cumsum(maxima), LAGGING_SHARE * threshold)
         on_document = self._has[rows[behind:]].astype(float)
 
         reach = self._per_document(documents, np.repeat(self._list_maxima[short], self._sizes[short]))
-        reach += np.tensordot(maxima[behind:], on_document, 1) + maxima[:behind].sum()
+        reach = reach.ravel() + maxima[behind:] @ on_document.reshape(-1, self._width) + maxima[:behind].sum()
         if not len(pivots := np.flatnonzero(reach >= threshold)):
             return hits
 
         in_block = self._block_maxima[rows]
-        bounds = self._per_document(documents, self._maximum_in_block[at]) + in_block[:behind].sum(axis=0)[:, None]
-        bounds = (bounds + np.einsum("lb,lbd->bd", in_block[behind:], on_document)).ravel()
-        pivots, at = pivots[bounds[pivots] >= threshold], at[bounds[documents] >= threshold]
-        on_short_lists = self._per_document(self._documents[at], self._scores[at]).ravel()
+        bounds = self._per_document(documents, self._maximum_in_block.take(at))
+        bounds += np.einsum("lb,lbd->bd", in_block[behind:], on_document) + in_block[:behind].sum(axis=0)[:, None]
+        pivots = pivots[bounds.take(pivots) >= threshold]
+        on_short_lists = self._per_document(documents, self._scores.take(at))
 
         # The most promising go first, so that the threshold rises early.
-        pivots, step = pivots[np.argsort(-bounds[pivots])], 2 * k
+        pivots, step = pivots[np.argsort(-bounds.take(pivots))], 2 * k
         while len(pivots):
             scored, pivots = pivots[:step], pivots[step:]
-            scores = on_short_lists[scored] + self._seekable[rows[:, None], scored].sum(axis=0)
+            scores = on_short_lists.take(scored) + self._seekable.take(rows[:, None] * self._width + scored).sum(axis=0)
             hits, self.evaluated = hits.merged(self._ids[scored], scores, k), self.evaluated + len(scored)
-            pivots, step = pivots[bounds[pivots] >= hits.threshold(k)], 4 * step
+            pivots, step = pivots[bounds.take(pivots) >= hits.threshold(k)], 4 * step
         return hits
 
     def _per_document(self, documents: np.ndarray, values: np.ndarray) -> np.ndarray:
