@@ -1,11 +1,12 @@
 """Finding benchmark items inside documents by SimHash, with Spark's own functions only.
 
-1. Windows. Every run of a document's words that is as long as some item is a window. One that has too few
-   shingles of the benchmark ever to pass step 3 is not built; that loses no match.
-2. Candidates. Windows and items get a SimHash of their words, cut into blocks. Fingerprints within the radius
-   differ by at most ``radius // BLOCKS`` bits in some block, so an index of each item's blocks with that many
-   bits flipped finds every one of them by an equi-join (multi-index hashing).
-3. Verification. A candidate is a match if the exact weighted Jaccard similarity of the shingles is high enough.
+1. Parts. Cleaning takes lines out of a leaked item, so its lines are also searched for, like items of their own.
+2. Windows. Every run of a document's words that is as long as some item is a window. One that has too few
+   shingles of the benchmark ever to pass step 4 is not built; that loses no match.
+3. Candidates. Items get a SimHash of their words, and windows one of their words that lie in such shingles, cut into
+   blocks. Fingerprints within the radius differ by at most ``radius // BLOCKS`` bits in some block, so an index of
+   each item's blocks with that many bits flipped finds every one of them by an equi-join (multi-index hashing).
+4. Verification. A candidate is a match if its shingles cover enough of the item's words, by their exact weight.
 """
 
 from __future__ import annotations
@@ -19,12 +20,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmill.functions.columns import bind, indices
-from deskmill.llm.corpus import terms_of, text_key, unused_name, whole_text
+from deskmill.llm.corpus import digest, terms_of, text_key, unused_name, whole_text
 from deskmill.llm.staging import attach, store
 from deskmill.plans.execution import with_column_once
 from deskmill.plans.workspace import scratch_scope
 
-BLOCKS, BLOCK_BITS = 5, 12
+BLOCKS, BLOCK_BITS = 6, 10
 FINGERPRINT_BITS = BLOCKS * BLOCK_BITS
 # Three bits are counted per addition, each in a lane of its own, so a window may have a million words.
 LANES, LANE_BITS = 3, 20
@@ -34,20 +35,29 @@ WINDOW = ["text_key", "first_word", "n_words"]
 
 @dataclass(frozen=True)
 class Matching:
-    """When a window matches an item: the least similarity, the shingles' length and the Hamming radius."""
+    """When a window matches an item: the least similarity, the shingles' length and the Hamming radius.
+
+    A few words in a row recur by chance, so a match of only a part must weigh as much as ``part_words`` rare words.
+    """
 
     similarity: float = 0.8
     shingle_words: int = 5
-    radius: int = 14
+    radius: int = 23
+    part_words: int = 8
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row for every document row and every item (``item_id``, ``text``) that it contains.
 
     Columns: ``doc_id``, ``item_id``, the window's ``first_word`` from 0 and ``n_words``, the Hamming ``distance``
-    and the ``similarity``. The window is the most similar one, and the first in a tie. Words are lower-cased runs
-    of letters and digits. Each time it occurs, a shingle of the item weighs ``ln(1 + items / items that have it)``,
-    so that wording which many items share proves little. Any other shingle weighs as much as the rarest.
+    and the ``similarity``: the weighted share of the item's words that lie in shingles which the window has too.
+    Words are lower-cased runs of letters and digits. Each weighs ``ln(1 + items / items that have the shingle)`` for
+    its commonest shingle, so that wording which many items share proves little. A shingle that the item repeats is
+    matched as often as the window has it, from the left.
+
+    Failing the whole item, a part of it may match, and the columns then refer to that part. The parts are each line,
+    with as many further lines as it needs to weigh enough, and the first line joined to the last. The window is
+    the one that covers the most weight; in a tie the most similar one, and then the first.
 
     Clean documents give no row. Neither do null or empty texts, nor texts and items with fewer words than a
     shingle. Repeated document rows repeat their matches; repeated item rows count once.
@@ -138,26 +148,38 @@ def _shingles(df: DataFrame, width: int, *kept: str) -> DataFrame:
     return placed.select(*kept, "position", shingle.alias("shingle"))
 
 
+def _covered(starts: Column, width: int) -> Column:
+    """The positions of the words that lie in the shingles with these starts."""
+    return F.array_distinct(F.flatten(F.transform(starts, lambda start: F.sequence(start, start + width - 1))))
+
+
+def _hashes(starts: Column, width: int) -> Column:
+    """The hashes of the shingles with these starts in the ``words``."""
+    return F.transform(starts, lambda start: F.xxhash64(F.slice("words", start + 1, width)))
+
+
+def _total(weights: Column) -> Column:
+    return F.aggregate(weights, F.lit(0).cast("bigint"), lambda total, weight: total + weight)
+
+
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The stored best match of every distinct text and item."""
     with scratch_scope(docs.sparkSession) as folder:
-        named = benchmark.select(F.col("item_id").cast("bigint"), text_key().alias("item_key"), "text")
-        items = _with_words(named.select("item_key", "text").distinct()).withColumn("n_words", F.size("words"))
-        items = items.where(F.col("n_words") >= matching.shingle_words)
-        items = store(items.withColumn("fingerprint", simhash(F.col("words"))), folder)
-        n_items = items.count()
-        shingles = store(_item_shingles(items, n_items, matching), folder)
+        named = benchmark.select(F.col("item_id").cast("bigint"), text_key().alias("whole_key"), "text")
+        items = _items_and_parts(named.select("whole_key", "text").distinct(), matching, folder)
+        shingles = store(_item_shingles(items, matching), folder)
         texts = docs.select(text_key().alias("text_key"), "text")
-        windows = store(_windows(texts, store(_window_starts(texts, shingles, matching, folder), folder)), folder)
+        starts = store(_window_starts(texts, shingles, matching, folder), folder)
+        windows = store(_windows(texts, starts, matching), folder)
         candidates = within_radius(windows, store(block_index(items, matching.radius), folder), matching.radius)
-        compared = _similarities(candidates, shingles, n_items, matching)
-        verified = compared.where(F.col("similarity") >= matching.similarity)
-        preference = F.struct("similarity", -F.col("first_word"))
-        best = verified.groupBy("text_key", "item_key").agg(
-            F.max_by(F.struct("first_word", "n_words", "distance", "similarity"), preference).alias("best")
+        verified = _similarities(candidates, items, shingles, matching).where(F.col("covered") >= F.col("least"))
+        reported = ["first_word", "n_words", "distance"]
+        preference = F.struct("is_whole", "covered", "similarity", *(-F.col(name) for name in reported))
+        best = verified.groupBy("text_key", "whole_key").agg(
+            F.max_by(F.struct(*reported, "similarity"), preference).alias("best")
         )
-        names = store(named.select("item_key", "item_id").distinct(), folder)
-        return store(attach(best, names, ["item_key"], "inner").select("text_key", "item_id", "best.*"))
+        names = store(named.select("whole_key", "item_id").distinct(), folder)
+        return store(attach(best, names, ["whole_key"], "inner").select("text_key", "item_id", "best.*"))
 
 
 def _weight(n_items: int, items_with_shingle: Column) -> Column:
@@ -165,71 +187,140 @@ def _weight(n_items: int, items_with_shingle: Column) -> Column:
     return F.round(F.log1p(n_items / items_with_shingle) * WEIGHT_UNITS).cast("bigint")
 
 
-def _item_shingles(items: DataFrame, n_items: int, matching: Matching) -> DataFrame:
-    """Per item and shingle: how often it is ``in_item``, its ``weight``, and the ``item_weight`` of them all."""
-    counted = (
-        _shingles(items, matching.shingle_words, "item_key", "n_words")
-        .groupBy("item_key", "n_words", "shingle")
-        .agg(F.count("*").alias("in_item"))
+def _items_and_parts(texts: DataFrame, matching: Matching, folder: str) -> DataFrame:
+    """The stored ``words``, ``weights`` and ``fingerprint`` of each, and the ``least`` weight that a match covers."""
+    line_numbers = F.transform(F.split(whole_text(), "\n"), lambda line, at: F.array_repeat(at, F.size(terms_of(line))))
+    wholes = _with_words(texts.withColumn("line_numbers", F.flatten(line_numbers)))
+    wholes = store(wholes.where(F.size("words") >= matching.shingle_words), folder)
+    n_items, lines = wholes.count(), F.col("lines")
+    part_weight = matching.part_words * _weight(n_items, F.lit(1))
+
+    def lengthened(run: Column, line: Column) -> Column:
+        return F.when(_total(run.weight) >= part_weight, run).otherwise(F.concat(run, line))
+
+    runs = F.transform(lines, lambda line, at: F.aggregate(F.slice(lines, at + 2, F.size(lines)), line, lengthened))
+    # The outer lines run on into the text around a leak, so they stay when all recurring lines are removed.
+    ends = F.flatten(F.filter(lines, lambda _, at: (at == 0) | (at == F.size(lines) - 1)))
+    parts = F.array_distinct(F.concat(F.array(F.flatten(lines), ends), runs))
+    share = F.ceil(_total(F.col("weights")) * matching.similarity - 1e-3)
+    items = (
+        _weighted_lines(wholes, n_items, matching)
+        .select("whole_key", F.posexplode(parts).alias("number", "part"))
+        .select(
+            "whole_key",
+            digest(F.concat("whole_key", F.col("number").cast("string").cast("binary"))).alias("item_key"),
+            (F.col("number") == 0).alias("is_whole"),
+            F.size("part").alias("n_words"),
+            F.col("part.word").alias("words"),
+            F.col("part.weight").alias("weights"),
+        )
+        .withColumn("least", F.greatest(share, F.when(~F.col("is_whole"), part_weight)))
+        .where(F.col("is_whole") | (_total(F.col("weights")) >= part_weight))
+    )
+    hashes = _hashes(indices(F.col("n_words") - matching.shingle_words + 1), matching.shingle_words)
+    return store(items.withColumns({"hashes": hashes, "fingerprint": simhash(F.col("words"))}), folder)
+
+
+def _weighted_lines(wholes: DataFrame, n_items: int, matching: Matching) -> DataFrame:
+    """Per item, its ``lines`` that have words, each an array of ``position``, ``word`` and ``weight``."""
+    shingles = _shingles(wholes, matching.shingle_words, "whole_key")
+    weights = shingles.groupBy("shingle").agg(_weight(n_items, F.count_distinct("whole_key")).alias("weight"))
+    lightest = (
+        shingles.join(weights, "shingle")
+        .withColumn("position", F.explode(_covered(F.array("position"), matching.shingle_words)))
+        .groupBy("whole_key", "position")
+        .agg(F.min("weight").alias("weight"))
+    )
+    word = F.struct("position", F.col("placed.words").alias("word"), "weight")
+    return (
+        wholes.select("whole_key", F.posexplode(F.arrays_zip("words", "line_numbers")).alias("position", "placed"))
+        .join(lightest, ["whole_key", "position"])
+        .groupBy("whole_key", "placed.line_numbers")
+        .agg(F.sort_array(F.collect_list(word)).alias("line"))
+        .groupBy("whole_key")
+        .agg(F.sort_array(F.collect_list("line")).alias("lines"))
+    )
+
+
+def _item_shingles(items: DataFrame, matching: Matching) -> DataFrame:
+    """Per item and shingle: its ``positions``, and the fewest shingles that are ``needed`` to match the item."""
+    needed = F.ceil(F.col("least") / (F.array_max("weights") * matching.shingle_words))
+    bounded = items.withColumn("needed", F.greatest(needed, F.lit(1)).cast("int"))
+    return (
+        _shingles(bounded, matching.shingle_words, "item_key", "n_words", "needed")
+        .groupBy("item_key", "n_words", "needed", "shingle")
+        .agg(F.sort_array(F.collect_list("position")).alias("positions"))
     )
-    weights = counted.groupBy("shingle").agg(_weight(n_items, F.count("*")).alias("weight"))
-    total = F.sum(F.col("weight") * F.col("in_item")).over(Window.partitionBy("item_key"))
-    return counted.join(weights, "shingle").withColumn("item_weight", total)
 
 
 def _window_starts(texts: DataFrame, shingles: DataFrame, matching: Matching, folder: str) -> DataFrame:
-    """Per text, the ``starts`` of the windows in which the share of known shingles reaches the similarity.
+    """Per text, the ``starts`` of the windows that have as many known shingles as a match needs.
 
-    Known are the shingles of items of the window's size. An unknown one is in no such item and has the greatest
-    weight, so the share bounds the similarity. Every window is listed at the first known shingle that it has.
+    Known are the shingles of items of the window's size. Every window is listed at the first known shingle that it
+    has, with the positions of the ``hits`` from there on.
     """
-    known = store(shingles.select(F.xxhash64("shingle").alias("hash"), "n_words").distinct(), folder)
+    known = shingles.groupBy(F.xxhash64("shingle").alias("hash"), "n_words").agg(F.min("needed").alias("needed"))
     worded = _with_words(texts).withColumn("text_words", F.size("words"))
     placed = _shingles(worded, matching.shingle_words, "text_key", "text_words")
+    hashed = placed.withColumn("hash", F.xxhash64("shingle")).drop("shingle")
     hits = (
-        attach(placed.withColumn("hash", F.xxhash64("shingle")).drop("shingle"), known, ["hash"], "inner")
+        attach(hashed, store(known, folder), ["hash"], "inner")
         .groupBy("text_key", "text_words", "n_words")
-        .agg(F.sort_array(F.collect_set("position")).alias("hits"))
+        .agg(F.sort_array(F.collect_set("position")).alias("hits"), F.min("needed").alias("needed"))
     )
     width = F.col("n_words") - matching.shingle_words + 1
-    needed = F.greatest(F.ceil(width * matching.similarity - 1e-9), F.lit(1)).cast("int")
 
     def starting_at(hit: Column, number: Column) -> Column:
-        enough = F.coalesce(F.get("hits", number + needed - 1), F.col("text_words") + width)
+        enough = F.coalesce(F.get("hits", number + F.col("needed") - 1), F.col("text_words") + width)
         after_previous = F.coalesce(F.get("hits", number - 1) + 1, F.lit(0))
+        first = F.greatest(after_previous, enough - width + 1)
         last = F.least(hit, F.col("text_words") - F.col("n_words"))
-        return F.struct(F.greatest(after_previous, enough - width + 1).alias("first"), last.alias("last"))
+        return F.struct(first.alias("first"), last.alias("last"), F.slice("hits", number + 1, width).alias("hits"))
 
     return (
         hits.select("text_key", "n_words", F.inline(F.transform("hits", starting_at)))
         .where(F.col("first") <= F.col("last"))
         .groupBy("text_key")
-        .agg(F.collect_list(F.struct("n_words", "first", "last")).alias("starts"))
+        .agg(F.collect_list(F.struct("n_words", "first", "last", "hits")).alias("starts"))
     )
 
 
-def _windows(texts: DataFrame, starts: DataFrame) -> DataFrame:
-    """The ``words`` and ``fingerprint`` of the listed windows, once for all copies of a text."""
+def _windows(texts: DataFrame, starts: DataFrame, matching: Matching) -> DataFrame:
+    """The ``words`` and ``fingerprint`` of the listed windows, once for all copies of a text.
+
+    Words outside the known shingles have no say in the similarity, so they are kept out of the fingerprint too.
+    """
     suspects = attach(texts, starts, ["text_key"], "inner").dropDuplicates(["text_key"])
+    shifted = F.transform("hits", lambda hit: hit - F.col("first_word"))
+    inside = F.filter(shifted, lambda hit: hit <= F.col("n_words") - matching.shingle_words)
+    known_words = F.transform(_covered(inside, matching.shingle_words), lambda at: F.col("words")[at])
     return (
         _with_words(suspects)
         .select("text_key", "words", F.inline("starts"))
         .withColumn("first_word", F.explode(F.sequence("first", "last")))
-        .select(*WINDOW, F.slice("words", F.col("first_word") + 1, F.col("n_words")).alias("words"))
-        .withColumn("fingerprint", simhash(F.col("words")))
+        .select(*WINDOW, "hits", F.slice("words", F.col("first_word") + 1, F.col("n_words")).alias("words"))
+        .withColumns({"hashes": _hashes(inside, matching.shingle_words), "fingerprint": simhash(known_words)})
+        .drop("hits")
     )
 
 
-def _similarities(candidates: DataFrame, shingles: DataFrame, n_items: int, matching: Matching) -> DataFrame:
-    """The weighted Jaccard ``similarity`` of every candidate's shingles to its item's."""
+def _similarities(candidates: DataFrame, items: DataFrame, shingles: DataFrame, matching: Matching) -> DataFrame:
+    """The weight of its item that each candidate has ``covered``, and as ``similarity`` the share that this is."""
     pair = [*WINDOW, "item_key", "distance"]
+    # The radius is wide enough to let in items that have no shingle of the window; they go before the shuffle.
+    hashed = items.select("item_key", F.col("hashes").alias("item_hashes"))
+    sharing = attach(candidates, hashed, ["item_key"], "inner").where(F.arrays_overlap("hashes", "item_hashes"))
     counted = (
-        _shingles(candidates.repartition(*pair), matching.shingle_words, *pair)
+        _shingles(sharing.drop("hashes", "item_hashes").repartition(*pair), matching.shingle_words, *pair)
         .groupBy(*pair, "shingle")
-        .agg(F.count("*").alias("in_window"))
+        .agg(F.count("*").cast("int").alias("in_window"))
+    )
+    matched = (
+        attach(counted, shingles.drop("n_words", "needed"), ["item_key", "shingle"], "inner")
+        .groupBy(*pair)
+        .agg(F.flatten(F.collect_list(F.slice("positions", 1, F.col("in_window")))).alias("matched"))
     )
-    compared = attach(counted, shingles.drop("n_words"), ["item_key", "shingle"])
-    weight, in_item = F.coalesce("weight", _weight(n_items, F.lit(1))), F.coalesce("in_item", F.lit(0))
-    shared = F.sum(weight * F.least("in_window", in_item))
-    either = F.sum(weight * F.col("in_window")) + F.max("item_weight") - shared
-    return compared.groupBy(*pair).agg((shared / either).alias("similarity"))
+    weights = F.transform(_covered(F.col("matched"), matching.shingle_words), lambda at: F.col("weights")[at])
+    weighed = attach(matched, items.drop("n_words", "words", "hashes", "fingerprint"), ["item_key"], "inner")
+    compared = with_column_once(weighed, "covered", _total(weights))
+    return compared.withColumn("similarity", F.col("covered") / _total(F.col("weights")))

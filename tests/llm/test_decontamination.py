@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,28 +24,53 @@ def words_of(text):
 
 
 def shingles_of(words):
-    return Counter(zip(*(words[step:] for step in range(5))))
+    return list(zip(*(words[step:] for step in range(5))))
+
+
+def whole_and_parts(text, weight_of, part_weight):
+    """Each as its words, their weights and the least weight that a match has to cover."""
+    words = words_of(text)
+    shingles, positions = shingles_of(words), iter(range(len(words)))
+    weights = [min(map(weight_of, shingles[max(at - 4, 0) : at + 1])) for at in range(len(words))]
+    lines = [[next(positions) for _ in words_of(line)] for line in text.split("\n") if words_of(line)]
+    parts = [sorted({*lines[0], *lines[-1]})]
+    for number in range(len(lines)):
+        parts += [run for run in accumulate(lines[number:]) if sum(weights[at] for at in run) >= part_weight][:1]
+    yield words, weights, 0
+    for part in parts:
+        yield [words[at] for at in part], [weights[at] for at in part], part_weight
+
+
+def covered_weight(window, words, weights):
+    unused, covered = Counter(shingles_of(window)), set()
+    for at, shingle in enumerate(shingles_of(words)):
+        if unused[shingle]:
+            unused[shingle] -= 1
+            covered.update(range(at, at + 5))
+    return sum(weights[at] for at in covered)
 
 
 def assert_every_window_compared(found, rows, items):
-    shingles = {text: shingles_of(words_of(text)) for _, text in items if len(words_of(text)) >= 5}
-    holders = Counter(shingle for counts in shingles.values() for shingle in counts)
+    shingles = {text: set(shingles_of(words_of(text))) for _, text in items if len(words_of(text)) >= 5}
+    holders = Counter(shingle for held in shingles.values() for shingle in held)
 
-    def similarity(window, item):
-        def weight(counts):
-            return sum(n * math.log1p(len(shingles) / (holders[s] if s in item else 1)) for s, n in counts.items())
+    def weight_of(shingle=None):
+        return round(math.log1p(len(shingles) / holders.get(shingle, 1)) * 1e6)
 
-        return round(weight(window & item) / weight(window | item), 9)
+    def matches(words, text):
+        for wanted, weights, least in whole_and_parts(text, weight_of, 8 * weight_of()):
+            for at in range(len(words) - len(wanted) + 1):
+                window = words[at : at + len(wanted)]
+                covered = covered_weight(window, wanted, weights)
+                if covered >= least and 5 * covered >= 4 * sum(weights):
+                    yield least == 0, covered, covered / sum(weights), -at, -len(window)
 
     expected = []
     for doc_id, words in ((doc_id, words_of(text)) for doc_id, text in rows):
-        present = shingles_of(words).keys()
-        for item_id, text in {item for item in items if present & shingles.get(item[1], {}).keys()}:
-            size = len(words_of(text))
-            windows = (shingles_of(words[at : at + size]) for at in range(len(words) - size + 1))
-            values = [similarity(window, shingles[text]) if window.keys() & shingles[text] else 0 for window in windows]
-            if max(values, default=0) >= 0.8:
-                expected.append((doc_id, item_id, values.index(max(values)), size, max(values)))
+        present = set(shingles_of(words))
+        for item_id, text in {item for item in items if present & shingles.get(item[1], set())}:
+            if best := max(matches(words, text), default=None):
+                expected.append((doc_id, item_id, -best[3], -best[4], best[2]))
     found, expected = rows_of(found.drop("distance")), canonical(expected)
     assert [row[:4] for row in found] == [row[:4] for row in expected]
     assert [row[4] for row in found] == pytest.approx([row[4] for row in expected])
@@ -97,6 +123,26 @@ def test_copies_and_edited_copies_are_found_natively_without_any_broadcast(spark
     assert not re.search("Python|Pandas|Arrow|BroadcastHashJoin", "".join(run.plans))
 
 
+def test_a_changed_word_or_a_changed_fifth_does_not_hide_an_item(spark):
+    items, rows = [(size, prose(size, size)) for size in range(11, 60)], []
+    for size, text in items:
+        words, middle = text.split(), size // 2
+        rows.append((size, " ".join([*words[:middle], "changed", *words[middle + 1 :]])))
+        rows.append((-size, " ".join(words[size // 5 :] + ["changed"] * (size // 5))))
+    found = find_contamination(corpus(spark, rows), table(spark, items, ITEMS))
+    assert assert_every_window_compared(found, rows, items) == {doc_id for doc_id, _ in rows}
+
+
+def test_lines_of_an_item_are_found_but_not_a_few_words_or_a_line_that_all_items_share(spark):
+    lines, heading = [prose(seed, size) for seed, size in enumerate([4, 20, 1, 6, 6, 18, 6])], prose(10, 12)
+    items = [(0, "\n".join(lines)), *((number, f"{heading}\n\n{prose(number, 20)}") for number in range(11, 20))]
+    left = [[1], [3, 4], [0, 6], [0, 1, 3, 4, 5, 6], [3], [0]]
+    pieces = [*("\n".join(lines[at] for at in kept) for kept in left), heading]
+    rows = [(number, f"{prose(30, 40)} {piece} {prose(31, 40)}") for number, piece in enumerate(pieces)]
+    found = find_contamination(corpus(spark, rows), table(spark, items, ITEMS))
+    assert assert_every_window_compared(found, rows, items) == {0, 1, 2, 3}
+
+
 def test_empty_tables_give_no_matches(spark):
     rows = [(1, prose(1, 9))]
     assert_rows(find_contamination(corpus(spark, []), table(spark, rows, ITEMS)), [])

@@ -10,7 +10,7 @@ from deskmill.llm.queries import BPE_TOKENIZER
 from deskmill.llm.staging import store
 from tests.llm import brute_force
 from tests.llm.brute_force import corpus, edited, prose
-from tests.support import assert_rows, python_rows, rows_of, sample_dir
+from tests.support import assert_rows, python_rows, rows_of, sample_dir, table
 
 FOLDER = "sf0.001"
 ODD = [(90, None), (91, ""), (92, " "), (None, prose(90, 30)), (93, prose(91, 30_000))]
@@ -59,6 +59,17 @@ def test_leaks_go(spark):
     assert_rows(after(corpus_pipeline.remove_benchmark_leaks, spark, [leak, leak, *ODD, *ODD]), ODD * 2)
 
 
+def test_a_leak_goes_even_if_its_inner_lines_went_as_boilerplate(spark, tmp_path):
+    first, inner, last = prose(1, 14), prose(2, 20), prose(3, 16)
+    item, folder = f"{first}\n{inner}\n{last}", str(tmp_path)
+    table(spark, [(1, item)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    leaks = [(number, f"{prose(number, 30)} {item} {prose(number + 10, number * 3)}") for number in range(10, 16)]
+    clean = (1, prose(4, 60))
+    cleaned = store(corpus_pipeline.remove_boilerplate(spark, corpus(spark, [*leaks, clean]), folder))
+    assert cleaned.where(F.col("text").contains(f"{first}\n{last}")).count() == len(leaks)
+    assert_rows(corpus_pipeline.remove_benchmark_leaks(spark, cleaned, folder).select("doc_id", "text"), [clean])
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_an_empty_table_stays_empty(spark, stage):
     assert_rows(stage(spark, store(read_corpus(spark, sample_dir(FOLDER)).limit(0)), sample_dir(FOLDER)), [])
