@@ -1,8 +1,8 @@
 """Finding benchmark items inside documents by SimHash, with Spark's own functions only.
 
 1. Parts. Cleaning takes lines out of a leaked item, so its lines are also searched for, like items of their own.
-2. Windows. Every run of a document's words that is as long as some item is a window. One that has too few
-   shingles of the benchmark ever to pass step 4 is not built; that loses no match.
+2. Windows. Every run of a document's words that is as long as some item is a window, and so is all of a
+   shorter document. One that has too few shingles of the benchmark ever to pass step 4 is not built.
 3. Candidates. Items get a SimHash of their words, and windows one of their words that lie in such shingles, cut into
    blocks. Fingerprints within the radius differ by at most ``radius // BLOCKS`` bits in some block, so an index of
    each item's blocks with that many bits flipped finds every one of them by an equi-join (multi-index hashing).
@@ -257,7 +257,7 @@ def _window_starts(texts: DataFrame, shingles: DataFrame, matching: Matching, fo
     """Per text, the ``starts`` of the windows that have as many known shingles as a match needs.
 
     Known are the shingles of items of the window's size. Every window is listed at the first known shingle that it
-    has, with the positions of the ``hits`` from there on.
+    has, with the positions of the ``hits`` from there on. A text of fewer than ``n_words`` is its own only window.
     """
     known = shingles.groupBy(F.xxhash64("shingle").alias("hash"), "n_words").agg(F.min("needed").alias("needed"))
     worded = _with_words(texts).withColumn("text_words", F.size("words"))
@@ -274,7 +274,7 @@ def _window_starts(texts: DataFrame, shingles: DataFrame, matching: Matching, fo
         enough = F.coalesce(F.get("hits", number + F.col("needed") - 1), F.col("text_words") + width)
         after_previous = F.coalesce(F.get("hits", number - 1) + 1, F.lit(0))
         first = F.greatest(after_previous, enough - width + 1)
-        last = F.least(hit, F.col("text_words") - F.col("n_words"))
+        last = F.least(hit, F.greatest(F.col("text_words") - F.col("n_words"), F.lit(0)))
         return F.struct(first.alias("first"), last.alias("last"), F.slice("hits", number + 1, width).alias("hits"))
 
     return (
@@ -307,6 +307,7 @@ def _windows(texts: DataFrame, starts: DataFrame, matching: Matching) -> DataFra
 def _similarities(candidates: DataFrame, items: DataFrame, shingles: DataFrame, matching: Matching) -> DataFrame:
     """The weight of its item that each candidate has ``covered``, and as ``similarity`` the share that this is."""
     pair = [*WINDOW, "item_key", "distance"]
+    candidates = candidates.withColumn("n_words", F.size("words"))
     # The radius is wide enough to let in items that have no shingle of the window; they go before the shuffle.
     hashed = items.select("item_key", F.col("hashes").alias("item_hashes"))
     sharing = attach(candidates, hashed, ["item_key"], "inner").where(F.arrays_overlap("hashes", "item_hashes"))

@@ -59,7 +59,7 @@ def assert_every_window_compared(found, rows, items):
 
     def matches(words, text):
         for wanted, weights, least in whole_and_parts(text, weight_of, 8 * weight_of()):
-            for at in range(len(words) - len(wanted) + 1):
+            for at in range(max(len(words) - len(wanted), 0) + 1):
                 window = words[at : at + len(wanted)]
                 covered = covered_weight(window, wanted, weights)
                 if covered >= least and 5 * covered >= 4 * sum(weights):
@@ -143,6 +143,13 @@ def test_lines_of_an_item_are_found_but_not_a_few_words_or_a_line_that_all_items
     assert assert_every_window_compared(found, rows, items) == {0, 1, 2, 3}
 
 
+def test_a_text_that_is_shorter_than_the_item_is_compared_whole(spark):
+    words = prose(1, 40).split()
+    rows = list(enumerate(map(" ".join, [words[:39], words[4:36], words[:31], words[:4]])))
+    found = find_contamination(corpus(spark, rows), table(spark, [(7, " ".join(words))], ITEMS))
+    assert_rows(found.drop("distance"), [(0, 7, 0, 39, 0.975), (1, 7, 0, 32, 0.8)])
+
+
 def test_empty_tables_give_no_matches(spark):
     rows = [(1, prose(1, 9))]
     assert_rows(find_contamination(corpus(spark, []), table(spark, rows, ITEMS)), [])
