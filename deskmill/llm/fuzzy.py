@@ -15,7 +15,7 @@ WORDS_PER_WALK = 4096
 
 
 class Term(NamedTuple):
-    """An entry of a lexicon. A stem also matches the words that begin with it."""
+    """An entry of a lexicon. A stem also matches the words that begin with it, or with a misspelling of it."""
 
     text: str
     is_stem: bool = False
@@ -23,7 +23,7 @@ class Term(NamedTuple):
     @property
     def max_edits(self) -> int:
         """How many insertions, deletions and substitutions leave it recognisable."""
-        return 0 if self.is_stem else (len(self.text) >= 4) + (len(self.text) >= 9)
+        return (len(self.text) >= 4) + (len(self.text) >= 9)
 
 
 class Matches(NamedTuple):
@@ -89,7 +89,9 @@ class LexiconTrie:
 
             edits = (states & ends[word] == 0).sum(axis=0)
             found.append(np.array([word, self._term[node], edits])[:, edits <= self._allowed[self._term[node]]])
-            found.append(np.array([word, self._stem[node], 0 * edits])[:, (self._stem[node] >= 0) & (states[0] != 0)])
+            # A stem is as far from a word as from the closest of the word's beginnings.
+            edits = (states == 0).sum(axis=0)
+            found.append(np.array([word, self._stem[node], edits])[:, edits <= self._allowed[self._stem[node]]])
         return found
 
     def _letter_places(self, letters: np.ndarray) -> np.ndarray:

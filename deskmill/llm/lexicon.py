@@ -92,4 +92,6 @@ def _log_ratio(uses: Column, expected_share: float) -> Column:
 
 
 def _is_covered(term: Term, stems: set[str]) -> bool:
-    return any(term.text[:length] in stems for length in range(len(term.text) + (not term.is_stem)))
+    """Whether another stem matches all that the term does: it begins the term and allows as many edits."""
+    beginnings = (Term(term.text[:length], True) for length in range(len(term.text) + (not term.is_stem)))
+    return any(stem.text in stems and stem.max_edits >= term.max_edits for stem in beginnings)

@@ -77,7 +77,9 @@ class Hits(NamedTuple):
         """Match the distinct words, and look at the window around each of their occurrences."""
         words = _words_and_quotes(texts)
         matches = trie.match(words.vocabulary.to_numpy(zero_copy_only=False))
-        order = np.lexsort([matches.terms, -model.weights[matches.terms, matches.edits], matches.edits])
+        weights = model.weights[matches.terms, matches.edits]
+        # A misspelled stem often weighs nothing, and must not hide a more distant term that counts.
+        order = np.lexsort([matches.terms, -weights, matches.edits, weights == 0])
         matched, firsts = np.unique(matches.words[order], return_index=True)
         best = np.full(len(words.vocabulary), -1)
         best[matched] = order[firsts]

@@ -16,13 +16,13 @@ LABELS = "doc_id bigint, label int"
 GIVEN = ToxicityModel.of_terms([Term("idiot"), Term("worthless"), Term("moron", is_stem=True)])
 
 
-def edit_distance(left, right):
+def edit_distance(left, right, to_any_beginning):
     row = range(len(right) + 1)
     for count, letter in enumerate(left, 1):
         above, row = row, [count]
         for at, other in enumerate(right):
             row.append(min(row[-1] + 1, above[at + 1] + 1, above[at] + (letter != other)))
-    return row[-1]
+    return min(row) if to_any_beginning else row[-1]
 
 
 def scores(spark, model, *texts):
@@ -40,7 +40,7 @@ def test_the_automata_find_exactly_the_terms_within_their_edits(terms, words):
         (at, number, edits)
         for at, word in enumerate(words)
         for number, term in enumerate(terms)
-        if (edits := edit_distance(word[: len(term.text)] if term.is_stem else word, term.text)) <= term.max_edits
+        if (edits := edit_distance(term.text, word, term.is_stem)) <= term.max_edits
     ]
     assert sorted(zip(*LexiconTrie(terms).match(words))) == expected
 
@@ -51,6 +51,26 @@ def test_misspelled_abuse_is_toxic_but_its_quotation_is_not(spark):
     assert min(scores(spark, GIVEN, *abuse)) > 0.7 > 0.3 > max(scores(spark, GIVEN, *quotation))
 
 
+def test_a_stem_is_found_with_a_wrong_missing_or_surplus_letter():
+    matches = LexiconTrie([Term("blorfen", is_stem=True)]).match(["bl0rfenish", "blrfenish", "bloorfens", "bl0rf3ns"])
+    assert sorted(zip(*matches)) == [(0, 0, 1), (1, 0, 1), (2, 0, 1)]
+
+
+def test_a_long_word_keeps_its_own_edits_beside_its_shorter_stem(spark):
+    insults = ["blorfenheaded", "blorfenish", "blorfens", "blorfeny"]
+    toxic = [f"{prose(n, 30)} {insults[n % 4]} {prose(n + 900, 9)}" for n in range(80)]
+    rows = list(enumerate([*toxic, *(prose(n, 50) for n in range(100, 500))]))
+    model = fit_toxicity_model(corpus(spark, rows), table(spark, [(n, int(n < 80)) for n, _ in rows], LABELS), [])
+    assert {Term("blorfen", is_stem=True), Term("blorfenheaded")} <= set(model.terms)
+    assert min(scores(spark, model, "you bl0rfenoid", "you bl0rf3nheaded")) > 0.7
+
+
+def test_a_weightless_misspelling_of_a_stem_does_not_hide_a_word(spark):
+    model = ToxicityModel.of_terms([Term("blorfen", is_stem=True), Term("blorfenheaded")])
+    model.weights[0, 1:] = 0
+    assert [round(score) for score in scores(spark, model, "you bl0rfenhead3d", "you bl0rfenoid")] == [1, 0]
+
+
 def test_odd_rows(spark):
     filler = "so it goes " * 40_000
     rows = [(1, None), (2, ""), (3, "x" * 100_000), (4, f"{filler} you"), (None, "IDIOT")]
