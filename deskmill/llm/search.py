@@ -2,14 +2,16 @@
 
 Every task turns its documents into shards of an inverted index, so no posting is shuffled. Document frequencies
 and lengths are summed over all shards, which makes scores comparable between them. Queries then go against the
-shards in blocks of bounded size. A task carries each query's best hits from shard to shard, so its threshold keeps
-rising, and passes on at most k hits per query. The best k of those are the exact result.
+shards in blocks of bounded size. A task holds one block and one shard at a time, however large the corpus is. It
+carries each query's best hits from shard to shard, so its threshold keeps rising, and passes on at most k hits per
+query. The best k of those are the exact result.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmill.llm.batches import SLICE_BYTES, Words, as_lists, gathered, offsets_of, ranges, slices
+from deskmill.llm.batches import SLICE_BYTES, Words, as_lists, gathered, offsets_of, slices
 from deskmill.llm.corpus import texts_of, whole_text
 from deskmill.llm.staging import attach, store
 from deskmill.llm.wand import SCORE_UNITS, Bm25, Hits, ShardSearcher
@@ -25,17 +27,19 @@ from deskmill.operators.relational import first_rows_per_group
 from deskmill.plans.workspace import scratch_scope
 
 SHARD_BYTES = 16 * 1024 * 1024
+TOKENISED_BYTES = 1024 * 1024
 TERMS_PER_BLOCK = 1_000_000
-SHARDS_PER_TASK, BLOCKS_PER_TASK = 16, 4
-# ``postings`` holds the terms' lists one after the other, each posting as a document's number and a frequency.
-SHARD = "ids array<bigint>, lengths array<int>, terms array<string>, sizes array<int>, postings binary"
-POSTING = np.dtype([("document", "<u4"), ("frequency", "<u4")])
+SHARDS_PER_TASK = 16
+# ``documents`` and ``frequencies`` hold the terms' lists one after the other, in the narrowest integers that fit.
+SHARD = (
+    "ids array<bigint>, lengths array<int>, terms array<string>, sizes array<int>, documents binary, frequencies binary"
+)
 # ``codes`` holds the queries one after the other, each as positions in ``wanted``.
-BLOCK = "block bigint, query_ids array<bigint>, starts array<bigint>, wanted array<string>, idf binary, codes binary"
+BLOCK = "block int, query_ids array<bigint>, starts array<bigint>, wanted array<string>, idf binary, codes binary"
 
 
 def build_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """The inverted index, one row per shard of about ``shard_bytes`` of text. Store it before you `search` it.
+    """The inverted index as a stored table to `search`, one row per shard of about ``shard_bytes`` of text.
 
     Terms are lower-cased runs of letters and digits. A shard numbers its documents by length, which keeps the scores
     within a block alike. Null and empty texts count as documents without terms, and repeated rows as often as they
@@ -47,28 +51,51 @@ def build_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
             yield _shard(batch)
         pa.default_memory_pool().release_unused()
 
-    return texts_of(docs).where("doc_id IS NOT NULL").mapInArrow(build, SHARD)
+    return store(texts_of(docs).where("doc_id IS NOT NULL").mapInArrow(build, SHARD), large_rows=True)
+
+
+def _terms(batch: pa.RecordBatch) -> Words:
+    """The terms of the texts. Tokenising takes many times the memory of its input, so it is done in parts."""
+    parts = [Words.between_spaces(part["text"]).terms() for part in slices([batch], TOKENISED_BYTES)]
+    merged = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
+    recoding = np.split(merged.indices.to_numpy(), np.cumsum([len(part.vocabulary) for part in parts]))
+    codes = np.concatenate([new[part.codes] for new, part in zip(recoding, parts)])
+    return Words(merged.dictionary, codes, offsets_of(np.concatenate([part.sizes for part in parts])))
 
 
 def _shard(batch: pa.RecordBatch) -> pa.RecordBatch:
-    words = Words.between_spaces(batch["text"]).terms()
+    words = _terms(batch)
     # Arrow keeps the memory that tokenising has freed, where NumPy cannot reuse it.
     pa.default_memory_pool().release_unused()
     order = np.argsort(words.sizes, kind="stable")
-    occurrences = np.empty(len(words.codes), [("document", "<u4"), ("term", "<u4")])
-    occurrences["document"], occurrences["term"] = np.repeat(np.argsort(order).astype("<u4"), words.sizes), words.codes
-    (keys := occurrences.view("<u8")).sort()
-    starts = np.flatnonzero(np.concatenate([keys[:1] >= 0, keys[1:] != keys[:-1]]))
-    postings = np.rec.fromarrays([occurrences["document"][starts], np.diff(starts, append=len(keys))], POSTING)
+    sizes, documents, frequencies = _inverted(words, np.argsort(order))
     return _one_row(
         ids=batch["doc_id"].take(order),
         lengths=words.sizes[order].astype(np.int32),
         terms=words.vocabulary,
-        sizes=np.bincount(occurrences["term"][starts]).astype(np.int32),
-        postings=postings.tobytes(),
+        sizes=sizes,
+        documents=documents,
+        frequencies=frequencies,
     )
 
 
+def _inverted(words: Words, numbers: np.ndarray) -> tuple[np.ndarray, bytes, bytes]:
+    """The sizes of the terms' lists, their documents by the given ``numbers``, and their frequencies."""
+    keys = words.codes.astype(np.min_scalar_type((len(words.vocabulary) + 1) * len(numbers)))
+    keys *= len(numbers)
+    keys += np.repeat(numbers.astype(keys.dtype), words.sizes)
+    keys.sort()
+    is_edge = np.concatenate([keys[:1] >= 0, keys[1:] != keys[:-1], [True]])
+    keys = keys[is_edge[:-1]]
+    frequencies = _narrowed(np.diff(np.flatnonzero(is_edge).astype(np.int32)))
+    starts = keys.searchsorted(np.arange(len(words.vocabulary) + 1, dtype=keys.dtype) * len(numbers))
+    return np.diff(starts).astype(np.int32), _narrowed(keys % len(numbers)), frequencies
+
+
+def _narrowed(values: np.ndarray) -> bytes:
+    return values.astype(f"<u{np.min_scalar_type(values.max(initial=0)).itemsize}").tobytes()
+
+
 def search(
     shards: DataFrame,
     queries: DataFrame,
@@ -90,13 +117,12 @@ def search(
     blocks = _query_blocks(shards, queries, n_documents, terms_per_block)
 
     def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best: dict[int, dict[int, Hits]] = {}
-        for batch in batches:
-            for row in (batch[number : number + 1] for number in range(len(batch))):
-                if (block := row["block"][0].as_py()) not in best and len(best) == BLOCKS_PER_TASK:
-                    yield _hit_rows(best.popitem()[1])
-                _search_shard(row, best.setdefault(block, {}), bm25, k)
-        yield from map(_hit_rows, best.values())
+        rows = (batch[number : number + 1] for batch in batches for number in range(len(batch)))
+        for _, of_block in groupby(rows, lambda row: row["block"][0].as_py()):
+            best: dict[int, Hits] = {}
+            for row in of_block:
+                _search_shard(row, best, bm25, k)
+            yield _hit_rows(best)
 
     # Tasks with several shards each prune better, and have fewer hits to pass on. A row here is a whole shard or block.
     n_tasks = max(shards.sparkSession.sparkContext.defaultParallelism, math.ceil(n_shards / SHARDS_PER_TASK))
@@ -108,20 +134,21 @@ def search(
 
 
 def _query_blocks(shards: DataFrame, queries: DataFrame, n_documents: int, terms_per_block: int) -> DataFrame:
-    """One row per ``block`` of whole queries, with the terms that the index has and their global weights."""
+    """A row and a partition per ``block`` of whole queries, with the terms that the index has and their weights."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, TOKENISED_BYTES):
             words = Words.between_spaces(batch["text"]).terms()
             query_ids = batch["query_id"].take(words.rows)
             yield pa.record_batch({"query_id": query_ids, "term": words.vocabulary.take(words.codes)})
 
     def pack(group: pa.Table) -> pa.Table:
-        group = group.sort_by("query_id")
-        terms = group["term"].combine_chunks().dictionary_encode()
-        codes, idf = terms.indices.to_numpy().astype("<i4"), np.empty(len(terms.dictionary), "<f8")
+        terms = group["term"].dictionary_encode().combine_chunks()
+        codes, idf = terms.indices.to_numpy().astype("<i4", copy=False), np.empty(len(terms.dictionary), "<f8")
         idf[codes] = group["idf"]
-        query_ids, starts = np.unique(group["query_id"], return_index=True)
+        pa.default_memory_pool().release_unused()
+        query_ids, sizes = np.unique(group["query_id"], return_counts=True)
+        codes, starts = codes[np.argsort(group["query_id"].to_numpy())], offsets_of(sizes)[:-1]
         packed = {"wanted": terms.dictionary, "idf": idf.tobytes(), "codes": codes.tobytes()}
         return pa.table(_one_row(block=group["block"][0].as_py(), query_ids=query_ids, starts=starts, **packed))
 
@@ -135,9 +162,12 @@ def _query_blocks(shards: DataFrame, queries: DataFrame, n_documents: int, terms
             .groupBy("term")
             .agg(F.log1p((n_documents - frequency + 0.5) / (frequency + 0.5)).alias("idf"))
         )
-        block = F.pmod(F.xxhash64("query_id"), F.lit(max(math.ceil(wanted.count() / terms_per_block), 1)))
+        n_blocks = max(math.ceil(wanted.count() / terms_per_block), 1)
+        block = F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)).cast("int")
         weighted = attach(wanted, store(weights, folder), ["term"], "inner").withColumn("block", block)
-        return store(weighted.groupBy("block").applyInArrow(pack, BLOCK))
+        blocks = store(weighted.groupBy("block").applyInArrow(pack, BLOCK), large_rows=True)
+    # A cross join keeps a whole partition of this side in memory.
+    return blocks.repartitionById(n_blocks, "block")
 
 
 def _one_row(**columns: np.ndarray | pa.Array | bytes | int) -> pa.RecordBatch:
@@ -148,16 +178,21 @@ def _one_row(**columns: np.ndarray | pa.Array | bytes | int) -> pa.RecordBatch:
 def _search_shard(row: pa.RecordBatch, best: dict[int, Hits], bm25: Bm25, k: int) -> None:
     """Run the row's block of queries against its shard, and update their ``best`` hits."""
 
-    def numbers(name: str, packed_as: np.dtype | str | None = None) -> np.ndarray:
+    def numbers(name: str, packed_as: str | None = None) -> np.ndarray:
         cell = row[name][0]
         return cell.values.to_numpy() if packed_as is None else np.frombuffer(cell.as_buffer(), packed_as)
 
-    pa.default_memory_pool().release_unused()
+    def postings(name: str) -> np.ndarray:
+        width = row[name][0].as_buffer().size // offsets[-1] if offsets[-1] else 1
+        return as_lists(numbers(name, f"<u{width}"), offsets).take(lists).values.to_numpy()
+
     # A term that the shard lacks gets an empty list after its last.
-    sizes = np.append(numbers("sizes"), 0)
-    lists = pc.index_in(row["wanted"].flatten(), row["terms"].flatten()).fill_null(len(sizes) - 1).to_numpy()
-    postings = numbers("postings", POSTING)[ranges(offsets_of(sizes)[lists], sizes[lists])]
-    inverted = sizes[lists], postings["document"].astype(np.int32), postings["frequency"], numbers("idf", "<f8")
+    offsets = offsets_of(sizes := np.append(numbers("sizes"), 0))
+    places = pc.index_in(row["terms"].flatten(), row["wanted"].flatten()).fill_null(-1).to_numpy()
+    lists = np.full(len(row["wanted"].flatten()), len(sizes) - 1)
+    lists[places[places >= 0]] = np.flatnonzero(places >= 0)
+    inverted = sizes[lists], postings("documents"), postings("frequencies"), numbers("idf", "<f8")
+    pa.default_memory_pool().release_unused()
     searcher = ShardSearcher(numbers("ids"), numbers("lengths"), *inverted, bm25)
     for query_id, query in zip(numbers("query_ids").tolist(), np.split(numbers("codes", "<i4"), numbers("starts")[1:])):
         best[query_id] = searcher.improve(best.get(query_id) or Hits.none(), query, k)

@@ -1,8 +1,9 @@
 """Exact top-k BM25 on one shard of an inverted index, by block-max WAND (Ding and Suel, 2011).
 
 A document is scored only if it passes two tests against the threshold, the k-th best score so far. It is a pivot
-if the maxima of the lists whose cursors are on it or behind it reach the threshold. A pivot is scored if those lists'
-maxima within its block do too. Every better hit raises the threshold for the pivots that remain.
+if the lists whose cursors are on it, and the maxima of those behind it, reach the threshold. A pivot is scored if it
+still does with those lists' maxima within its block. Every better hit raises the threshold for the pivots that remain.
+In both tests a cursor on the document promises its block's maximum, or in a short list the score that it has read.
 
 WAND leaves open which cursor to advance. As Broder et al. advise, the rarest lists go first, so the commonest stay
 behind and move only to documents that are scored. The others take all their steps in one array operation.
@@ -14,13 +15,16 @@ from typing import NamedTuple
 
 import numpy as np
 
-from deskmill.llm.batches import offsets_of, ranges
+from deskmill.llm.batches import offsets_of, ranges, spans
 
 # Term scores are whole numbers of these units, so a sum is the same in every order and on every shard.
 SCORE_UNITS = 1 << 24
 BLOCK_DOCUMENTS = 32
 # A list is long if it has at least one in so many of the shard's documents. Long lists can be sought in one step.
-LONG_LIST_SHARE = 8
+LONG_LIST_SHARE = 16
+# That takes a cell per list and document. Lists that find no room are walked like the short ones.
+LONG_LISTS, LONG_LIST_CELLS = 2048, 1 << 21
+SCORES_AT_ONCE = 1 << 17
 # The lists that stay behind may promise this share of the threshold. More would leave the tests little to drop.
 LAGGING_SHARE = 0.5
 
@@ -77,62 +81,61 @@ class ShardSearcher:
         idf: np.ndarray,
         bm25: Bm25,
     ) -> None:
-        self._scores = bm25.scores(np.repeat(idf, sizes), frequencies, lengths[documents])
         self._ids, self._documents, self._sizes, self._starts = ids, documents, sizes, offsets_of(sizes)
-        self._blocks = -(-len(ids) // BLOCK_DOCUMENTS)
-        self._width = self._blocks * BLOCK_DOCUMENTS
-
-        lists = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-        self._list_maxima = np.zeros(len(sizes))
-        np.maximum.at(self._list_maxima, lists, self._scores)
-        self._maximum_in_block = _maxima_of_runs(self._scores, lists, documents // BLOCK_DOCUMENTS)
-
-        long = np.flatnonzero(sizes * LONG_LIST_SHARE >= self._width)
-        self._long = long = long[np.argsort(idf[long], kind="stable")]
-        self._row = np.full(len(sizes), -1)
+        self._scores = np.empty(len(documents))
+        for first, end in spans(sizes, SCORES_AT_ONCE):
+            at, weights = slice(self._starts[first], self._starts[end]), np.repeat(idf[first:end], sizes[first:end])
+            self._scores[at] = bm25.scores(weights, frequencies[at], lengths.take(documents[at]))
+
+        blocks = -(-len(ids) // BLOCK_DOCUMENTS)
+        self._width = blocks * BLOCK_DOCUMENTS
+        long = np.flatnonzero(sizes >= self._width / LONG_LIST_SHARE)
+        long = long[np.argsort(idf[long], kind="stable")][: min(LONG_LISTS, LONG_LIST_CELLS // self._width)]
+        self._row = np.full(len(sizes), -1, np.int16)
         self._row[long] = np.arange(len(long))
-        self._seekable = np.zeros((len(long), self._width))
-        at = ranges(self._starts[long], sizes[long])
-        self._seekable[self._row[lists[at]], documents[at]] = self._scores[at]
-        by_block = self._seekable.reshape(len(long), self._blocks, BLOCK_DOCUMENTS)
-        self._has, self._block_maxima = by_block > 0, by_block.max(axis=2)
+        cells = np.zeros((len(long), self._width), np.min_scalar_type(int(self._scores.max(initial=0))))
+        for row, at in zip(cells, map(slice, self._starts[long], self._starts[long + 1])):
+            row[documents[at]] = self._scores[at]
+        self._list_maxima, self._document_maxima = cells.max(axis=1).astype(float), cells.sum(axis=0, dtype=float)
+
+        by_block = cells.reshape(len(long), blocks, BLOCK_DOCUMENTS)
+        self._block_maxima = by_block.max(axis=2).astype(float)
+        # Promises are rounded up to a grain at which those of all lists together fit 16 bits.
+        self._grain = self._block_maxima.sum(axis=0).max() // (np.iinfo(np.uint16).max - len(long)) + 1
+        grains = np.ceil(self._block_maxima / self._grain).astype(np.uint16)
+        self._promises = ((by_block > 0) * grains[:, :, None]).reshape(cells.shape)
+        self._seekable = cells.T.copy()
         self.evaluated = 0
 
     def improve(self, hits: Hits, terms: np.ndarray, k: int) -> Hits:
         """The best ``k`` of ``hits``, which other shards gave for the query, and of this shard's documents."""
-        rows, threshold = self._row[terms], hits.threshold(k)
-        short, rows = terms[rows < 0], np.sort(rows[rows >= 0])
-        at = ranges(self._starts[short], self._sizes[short])
-        documents, maxima = self._documents.take(at).astype(np.intp), self._list_maxima[self._long[rows]]
-        behind = np.searchsorted(np.cumsum(maxima), LAGGING_SHARE * threshold)
-        on_document = self._has[rows[behind:]].astype(float)
-
-        reach = self._per_document(documents, np.repeat(self._list_maxima[short], self._sizes[short]))
-        reach = reach.ravel() + maxima[behind:] @ on_document.reshape(-1, self._width) + maxima[:behind].sum()
-        if not len(pivots := np.flatnonzero(reach >= threshold)):
+        rows, threshold = self._row.take(terms), hits.threshold(k)
+        short, rows = terms[rows < 0], np.sort(rows[rows >= 0].astype(np.intp))
+        at = ranges(self._starts.take(short), self._sizes.take(short))
+        on_short_lists = np.bincount(self._documents.take(at), self._scores.take(at), self._width)
+        maxima = self._list_maxima.take(rows)
+
+        # The long lists skip the blocks before the first document that they could lift to the threshold.
+        possible = on_short_lists + np.minimum(self._document_maxima, maxima.sum()) >= threshold
+        if not possible[first := possible.argmax()]:
+            return hits
+        skipped = first // BLOCK_DOCUMENTS
+        first, behind = skipped * BLOCK_DOCUMENTS, maxima.cumsum().searchsorted(LAGGING_SHARE * threshold)
+        reach = on_short_lists[first:] + self._grain * self._promises[rows[behind:], first:].sum(0, np.uint16)
+        if not len(pivots := np.flatnonzero(reach >= threshold - maxima[:behind].sum())):
             return hits
 
-        in_block = self._block_maxima[rows]
-        bounds = self._per_document(documents, self._maximum_in_block.take(at))
-        bounds += np.einsum("lb,lbd->bd", in_block[behind:], on_document) + in_block[:behind].sum(axis=0)[:, None]
-        pivots = pivots[bounds.take(pivots) >= threshold]
-        on_short_lists = self._per_document(documents, self._scores.take(at))
+        reach += self._block_maxima[rows[:behind], skipped:].sum(axis=0).repeat(BLOCK_DOCUMENTS)
+        pivots = pivots[reach.take(pivots) >= threshold]
 
         # The most promising go first, so that the threshold rises early.
-        pivots, step = pivots[np.argsort(-bounds.take(pivots))], 2 * k
+        pivots, step = pivots[np.argsort(-reach.take(pivots))], 2 * k
         while len(pivots):
-            scored, pivots = pivots[:step], pivots[step:]
-            scores = on_short_lists.take(scored) + self._seekable.take(rows[:, None] * self._width + scored).sum(axis=0)
-            hits, self.evaluated = hits.merged(self._ids[scored], scores, k), self.evaluated + len(scored)
-            pivots, step = pivots[bounds.take(pivots) >= hits.threshold(k)], 4 * step
+            step = min(step, SCORES_AT_ONCE // max(len(self._list_maxima), 1))
+            scored, pivots = first + pivots[:step], pivots[step:]
+            on_long_lists = self._seekable.take(scored, axis=0).take(rows, axis=1).sum(axis=1, dtype=float)
+            if (scores := on_short_lists.take(scored) + on_long_lists).max() >= threshold:
+                hits = hits.merged(self._ids[scored], scores, k)
+            self.evaluated, threshold = self.evaluated + len(scored), hits.threshold(k)
+            pivots, step = pivots[reach.take(pivots) >= threshold], 4 * step
         return hits
-
-    def _per_document(self, documents: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """The sums of the postings' values, with a row per block."""
-        return np.bincount(documents, values, self._width).astype(float, copy=False).reshape(-1, BLOCK_DOCUMENTS)
-
-
-def _maxima_of_runs(scores: np.ndarray, lists: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-    """For every posting, the highest score that its list has in its block."""
-    starts = np.flatnonzero(np.concatenate([lists[:1] >= 0, (lists[1:] != lists[:-1]) | (blocks[1:] != blocks[:-1])]))
-    return np.repeat(np.maximum.reduceat(scores, starts), np.diff(starts, append=len(scores)))
