@@ -150,7 +150,8 @@ def _query_blocks(shards: DataFrame, queries: DataFrame, n_documents: int, terms
         query_ids, sizes = np.unique(group["query_id"], return_counts=True)
         codes, starts = codes[np.argsort(group["query_id"].to_numpy())], offsets_of(sizes)[:-1]
         packed = {"wanted": terms.dictionary, "idf": idf.tobytes(), "codes": codes.tobytes()}
-        return pa.table(_one_row(block=group["block"][0].as_py(), query_ids=query_ids, starts=starts, **packed))
+        row = pa.table(_one_row(query_ids=query_ids, starts=starts, **packed))
+        return row.add_column(0, "block", group["block"][:1])
 
     texts = queries.select(F.col("query_id").cast("bigint"), whole_text().alias("text")).where("query_id IS NOT NULL")
     with scratch_scope(shards.sparkSession) as folder:
@@ -170,8 +171,8 @@ def _query_blocks(shards: DataFrame, queries: DataFrame, n_documents: int, terms
     return blocks.repartitionById(n_blocks, "block")
 
 
-def _one_row(**columns: np.ndarray | pa.Array | bytes | int) -> pa.RecordBatch:
-    cells = ([cell] if isinstance(cell, (bytes, int)) else as_lists(cell, [0, len(cell)]) for cell in columns.values())
+def _one_row(**columns: np.ndarray | pa.Array | bytes) -> pa.RecordBatch:
+    cells = ([cell] if isinstance(cell, bytes) else as_lists(cell, [0, len(cell)]) for cell in columns.values())
     return pa.record_batch(dict(zip(columns, cells)))
 
 

@@ -4,12 +4,15 @@ import math
 import random
 import re
 from collections import Counter
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from deskmill.llm import queries
-from deskmill.llm.search import build_shards, search
+from deskmill.llm.search import _query_blocks, build_shards, search
 from deskmill.llm.staging import store
 from deskmill.llm.wand import Bm25, Hits, ShardSearcher
 from tests.llm.brute_force import corpus
@@ -57,6 +60,18 @@ def test_hits_are_exact_however_documents_and_queries_are_cut(spark, shard_bytes
     assert_exhaustive(search(shards, table(spark, asked, QUERIES), k, terms_per_block=terms_per_block), rows, asked, k)
 
 
+def test_a_task_holds_one_shard_and_one_block_at_a_time(spark):
+    rows = [(number, f"common w{number}") for number in range(40)]
+    shards = build_shards(corpus(spark, rows, partitions=1), shard_bytes=100)
+    files = [pq.read_metadata(urlparse(file).path) for file in shards.inputFiles()]
+    groups = [file.row_group(number).num_rows for file in files for number in range(file.num_row_groups)]
+    assert len(groups) > len(files) and set(groups) == {1}
+    blocks = _query_blocks(shards, table(spark, rows, QUERIES), len(rows), terms_per_block=20)
+    partitions, query_ids = zip(*blocks.select(F.spark_partition_id(), "query_ids").collect())
+    assert sorted(partitions) == [0, 1, 2, 3]
+    assert sorted(query_id for block in query_ids for query_id in block) == list(range(40))
+
+
 def test_most_documents_of_a_common_term_are_never_scored():
     count, rare = 20_000, np.arange(0, 20_000, 500)
     sizes, documents = np.array([count, len(rare)]), np.concatenate([np.arange(count), rare])
