@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -15,14 +19,18 @@ from deskmill.models.training import fit, laid_out
 from deskmill.operators.sampling import DEFAULT_SEED
 from deskmill.plans.workspace import materialize
 
+CELLS_AT_ONCE = 1 << 20
+
 
 @dataclass(frozen=True)
 class Topics:
-    """An LDA model with its vocabulary, which is a table."""
+    """An LDA model with its vocabulary, the documents it was fitted on and their term ``counts``, which are tables."""
 
     model: LDAModel
     vocabulary: DataFrame
     key: str
+    documents: DataFrame
+    counts: DataFrame
 
     @classmethod
     def fit(
@@ -40,7 +48,8 @@ class Topics:
         lda = LDA(k=k, maxIter=max_iterations, optimizer=optimizer, subsamplingRate=1.0, seed=DEFAULT_SEED)
         # Full passes need no damping of the first updates.
         lda.setLearningOffset(1.0).setTopicDistributionCol("mixture")
-        return cls(fit(lda, _count_vectors(documents, key, vocabulary)), vocabulary, key)
+        counts = _count_vectors(documents, key, vocabulary)
+        return cls(fit(lda, laid_out(counts, key)), vocabulary, key, documents, counts)
 
     def term_weights(self, count: int | None = None) -> DataFrame:
         """(topic, rank, term, weight) for each topic's ``count`` heaviest terms; by default the whole matrix."""
@@ -56,19 +65,71 @@ class Topics:
 
     def mixtures(self, documents: DataFrame) -> DataFrame:
         """Each document's key and ``mixture`` of topics, which is null if it has no term of the vocabulary."""
-        mixed = self.model.transform(_count_vectors(documents, self.key, self.vocabulary))
+        mixed = self.model.transform(self._counts_of(documents))
         mixed = mixed.select(self.key, vector_to_array(F.col("mixture")).alias("mixture"))
         return documents.select(self.key).join(mixed, self.key, "left")
 
     def quality(self, documents: DataFrame) -> tuple[float, float]:
-        """Bounds on the documents' log-likelihood and log-perplexity."""
-        counts = materialize(_count_vectors(documents, self.key, self.vocabulary))
-        likelihood = self.model.logLikelihood(counts)
-        return likelihood, -likelihood / counts.agg(F.sum("n_tokens")).first()[0]
+        """Bounds on the documents' log-likelihood and log-perplexity.
+
+        The model's ``logLikelihood`` goes over the whole topic matrix for every document. So it is asked only for
+        the topics' part of the bound, and each document's part is worked out from its mixture and its own terms.
+        """
+        counts, prior = self._counts_of(documents), self.model.estimatedDocConcentration().toArray()
+        log_topics = _expected_logs(self.model.topicsMatrix().toArray().T).T.copy()
+        shared = documents.sparkSession.sparkContext.broadcast(log_topics)
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.record_batch({"bound": _bounds(batch, prior, shared.value), "n_tokens": batch["n_tokens"]})
+
+        terms, mixture = F.unwrap_udt("features"), vector_to_array(F.col("mixture"))
+        mixed = self.model.transform(counts).select(terms["indices"], terms["values"], "n_tokens", mixture)
+        bounds = mixed.toDF("terms", "tf", "n_tokens", "mixture").mapInArrow(add_up, "bound double, n_tokens bigint")
+        of_documents, n_tokens = bounds.agg(F.sum("bound"), F.sum("n_tokens")).first()
+        shared.unpersist()
+        likelihood = of_documents + self.model.logLikelihood(counts.limit(0))
+        return likelihood, -likelihood / n_tokens
+
+    def _counts_of(self, documents: DataFrame) -> DataFrame:
+        """The count vectors, spread over all tasks: they are small on disk, but inference on them is slow."""
+        counts = self.counts if documents is self.documents else _count_vectors(documents, self.key, self.vocabulary)
+        return laid_out(counts, self.key)
 
 
 def _count_vectors(documents: DataFrame, key: str, vocabulary: DataFrame) -> DataFrame:
     counts = F.sort_array(F.collect_list(F.struct("term_index", "tf")))
-    features = sparse_vector(F.lit(vocabulary.count()), counts["term_index"], counts["tf"])
+    features = sparse_vector(F.lit(vocabulary.count()), F.col("counts.term_index"), F.col("counts.tf"))
     terms = laid_out(weigh_terms(documents, key, vocabulary), key)
-    return terms.groupBy(key).agg(features.alias("features"), F.sum("tf").alias("n_tokens")).sortWithinPartitions(key)
+    grouped = terms.groupBy(key).agg(counts.alias("counts"), F.sum("tf").alias("n_tokens"))
+    return materialize(grouped.select(key, features.alias("features"), "n_tokens"))
+
+
+def _bounds(batch: pa.RecordBatch, prior: np.ndarray, log_topics: np.ndarray) -> np.ndarray:
+    """Each document's part of the variational bound (Hoffman, Blei and Bach, 2010). ``log_topics`` is term by topic."""
+    # A mixture is the mean of a Dirichlet posterior whose parameters add up to the prior's plus one per token.
+    totals = prior.sum() + batch["n_tokens"].to_numpy()
+    posterior = batch["mixture"].flatten().to_numpy().reshape(-1, len(prior)) * totals[:, None]
+    log_mixtures, log_gamma = _expected_logs(posterior), np.vectorize(math.lgamma, otypes=[float])
+    bounds = ((prior - posterior) * log_mixtures + log_gamma(posterior) - log_gamma(prior)).sum(axis=1)
+    bounds += math.lgamma(prior.sum()) - log_gamma(totals)
+
+    terms, tf = batch["terms"].flatten().to_numpy(), batch["tf"].flatten().to_numpy()
+    rows = np.repeat(np.arange(len(batch)), batch["terms"].value_lengths().to_numpy())
+    step = math.ceil(CELLS_AT_ONCE / len(prior))
+    for at in (slice(start, start + step) for start in range(0, len(terms), step)):
+        logs = np.logaddexp.reduce(log_mixtures[rows[at]] + log_topics[terms[at]], axis=1)
+        bounds += np.bincount(rows[at], tf[at] * logs, len(batch))
+    return bounds
+
+
+def _expected_logs(parameters: np.ndarray) -> np.ndarray:
+    """The expected logarithm of every share, under one Dirichlet distribution per row."""
+    return _digamma(parameters) - _digamma(parameters.sum(axis=1, keepdims=True))
+
+
+def _digamma(x: np.ndarray) -> np.ndarray:
+    """For positive numbers: the asymptotic series at ``x + 10``, carried back by the recurrence."""
+    far = x + 10
+    series = np.polyval([-1 / 132, 1 / 240, -1 / 252, 1 / 120, -1 / 12, 0], 1 / far**2)
+    return np.log(far) - 0.5 / far + series - sum(1 / (x + shift) for shift in range(10))

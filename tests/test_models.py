@@ -9,6 +9,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, OneVsRest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -175,6 +176,29 @@ def test_topics_separate_two_vocabularies(spark, optimizer):
     assert likelihood < 0 < perplexity
 
 
+@pytest.mark.parametrize("optimizer", ["online", "em"])
+def test_topic_quality_equals_the_models_bound_without_a_matrix_pass_per_document(spark, monkeypatch, optimizer):
+    chance, schema = random.Random(3), "id int, tokens array<string>"
+    texts = [(n, [f"w{chance.randrange(n)}" for _ in range(n)]) for n in (0, 5, 20, 90)] + [(None, ["w1"]), (1, None)]
+    documents = table(spark, texts, schema).coalesce(2)
+    topics = Topics.fit(documents, "id", k=3, max_iterations=2, optimizer=optimizer)
+    slots = {row.term: row.term_index for row in topics.vocabulary.collect()}
+    bound, passed = topics.model.logLikelihood, []
+    monkeypatch.setattr(topics.model, "logLikelihood", lambda rows: passed.append(rows.count()) or bound(rows))
+
+    def alone(count):
+        # The model seeds a row's inference by its position, so every document gets the first.
+        return bound(spark.createDataFrame([(Vectors.sparse(len(slots), count),)], ["features"]).repartition(1))
+
+    others, of_topics = [(1, ["w1", "unknown", "w1", "w2"])], alone({})
+    for rows, given in [(texts, documents), (others, table(spark, others, schema))]:
+        counts = [Counter(slots[token] for token in tokens or [] if token in slots) for _, tokens in rows]
+        expected = of_topics + sum(alone(dict(count)) - of_topics for count in counts if count)
+        perplexity = -expected / sum(count.total() for count in counts)
+        assert topics.quality(given) == pytest.approx((expected, perplexity), rel=1e-9)
+    assert not any(passed)
+
+
 def test_every_article_gets_a_topic_mixture(spark, examples):
     rows = queries.article_topics(spark, examples).collect()
     assert len(rows) == sum(row["content"] is not None for row in python_rows(examples, "articles"))
