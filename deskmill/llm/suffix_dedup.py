@@ -6,6 +6,8 @@
 4. The runs of each range are merged by an LCP loser tree (`suffix_runs`). That gives a stretch of the sparse
    suffix array with its LCP array, and those decide on the bytes themselves which windows repeat.
 5. The repeated stretches return to their texts and are cut out.
+
+Repeated passages of words are found by the same sort, over texts in which every word is a code of one width.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_digest
 
 from deskmill.functions.columns import bind, indices
 from deskmill.llm.anchors import PIECE_FIELDS, Anchoring
@@ -36,9 +39,12 @@ RANGE_BYTES = 32 * 1024 * 1024
 SAMPLES_PER_RANGE = 16
 SUFFIXES_PER_BLOCK = 20_000
 PARTS_PER_SPLIT = 18
+WORD_CODE_BYTES = 8
 
 
-def dedup_substrings(docs: DataFrame, min_bytes: int = 400, max_variants: int = 2_000) -> DataFrame:
+def dedup_substrings(
+    docs: DataFrame, min_bytes: int = 400, max_variants: int = 2_000, passage_words: int = 0
+) -> DataFrame:
     """Cut out every byte that lies in a string of ``min_bytes`` which also starts anywhere else.
 
     Texts are UTF-8 bytes, and a string may recur in its own text, overlapping itself. No occurrence is spared.
@@ -46,13 +52,31 @@ def dedup_substrings(docs: DataFrame, min_bytes: int = 400, max_variants: int =
     that are ``kept``, which may begin or end inside a character. Null, empty and short texts lose nothing.
     Repeated rows are copies of each other.
 
+    Many short words can recur without filling ``min_bytes``. With ``passage_words``, a second sort adds the column
+    ``passages``: the maximal runs of the input's words, as (``start`` from 0, ``end``), that lie in so many
+    consecutive words which also stand anywhere else. Words lie between ASCII white space and are compared by
+    64-bit hashes. Passages are only reported, and do not affect what is cut.
+
     A seed with more than ``max_variants`` different surroundings is lengthened; that does not affect the result.
     """
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     rows = docs.select(F.col("doc_id").cast("bigint"), text_key().alias("text_key"), text.alias("text"))
-    anchoring = Anchoring(min_bytes)
-    with scratch_scope(docs.sparkSession) as folder:
-        pieces = _spread(_recurring_pieces(rows.drop("doc_id"), anchoring, folder), anchoring, max_variants, folder)
+    texts, reported = rows.drop("doc_id"), ["passages"] if passage_words else []
+    found = _repeated_runs(texts, Anchoring(min_bytes), max_variants).withColumnRenamed("runs", "removed")
+    if passage_words:
+        with scratch_scope(docs.sparkSession) as folder:
+            found = store(found.join(_passages(texts, passage_words, max_variants, folder), "text_key", "full"))
+    none = F.array().cast(found.schema["removed"].dataType)
+    runs = {name: F.coalesce(name, none) for name in ["removed", *reported]}
+    marked = attach(rows, found, ["text_key"]).withColumns(runs)
+    n_bytes, kept = F.length("text").cast("bigint"), bind(F.col("text"), _kept)
+    return marked.select("doc_id", n_bytes.alias("n_bytes"), "removed", kept.alias("kept"), *reported)
+
+
+def _repeated_runs(texts: DataFrame, anchoring: Anchoring, max_variants: int, target: str | None = None) -> DataFrame:
+    """The key of every text with a repeated window, and the maximal ``runs`` of bytes that those cover."""
+    with scratch_scope(texts.sparkSession) as folder:
+        pieces = _spread(_recurring_pieces(texts, anchoring, folder), anchoring, max_variants, folder)
         repeats = store(_repeats(_sorted_runs(pieces, _splitters(pieces, anchoring)), anchoring), folder)
         start, end = F.col("start") + F.col("first"), F.col("start") + F.col("last") + F.col("echo")
         keyed = pieces.withColumn("piece_key", digest(F.col("piece"))).drop("piece")
@@ -61,11 +85,25 @@ def dedup_substrings(docs: DataFrame, min_bytes: int = 400, max_variants: int =
             .groupBy("text_key")
             .agg(F.sort_array(F.collect_set(F.struct(start.alias("start"), end.alias("end")))).alias("spans"))
         )
-        removed = store(spans.select("text_key", _joined(F.col("spans")).alias("removed")))
-    none = F.array().cast(removed.schema["removed"].dataType)
-    marked = attach(rows, removed, ["text_key"]).withColumn("removed", F.coalesce("removed", none))
-    n_bytes, kept = F.length("text").cast("bigint"), bind(F.col("text"), _kept)
-    return marked.select("doc_id", n_bytes.alias("n_bytes"), "removed", kept.alias("kept"))
+        return store(spans.select("text_key", _joined(F.col("spans")).alias("runs")), target)
+
+
+def _passages(texts: DataFrame, n_words: int, max_variants: int, folder: str) -> DataFrame:
+    """The key of every text with ``n_words`` repeated words in a row, and the ``passages`` that those cover."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            codes = [b"".join(map(xxh3_64_digest, text.split())) for text in batch["text"].to_pylist()]
+            yield pa.record_batch({"text_key": batch["text_key"], "text": codes})
+
+    def whole_words(run: Column) -> Column:
+        # A run can reach into its neighbours' codes, where a few bytes agree by chance.
+        start, end = F.ceil(run.start / WORD_CODE_BYTES), F.floor(run.end / WORD_CODE_BYTES)
+        return F.struct(start.alias("start"), end.alias("end"))
+
+    coded = store(texts.mapInArrow(encode, "text_key binary, text binary"), folder)
+    runs = _repeated_runs(coded, Anchoring(n_words * WORD_CODE_BYTES), max_variants, folder)
+    return runs.select("text_key", F.transform("runs", whole_words).alias("passages"))
 
 
 def _recurring_pieces(texts: DataFrame, anchoring: Anchoring, folder: str) -> DataFrame:
@@ -153,8 +191,10 @@ def _sorted_runs(pieces: DataFrame, splitters: list[bytes]) -> DataFrame:
             for piece, anchor, seed_bytes, echo in zip(*(column.to_pylist() for column in batch.columns)):
                 suffix = piece[anchor:]
                 ranges[bisect_right(splitters, suffix[:seed_bytes])][suffix, piece[:anchor]] += 1 + (echo > 0)
-            runs = [front_code(sorted(Suffix(*key, n) for key, n in counts.items())) for counts in ranges.values()]
-            yield pa.record_batch({"range": list(ranges), "run": runs})
+            while ranges:
+                number, counts = ranges.popitem()
+                run = front_code(sorted(Suffix(*key, n) for key, n in counts.items()))
+                yield pa.record_batch({"range": [number], "run": [run]})
 
     return pieces.select("piece", "anchor", "seed_bytes", "echo").mapInArrow(sort, "range bigint, run binary")
 

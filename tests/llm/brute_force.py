@@ -73,6 +73,20 @@ def repeated_substrings(texts: Sequence[str | None], length: int) -> list[tuple[
     return results
 
 
+def repeated_passages(texts: Sequence[str | None], length: int) -> list[list[tuple[int, int]]]:
+    """Per text: the runs of words that lie in ``length`` consecutive words which also stand anywhere else."""
+    split = [tuple(re.findall("[^\x20\x09-\x0d]+", text or "")) for text in texts]
+    seen = Counter(words[at : at + length] for words in split for at in range(len(words) - length + 1))
+    results = []
+    for words in split:
+        covered = bytearray(len(words))
+        for at in range(len(words) - length + 1):
+            if seen[words[at : at + length]] > 1:
+                covered[at : at + length] = b"\1" * length
+        results.append([run.span() for run in re.finditer(b"\1+", bytes(covered))])
+    return results
+
+
 def jaccard_components(rows: Sequence[tuple], width: int = 5, percent: int = 80) -> list[tuple]:
     """Per row: its id, number of shingles, component id and component size."""
     lower = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)

@@ -12,7 +12,7 @@ from deskmill.llm import queries, suffix_runs
 from deskmill.llm.anchors import Anchoring
 from deskmill.llm.suffix_dedup import dedup_substrings
 from deskmill.llm.suffix_runs import Suffix, front_code, merge_runs, read_run
-from tests.llm.brute_force import corpus, prose, repeated_substrings, without_broadcasts
+from tests.llm.brute_force import corpus, prose, repeated_passages, repeated_substrings, without_broadcasts
 from tests.support import assert_rows, python_rows, sample_dir
 
 WORDS = st.text("ab", max_size=8).map(str.encode)
@@ -86,10 +86,37 @@ def test_tables_without_any_repeat(spark):
     assert_every_window_counted(spark, [(1, prose(1, 200)), (2, None)], 400)
 
 
+def test_a_passage_of_over_fifty_words_is_reported_even_if_it_is_too_short_to_cut(spark, tmp_path):
+    longer, shorter = " ".join(f"a{n}" for n in range(51)), " ".join(f"b{n}" for n in range(50))
+    texts = [f"{prose(n, 40)} {passage} {prose(n + 9, 40)}" for n, passage in enumerate([longer, shorter] * 2)]
+    corpus(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, len(text), 0, 0, hashlib.sha256(text.encode()).hexdigest(), n_words)
+        for doc_id, (text, n_words) in enumerate(zip(texts, [51, 0, 51, 0]))
+    ]
+    assert_rows(queries.repeated_substrings(spark, str(tmp_path)), expected)
+    assert_rows(queries.repeated_substrings(spark, str(tmp_path), passage_words=0), [row[:-1] for row in expected])
+
+
+@pytest.mark.parametrize("n_words", [1, 7])
+def test_passages_are_whole_words_whatever_the_white_space(spark, n_words):
+    chance = random.Random(n_words)
+    words, gaps = ["a", "ab", "é\u00a0名"], [" ", "\n", "\t\r", "\v\f "]
+    rows = [(n, "".join(chance.choice(words) + chance.choice(gaps) for _ in range(n))) for n in range(40)]
+    rows += [(40, None), (41, " \n"), (None, "z " * 9_000), *[(42, prose(1, 99))] * 2, (42, prose(2, 99))]
+    texts = [text for _, text in rows]
+    expected = zip(rows, repeated_substrings(texts, 400), repeated_passages(texts, n_words))
+    with without_broadcasts(spark):
+        found = dedup_substrings(corpus(spark, rows), max_variants=3, passage_words=n_words)
+        assert_rows(found, [(doc_id, *cut, passages) for (doc_id, _), cut, passages in expected])
+
+
 def test_the_sample(spark):
     rows = python_rows(sample_dir("sf0.001"), "documents")
+    texts = [row["text"] for row in rows]
+    counts = [sum(end - start for start, end in passages) for passages in repeated_passages(texts, 51)]
     expected = [
-        (row["doc_id"], size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
-        for row, (size, runs, kept) in zip(rows, repeated_substrings([row["text"] for row in rows], 400))
+        (row["doc_id"], size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest(), n_words)
+        for row, (size, runs, kept), n_words in zip(rows, repeated_substrings(texts, 400), counts)
     ]
     assert_rows(queries.repeated_substrings(spark, sample_dir("sf0.001")), expected)
