han_dictionary_tokens: shuffle texts and likely words, not every substring

Symptom: Segmenting 18 MB of input wrote and read 205 MB of shuffle, about 11 times the input.
Evidence: Every character, gap and substring was shuffled to the dictionary lookup (5.9 million rows, 148 MB), and 2.3 million of those rows again by article (56 MB); only 0.56 million were dictionary words.
Fix: Look up only substrings that share a hash bucket with a dictionary word, using a broadcast of at most 2^20 integers at any size, and cut single characters and gaps from the text after its shuffle by article.
Effect: at 1 GB of input CPU 444 -> 425 s, shuffle 2.20 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.27 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 151 -> 68 MB; at 6 GB of input CPU 1430 -> 990 s, shuffle 13.11 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.64 GB, longest task 31 -> 13 s, peak JVM execution memory of a task 151 -> 71 MB; with hot keys, at 1 GB of input CPU 420 -> 395 s, shuffle 2.20 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.27 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 151 -> 68 MB.

@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from deskmill.functions.columns import indices
 from deskmill.functions.text import HAN, WORD, is_han_run, matching_tokens, ngrams, words_and_han_runs
 from deskmill.operators.joins import lookup
+from deskmill.session import task_count
 
 RUN_OR_GAP = f"{HAN}++|[^{HAN}]++"
+STARTS_WITH_HAN = rf"\A{HAN}"
+# A power of two, a few times the words of a general dictionary. It bounds the broadcast of the buckets in use.
+HASH_BUCKETS = 2**20
 
 
 def bigram_tokens(documents: DataFrame, key: str, column: str) -> DataFrame:
@@ -30,11 +34,14 @@ def dictionary_tokens(
     ``dictionary`` and ``stop_list`` have the column ``word`` and may be of any size, since both are
     joined. Tokens on the stop list are dropped after numbering, so they leave gaps.
     """
-    pieces = documents.select(key, F.posexplode(matching_tokens(column, RUN_OR_GAP)).alias("piece_no", "piece"))
-    known = dictionary.select(F.col("word").alias("token"), F.lit(True).alias("known")).distinct()
-    options = lookup(_candidates(pieces, key, dictionary), known, ["token"]).where("length = 1 OR known")
+    known = dictionary.where(F.length("word") > 1).select(F.col("word").alias("token")).distinct()
+    found = lookup(_candidates(_pieces(documents, key, column), key, known), known, ["token"], "left_semi")
+    # A text is much smaller than the rows of its units, so it is cut up after the shuffle. Both halves
+    # of the union are partitioned alike, so grouping and numbering need no further shuffle.
+    units = _units(_pieces(_spread_by(documents, key), key, column), key)
+    options = units.unionByName(_spread_by(found, key).withColumn("length", F.length("token")))
     longest_first = F.sort_array(F.collect_list(F.struct("start", -F.col("length"), "length", "token")))
-    chosen = options.repartition(key).groupBy(key, "piece_no").agg(_walk(longest_first).alias("tokens"))
+    chosen = options.groupBy(key, "piece_no").agg(_walk(longest_first).alias("tokens"))
 
     earlier_pieces = Window.partitionBy(key).orderBy("piece_no").rowsBetween(Window.unboundedPreceding, -1)
     tokens = (
@@ -45,20 +52,44 @@ def dictionary_tokens(
     return lookup(tokens, stop_list.select(F.col("word").alias("token")).distinct(), ["token"], "left_anti")
 
 
-def _candidates(pieces: DataFrame, key: str, dictionary: DataFrame) -> DataFrame:
-    """Every single unit of a piece, and every stretch of units as long as some dictionary word.
+def _spread_by(df: DataFrame, key: str) -> DataFrame:
+    """Shuffle into all the session's partitions. Spark would merge them by bytes, which understate the work ahead."""
+    spark = df.sparkSession
+    return df.repartition(max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))), key)
+
+
+def _pieces(documents: DataFrame, key: str, column: str) -> DataFrame:
+    """The Han runs of each text and the gaps between them, numbered from the left."""
+    return documents.select(key, F.posexplode(matching_tokens(column, RUN_OR_GAP)).alias("piece_no", "piece"))
+
+
+def _units(pieces: DataFrame, key: str) -> DataFrame:
+    """Every single unit of a piece, which can be a token whatever the dictionary holds.
 
     The units of a Han run are its characters. The words between two runs travel as one unit, joined by spaces.
     """
-    word_lengths = dictionary.where(F.length("word") > 1).agg(F.collect_set(F.length("word"))).scalar()
     words = F.array_join(F.regexp_extract_all("piece", F.lit(WORD), 0), " ")
-    units = F.when(F.col("piece").rlike(rf"\A{HAN}"), F.split("piece", "")).otherwise(F.array(words))
+    units = F.when(F.col("piece").rlike(STARTS_WITH_HAN), F.split("piece", "")).otherwise(F.array(words))
+    placed = F.posexplode(F.array_remove(units, "")).alias("start", "token")
+    return pieces.select(key, "piece_no", placed, F.lit(1).alias("length"))
+
+
+def _candidates(pieces: DataFrame, key: str, known: DataFrame) -> DataFrame:
+    """Every stretch of a Han run that is as long as some known word and falls into the hash bucket of one.
+
+    Most stretches are no word, and the buckets drop them before a shuffle. Those left still need looking up.
+    """
+    word_lengths = known.agg(F.collect_set(F.length("token"))).scalar()
+    bucket = F.hash("token").bitwiseAND(HASH_BUCKETS - 1)
+    word_buckets = known.select(bucket.alias("word_bucket")).distinct()
     return (
-        pieces.select(key, "piece_no", F.array_remove(units, "").alias("units"))
-        .withColumn("length", F.explode(F.array_append(word_lengths, 1)))
+        pieces.where(F.col("piece").rlike(STARTS_WITH_HAN))
+        .select(key, "piece_no", F.split("piece", "").alias("units"))
+        .withColumn("length", F.explode(word_lengths))
         .withColumn("start", F.explode(indices(F.size("units") - F.col("length") + 1)))
         .withColumn("token", F.concat_ws("", F.slice("units", F.col("start") + 1, F.col("length"))))
-        .drop("units")
+        .drop("units", "length")
+        .join(F.broadcast(word_buckets), bucket == F.col("word_bucket"), "left_semi")
     )
 
 

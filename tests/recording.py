@@ -12,6 +12,7 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 ROWS_READ = "internal.metrics.input.recordsRead"
+ROWS_SHUFFLED = "internal.metrics.shuffle.write.recordsWritten"
 
 
 def event_log_settings(folder: Path) -> dict[str, str]:
@@ -31,10 +32,11 @@ def event_log_settings(folder: Path) -> dict[str, str]:
 
 @dataclass
 class Recording:
-    """The physical plans of all actions and writes, and the rows that their tasks read from storage."""
+    """The physical plans of all actions and writes, and the rows that their tasks read from storage and shuffled."""
 
     plans: list[str] = field(default_factory=list)
     rows_read: int = 0
+    rows_shuffled: int = 0
 
 
 @contextmanager
@@ -59,3 +61,6 @@ def recorded(spark: SparkSession) -> Iterator[Recording]:
                     stages.update(ids)
                 case {"Stage Info": {"Stage ID": stage, "Accumulables": metrics}} if stage in stages:
                     recording.rows_read += sum(metric["Value"] for metric in metrics if metric["Name"] == ROWS_READ)
+                    recording.rows_shuffled += sum(
+                        metric["Value"] for metric in metrics if metric["Name"] == ROWS_SHUFFLED
+                    )
